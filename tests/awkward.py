@@ -47,7 +47,14 @@ EXPORT_VALUES = (
     ),
     (
         ["3/10/2024 2:30", "2024-03-10 02:30:00", " 12/31/2023 23:59 ", "02/29/2024 09:05"],
-        [None, "2/30/2024 10:15", "7/4/2024 24:10", "2024-03-10", "0000-00-00 00:00:00", "3/1/24 1:00"],
+        [
+            None,
+            "2/30/2024 10:15",
+            "7/4/2024 24:10",
+            "2024-03-10",
+            "0000-00-00 00:00:00",
+            "3/1/24 1:00",
+        ],
     ),
     (
         ["2.5", "2.50", "0.335", "0.33505", "10", ".5", "0"],

@@ -4,9 +4,12 @@ from pathlib import Path
 import pytest
 
 from tests.awkward import awkward_tables, write_tables
-from tillhouse.session import build_session
+from tillhouse.session import LOCAL_SETTINGS, build_session
 from tillhouse.sources.scratch import CHECKPOINT_SETTING
 
+# Test tables are too small for the JVM's optimising compiler to pay off.
+QUICK_START = "-XX:TieredStopAtLevel=1"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -14,10 +17,8 @@ def spark(tmp_path_factory):
     log = tmp_path_factory.mktemp("derby") / "derby.log"
     session = build_session(
         {
-            "spark.master": "local[*]",
-            "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={log}",
-            "spark.sql.shuffle.partitions": "8",
+            **LOCAL_SETTINGS,
+            "spark.driver.extraJavaOptions": f"{QUICK_START} -Dderby.stream.error.file={log}",
             "spark.sql.session.timeZone": "America/New_York",
         }
     )

@@ -20,7 +20,9 @@ def arrow_table(rows: Iterable[Record | tuple], schema: StructType) -> pa.Table:
     return pa.Table.from_pylist(records, to_arrow_schema(schema))
 
 
-def frame(spark: SparkSession, rows: Iterable[Record | tuple], schema: StructType | str) -> DataFrame:
+def frame(
+    spark: SparkSession, rows: Iterable[Record | tuple], schema: StructType | str
+) -> DataFrame:
     """A frame from tuples or mappings; columns that a row leaves out are null."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     return spark.createDataFrame(arrow_table(rows, schema), schema)

@@ -6,12 +6,12 @@ from itertools import islice
 from math import ceil
 from typing import Self
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.revenue import INVOICE
 from tillhouse.operators.itemsets import frequent_itemsets
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize_measured
 from tillhouse.warehouse.views import sales
 
 MIN_SHARED_BASKETS = 5
@@ -32,15 +32,10 @@ class Baskets:
     def of(cls, facts: DataFrame) -> Self:
         """Number the baskets, so that later joins move an integer instead of two texts."""
         items = sales(facts).select(*INVOICE, F.col("producto_id").alias("item")).distinct()
-        seen = Observation()
-        baskets = materialize(
-            items.groupBy(*INVOICE)
-            .agg(F.count("*").alias("size"))
-            .withColumn("basket", F.monotonically_increasing_id())
-            .observe(seen, F.count("*").alias("baskets")),
-            "baskets",
-        )
-        return cls(seen.get["baskets"], items.join(baskets, list(INVOICE)).drop(*INVOICE))
+        sizes = items.groupBy(*INVOICE).agg(F.count("*").alias("size"))
+        numbered = sizes.withColumn("basket", F.monotonically_increasing_id())
+        baskets, measured = materialize_measured(numbered, "baskets", count=F.count("*"))
+        return cls(measured["count"], items.join(baskets, list(INVOICE)).drop(*INVOICE))
 
 
 def bought_together(
@@ -67,7 +62,9 @@ def bought_together(
     )
 
 
-def bundles(facts: DataFrame, products: DataFrame, smallest: int = 3, largest: int = 4) -> DataFrame:
+def bundles(
+    facts: DataFrame, products: DataFrame, smallest: int = 3, largest: int = 4
+) -> DataFrame:
     """Frequent sets of ``smallest`` to ``largest`` products, with their number of baskets."""
     baskets = Baskets.of(facts)
     wanted = ceil(baskets.count / BASKETS_PER_BUNDLE)

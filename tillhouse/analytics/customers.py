@@ -71,7 +71,7 @@ def rfm_scores(facts: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def cohorts(facts: DataFrame, customers: DataFrame) -> DataFrame:
-    """For the customers first seen in each month, how many buy in each month after, and how much."""
+    """Of the customers first seen in each month, how many buy in later months, and how much."""
     months = (
         sales(facts)
         .groupBy("cliente_id", month_of("fecha_utc").alias("mes"))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_of
 from tillhouse.functions.numbers import total
+from tillhouse.operators.joins import skew_join
 from tillhouse.operators.running import SortedRows, row_number, running_sum, top_per_group
 from tillhouse.sources.scratch import materialize
 from tillhouse.tables import TOTAL
@@ -35,9 +36,10 @@ def market_leaders(facts: DataFrame, products: DataFrame, count: int = 10) -> Da
     month_before = standings.select(
         F.add_months("mes", 1).alias("mes"), "pais", "producto_id", standing.alias("standing")
     )
+    rivals = month_before.select(*market, F.col("standing").alias("rival"))
     earlier_positions = (
         month_before.join(leaders, [*market, "producto_id"], "left_semi")
-        .join(month_before.select(*market, F.col("standing").alias("rival")), market)
+        .transform(skew_join, rivals, market)
         .where(F.col("rival") <= F.col("standing"))
         .groupBy(*market, "producto_id")
         .agg(F.count("*").cast("int").alias("posicion_anterior"))
@@ -84,7 +86,7 @@ def median_prices(sales: DataFrame, min_sales: int) -> DataFrame:
     up_to, below = F.col("up_to"), F.col("up_to") - F.col("at_price")
     return (
         prices.with_running(up_to=running_sum(F.col("at_price")))
-        .rows.join(sizes.where(F.col("sales") >= min_sales), "producto_id")
+        .rows.transform(skew_join, sizes.where(F.col("sales") >= min_sales), ["producto_id"])
         .where((below * 2 < F.col("sales")) & (up_to * 2 >= F.col("sales")))
         .select("producto_id", F.col("precio_unitario").alias("precio_mediano"))
     )
@@ -96,7 +98,7 @@ def price_outliers(facts: DataFrame, factor: int = 5, min_sales: int = 5) -> Dat
     price, median = F.col("precio_unitario"), F.col("precio_mediano")
     high, low = price >= median * factor, price * factor <= median
     return (
-        sales.join(median_prices(sales, min_sales), "producto_id")
+        skew_join(sales, median_prices(sales, min_sales), ["producto_id"])
         .where(high | low)
         .select(*sales.columns, median, F.when(high, "alto").otherwise("bajo").alias("sentido"))
     )

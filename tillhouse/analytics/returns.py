@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.asof import join_latest
+from tillhouse.operators.joins import skew_join
 from tillhouse.operators.running import SortedRows, running_min, running_sum
 from tillhouse.tables import LONG, PRICE
 from tillhouse.vocabulary import RETURN, SALE
@@ -45,7 +46,7 @@ def beyond_holdings(facts: DataFrame, customers: DataFrame) -> DataFrame:
     returned_from = of_identified(returns(facts).select(HOLDING).distinct(), customers)
     moves = (
         facts.where(F.col("tipo_linea").isin(SALE, RETURN))
-        .join(returned_from, HOLDING, "left_semi")
+        .transform(skew_join, returned_from, HOLDING, "left_semi")
         .select(
             *HOLDING,
             "fecha_utc",

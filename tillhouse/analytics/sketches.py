@@ -45,12 +45,12 @@ def monthly_sketches(facts: DataFrame, customers: DataFrame) -> DataFrame:
 def distinct_estimates(sketches: DataFrame) -> DataFrame:
     """Distinct counts for each of the given months and for all of them together."""
     month = F.substring(F.col("mes").cast(TEXT), 1, len("yyyy-MM"))
-    estimates = (F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in _SKETCHED)
-    return (
-        sketches.rollup("mes")
-        .agg(F.sum("lineas").alias("lineas"), *estimates)
-        .select(F.coalesce(month, F.lit("total")).alias("periodo"), "lineas", *_SKETCHED)
-    )
+    figures = [
+        F.coalesce(F.sum("lineas"), F.lit(0)).alias("lineas"),
+        *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in _SKETCHED),
+    ]
+    months = sketches.groupBy(month.alias("periodo")).agg(*figures)
+    return months.union(sketches.agg(F.lit("total"), *figures))
 
 
 def active_customers(facts: DataFrame, customers: DataFrame) -> DataFrame:

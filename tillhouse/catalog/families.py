@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.components import lowest_connected
+from tillhouse.operators.joins import skew_join
 from tillhouse.sources.scratch import materialize
 from tillhouse.vocabulary import SALE
 
@@ -19,7 +20,7 @@ def code_families(lines: DataFrame) -> DataFrame:
     names = materialize(names, "names").where(F.col("stock_code") != "")
     named = names.where(F.col("name") != "")
     hubs = named.groupBy("name").agg(F.min("stock_code").alias("hub"))
-    lowest = lowest_connected(named.join(hubs, "name").select("stock_code", "hub"))
+    lowest = lowest_connected(skew_join(named, hubs, ["name"]).select("stock_code", "hub"))
     families = (
         names.select("stock_code")
         .distinct()
@@ -27,6 +28,6 @@ def code_families(lines: DataFrame) -> DataFrame:
         .select("stock_code", F.coalesce("lowest", "stock_code").alias("familia"))
     )
     relatives = lowest.groupBy(F.col("lowest").alias("familia")).agg(F.count("*").alias("others"))
-    return families.join(relatives, "familia", "left").select(
+    return skew_join(families, relatives, ["familia"], "left").select(
         "stock_code", "familia", (F.coalesce("others", F.lit(0)) + 1).alias("tamano")
     )

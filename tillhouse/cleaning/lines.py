@@ -1,16 +1,17 @@
 """Normalising export rows and keeping one copy of each invoice line."""
 
 from collections.abc import Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import parse_export_time
 from tillhouse.functions.numbers import parse_customer_number
-from tillhouse.functions.ordering import first_by, nulls_last
+from tillhouse.functions.ordering import blanks_last, first_by, nulls_last
 from tillhouse.functions.text import product_code, trimmed
 from tillhouse.sources.exports import COMMON_COLUMNS
-from tillhouse.tables import DAY
+from tillhouse.tables import DAY, INT
 from tillhouse.vocabulary import ADJUSTMENT, GUEST, RETURN, SALE, SOURCES
 
 LINE_COLUMNS = (*COMMON_COLUMNS, "fecha_utc", "fecha_dia", "es_invitado", "tipo_linea")
@@ -47,24 +48,26 @@ def deduplicate(
     The most trusted source wins, then the earliest and most complete row, so the result doesn't
     depend on input order. Rows that differ in a ``within`` column are never copies of each other.
     ``carry`` names further columns to take from the winning row.
+
+    ``description`` and then ``invoice_date`` only settle the last ties. Dropping the date text, or
+    both, beforehand narrows the shuffle and changes no other column of the result.
     """
+    sources = F.lit(list(SOURCES))
+    columns = [name for name in LINE_COLUMNS if name in lines.columns]
+    texts = [name for name in ("country", "description", "invoice_date") if name in columns]
     winner = first_by(
-        F.array_position(F.lit(list(SOURCES)), F.col("fuente")).alias("priority"),
+        F.array_position(sources, F.col("fuente")).cast(INT).alias("priority"),
         *nulls_last("fecha_utc"),
         "customer_id",
-        *nulls_last("country"),
-        (F.col("description") == "").alias("no_description"),
-        "description",
-        *nulls_last("invoice_date"),
-        "fuente",
+        *chain.from_iterable(map(blanks_last, texts)),
         *carry,
     )
     return (
         lines.groupBy(*LINE_KEY, *within)
         .agg(winner.alias("winner"), F.count("*").alias("copias"))
-        .select(*LINE_KEY, *within, "winner.*", "copias")
+        .select("*", "winner.*", F.element_at(sources, F.col("winner.priority")).alias("fuente"))
         .transform(_with_derived_columns)
-        .select(*LINE_COLUMNS, "copias", *within, *carry)
+        .select(*columns, "copias", *within, *carry)
     )
 
 

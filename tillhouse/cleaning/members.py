@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.ordering import first_by, nulls_last
+from tillhouse.operators.joins import skew_join
 from tillhouse.sources.scratch import materialize
 from tillhouse.vocabulary import GUEST, HISTORY, NO_CATEGORY, NO_DESCRIPTION
 
@@ -45,7 +46,7 @@ def deviant_descriptions(lines: DataFrame) -> DataFrame:
         .otherwise("distinta")
     )
     return (
-        counts.join(_canonical_names(counts), "stock_code")
+        skew_join(counts, _canonical_names(counts), ["stock_code"])
         .where((description != "") & (description != F.col("nombre_canonico")))
         .select("stock_code", "description", "nombre_canonico", "lineas")
         .withColumn("distancia", F.levenshtein(F.upper(description), F.upper("nombre_canonico")))
@@ -60,8 +61,7 @@ def _description_counts(lines: DataFrame) -> DataFrame:
 
 def _canonical_names(counts: DataFrame) -> DataFrame:
     """Counting first keeps a best seller's descriptions out of one in-memory ``mode`` buffer."""
-    best = first_by(
-        (F.col("description") == "").alias("empty"), (-F.col("lineas")).alias("rarity"), "description"
-    )
+    empty, rarity = F.col("description") == "", -F.col("lineas")
+    best = first_by(empty.alias("empty"), rarity.alias("rarity"), "description")
     name = F.when(best["empty"], NO_DESCRIPTION).otherwise(best["description"])
     return counts.groupBy("stock_code").agg(name.alias("nombre_canonico"))

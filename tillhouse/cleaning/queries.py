@@ -21,7 +21,7 @@ def dedup_cross_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_fact_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid lines with their revenues and natural key."""
-    return facts.fact_lines(_valid_lines(spark, data_dir))
+    return facts.fact_lines(_valid_lines(spark, data_dir, described=False))
 
 
 def build_dim_producto(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +31,7 @@ def build_dim_producto(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_dim_cliente(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers on valid lines, with one country each and one row for all guests."""
-    return members.customers(_valid_lines(spark, data_dir))
+    return members.customers(_valid_lines(spark, data_dir, described=False))
 
 
 def inconsistent_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,8 +41,8 @@ def inconsistent_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_reject_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales priced at zero or less, with the reason and the whole line as JSON."""
-    screened = rejects.screen(DataFolder(spark, data_dir).typed_rows)
-    return rejects.rejected(screened).select(*STAGED_REJECTS.columns)
+    marked = rejects.apply_price_rule(dedup_cross_source(spark, data_dir))
+    return rejects.rejected(marked).select(*STAGED_REJECTS.columns)
 
 
 def reject_rules_extended(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,5 +54,8 @@ def reject_rules_extended(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine.read(QUARANTINED_LINES)
 
 
-def _valid_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rejects.valid(rejects.screen(DataFolder(spark, data_dir).typed_rows))
+def _valid_lines(spark: SparkSession, data_dir: str, described: bool = True) -> DataFrame:
+    rows = normalize_lines(spark, data_dir).drop("invoice_date")
+    return rejects.without_unpriced_sales(
+        lines.deduplicate(rows if described else rows.drop("description"))
+    )

@@ -97,13 +97,18 @@ def screen(
 ) -> DataFrame:
     """Normalise and deduplicate typed export rows, and mark the rejects among them.
 
-    ``motivo`` and ``payload_original`` are null on valid lines. The extended rules run before
-    the shuffle, so that only bad rows drag their untouched text through it.
+    ``motivo`` and ``payload_original`` are null on valid lines. The rules run before the shuffle,
+    so that only bad rows drag their raw text through it.
     """
-    lines = normalize(rows)
-    if rules == RejectRules.PRICE:
-        return apply_price_rule(deduplicate(lines, within))
-    return deduplicate(apply_extended_rules(lines), within, carry=("motivo", "payload_original"))
+    apply_rules = apply_price_rule if rules == RejectRules.PRICE else apply_extended_rules
+    date_text = F.when(F.col("motivo").isNotNull(), F.col("invoice_date"))
+    marked = apply_rules(normalize(rows)).withColumn("invoice_date", date_text)
+    return deduplicate(marked, within, carry=("motivo", "payload_original")).drop("invoice_date")
+
+
+def without_unpriced_sales(lines: DataFrame) -> DataFrame:
+    """The lines that the price rule lets through, those with a null price among them."""
+    return lines.where(~is_unpriced_sale().eqNullSafe(True))
 
 
 def valid(screened: DataFrame) -> DataFrame:

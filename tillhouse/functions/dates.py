@@ -9,21 +9,18 @@ from datetime import UTC, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillhouse.functions.text import trimmed
+from tillhouse.functions.text import captured, padded
 from tillhouse.tables import DAY, TEXT, TIME
 
 _YEAR_FIRST = r"(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d"
-_MONTH_FIRST = r"^(\d\d?)/(\d\d?)/((?!0000)\d{4}) (\d\d?:\d\d)\z"
+_MONTH_FIRST = padded(r"(\d\d?)/(\d\d?)/((?!0000)\d{4}) (\d\d?:\d\d)")
 
 
-def parse_export_time(text: Column | str) -> Column:
+def parse_export_time(text: str) -> Column:
     """Read ``yyyy-MM-dd HH:mm:ss`` or ``M/d/yyyy H:mm``; null for other or impossible times."""
-    value = trimmed(text)
-    return (
-        F.when(value.rlike(rf"^{_YEAR_FIRST}\z"), value)
-        .when(value.rlike(_MONTH_FIRST), F.regexp_replace(value, _MONTH_FIRST, "$3-$1-$2 $4:00"))
-        .try_cast(TIME)
-    )
+    reordered = F.regexp_replace(text, _MONTH_FIRST, "$3-$1-$2 $4:00")
+    month_first = F.when(F.col(text).rlike(_MONTH_FIRST), reordered)
+    return F.coalesce(captured(text, f"({_YEAR_FIRST})"), month_first).try_cast(TIME)
 
 
 def utc_text(time: Column) -> Column:

@@ -4,27 +4,23 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from tillhouse.functions.text import trimmed
+from tillhouse.functions.text import captured
 from tillhouse.tables import INT, LONG, MONEY, PRICE, REVENUES, TEXT, TOTAL
 
 
 def parse_quantity(text: Column | str) -> Column:
     """A signed whole number; null for any other text and for one that overflows."""
-    digits = trimmed(text)
-    return F.when(digits.rlike(r"^[+-]?[0-9]++\z"), digits.try_cast(INT))
+    return captured(text, r"([+-]?[0-9]++)").try_cast(INT)
 
 
 def parse_price(text: Column | str) -> Column:
     """A signed decimal number at four places; null for any other text and on overflow."""
-    digits = trimmed(text)
-    return F.when(digits.rlike(r"^[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)\z"), digits.try_cast(PRICE))
+    return captured(text, r"([+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++))").try_cast(PRICE)
 
 
 def parse_customer_number(text: Column | str) -> Column:
     """The whole part of a customer number, which spreadsheets tend to write as ``300052.0``."""
-    digits = trimmed(text)
-    whole = F.substring_index(digits, ".", 1).try_cast(LONG).cast(TEXT)
-    return F.when(digits.rlike(r"^[0-9]{1,18}+(?:\.[0-9]*+)?\z"), whole)
+    return captured(text, r"([0-9]{1,18}+)(?:\.[0-9]*+)?").cast(LONG).cast(TEXT)
 
 
 def amount(units: Column, price: Column, dtype: DecimalType = MONEY) -> Column:

@@ -13,6 +13,11 @@ def nulls_last(name: str) -> tuple[Column, Column]:
     return F.col(name).isNull().alias(f"no_{name}"), F.col(name)
 
 
+def blanks_last(name: str) -> tuple[Column, Column]:
+    """Struct fields that order a text column ascending with nulls and empty text at the end."""
+    return (F.coalesce(name, F.lit("")) == "").alias(f"no_{name}"), F.col(name)
+
+
 def first_by(*fields: Column | str) -> Column:
     """The group's lowest row as a struct, comparing the fields from left to right."""
     return F.min(F.struct(*fields))

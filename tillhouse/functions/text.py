@@ -15,6 +15,19 @@ def trimmed(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def padded(pattern: str) -> str:
+    """A pattern for texts that consist of this one with any white space around it."""
+    return rf"^\p{{IsWhite_Space}}*+{pattern}\p{{IsWhite_Space}}*+\z"
+
+
+def captured(text: Column | str, pattern: str) -> Column:
+    """The pattern's first group if the trimmed text matches as a whole; otherwise null.
+
+    One match checks and trims at once, at a fraction of the cost of ``trimmed``.
+    """
+    return F.nullif(F.regexp_extract(text, padded(pattern), 1), F.lit(""))
+
+
 def null_if_empty(text: Column) -> Column:
     return F.when(text != "", text)
 

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.ordering import last_by
 from tillhouse.functions.text import words
 from tillhouse.operators.calendar import last_day
+from tillhouse.operators.joins import skew_join
 from tillhouse.operators.running import numbered, top_per_group
 from tillhouse.session import side_by_side
 from tillhouse.sources.scratch import materialize
@@ -100,7 +101,7 @@ class Recommender:
             self.owned.join(self.shelves, "stock_code")
             .groupBy("customer_id", "range")
             .agg(F.count("*").alias("owned"))
-            .join(volumes, "range")
+            .transform(skew_join, volumes, ["range"])
             .select(
                 "customer_id",
                 "range",
@@ -139,14 +140,14 @@ def _ranges(purchases: DataFrame, products: DataFrame) -> DataFrame:
         purchases.join(vocabulary, "stock_code")
         .groupBy("customer_id", "word")
         .agg(F.count("*").alias("uses"))
-        .join(sizes, "customer_id")
+        .transform(skew_join, sizes, ["customer_id"])
         .groupBy("word")
         .agg(repeats.alias("repeats"), F.sum(uses).alias("uses"))
         # Fewer digits, so that the order of a floating-point sum can't decide a tie.
         .select("word", loyalty.cast("decimal(10,8)").alias("loyalty"))
     )
     return (
-        vocabulary.join(loyalties, "word")
+        skew_join(vocabulary, loyalties, ["word"])
         .groupBy("stock_code")
         .agg(last_by("loyalty", "word")["word"].alias("range"))
     )

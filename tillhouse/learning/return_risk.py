@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.analytics.returns import HOLDING
 from tillhouse.operators.calendar import last_day
+from tillhouse.operators.joins import skew_join
 from tillhouse.sources.scratch import materialize
 from tillhouse.tables import DAY
 from tillhouse.vocabulary import NO_CATEGORY
@@ -41,8 +42,8 @@ def label_sales(facts: DataFrame, products: DataFrame, customers: DataFrame) ->
     return (
         of_identified(sales(facts), customers)
         .select("*", period)
-        .join(periods.drop("first"), [*HOLDING, "period"], "left")
-        .join(following.drop("last"), [*HOLDING, "period"], "left")
+        .transform(skew_join, periods.drop("first"), [*HOLDING, "period"], "left")
+        .transform(skew_join, following.drop("last"), [*HOLDING, "period"], "left")
         .join(products.select("producto_id", "categoria"), "producto_id", "left")
         .select(
             "transaccion_id",
@@ -107,7 +108,7 @@ def _with_features(
         record = history.groupBy(key).agg(
             F.count("*").alias(f"{key}_sales"), F.count_if("devuelta").alias(f"{key}_returns")
         )
-        lines = lines.join(record, key, "left").fillna(0, [f"{key}_sales", f"{key}_returns"])
+        lines = skew_join(lines, record, [key], "left").fillna(0, record.drop(key).columns)
 
     category = rate("categoria", F.lit(base_rate))
     rates = category, rate("producto_id", category), rate("cliente_id", F.lit(base_rate))

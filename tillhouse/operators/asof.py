@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import skew_join
 from tillhouse.operators.running import SortedRows, running_max
 
 
@@ -27,7 +28,7 @@ def join_latest(
     details = [column for column in events.columns if column not in (*on, time, event_id)]
     relevant = (
         events.where(F.col(time).isNotNull())
-        .join(probes.select(*on).distinct(), list(on), "left_semi")
+        .transform(skew_join, probes.select(*on).distinct(), on, "left_semi")
         .select(*on, time, F.struct(time, event_id, *details).alias("_event"))
     )
     timeline = probes.unionByName(relevant, allowMissingColumns=True)

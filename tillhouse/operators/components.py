@@ -5,10 +5,11 @@ with the logarithm of a chain's length and the number of edges never grows. Each
 aggregate and a join, so no task has to hold all the neighbours of a node.
 """
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.sources.scratch import materialize
+from tillhouse.operators.joins import skew_join
+from tillhouse.sources.scratch import materialize, materialize_measured
 
 
 def lowest_connected(links: DataFrame) -> DataFrame:
@@ -20,17 +21,16 @@ def lowest_connected(links: DataFrame) -> DataFrame:
     edges = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
     edges = materialize(edges.where(F.col("high") != F.col("low")).distinct(), "edges")
     while True:
-        step = Observation()
-        moved = _small_star(_large_star(edges)).observe(step, F.count_if("moved").alias("edges"))
-        edges = materialize(moved.drop("moved"), "edges")
-        if not step.get["edges"]:
-            return edges.toDF("node", "lowest")
+        stepped = _small_star(_large_star(edges))
+        edges, measured = materialize_measured(stepped, "edges", moved=F.count_if("moved"))
+        if not measured["moved"]:
+            return edges.select(F.col("high").alias("node"), F.col("low").alias("lowest"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Attach each node's higher neighbours to its lowest neighbour."""
-    lowest = edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("lowest"))
-    return edges.join(lowest, F.col("low") == F.col("node"), "left").select(
+    lowest = edges.groupBy("high").agg(F.min("low")).toDF("low", "lowest")
+    return skew_join(edges, lowest, ["low"], "left").select(
         "high", F.coalesce("lowest", "low").alias("low"), F.col("lowest").isNotNull().alias("moved")
     )
 
@@ -40,7 +40,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     lowest = edges.groupBy("high").agg(F.min("low").alias("lowest"))
     stays = F.col("low") == F.col("lowest")
     return (
-        edges.join(lowest, "high")
+        skew_join(edges, lowest, ["high"])
         .select(
             F.when(stays, F.col("high")).otherwise(F.col("low")).alias("high"),
             F.col("lowest").alias("low"),

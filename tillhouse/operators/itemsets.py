@@ -16,6 +16,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import skew_join
 from tillhouse.operators.running import top_per_group
 from tillhouse.sources.scratch import materialize
 
@@ -24,21 +25,22 @@ from tillhouse.sources.scratch import materialize
 TILE = 64
 
 
-def frequent_itemsets(contents: DataFrame, min_baskets: int, tile: int = TILE) -> Iterator[DataFrame]:
+def frequent_itemsets(
+    contents: DataFrame, min_baskets: int, tile: int = TILE
+) -> Iterator[DataFrame]:
     """Yield the frequent sets of 2, 3, 4... items as ``item_1``, ``item_2``... and ``baskets``.
 
     ``contents`` has one row per ``basket`` and ``item``, and the ``size`` of the basket. Each
     size is computed only when it is asked for.
     """
     supports = contents.groupBy("item").agg(F.count("*").alias("support"))
-    singles = contents.join(supports.where(F.col("support") >= min_baskets), "item").select(
-        "basket", "size", F.col("item").alias("item_1"), "support"
-    )
+    singles = skew_join(contents, supports.where(F.col("support") >= min_baskets), ["item"])
+    singles = singles.withColumnRenamed("item", "item_1")
     frequent, candidates = _frequent_pairs(materialize(singles, "items"), min_baskets, tile)
     for size in count(2):
         frequent = materialize(frequent, "itemsets")
         yield frequent
-        survivors = materialize(candidates.join(frequent, _items(size), "left_semi"), "occurrences")
+        survivors = materialize(_extensible(candidates, frequent, size), "occurrences")
         candidates = _grow(survivors, size, tile)
         frequent = _count(candidates, _items(size + 1)).where(F.col("baskets") >= min_baskets)
 
@@ -51,6 +53,17 @@ def _count(occurrences: DataFrame, items: Sequence[str]) -> DataFrame:
     return occurrences.groupBy(*items).agg(F.count("*").alias("baskets"))
 
 
+def _extensible(occurrences: DataFrame, frequent: DataFrame, size: int) -> DataFrame:
+    """The occurrences of frequent sets that have a sibling, a frequent set with the same stem.
+
+    Only siblings are ever combined, so even a huge basket counts as no larger than their number.
+    """
+    stem = _items(size - 1)
+    stems = frequent.groupBy(*stem).agg(F.count("*").alias("siblings"))
+    sets = skew_join(frequent.drop("baskets"), stems.where(F.col("siblings") > 1), stem)
+    return occurrences.join(sets, _items(size)).withColumn("size", F.least("size", "siblings"))
+
+
 def _grow(occurrences: DataFrame, size: int, tile: int) -> DataFrame:
     """From sets of ``size`` items in their baskets to sets of one more.
 
@@ -88,8 +101,8 @@ def _frequent_pairs(singles: DataFrame, min_baskets: int, tile: int) -> tuple[Da
     held_counts = (F.coalesce(F.array_size(name), F.lit(0)) for name in ("held_1", "held_2"))
     hopeful = materialize(
         _count(proposed, pair)
-        .join(held_by_item.toDF("item_1", "held_1"), "item_1", "left")
-        .join(held_by_item.toDF("item_2", "held_2"), "item_2", "left")
+        .transform(skew_join, held_by_item.toDF("item_1", "held_1"), ["item_1"], "left")
+        .transform(skew_join, held_by_item.toDF("item_2", "held_2"), ["item_2"], "left")
         .where(F.col("baskets") + F.least(*held_counts) >= min_baskets),
         "pairs",
     )

@@ -3,12 +3,14 @@
 from collections.abc import Sequence
 from enum import StrEnum
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.running import numbered
-from tillhouse.sources.scratch import materialize
-from tillhouse.tables import LONG
+from tillhouse.sources.scratch import materialize, materialize_measured
+
+# ``monotonically_increasing_id`` counts a task's rows in this many bits, below the task's number.
+_TURN_BITS = 33
 
 
 class OnConflict(StrEnum):
@@ -28,7 +30,7 @@ def apply_updates(
     update = F.col("_update")
     values = {c: F.when(update.isNull(), F.col(c)).otherwise(update[c]) for c in columns}
     packed = updates.select(key, F.struct(*columns).alias("_update"))
-    return stored.join(packed, key, "left").withColumns(values).select(*stored.columns)
+    return stored.join(packed, key, "left").withColumns(values).drop("_update")
 
 
 def unseen(incoming: DataFrame, known: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -37,27 +39,22 @@ def unseen(incoming: DataFrame, known: DataFrame, key: Sequence[str]) -> DataFra
     An anti join can only broadcast its right side, here the large one. Asking first which known
     keys came in lets Spark scan them past a small batch instead of shuffling them all.
     """
-    packed = F.struct(*key).alias("_key")
-    repeats = known.select(packed).join(incoming.select(packed), "_key", "left_semi")
-    return incoming.select("*", packed).join(repeats.distinct(), "_key", "left_anti").drop("_key")
+    keys = known.select(*(F.col(name).alias(f"_known_{name}") for name in key))
+    same = [F.col(name).eqNullSafe(F.col(f"_known_{name}")) for name in key]
+    return incoming.join(keys.join(incoming, same, "left_semi"), same, "left_anti")
 
 
-def with_new_ids(rows: DataFrame, key: Sequence[str], id_column: str, after: int) -> DataFrame:
-    """Give every row its own id above ``after``, in one pass.
+def with_new_ids(rows: DataFrame, id_column: str, after: int) -> DataFrame:
+    """The rows, stored, each with its own id above ``after``. It takes no shuffle.
 
-    Rows are dealt into lanes by the hash of their key, and lane *k* of *n* counts k, k+n, k+2n...
-    No lane needs to know another's size, and a task that is run again hands out the same ids.
-    Lanes are about equally long, so the few gaps are all at the end.
+    Task *k* of *n* counts k, k+n, k+2n..., so no task needs to know another's size; tasks of
+    unequal size leave gaps. Storing the rows fixes their ids, whichever executor is lost later.
     """
-    lanes = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    turn = F.row_number().over(Window.partitionBy("_lane").orderBy("_hash", *key)).cast(LONG) - 1
-    return (
-        rows.withColumn("_hash", F.xxhash64(*key))
-        .withColumn("_lane", F.pmod("_hash", F.lit(lanes)).cast("int"))
-        .repartitionById(lanes, "_lane")
-        .withColumn(id_column, turn * lanes + F.col("_lane") + (after + 1))
-        .drop("_hash", "_lane")
-    )
+    task, turn = F.shiftright(id_column, _TURN_BITS), F.col(id_column) % 2**_TURN_BITS
+    placed = rows.withColumn(id_column, F.monotonically_increasing_id())
+    stored, measured = materialize_measured(placed, "new", last_task=F.max(task))
+    tasks = (measured["last_task"] or 0) + 1
+    return stored.withColumn(id_column, turn * tasks + task + (after + 1))
 
 
 def assign_consecutive_ids(

@@ -12,7 +12,7 @@ from tillhouse.cleaning.rejects import RejectRules
 from tillhouse.functions.numbers import total
 from tillhouse.plans.daily import DailyRun
 from tillhouse.plans.extract import extract_all, read_extracted
-from tillhouse.plans.load import load
+from tillhouse.plans.load import ParquetWarehouse, load
 from tillhouse.plans.transform import transform
 from tillhouse.quality import gate
 from tillhouse.quality.errors import DataError, QualityError
@@ -70,7 +70,8 @@ def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = transform(staging, data.typed_rows, RejectRules.EXTENDED)
     warehouse = data.warehouse_copy()
     last_id = warehouse.last_id(FACTS)
-    load(staging, warehouse, counts.noted_in(attempt))
+    load(staging, ParquetWarehouse(spark, warehouse.root), counts.noted_in(attempt))
+    warehouse = warehouse.reopen()
     facts = with_actions(warehouse, FACTS, staging.read(STAGED_LINES), "natural_key", last_id)
     detail = views.with_members(facts, warehouse.read(PRODUCTS), warehouse.read(CUSTOMERS))
     return detail.select("natural_key", "accion", *views.DETAIL_COLUMNS)
@@ -136,14 +137,14 @@ def etl_rerun_idempotent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def etl_restart_after_failure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A recovery drill: what readers see before a run, after it stops mid-load, and once resumed."""
+    """A recovery drill: what readers see before a run, after a stop mid-load, and once resumed."""
     data = DataFolder(spark, data_dir)
     warehouse = data.warehouse_copy()
     run = _run(warehouse, data.exports, RejectRules.EXTENDED)
 
     seen = {"antes": warehouse.reopen()}
     with suppress(_DrillStop):
-        replace(run, before_publish=_stop, retries=0).start()
+        replace(run, warehouse=ParquetWarehouse(spark, warehouse.root, _stop), retries=0).start()
     seen["tras_fallo"] = warehouse.reopen()
     run.start()
     seen["tras_reinicio"] = warehouse.reopen()
@@ -170,8 +171,8 @@ def _stop(_: TableStore) -> None:
 def _run(warehouse: TableStore, exports: tuple[Export, ...], rules: RejectRules) -> DailyRun:
     """Someone is waiting for these runs, so they retry at once."""
     spark = warehouse.spark
-    staging = scratch_path(spark, "staging")
-    return DailyRun(spark, exports, staging, warehouse.root, rules, retry_seconds=0)
+    staging, target = scratch_path(spark, "staging"), ParquetWarehouse(spark, warehouse.root)
+    return DailyRun(spark, exports, staging, target, rules, retry_seconds=0)
 
 
 def _stage_that_refuses(run: DailyRun) -> str | None:

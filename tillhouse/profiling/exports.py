@@ -1,15 +1,18 @@
 """Profiles of the exports, per source. Text is compared raw: case and padding matter."""
 
-from decimal import Decimal
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import parse_export_time
-from tillhouse.functions.numbers import parse_customer_number, parse_price, parse_quantity, percentage
+from tillhouse.functions.numbers import (
+    parse_customer_number,
+    parse_price,
+    parse_quantity,
+    percentage,
+)
 from tillhouse.functions.text import null_if_empty, trimmed
 from tillhouse.operators.running import top_per_group
-from tillhouse.sources.exports import COMMON_COLUMNS, FIELDS, LAYOUTS, Layout
+from tillhouse.sources.exports import COMMON_COLUMNS, FIELDS, LAYOUTS, Layout, typed
 from tillhouse.sources.literals import literal_frame
 from tillhouse.tables import INT, LONG, PRICE, TEXT, TIME, schema
 from tillhouse.vocabulary import SOURCES
@@ -35,6 +38,19 @@ def _with_share(name: str) -> tuple[str, Column]:
     return name, percentage(F.col(name), F.col("filas")).alias(f"{name}_pct")
 
 
+def all_profiles(raw: DataFrame) -> dict[str, DataFrame]:
+    """Every profile of the exports' untouched text, under a heading."""
+    rows = typed(raw)
+    return {
+        "Overview": overview(rows),
+        "Column types": unreadable_values(raw).orderBy("fuente", "posicion"),
+        "Missing values": missing_values(raw).orderBy("fuente", "columna"),
+        "Examples": examples(rows),
+        "A code with several descriptions": description_variants(rows).where("es_ejemplo"),
+        "Largest countries": top_countries(rows),
+    }
+
+
 def overview(rows: DataFrame) -> DataFrame:
     """One row per source: size, repeats, ranges and the share of each kind of doubtful value."""
     return (
@@ -189,30 +205,24 @@ def examples(rows: DataFrame) -> DataFrame:
 
 def top_countries(rows: DataFrame, count: int = 5) -> DataFrame:
     """The countries with the most rows in each source."""
-    sizes = rows.dropna(subset="country").groupBy("fuente", "country").agg(F.count("*").alias("filas"))
+    placed = rows.dropna(subset="country")
+    sizes = placed.groupBy("fuente", "country").agg(F.count("*").alias("filas"))
     top = top_per_group(sizes, ["fuente"], [F.desc("filas"), "country"], count, "posicion")
     return top.select("fuente", "posicion", "country", "filas")
 
 
-def heavy_keys(lines: DataFrame, fields: list[str], share: float = 0.01) -> DataFrame:
-    """The values of these text fields that are on at least ``share`` of all rows.
+def heavy_keys(lines: DataFrame, fields: list[str], one_in: int = 100) -> DataFrame:
+    """The values of these text fields that are on at least one in ``one_in`` of all rows.
 
-    A first pass keeps a Misra-Gries summary of ``2 / share`` values per field, which can't miss a
-    heavy value but may hold light ones. A second pass counts just those. Memory and shuffle
-    therefore stay constant however many distinct values there are.
+    One pass keeps a frequent-items sketch per field, so memory and shuffle stay constant however
+    many distinct values there are. A count is never too low, so no heavy value is missed, and too
+    high by less than 3 % of the threshold.
     """
-    summary = lines.freqItems(fields, share / 2)
-    candidates = summary.select(F.struct(*summary.columns)).scalar()
-    kept = [
-        F.when(F.array_contains(candidates[listed], F.col(field)), F.col(field)).alias(field)
-        for field, listed in zip(fields, summary.columns)
-    ]
-    counts = (
-        lines.select(kept)
-        .unpivot([], fields, "campo", "valor")
-        .groupBy("campo", "valor")
-        .agg(F.count("*").alias("filas"))
-        .withColumn("filas_total", F.sum("filas").over(Window.partitionBy("campo")))
+    sketches = (F.expr(f"approx_top_k({field}, {2 * one_in}, {100 * one_in})") for field in fields)
+    by_field = F.map_from_arrays(F.lit(fields), F.array(*sketches))
+    return (
+        lines.agg(by_field.alias("by_field"), F.count("*").alias("filas_total"))
+        .select(F.explode("by_field").alias("campo", "counts"), "filas_total")
+        .select("campo", F.inline("counts").alias("valor", "filas"), "filas_total")
+        .where(F.col("valor").isNotNull() & (F.col("filas") * one_in >= F.col("filas_total")))
     )
-    is_heavy = F.col("filas") >= F.col("filas_total") * F.lit(Decimal(str(share)))
-    return counts.where(F.col("valor").isNotNull() & is_heavy)

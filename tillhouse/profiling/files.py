@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.sources.drop import split_files
+from tillhouse.tables import LONG
 
 # The fragment of a header name that gives away each column's role.
 ROLE_FRAGMENTS = {
@@ -22,7 +23,7 @@ def header_roles(files: DataFrame) -> DataFrame:
     return split_files(files).select(
         "archivo",
         F.coalesce(F.array_size("cabecera"), F.lit(0)).alias("columnas"),
-        F.greatest(F.array_size("registros") - 1, F.lit(0)).alias("registros"),
+        F.greatest(F.array_size("registros") - 1, F.lit(0)).cast(LONG).alias("registros"),
         *(_first_name_with(fragment).alias(role) for role, fragment in ROLE_FRAGMENTS.items()),
     )
 

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import skew_join
 from tillhouse.operators.rules import Rules, count_repeats, count_violations, first_broken
 from tillhouse.quality.errors import ConstraintError
 from tillhouse.session import side_by_side
@@ -74,7 +75,7 @@ def judge_batch(batch: DataFrame, products: DataFrame, customers: DataFrame) ->
     )
     return (
         resolve_ids(rows, products, customers)
-        .join(contested, "natural_key", "left")
+        .transform(skew_join, contested, ["natural_key"], "left")
         .withColumn("veredicto", F.coalesce(refusal, F.lit(LOADABLE)))
         .select(*LOADABLE_LINES.columns)
     )

@@ -78,12 +78,12 @@ def preview_load(lines: DataFrame, facts: DataFrame) -> DataFrame:
     """Per day, what loading the fact lines would add, confirm and correct. Nothing is written."""
     line, fact = F.col("line"), F.col("fact")
     values = F.struct(*CORRECTABLE)
-    offered = lines.select("natural_key", F.col("fecha_dia").alias("line_day"), values.alias("line"))
-    stored = facts.select("natural_key", F.col("fecha_dia").alias("fact_day"), values.alias("fact"))
+    offered = lines.select("natural_key", "fecha_dia", values).toDF("key", "line_day", "line")
+    stored = facts.select("natural_key", "fecha_dia", values).toDF("key", "fact_day", "fact")
     day = F.when(line.isNotNull(), F.col("line_day")).otherwise(F.col("fact_day"))
     replaced = F.when(line.isNotNull(), fact["revenue_neto"])
     return (
-        offered.join(stored, "natural_key", "full")
+        offered.join(stored, "key", "full")
         .groupBy(day.alias("fecha_dia"))
         .agg(
             F.count_if(fact.isNull()).alias("solo_export"),

@@ -129,6 +129,8 @@ FULL JOIN (SELECT *, {_VALUES}::VARCHAR AS spelled FROM fact_transacciones) AS f
 GROUP BY 1
 """
 
+_REJECT_RATE = ratio("filas_rechazadas::BIGINT", "filas_validas::BIGINT + filas_rechazadas", 18, 4)
+
 AUDIT_RUN_HEALTH = f"""
 WITH attempts AS (SELECT *, fecha_inicio::DATE AS dia FROM etl_auditoria),
 calendar AS (
@@ -136,7 +138,7 @@ calendar AS (
     FROM attempts GROUP BY proceso
 ), last_attempts AS (
     SELECT *, count(*) OVER day AS tried, count(*) FILTER (estado = 'ERROR') OVER day AS failed,
-        coalesce({ratio("filas_rechazadas::BIGINT", "filas_validas::BIGINT + filas_rechazadas", 18, 4)}, 0)
+        coalesce({_REJECT_RATE}, 0)
             AS rate
     FROM attempts WINDOW day AS (PARTITION BY proceso, dia)
     QUALIFY row_number() OVER (day ORDER BY fecha_inicio DESC, auditoria_id DESC) = 1

@@ -14,7 +14,7 @@ from tillhouse.functions.dates import month_of
 from tillhouse.functions.numbers import exact_ratio, percentage, revenue_totals, total
 from tillhouse.session import side_by_side
 from tillhouse.sources.store import TableStore
-from tillhouse.tables import REVENUES, Table
+from tillhouse.tables import Table
 from tillhouse.vocabulary import NO_DESCRIPTION
 from tillhouse.warehouse import views
 
@@ -112,7 +112,10 @@ def return_review(facts: DataFrame, products: DataFrame, count: int = 15) -> Dat
     )
 
 
-def all_reports(facts: DataFrame, products: DataFrame, customers: DataFrame) -> dict[str, DataFrame]:
+def all_reports(
+    facts: DataFrame, products: DataFrame, customers: DataFrame
+) -> dict[str, DataFrame]:
+    """Every report under the name of its table."""
     return {
         "report_monthly_net_sales": monthly_net_sales(facts),
         "report_category_returns": category_returns(facts, products),

@@ -21,6 +21,17 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# For a session on one machine, where the same JVM plans and runs many short jobs.
+LOCAL_SETTINGS = {
+    "spark.master": "local[*]",
+    "spark.driver.memory": "8g",
+    "spark.driver.defaultJavaOptions": (
+        "-Xms2g -XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:MetaspaceSize=512m "
+        "-XX:ReservedCodeCacheSize=512m"
+    ),
+    "spark.sql.shuffle.partitions": "8",
+}
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session tuned for these jobs. Master and sizing are left to ``spark-submit``."""

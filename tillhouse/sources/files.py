@@ -1,8 +1,10 @@
 """Small file operations on any file system that Spark can read: local, HDFS or object store."""
 
+from collections.abc import Iterable
+from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tillhouse.functions.dates import utc_now
 
@@ -12,6 +14,22 @@ def unique_name() -> str:
     return f"{utc_now():%Y%m%dT%H%M%S}-{uuid4().hex[:12]}"
 
 
+def write_new(
+    rows: DataFrame, path: str, partition_by: Iterable[str] = (), /, **measures: Column
+) -> dict[str, Any]:
+    """Write Parquet to a path that doesn't exist yet, and return the named aggregates of its rows.
+
+    The writing tasks take the measures. That costs no second pass, and a task that is run again
+    isn't counted twice.
+    """
+    seen = Observation()
+    if measures:
+        rows = rows.observe(seen, *(measure.alias(name) for name, measure in measures.items()))
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    writer.parquet(path, partitionBy=list(partition_by))
+    return seen.get if measures else {}
+
+
 class Folder:
     """A folder, addressed through the Hadoop file system of its URI. Names are relative to it."""
 
@@ -23,8 +41,13 @@ class Folder:
     def find(self, pattern: str) -> list[str]:
         """The names that match a glob pattern, in order."""
         depth = pattern.count("/") + 1
-        found = self._files.globStatus(self._path(pattern)) or []
-        return sorted("/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found)
+        paths = (entry.getPath().toString() for entry in self._matches(pattern))
+        return ["/".join(path.split("/")[-depth:]) for path in paths]
+
+    def find_last(self, pattern: str) -> str | None:
+        """The last file name that matches, without fetching the others from the JVM."""
+        entries = self._matches(pattern)
+        return entries[-1].getPath().getName() if entries else None
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._path(name))
@@ -44,6 +67,9 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(target.toString())
 
+    def _matches(self, pattern: str):
+        return self._files.globStatus(self._path(pattern)) or []
+
     def _path(self, name: str):
         return self._new_path(self._root, name)
 

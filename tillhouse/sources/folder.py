@@ -1,6 +1,7 @@
 """A folder that holds the exports and a stored warehouse as ``NAME.parquet`` tables."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +13,10 @@ from tillhouse.tables import CUSTOMERS, FACTS, PRODUCTS, WAREHOUSE_TABLES, Table
 
 @dataclass(frozen=True)
 class DataFolder:
-    """The input of the ready-made queries. It is only ever read."""
+    """The input of the ready-made queries. It is only ever read.
+
+    The location may also be the root of a warehouse, whose published tables are then used.
+    """
 
     spark: SparkSession
     location: str
@@ -20,7 +24,13 @@ class DataFolder:
     def path(self, name: str) -> str:
         return f"{self.location}/{name}.parquet"
 
+    @cached_property
+    def _published(self) -> TableStore:
+        return TableStore(self.spark, self.location)
+
     def read(self, table: Table) -> DataFrame:
+        if table in self._published:
+            return self._published.read(table)
         return self.spark.read.schema(table.schema).parquet(self.path(table.name))
 
     @property
@@ -65,9 +75,12 @@ class DataFolder:
         return exports.typed(exports.with_common_names(rows, DAILY_LAYOUT))
 
     def warehouse_copy(self) -> TableStore:
-        """A temporary warehouse that starts as the stored one. No row is copied until changed."""
+        """A temporary warehouse that starts as the stored one. Plain Parquet is only pointed to."""
         warehouse = TableStore.temporary(self.spark, "warehouse")
         for table in WAREHOUSE_TABLES:
-            warehouse.adopt(table, self.path(table.name))
+            if table in self._published:
+                warehouse.append(table, self.read(table))
+            else:
+                warehouse.adopt(table, self.path(table.name))
         warehouse.publish()
         return warehouse

@@ -5,10 +5,11 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from tillhouse.sources.files import TemporaryFolder, unique_name
+from tillhouse.sources.files import TemporaryFolder, unique_name, write_new
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -57,5 +58,14 @@ def materialize(rows: DataFrame, label: str, reader: SparkSession | None = None)
     """
     spark = reader or rows.sparkSession
     path = scratch_path(spark, label)
-    rows.write.parquet(path)
+    write_new(rows, path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_measured(
+    rows: DataFrame, label: str, /, **measures: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """``materialize``, together with the named aggregates of the rows from the same pass."""
+    path = scratch_path(rows.sparkSession, label)
+    measured = write_new(rows, path, **measures)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path), measured

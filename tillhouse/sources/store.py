@@ -10,16 +10,17 @@ folders that nobody reads::
 """
 
 import json
+from collections import Counter
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
 from typing import Any, Self
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.sources.files import Folder, unique_name
+from tillhouse.sources.files import Folder, unique_name, write_new
 from tillhouse.sources.literals import empty_frame
 from tillhouse.sources.scratch import scratch_path
 from tillhouse.tables import TEXT, Table
@@ -61,7 +62,7 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._versions = Folder(spark, f"{self.root}/_versions")
-        latest = max(self._versions.find("*.json"), default=None)
+        latest = self._versions.find_last("*.json")
         state = json.loads(self._versions.read_text(latest)) if latest else {}
         self.version: int = state.get("version", 0)
         self.notes: dict[str, Any] = state.get("notes", {})
@@ -93,16 +94,19 @@ class TableStore:
         if folders := self._folders(table, partitions):
             base = self._base(table)
             reader = self.spark.read.schema(table.schema).option("basePath", base)
-            rows = reader.parquet(*(f"{base}/{folder}" for folder in folders)).select(table.columns)
+            rows = _conformed(table, reader.parquet(*(f"{base}/{folder}" for folder in folders)))
         if (adopted := self._adopted(table)) is not None:
             if partitions is not None:
                 adopted = adopted.where(partition_of(table).isin(*partitions))
             rows = adopted if rows is None else rows.unionByName(adopted)
         return empty_frame(self.spark, table.schema) if rows is None else rows
 
-    def read_named(self, name: str) -> DataFrame:
-        """The rows of a table whose declaration the caller doesn't have."""
-        return self.read(Table(name, StructType.fromJson(self._tables[name].schema)))
+    def read_all(self) -> dict[str, DataFrame]:
+        """Every table by name, for a caller who doesn't have their declarations."""
+        return {
+            name: self.read(Table(name, StructType.fromJson(contents.schema)))
+            for name, contents in self._tables.items()
+        }
 
     def last_id(self, table: Table) -> int:
         """The highest surrogate id that the table has ever held; 0 if it has held none."""
@@ -114,41 +118,59 @@ class TableStore:
             contents.last_id = highest or 0
         return contents.last_id
 
-    def append(self, table: Table, rows: DataFrame) -> int:
-        """Add rows to the table and return their number."""
+    def append(self, table: Table, rows: DataFrame, tasks: int | None = None) -> int:
+        """Add rows to the table and return their number. For ``tasks`` see ``overwrite``."""
         self.create(table)
-        measures = [F.count("*").alias("rows")]
+        measures = {"rows": F.count("*")}
         if table.id_column:
-            highest = F.greatest(F.max(table.id_column), F.lit(self.last_id(table)))
-            measures.append(highest.alias("last_id"))
-        written, folder = Observation(), f"write={unique_name()}"
-        _laid_out(table, rows).observe(written, *measures).write.parquet(
-            f"{self._base(table)}/{folder}", partitionBy=list(table.partition_by)
-        )
-        leaves = "/".join([folder, *(f"{level}=*" for level in table.partition_by)])
+            measures["last_id"] = F.greatest(F.max(table.id_column), F.lit(self.last_id(table)))
+        write = f"write={unique_name()}"
+        path = f"{self._base(table)}/{write}"
+        written = write_new(_laid_out(table, rows, tasks), path, table.partition_by, **measures)
         contents = self._tables[table.name]
-        if written.get["rows"]:
-            contents.folders += Folder(self.spark, self._base(table)).find(leaves)
-        contents.last_id = written.get.get("last_id")
-        return written.get["rows"]
+        if written["rows"]:
+            contents.folders += self._find_folders(table, write)
+        contents.last_id = written.get("last_id")
+        return written["rows"]
 
     def overwrite(
-        self, table: Table, rows: DataFrame, partitions: Collection[str] | None = None
+        self,
+        table: Table,
+        rows: DataFrame,
+        partitions: Collection[str] | None = None,
+        tasks: int | None = None,
     ) -> int:
         """Put rows in the place of ``read(table, partitions)``; returns the number written.
 
-        Adopted data has no folders to swap, so the first such change files all of it.
+        Spark sizes the writing tasks by bytes. Give a number of ``tasks`` for few rows in many
+        partitions, where opening the files is what takes the time. Adopted data has no folders to
+        swap, so the first change to some of its partitions files all of it.
         """
         replaced = set(self._folders(table, partitions))
         if partitions is not None and (adopted := self._adopted(table)) is not None:
             others = adopted.where(~partition_of(table).isin(*partitions))
-            rows = rows.select(*table.columns).unionByName(others)
-        count = self.append(table, rows)
+            rows = _conformed(table, rows).union(others)
+        count = self.append(table, rows, tasks)
         contents = self._tables[table.name]
         contents.folders = [folder for folder in contents.folders if folder not in replaced]
         contents.schema, contents.adopted = table.schema.jsonValue(), None
         return count
 
+    def compact(self, table: Table) -> int:
+        """Rewrite the partitions that appends have scattered; returns the number of rows moved."""
+        pieces = Counter(folder.partition("/")[2] for folder in self._folders(table, None))
+        scattered = {_top_level(levels) for levels, count in pieces.items() if count > 1}
+        if not scattered:
+            return 0
+        if not table.partition_by:
+            return self.overwrite(table, self.read(table).hint("rebalance"))
+        return self.overwrite(table, self.read(table, scattered), scattered)
+
+    def unused_folders(self, table: Table) -> list[str]:
+        """The table's folders that this state doesn't read: replaced, or never published."""
+        unused = set(self._find_folders(table, "write=*")) - set(self._folders(table, None))
+        return [f"{self._base(table)}/{folder}" for folder in sorted(unused)]
+
     def publish(self) -> None:
         """Make all changes visible to readers at once."""
         version = self.version + 1
@@ -167,21 +189,41 @@ class TableStore:
         folders = self._tables[table.name].folders if table in self else []
         if partitions is None:
             return list(folders)
-        wanted = {value or _NO_VALUE for value in partitions}
-        return [f for f in folders if unquote(f.split("/")[1].partition("=")[2]) in wanted]
+        wanted = set(partitions)
+        return [folder for folder in folders if _top_level(folder.partition("/")[2]) in wanted]
+
+    def _find_folders(self, table: Table, write: str) -> list[str]:
+        pattern = "/".join([write, *(f"{level}=*" for level in table.partition_by)])
+        return Folder(self.spark, self._base(table)).find(pattern)
 
     def _adopted(self, table: Table) -> DataFrame | None:
         path = self._tables[table.name].adopted if table in self else None
         return self.spark.read.schema(table.schema).parquet(path) if path else None
 
 
-def _laid_out(table: Table, rows: DataFrame) -> DataFrame:
+def _top_level(levels: str) -> str:
+    """The value of the first level in ``name=value/name=value``, as ``partition_of`` gives it."""
+    value = unquote(levels.partition("/")[0].partition("=")[2])
+    return "" if value == _NO_VALUE else value
+
+
+def _conformed(table: Table, rows: DataFrame) -> DataFrame:
+    """The table's columns in its order and types. Spark would fill a missing one with nulls."""
+    if missing := set(table.columns) - set(rows.columns):
+        raise ValueError(f"Rows for {table.name} lack the columns {sorted(missing)}")
+    return rows.to(table.schema.toNullable())
+
+
+def _laid_out(table: Table, rows: DataFrame, tasks: int | None) -> DataFrame:
     """Rows in the table's types, grouped so that each partition gets few, well-sized files.
 
-    Rebalancing, unlike repartitioning, spreads a partition with many rows over many tasks.
+    Either way of grouping spreads a partition with many rows over many tasks.
     """
-    rows = rows.select(*(F.col(f.name).cast(f.dataType) for f in table.schema))
+    rows = _conformed(table, rows)
     if not table.partition_by:
         return rows
     levels = {level: F.expr(value) for level, value in table.partition_by.items()}
-    return rows.withColumns(levels).hint("rebalance", *levels)
+    rows = rows.withColumns(levels)
+    if tasks:
+        return rows.repartitionByRange(tasks, *levels, F.xxhash64(*table.columns))
+    return rows.hint("rebalance", *levels)

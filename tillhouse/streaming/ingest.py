@@ -1,7 +1,6 @@
 """Streams that bring arriving rows into staging and into the warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.cleaning import members
@@ -14,7 +13,7 @@ from tillhouse.session import side_by_side
 from tillhouse.sources import drop, exports
 from tillhouse.sources.store import TableStore
 from tillhouse.streaming.sink import Sink
-from tillhouse.tables import INT, PRICE, TEXT, Table, schema
+from tillhouse.tables import INT, PRICE, TEXT, Table, extended, schema
 from tillhouse.vocabulary import DAILY
 from tillhouse.warehouse import audit
 from tillhouse.warehouse.dimensions import merge_customers, merge_products
@@ -23,10 +22,10 @@ from tillhouse.warehouse.setup import bootstrap
 
 CONTINUOUS_LOAD = "carga_continua"
 
-NEW_LINES = Table(
-    "lineas_nuevas",
-    schema(invoice_no=TEXT, stock_code=TEXT, quantity=INT, unit_price=PRICE, tipo_linea=TEXT),
+HISTORY_LINES = Table(
+    "lineas_historicas", schema(invoice_no=TEXT, stock_code=TEXT, quantity=INT, unit_price=PRICE)
 )
+NEW_LINES = Table("lineas_nuevas", extended(HISTORY_LINES.schema, tipo_linea=TEXT))
 
 
 def watch_deliveries(spark: SparkSession, folder: str, **options: str) -> DataFrame:
@@ -44,11 +43,15 @@ def stage_dropped_files(files: DataFrame, sink: Sink) -> StreamingQuery:
 
 
 def pass_on_new_lines(deliveries: DataFrame, history: DataFrame, sink: Sink) -> StreamingQuery:
-    """Append the lines that neither the history nor an earlier delivery has brought."""
-    in_history = normalize(history).select(*LINE_KEY)
+    """Append the lines that neither the history nor an earlier delivery has brought.
+
+    The history stands still, so it is parsed only once. Later batches scan just its keys.
+    """
 
     def apply(store: TableStore, batch: DataFrame) -> None:
-        known = in_history.union(store.read(NEW_LINES).select(*LINE_KEY))
+        if HISTORY_LINES not in store:
+            store.append(HISTORY_LINES, normalize(history).select(*LINE_KEY).distinct())
+        known = store.read(HISTORY_LINES).union(store.read(NEW_LINES).select(*LINE_KEY))
         store.append(NEW_LINES, unseen(batch.distinct(), known, LINE_KEY))
 
     return sink.start("new_lines", normalize(deliveries).select(NEW_LINES.columns), apply)

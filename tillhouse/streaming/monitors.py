@@ -55,6 +55,9 @@ RETURN_WINDOWS = Table(
 ALERT_RETURNS = 2
 ALERT_PERCENT = 20
 
+# All that the running totals need to know of a line.
+_SUMMARIZED = ("stock_code", "fecha_utc", "fecha_dia", "cantidad", *REVENUES, "tipo_linea")
+
 
 def watch_file_quality(deliveries: DataFrame, sink: Sink) -> StreamingQuery:
     """Count the faults of each day's file, and warn when too much of it is rejected.
@@ -131,7 +134,7 @@ def _keep_totals(
     counted = Table(f"{totals.name}_claves", schema(natural_key=TEXT), FACTS.partition_by)
 
     def apply(store: TableStore, batch: DataFrame) -> None:
-        lines = fact_lines(valid(batch))
+        lines = fact_lines(valid(batch)).select("natural_key", *_SUMMARIZED)
         known = store.read(counted, partitions_of(counted, lines))
         fresh = materialize(unseen(one_per_key(lines), known, ["natural_key"]), "fresh")
         side_by_side(

@@ -34,12 +34,8 @@ class Dimension:
     ) -> None:
         """Add new members and treat known ones by the policy. Ids and creation times stay."""
         stored, incoming = warehouse.read(self.table), self.stamped(members, now)
-        new = with_new_ids(
-            incoming.join(stored, self.key, "left_anti"),
-            [self.key],
-            self.table.id_column,
-            after=warehouse.last_id(self.table),
-        )
+        unknown = incoming.join(stored, self.key, "left_anti")
+        new = with_new_ids(unknown, self.table.id_column, warehouse.last_id(self.table))
         if on_conflict == OnConflict.IGNORE:
             warehouse.append(self.table, new)
         else:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import time_literal
 from tillhouse.operators.upsert import OnConflict, apply_updates, with_new_ids
-from tillhouse.sources.scratch import materialize
+from tillhouse.session import side_by_side
 from tillhouse.sources.store import TableStore, partition_of, partitions_of
 from tillhouse.tables import CUSTOMERS, FACTS, PRODUCTS, REVENUES
 from tillhouse.warehouse.audit import Attempt
@@ -44,48 +44,73 @@ class MergeCounts:
         )
 
 
-def merge_facts(
-    warehouse: TableStore,
-    lines: DataFrame,
+@dataclass(frozen=True)
+class FactChanges:
+    """What a batch does to the facts. ``stale_months`` are the partitions that it corrects."""
+
+    new: DataFrame
+    corrections: DataFrame
+    stale_months: list[str]
+    counts: MergeCounts
+
+
+def find_changes(
+    resolved: DataFrame,
+    facts: DataFrame,
     now: datetime,
+    last_id: int = 0,
     on_conflict: OnConflict = OnConflict.UPDATE,
-) -> MergeCounts:
-    """Merge staged lines, unique by ``natural_key``, whose members are in the dimensions."""
-    stored = warehouse.read(FACTS, partitions_of(FACTS, lines)).select(
-        "natural_key", F.struct(*CORRECTABLE).alias("stored")
-    )
-    resolved = resolve_ids(lines, warehouse.read(PRODUCTS), warehouse.read(CUSTOMERS))
-
+) -> FactChanges:
+    """Compare lines, as ``resolve_ids`` gives them, with the stored facts in a single join."""
+    stored = facts.select("natural_key", F.struct(*CORRECTABLE).alias("stored"))
     is_new = F.col("resuelta") & F.col("stored").isNull()
     is_known = F.col("resuelta") & F.col("stored").isNotNull()
     differs = F.col("stored") != F.struct(*CORRECTABLE)
     corrects = is_known & differs & F.lit(on_conflict == OnConflict.UPDATE)
-    seen = Observation()
-    compared = resolved.join(stored, "natural_key", "left").observe(
-        seen,
-        F.count_if(is_new).alias("inserted"),
-        F.count_if(is_known).alias("matched"),
-        F.count_if(~F.col("resuelta")).alias("unresolved"),
-        F.collect_set(F.when(corrects, partition_of(FACTS))).alias("stale_months"),
-    )
-    changes = compared.where(is_new | corrects).withColumn("is_new", is_new).drop("stored")
-    changes = materialize(changes, "changes")
-    counts = MergeCounts(seen.get["inserted"], seen.get["matched"], seen.get["unresolved"])
 
-    new = with_new_ids(
-        changes.where("is_new"), ["natural_key"], FACTS.id_column, warehouse.last_id(FACTS)
-    )
-    new = new.withColumn("fecha_carga", time_literal(now)).select(*FACTS.columns)
-    if stale_months := seen.get["stale_months"]:
-        corrections = changes.where(~F.col("is_new"))
-        corrected = apply_updates(
-            warehouse.read(FACTS, stale_months), corrections, "natural_key", CORRECTABLE
+    seen = Observation()
+    changes = (
+        resolved.join(stored, "natural_key", "left")
+        .drop("stock_code", "customer_id")
+        .observe(
+            seen,
+            F.count_if(is_new).alias("inserted"),
+            F.count_if(is_known).alias("matched"),
+            F.count_if(~F.col("resuelta")).alias("unresolved"),
+            F.collect_set(F.when(corrects, partition_of(FACTS))).alias("stale_months"),
         )
-        warehouse.overwrite(FACTS, corrected.union(new), stale_months)
-    elif counts.inserted:
-        warehouse.append(FACTS, new)
-
-    log.info("Facts: %d inserted, %d matched (%s)", counts.inserted, counts.matched, on_conflict)
+        .where(is_new | corrects)
+        .withColumn("is_new", is_new)
+        .drop("stored", "resuelta")
+        .transform(with_new_ids, FACTS.id_column, last_id)
+    )
+    measured = seen.get
+    counts = MergeCounts(measured["inserted"], measured["matched"], measured["unresolved"])
+    log.info("Facts: %d new, %d already stored (%s)", counts.inserted, counts.matched, on_conflict)
     if counts.unresolved:
         log.warning("%d lines dropped: their product or customer is unknown", counts.unresolved)
-    return counts
+
+    new = changes.where("is_new").withColumn("fecha_carga", time_literal(now)).to(FACTS.schema)
+    corrections = changes.where(~F.col("is_new")).select("natural_key", *CORRECTABLE)
+    return FactChanges(new, corrections, measured["stale_months"], counts)
+
+
+def merge_facts(
+    warehouse: TableStore,
+    lines: DataFrame,
+    now: datetime,
+    on_conflict: OnConflict = OnConflict.UPDATE,
+) -> MergeCounts:
+    """Merge staged lines, unique by ``natural_key``, whose members are in the dimensions."""
+    months, last_id = side_by_side(
+        warehouse.spark, lambda: partitions_of(FACTS, lines), lambda: warehouse.last_id(FACTS)
+    )
+    resolved = resolve_ids(lines, warehouse.read(PRODUCTS), warehouse.read(CUSTOMERS))
+    changes = find_changes(resolved, warehouse.read(FACTS, months), now, last_id, on_conflict)
+    if changes.stale_months:
+        stale = warehouse.read(FACTS, changes.stale_months)
+        corrected = apply_updates(stale, changes.corrections, "natural_key", CORRECTABLE)
+        warehouse.overwrite(FACTS, corrected.unionByName(changes.new), changes.stale_months)
+    elif changes.counts.inserted:
+        warehouse.append(FACTS, changes.new)
+    return changes.counts

@@ -3,7 +3,7 @@
 import logging
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.cleaning.queries import build_dim_cliente, build_dim_producto, build_reject_log
@@ -12,7 +12,7 @@ from tillhouse.operators.upsert import OnConflict, assign_consecutive_ids
 from tillhouse.quality.constraints import split_batch
 from tillhouse.session import side_by_side
 from tillhouse.sources.folder import DataFolder
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, materialize_measured
 from tillhouse.sources.store import TableStore
 from tillhouse.tables import CUSTOMERS, FACTS, PRODUCTS, REJECT_LOG, STAGED_LINES, TOTAL, Table
 from tillhouse.warehouse import dimensions, rejects, upkeep, views
@@ -81,14 +81,12 @@ def upsert_dim_cliente(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_fact_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product and customer id of each staged line; a load would lose the unresolved ones."""
-    data, seen = DataFolder(spark, data_dir), Observation()
-    lines = (
-        dimensions.resolve_ids(data.read(STAGED_LINES), data.products, data.customers)
-        .select("natural_key", "stock_code", "customer_id", "producto_id", "cliente_id", "resuelta")
-        .observe(seen, F.count_if(~F.col("resuelta")).alias("unresolved"))
+    data = DataFolder(spark, data_dir)
+    lines = dimensions.resolve_ids(data.read(STAGED_LINES), data.products, data.customers).select(
+        "natural_key", "stock_code", "customer_id", "producto_id", "cliente_id", "resuelta"
     )
-    resolved = materialize(lines, "resolved")
-    log.info("%d staged lines have an unknown product or customer", seen.get["unresolved"])
+    resolved, measured = materialize_measured(lines, "lines", lost=F.count_if(~F.col("resuelta")))
+    log.info("%d staged lines have an unknown product or customer", measured["lost"])
     return resolved
 
 
@@ -156,7 +154,7 @@ def refresh_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, lambda: _loadable_lines(data), lambda: upkeep.store_monthly_revenue(warehouse)
     )
     warehouse.publish()
-    before = warehouse.read(upkeep.MONTHLY_REVENUE).select("mes", F.col("revenue_neto").alias("was"))
+    before = warehouse.read(upkeep.MONTHLY_REVENUE).select("mes", "revenue_neto").toDF("mes", "was")
 
     merge_facts(warehouse, lines, utc_now())
     months = upkeep.months_holding(warehouse, lines)

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from tillhouse.cleaning.rejects import QUARANTINED_LINES, RejectRules, rejected, screen
 from tillhouse.functions.dates import time_literal
 from tillhouse.operators.upsert import with_new_ids
+from tillhouse.sources.scratch import materialize_measured
 from tillhouse.sources.store import TableStore, partitions_of
-from tillhouse.tables import DAY, REJECT_LOG, STAGED_REJECTS, Table, extended
+from tillhouse.tables import DAY, REJECT_LOG, Table, extended
 
 REJECT_HISTORY = Table(
     "historial_rechazos",
@@ -18,16 +19,17 @@ REJECT_HISTORY = Table(
     partition_by={"fecha_ejecucion": "fecha_ejecucion", "fuente": "fuente"},
 )
 
+# How much of the history one task writes: most days have few rejects, and a bad one has millions.
+DAYS_PER_TASK = 30
+REJECTS_PER_TASK = 1_000_000
+
 
 def replace_rejects(warehouse: TableStore, rejects: DataFrame, now: datetime) -> None:
     """Replace the log of each source that has rejects, so that a rerun doesn't grow it."""
     if sources := partitions_of(REJECT_LOG, rejects):
-        entries = with_new_ids(
-            rejects, STAGED_REJECTS.columns, REJECT_LOG.id_column, warehouse.last_id(REJECT_LOG)
-        )
-        warehouse.overwrite(
-            REJECT_LOG, entries.withColumn("fecha_carga", time_literal(now)), sources
-        )
+        entries = with_new_ids(rejects, REJECT_LOG.id_column, warehouse.last_id(REJECT_LOG))
+        entries = entries.withColumn("fecha_carga", time_literal(now))
+        warehouse.overwrite(REJECT_LOG, entries, sources)
 
 
 def file_days(deliveries: DataFrame) -> list[date]:
@@ -40,13 +42,13 @@ def record_reject_history(store: TableStore, deliveries: DataFrame, days: Collec
 
     A day whose file is clean this time ends up without rejects.
     """
-    chosen = deliveries.where(F.col("fecha_archivo").isin(*days))
-    rejects = rejected(screen(chosen, RejectRules.EXTENDED, within=["fecha_archivo"]))
-    store.overwrite(
-        REJECT_HISTORY,
-        rejects.withColumnRenamed("fecha_archivo", "fecha_ejecucion"),
-        partitions=[day.isoformat() for day in days],
-    )
+    partitions = [day.isoformat() for day in days]
+    runs = deliveries.withColumnRenamed("fecha_archivo", "fecha_ejecucion")
+    chosen = runs.where(F.col("fecha_ejecucion").isin(*days))
+    screened = screen(chosen, RejectRules.EXTENDED, within=["fecha_ejecucion"])
+    rejects, measured = materialize_measured(rejected(screened), "rejects", rows=F.count("*"))
+    tasks = 1 + max(len(days) // DAYS_PER_TASK, measured["rows"] // REJECTS_PER_TASK)
+    store.overwrite(REJECT_HISTORY, rejects, partitions, tasks)
 
 
 def summarize_reject_history(history: DataFrame) -> DataFrame:

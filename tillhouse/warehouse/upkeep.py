@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_of
 from tillhouse.functions.numbers import total
+from tillhouse.operators.joins import skew_join
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.store import TableStore, partitions_of
 from tillhouse.tables import DAY, FACTS, LONG, REVENUES, TIME, TOTAL, Table, extended, schema
@@ -41,7 +42,7 @@ def superseded(facts: DataFrame) -> DataFrame:
     )
     return (
         facts.where(F.col("fuente") == DAILY)
-        .join(from_history, _SAME_LINE)
+        .transform(skew_join, from_history, _SAME_LINE)
         .select("transaccion_id", "natural_key", "fecha_dia", "revenue_neto", "reemplazada_por")
     )
 

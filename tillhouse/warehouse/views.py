@@ -6,9 +6,12 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import month_of
 from tillhouse.functions.numbers import revenue_totals
 from tillhouse.sources.store import TableStore
-from tillhouse.tables import CUSTOMERS, FACTS, LONG, PRODUCTS, REVENUES, WAREHOUSE_TABLES
+from tillhouse.tables import CUSTOMERS, FACTS, LONG, PRODUCTS, REVENUES
 from tillhouse.vocabulary import RETURN, SALE
 
+SALES_VIEW = "vw_ventas_detalle"
+MONTHLY_VIEW = "vw_revenue_mensual"
+
 DETAIL_COLUMNS = (
     "transaccion_id",
     "invoice_no",
@@ -85,17 +88,16 @@ def monthly_revenue(facts: DataFrame, products: DataFrame, customers: DataFrame)
     )
 
 
-def relations(warehouse: TableStore) -> dict[str, DataFrame]:
-    """The five tables and both views by name."""
-    tables = star(warehouse)
-    return {
-        **{table.name: warehouse.read(table) for table in WAREHOUSE_TABLES},
-        "vw_ventas_detalle": sales_detail(*tables),
-        "vw_revenue_mensual": monthly_revenue(*tables),
-    }
+def relations(store: TableStore) -> dict[str, DataFrame]:
+    """The store's tables by name and, if it is a warehouse, both views."""
+    tables = store.read_all()
+    if FACTS in store:
+        parts = [tables[table.name] for table in (FACTS, PRODUCTS, CUSTOMERS)]
+        tables |= {SALES_VIEW: sales_detail(*parts), MONTHLY_VIEW: monthly_revenue(*parts)}
+    return tables
 
 
-def register(warehouse: TableStore) -> None:
-    """Make this state of the warehouse, views included, available to ``spark.sql``."""
-    for name, rows in relations(warehouse).items():
+def register(store: TableStore) -> None:
+    """Make this state of the store, views included, available to ``spark.sql``."""
+    for name, rows in relations(store).items():
         rows.createOrReplaceTempView(name)
