@@ -68,7 +68,7 @@ EXPORT_VALUES = (
 )
 
 
-def export_row(draw: random.Random, faults: float) -> tuple:
+def _drawn_row(draw: random.Random, faults: float) -> tuple:
     return tuple(draw.choice(odd if draw.random() < faults else ok) for ok, odd in EXPORT_VALUES)
 
 
@@ -230,9 +230,9 @@ def awkward_tables(faults: float = 0.08, history_faults: float = 0.08) -> dict[s
     file_days = [date(2024, 1, 1), date(2024, 3, 2), date(2024, 3, 11), date(2024, 3, 17)]
     file_days += [date(2024, 3, 18), date(2024, 6, 30)]
     return {
-        "raw_diario": [(*export_row(draw, faults), draw.choice(file_days)) for _ in range(1500)],
-        "raw_historico_a": [export_row(draw, history_faults) for _ in range(500)],
-        "raw_historico_b": [export_row(draw, history_faults) for _ in range(500)],
+        "raw_diario": [(*_drawn_row(draw, faults), draw.choice(file_days)) for _ in range(1500)],
+        "raw_historico_a": [_drawn_row(draw, history_faults) for _ in range(500)],
+        "raw_historico_b": [_drawn_row(draw, history_faults) for _ in range(500)],
         "raw_archivos": [
             (name, LOADED_AT + timedelta(days=number), text.encode("latin-1"))
             for number, (name, text) in enumerate(DROPPED_FILES.items())

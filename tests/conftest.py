@@ -6,6 +6,7 @@ import pytest
 from tests.awkward import awkward_tables, write_tables
 from tillhouse.session import LOCAL_SETTINGS, build_session
 from tillhouse.sources.scratch import CHECKPOINT_SETTING
+from tillhouse.sources.store import TableStore
 
 # Test tables are too small for the JVM's optimising compiler to pay off.
 QUICK_START = "-XX:TieredStopAtLevel=1"
@@ -28,6 +29,11 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture
+def store(spark, tmp_path) -> TableStore:
+    return TableStore(spark, str(tmp_path / "store"))
+
+
 @pytest.fixture
 def settings(spark):
     """Change Spark settings for the length of one test."""

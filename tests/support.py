@@ -1,7 +1,10 @@
 """Helpers that the tests share: reading results, running DuckDB and writing small tables."""
 
+import csv
+import re
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
+from decimal import ROUND_HALF_UP, Decimal
 from pathlib import Path
 from typing import Any
 
@@ -34,6 +37,40 @@ def write_table(path: Path, rows: Iterable[Record | tuple], schema: StructType)
     return str(path)
 
 
+def write_csv(path: Path, header: str, rows: Iterable[Iterable], **dialect) -> str:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    with path.open("w", encoding="latin-1", newline="") as file:
+        csv.writer(file, **dialect).writerows([header.split(","), *rows])
+    return str(path)
+
+
+def export_row(**changes: str | None) -> dict[str, str | None]:
+    """The eight fields of an ordinary sale, with some of them changed."""
+    return {
+        "invoice_no": "1",
+        "stock_code": "P1",
+        "description": "TAZA",
+        "quantity": "1",
+        "invoice_date": "3/10/2024 2:30",
+        "unit_price": "2.5",
+        "customer_id": "7",
+        "country": "Valdurnia",
+        **changes,
+    }
+
+
+def typed_fields(record: Sequence[str]) -> list:
+    """A CSV record as it is staged: empty fields and unreadable numbers are null."""
+    fields = [field or None for field in record]
+    quantity, price = record[3].strip(), record[5].strip()
+    fields[3] = fields[5] = None
+    if re.fullmatch("[+-]?[0-9]+", quantity) and -(2**31) <= int(quantity) < 2**31:
+        fields[3] = int(quantity)
+    if re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)", price) and abs(Decimal(price)) < 10**14:
+        fields[5] = Decimal(price).quantize(Decimal("0.0001"), ROUND_HALF_UP)
+    return fields
+
+
 def records(rows: DataFrame) -> list[dict[str, Any]]:
     return rows.toArrow().to_pylist()
 

@@ -162,8 +162,9 @@ def _target(spark: SparkSession, options: Namespace) -> Warehouse:
 def _exports(options: Namespace) -> tuple[Export, ...]:
     if not options.daily and not options.history:
         raise SystemExit("Name at least one export, with --daily or --history")
+    line_end = "\r\n" if options.crlf else None
     return tuple(
-        Export(layout, tuple(paths), options.format, line_breaks=not options.no_line_breaks)
+        Export(layout, tuple(paths), options.format, not options.no_line_breaks, line_end)
         for layout, paths in ((DAILY_LAYOUT, options.daily), (HISTORY_LAYOUT, options.history))
         if paths
     )
@@ -187,6 +188,9 @@ def _add_exports(parser: ArgumentParser) -> None:
     parser.add_argument(
         "--no-line-breaks", action="store_true", help="no field has one, so files can be split"
     )
+    parser.add_argument(
+        "--crlf", action="store_true", help="all files end lines in CRLF; keep it inside fields"
+    )
 
 
 def _add_run_terms(parser: ArgumentParser) -> None:

@@ -67,12 +67,16 @@ class Export:
 
     A CSV file whose fields may hold line breaks has to be read by a single task. Switch
     ``line_breaks`` off for exports that have none, and Spark splits large files too.
+
+    Without a ``line_end`` Spark detects each file's, and in a CRLF file then turns a CRLF inside a
+    field into LF. Name the ending that all files share to keep those as they are.
     """
 
     layout: Layout
     paths: tuple[str, ...]
     format: Literal["csv", "parquet"] = "csv"
     line_breaks: bool = True
+    line_end: str | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The untouched text of every row, under the common names."""
@@ -92,6 +96,7 @@ class Export:
             enforceSchema=False,
             escape='"',
             multiLine=self.line_breaks,
+            lineSep=self.line_end,
             mode="FAILFAST",
         )
 
