@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.awkward import DAILY_HEADER, HISTORY_HEADER
+from tests.awkward import DAILY_HEADER, HISTORY_HEADER, write_tables
 from tests.support import export_row, write_csv, write_table
 from tillhouse.cli import REFUSED, main
 from tillhouse.queries import ready_made_queries
@@ -49,6 +49,21 @@ def test_adopting_tables_and_applying_the_feed(tillhouse, awkward_dir):
         tillhouse(f"adopt --data {awkward_dir} --warehouse ~/w")
 
 
+def test_repaired_lines_are_loaded_and_show_up_as_changes(spark, tillhouse, tmp_path):
+    rows = [export_row(), export_row(quantity="6", invoice_date="?", stock_code=None)]
+    write_tables(tmp_path / "in", {"raw_diario": [tuple(row.values()) for row in rows]})
+    tillhouse("init --warehouse ~/w")
+    exports = "--daily ~/in/raw_diario.parquet --format parquet"
+    tillhouse(f"run {exports} --staging ~/s --warehouse ~/w --rules extended --keep-categories")
+    version = TableStore(spark, str(tmp_path / "w")).version
+
+    tillhouse("query repair_rejected_lines --data ~/in --output ~/repaired")
+    tillhouse("correct --batch ~/repaired --staging ~/s --warehouse ~/w")
+    tillhouse(f"changes --warehouse ~/w --since {version} --output ~/changes")
+    (change,) = spark.read.parquet(str(tmp_path / "changes")).collect()
+    assert (change.cambio, change.cambio_neto) == ("alta", 15)
+
+
 def test_watching_a_folder(spark, tillhouse, tmp_path):
     rows = [(*export_row(quantity=units).values(), None) for units in "12"]
     write_table(tmp_path / "in" / "rows.parquet", rows, DELIVERY_SCHEMA)

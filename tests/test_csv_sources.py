@@ -10,7 +10,7 @@ from tests.awkward import DAILY_HEADER, DROPPED_FILES, HISTORY_HEADER, awkward_t
 from tests.support import assert_same_rows, export_row, frame, typed_fields, write_csv
 from tillhouse.plans.extract import extract, staged_source
 from tillhouse.profiling.files import ROLE_FRAGMENTS
-from tillhouse.profiling.queries import profile_csv_headers
+from tillhouse.profiling.queries import profile_csv_headers, resent_files
 from tillhouse.sources import drop
 from tillhouse.sources.exports import COMMON_COLUMNS, DAILY_LAYOUT, HISTORY_LAYOUT, LAYOUTS, Export
 from tillhouse.sources.queries import ingest_csv_drop
@@ -55,6 +55,18 @@ def test_profiling_headers(spark, data_dir):
     assert_same_rows(result, frame(spark, wanted, result.schema))
 
 
+def test_resent_files_name_the_first_with_their_bytes(spark, data_dir):
+    files, firsts, wanted = dropped_files(data_dir), {}, []
+    arrivals = pq.read_table(f"{data_dir}/raw_archivos.parquet").to_pylist()
+    for file in sorted(arrivals, key=lambda file: (file["fecha_recepcion"], file["archivo"])):
+        name, records = file["archivo"], len(files[file["archivo"]]) - 1
+        original = firsts.setdefault(file["contenido"], name)
+        if records > 0 and original != name:
+            wanted.append((name, file["fecha_recepcion"], records, original))
+    result = resent_files(spark, data_dir)
+    assert_same_rows(result, frame(spark, wanted, result.schema))
+
+
 def test_quarantine_keeps_the_text_and_broken_quoting_stops_nothing(spark, store, tmp_path):
     folder = tmp_path / "drop"
     folder.mkdir()

@@ -55,9 +55,9 @@ def test_the_second_of_two_writers_is_refused(store, rows):
 @pytest.mark.parametrize("tasks", [None, 3])
 def test_only_named_partitions_are_replaced(store, rows, tasks):
     odd = "a/b=c %41+ñ"
-    store.append(DIVIDED, rows((1, "007"), (2, odd), (3, None), (4, "gone")))
+    store.append(DIVIDED, rows((1, "007"), (2, odd), (3, ""), (4, "gone")))
     store.overwrite(DIVIDED, rows((5, odd)), [odd, "gone"], tasks)
-    assert set(store.read(DIVIDED).collect()) == {(1, "007"), (3, None), (5, odd)}
+    assert set(store.read(DIVIDED).collect()) == {(1, "007"), (3, ""), (5, odd)}
     assert ids(store, DIVIDED, [""]) == [3]
 
 

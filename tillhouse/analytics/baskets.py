@@ -9,7 +9,7 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.analytics.revenue import INVOICE
+from tillhouse.cleaning.lines import INVOICE
 from tillhouse.operators.itemsets import frequent_itemsets
 from tillhouse.sources.scratch import materialize_measured
 from tillhouse.warehouse.views import sales

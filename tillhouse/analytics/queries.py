@@ -23,6 +23,11 @@ def daily_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.daily_trend(DataFolder(spark, data_dir).facts)
 
 
+def monthly_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's change in net revenue, split into volume, price, range and returns."""
+    return revenue.bridge(DataFolder(spark, data_dir).facts)
+
+
 def top_products_by_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best products of every month and country, and where they stood a month earlier."""
     data = DataFolder(spark, data_dir)
@@ -70,6 +75,12 @@ def excess_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return returns.beyond_holdings(data.facts, data.customers)
 
 
+def return_rate_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products whose returns are too many to be chance, and what the surplus costs."""
+    data = DataFolder(spark, data_dir)
+    return returns.unusually_returned(data.facts, data.products)
+
+
 def basket_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of products that share at least five baskets, with the strength of the link."""
     data = DataFolder(spark, data_dir)

@@ -1,8 +1,9 @@
-"""Returns of identified customers, held against what those customers bought."""
+"""Returns, held against what the customer bought and against what is usual for the product."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.numbers import total
 from tillhouse.operators.asof import join_latest
 from tillhouse.operators.joins import skew_join
 from tillhouse.operators.running import SortedRows, running_min, running_sum
@@ -70,3 +71,40 @@ def beyond_holdings(facts: DataFrame, customers: DataFrame) -> DataFrame:
             (returned - held).alias("exceso"),
         )
     )
+
+
+def unusually_returned(facts: DataFrame, products: DataFrame, min_score: float = 3) -> DataFrame:
+    """Products that come back more often than their category's rate and chance can explain.
+
+    A plain return rate puts products with one sale and one return on top. Here returns are taken
+    as a Poisson count, and ``puntaje`` is about the number of standard deviations by which they
+    exceed the expected count. ``revenue_en_exceso`` values the surplus at the average return.
+    """
+    kind, returned, expected = F.col("tipo_linea"), F.col("devoluciones"), F.col("esperadas")
+    counts = (
+        facts.groupBy("producto_id")
+        .agg(
+            F.count_if(kind == SALE).alias("ventas"),
+            F.count_if(kind == RETURN).alias("devoluciones"),
+            total("revenue_devolucion").alias("refunded"),
+        )
+        .where(F.col("ventas") > 0)
+        .join(products, "producto_id")
+    )
+    rates = counts.groupBy("categoria").agg((F.sum(returned) / F.sum("ventas")).alias("rate"))
+    surplus = F.try_divide(F.col("refunded") * (returned - expected), returned)
+    return (
+        skew_join(counts, rates, ["categoria"])
+        .withColumn("esperadas", F.col("ventas") * F.col("rate"))
+        .select(
+            "stock_code",
+            "nombre",
+            "categoria",
+            "ventas",
+            returned,
+            expected,
+            (2 * (F.sqrt(returned) - F.sqrt(expected))).alias("puntaje"),
+            surplus.alias("revenue_en_exceso"),
+        )
+        .where(F.col("puntaje") >= min_score)
+    )

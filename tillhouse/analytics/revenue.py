@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.cleaning.lines import INVOICE
 from tillhouse.functions.dates import month_of
-from tillhouse.functions.numbers import revenue_totals, total
+from tillhouse.functions.numbers import exact_ratio, revenue_totals, total
 from tillhouse.functions.ordering import first_by
 from tillhouse.operators.calendar import day_span, every_day
 from tillhouse.tables import REVENUES, TOTAL
-
-# An invoice number is only unique within its source.
-INVOICE = ("fuente", "invoice_no")
+from tillhouse.warehouse.views import unit_totals
 
 
 def invoice_headers(facts: DataFrame) -> DataFrame:
@@ -86,3 +85,46 @@ def daily_trend(facts: DataFrame) -> DataFrame:
             }
         )
     )
+
+
+def bridge(facts: DataFrame) -> DataFrame:
+    """Why each month's net revenue differs from that of the month before, in parts that add up.
+
+    For a product sold in both months, the change in units at the earlier average price is its
+    volume effect, and the rest of its change in gross revenue is its price effect.
+    """
+    measures = dict(units="unidades_vendidas", gross="revenue_bruto", back="revenue_devolucion")
+    months = facts.groupBy("producto_id", month_of("fecha_utc").alias("own_month")).agg(
+        *unit_totals(), *revenue_totals()
+    )
+    paired = (
+        months.withColumn("lag", F.explode(F.lit([0, 1])))
+        .groupBy("producto_id", F.add_months("own_month", "lag").alias("mes"))
+        .agg(
+            *(
+                total(F.when(F.col("lag") == lag, F.col(column))).alias(f"{name}_{when}")
+                for name, column in measures.items()
+                for lag, when in enumerate(("now", "before"))
+            )
+        )
+    )
+
+    units, units_before = F.col("units_now"), F.col("units_before")
+    growth = F.col("gross_now") - F.col("gross_before")
+    fewer_returns = F.col("back_before") - F.col("back_now")
+    volume = exact_ratio((units - units_before) * F.col("gross_before"), units_before)
+    launched, dropped = units_before == 0, (units == 0) & (units_before != 0)
+    parts = {
+        "cambio_neto": growth + fewer_returns,
+        "por_volumen": F.when(~launched & ~dropped, volume),
+        "por_precio": F.when(~launched & ~dropped, growth - volume),
+        "por_productos_nuevos": F.when(launched, growth),
+        "por_productos_perdidos": F.when(dropped, growth),
+        "por_devoluciones": fewer_returns,
+    }
+    span = facts.select(month_of("fecha_utc").alias("month")).agg(day_span("month")).scalar()
+    return (
+        paired.where((F.col("mes") > span["first"]) & (F.col("mes") <= span["last"]))
+        .groupBy("mes")
+        .agg(*(total(part).alias(name) for name, part in parts.items()))
+    )

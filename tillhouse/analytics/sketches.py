@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.analytics.revenue import INVOICE
+from tillhouse.cleaning.lines import INVOICE
 from tillhouse.functions.dates import month_of
 from tillhouse.functions.numbers import total
 from tillhouse.operators.calendar import day_span, every_day

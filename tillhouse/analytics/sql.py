@@ -1,6 +1,6 @@
 """What the analyses have to return, or estimate, in DuckDB SQL."""
 
-from tillhouse.functions.sql import REVENUE_TOTALS, month, percentage, total
+from tillhouse.functions.sql import REVENUE_TOTALS, month, percentage, ratio, total
 
 IDENTIFIED_FACTS = """
 SELECT fact.*, customer_id FROM fact_transacciones AS fact JOIN dim_cliente USING (cliente_id)
@@ -214,3 +214,43 @@ FROM (
     GROUP BY pais, fuente, invoice_no
 ) GROUP BY pais
 """
+
+MONTHLY_REVENUE_BRIDGE = f"""
+WITH months AS (
+    SELECT producto_id, {month("fecha_utc")} AS mes,
+        sum(if(tipo_linea = 'VENTA', cantidad, 0))::BIGINT AS units, {REVENUE_TOTALS}
+    FROM fact_transacciones GROUP BY 1, 2
+), changes AS (
+    SELECT mes, CASE WHEN coalesce(was.units, 0) = 0 THEN 'new'
+            WHEN coalesce(now.units, 0) = 0 THEN 'lost' ELSE 'kept' END AS fate,
+        coalesce(now.revenue_bruto, 0) - coalesce(was.revenue_bruto, 0) AS growth,
+        coalesce(was.revenue_devolucion, 0) - coalesce(now.revenue_devolucion, 0) AS saved,
+        {ratio("(now.units - was.units) * was.revenue_bruto", "was.units")} AS volume
+    FROM months AS now
+    FULL JOIN (SELECT * REPLACE ((mes + INTERVAL 1 MONTH)::DATE AS mes) FROM months) AS was
+        USING (producto_id, mes)
+)
+SELECT mes, {total("growth + saved")} AS cambio_neto,
+    {total("if(fate = 'kept', volume, 0)")} AS por_volumen,
+    {total("if(fate = 'kept', growth - volume, 0)")} AS por_precio,
+    {total("if(fate = 'new', growth, 0)")} AS por_productos_nuevos,
+    {total("if(fate = 'lost', growth, 0)")} AS por_productos_perdidos,
+    {total("saved")} AS por_devoluciones
+FROM changes WHERE mes > (SELECT min(mes) FROM months) AND mes <= (SELECT max(mes) FROM months)
+GROUP BY mes
+"""
+
+RETURN_RATE_OUTLIERS = f"""
+WITH counts AS (
+    SELECT stock_code, nombre, categoria, count(*) FILTER (tipo_linea = 'VENTA') AS ventas,
+        count(*) FILTER (tipo_linea = 'DEVOLUCION') AS devoluciones,
+        sum(revenue_devolucion)::DOUBLE AS refunded
+    FROM {_WITH_PRODUCT} GROUP BY 1, 2, 3 HAVING ventas > 0
+), expected AS (
+    SELECT *, ventas * (sum(devoluciones) OVER category / sum(ventas) OVER category) AS esperadas
+    FROM counts WINDOW category AS (PARTITION BY categoria)
+)
+SELECT * EXCLUDE (refunded), 2 * (sqrt(devoluciones) - sqrt(esperadas)) AS puntaje,
+    refunded * (devoluciones - esperadas) / devoluciones AS revenue_en_exceso
+FROM expected WHERE puntaje >= 3
+"""

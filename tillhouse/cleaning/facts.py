@@ -12,8 +12,8 @@ from tillhouse.vocabulary import RETURN, SALE
 MISSING_KEY_PIECE = "<NULL>"
 
 
-def fact_lines(lines: DataFrame) -> DataFrame:
-    """Normalised lines in the shape of the staged fact table.
+def fact_lines(lines: DataFrame, *kept: str) -> DataFrame:
+    """Normalised lines in the shape of the staged fact table, followed by the ``kept`` columns.
 
     Returned revenue is stated as a positive amount and subtracted from the gross for the net.
     """
@@ -29,7 +29,8 @@ def fact_lines(lines: DataFrame) -> DataFrame:
         "revenue_bruto": F.when(kind == SALE, amount(quantity, price)).otherwise(nothing),
         "revenue_devolucion": F.when(kind == RETURN, -amount(quantity, price)).otherwise(nothing),
     }
-    return lines.withColumns(values).withColumn("revenue_neto", net).select(*STAGED_LINES.columns)
+    priced = lines.withColumns(values).withColumn("revenue_neto", net)
+    return priced.select(*STAGED_LINES.columns, *kept)
 
 
 def one_per_key(lines: DataFrame) -> DataFrame:

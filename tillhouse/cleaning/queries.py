@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.cleaning import facts, lines, members, rejects
+from tillhouse.cleaning import facts, lines, members, rejects, repair
 from tillhouse.cleaning.rejects import QUARANTINED_LINES, RejectRules
 from tillhouse.sources.folder import DataFolder
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.store import TableStore
 from tillhouse.tables import STAGED_REJECTS
 
@@ -54,6 +55,12 @@ def reject_rules_extended(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine.read(QUARANTINED_LINES)
 
 
+def repair_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A batch of the rejected lines whose missing time, country or code valid lines can supply."""
+    screened = rejects.screen(DataFolder(spark, data_dir).typed_rows, RejectRules.EXTENDED)
+    return repair.repaired_lines(materialize(screened.drop("payload_original"), "lines"))
+
+
 def _valid_lines(spark: SparkSession, data_dir: str, described: bool = True) -> DataFrame:
     rows = normalize_lines(spark, data_dir).drop("invoice_date")
     return rejects.without_unpriced_sales(

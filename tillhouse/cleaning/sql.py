@@ -53,7 +53,7 @@ SELECT * FROM ({DEDUP_CROSS_SOURCE}) WHERE (tipo_linea = 'VENTA' AND unit_price
 CLEAN_LINES = f"SELECT * FROM ({DEDUP_CROSS_SOURCE}) WHERE {EXTENDED_REASON} IS NULL"
 
 
-def fact_lines_of(lines: str) -> str:
+def fact_lines_of(lines: str, kept: str = "") -> str:
     pieces = (
         "fuente",
         "invoice_no",
@@ -69,7 +69,8 @@ def fact_lines_of(lines: str) -> str:
         country AS pais, quantity AS cantidad, unit_price AS precio_unitario,
         if(tipo_linea = 'VENTA', {_AMOUNT}, 0)::DECIMAL(18, 2) AS revenue_bruto,
         if(tipo_linea = 'DEVOLUCION', -{_AMOUNT}, 0)::DECIMAL(18, 2) AS revenue_devolucion,
-        (revenue_bruto - revenue_devolucion)::DECIMAL(18, 2) AS revenue_neto, tipo_linea, fuente
+        (revenue_bruto - revenue_devolucion)::DECIMAL(18, 2) AS revenue_neto, tipo_linea, fuente,
+        {kept}
     FROM ({lines})
     """
 
@@ -125,3 +126,30 @@ EXTENDED_REJECTS = f"""
 SELECT fuente, invoice_no, stock_code, quantity, unit_price, {EXTENDED_REASON} AS motivo
 FROM ({DEDUP_CROSS_SOURCE}) WHERE motivo IS NOT NULL
 """
+
+
+def _agreed(column: str, *shared: str) -> str:
+    same = " AND ".join(f"good.{name} = bad.{name}" for name in shared)
+    return f"(SELECT min({column}) FROM good WHERE {same} HAVING count(DISTINCT {column}) = 1)"
+
+
+_MENDED_LINES = f"""
+WITH judged AS MATERIALIZED (SELECT *, {EXTENDED_REASON} AS motivo FROM ({DEDUP_CROSS_SOURCE})),
+good AS (
+    SELECT * REPLACE (nullif(description, '') AS description) FROM judged WHERE motivo IS NULL
+), mended AS (
+    SELECT * REPLACE (
+        coalesce(fecha_utc, {_agreed("fecha_utc", "fuente", "invoice_no")}) AS fecha_utc,
+        coalesce(country, {_agreed("country", "fuente", "invoice_no")}) AS country,
+        coalesce(nullif(stock_code, ''), {_agreed("stock_code", "description")}) AS stock_code)
+    FROM judged AS bad WHERE motivo IS NOT NULL
+)
+SELECT * REPLACE (fecha_utc::DATE AS fecha_dia)
+FROM mended ANTI JOIN good USING (invoice_no, stock_code, quantity, unit_price)
+WHERE {EXTENDED_REASON} IS NULL
+QUALIFY row_number() OVER (
+    PARTITION BY invoice_no, stock_code, quantity, unit_price
+    ORDER BY fuente, fecha_utc, customer_id, country, nullif(description, ''), motivo) = 1
+"""
+
+REPAIR_REJECTED_LINES = fact_lines_of(_MENDED_LINES, "motivo")

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.catalog import categories
 from tillhouse.cleaning.rejects import RejectRules
 from tillhouse.functions.dates import utc_now
+from tillhouse.operators.upsert import OnConflict
+from tillhouse.plans.corrections import load_corrections
 from tillhouse.plans.daily import DailyRun
 from tillhouse.plans.load import ParquetWarehouse, Warehouse
 from tillhouse.profiling.exports import all_profiles
@@ -25,8 +27,9 @@ from tillhouse.sources.jdbc import Database
 from tillhouse.sources.store import TableStore
 from tillhouse.streaming import ingest, monitors
 from tillhouse.streaming.sink import Sink
-from tillhouse.tables import CATALOG_FEED, PRODUCTS, WAREHOUSE_TABLES
+from tillhouse.tables import CATALOG_FEED, PRODUCTS, STAGED_LINES, WAREHOUSE_TABLES
 from tillhouse.warehouse import upkeep, views
+from tillhouse.warehouse.changes import changed_facts
 from tillhouse.warehouse.external import ExternalWarehouse
 
 log = logging.getLogger(__name__)
@@ -62,7 +65,7 @@ def run(spark: SparkSession, options: Namespace) -> None:
         spark,
         _exports(options),
         options.staging,
-        _target(spark, options),
+        _target(spark, options, options.keep_categories),
         options.rules,
         options.run_id or unique_name(),
         options.retries,
@@ -70,6 +73,20 @@ def run(spark: SparkSession, options: Namespace) -> None:
     ).start()
 
 
+def correct(spark: SparkSession, options: Namespace) -> None:
+    """Load a batch of late lines and corrections."""
+    batch = spark.read.schema(STAGED_LINES.schema).parquet(options.batch)
+    staging, warehouse = TableStore(spark, options.staging), _existing(spark, options.warehouse)
+    load_corrections(staging, warehouse, batch, options.on_conflict)
+
+
+def changes(spark: SparkSession, options: Namespace) -> None:
+    """List the facts that have changed since an earlier version of the warehouse."""
+    current = _existing(spark, options.warehouse)
+    log.info("The warehouse is at version %d", current.version)
+    _deliver(changed_facts(TableStore(spark, current.root, options.since), current), options)
+
+
 def profile(spark: SparkSession, options: Namespace) -> None:
     """Show what is in the exports, before any rule is applied."""
     for name, rows in all_profiles(exports.read_exports(spark, _exports(options))).items():
@@ -152,11 +169,11 @@ def _existing(spark: SparkSession, root: str) -> TableStore:
     return store
 
 
-def _target(spark: SparkSession, options: Namespace) -> Warehouse:
+def _target(spark: SparkSession, options: Namespace, keep_categories: bool = False) -> Warehouse:
     if options.warehouse:
-        return ParquetWarehouse(spark, options.warehouse)
+        return ParquetWarehouse(spark, options.warehouse, keep_categories)
     given = {key: os.environ[name] for key, name in CREDENTIALS.items() if name in os.environ}
-    return ExternalWarehouse(Database(spark, options.database, given))
+    return ExternalWarehouse(Database(spark, options.database, given), keep_categories)
 
 
 def _exports(options: Namespace) -> tuple[Export, ...]:
@@ -201,6 +218,9 @@ def _add_run_terms(parser: ArgumentParser) -> None:
         default=DailyRun.rules,
         help="reject unpriced sales only, or every line that would stop the load",
     )
+    parser.add_argument(
+        "--keep-categories", action="store_true", help="don't reset categories and active flags"
+    )
     parser.add_argument("--run-id", help="give the same id again to resume a run")
     parser.add_argument("--retries", type=int, default=DailyRun.retries)
     parser.add_argument("--retry-seconds", type=float, default=DailyRun.retry_seconds)
@@ -252,6 +272,17 @@ def build_parser() -> ArgumentParser:
     _add_exports(running)
     _add_run_terms(running)
 
+    correcting = command(
+        correct, batch="staged lines", staging="takes the quarantine", warehouse="the warehouse"
+    )
+    correcting.add_argument(
+        "--on-conflict", type=OnConflict, choices=list(OnConflict), default=OnConflict.UPDATE
+    )
+
+    comparing = command(changes, warehouse="the warehouse to read")
+    comparing.add_argument("--since", type=int, required=True, metavar="VERSION")
+    _add_display(comparing)
+
     profiling = command(profile)
     _add_exports(profiling)
     _add_display(profiling, writable=False)

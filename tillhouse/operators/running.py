@@ -17,6 +17,7 @@ from tillhouse.sources.scratch import materialize
 
 _SLICE = "_slice"
 _WHOLE_TABLE = "_whole_table"
+_FIRST_ROW = Window.unboundedPreceding
 
 
 @dataclass(frozen=True)
@@ -26,6 +27,7 @@ class Fold:
     value: Column
     aggregate: Callable[[Column], Column]
     combine: Callable[[Column, Column], Column]
+    last_row: int = Window.currentRow
 
 
 def running_sum(value: Column) -> Fold:
@@ -40,6 +42,11 @@ def running_max(value: Column) -> Fold:
     return Fold(value, F.max, F.greatest)
 
 
+def max_before(value: Column) -> Fold:
+    """The running maximum, without the row's own value."""
+    return replace(running_max(value), last_row=-1)
+
+
 def row_number() -> Fold:
     return running_sum(F.lit(1))
 
@@ -66,12 +73,11 @@ class SortedRows:
 
     def with_running(self, **folds: Fold) -> Self:
         """Add a column per fold, taken over the row and all rows before it in its group."""
-        so_far = (
-            Window.partitionBy(*self.group, _SLICE)
-            .orderBy(*self.order)
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        )
-        in_slice = {name: f.aggregate(f.value).over(so_far) for name, f in folds.items()}
+        piece = Window.partitionBy(*self.group, _SLICE).orderBy(*self.order)
+        in_slice = {
+            name: f.aggregate(f.value).over(piece.rowsBetween(_FIRST_ROW, f.last_row))
+            for name, f in folds.items()
+        }
         in_group = {n: f.combine(F.col("_before")[n], F.col(n)) for n, f in folds.items()}
         # Only a slice's first group can have begun earlier: at most one row per slice.
         handed_on = F.broadcast(self._subtotals_before(folds))
@@ -87,7 +93,7 @@ class SortedRows:
     def _subtotals_before(self, folds: dict[str, Fold]) -> DataFrame:
         """For each piece of a group but its first, the folds over the earlier pieces."""
         pieces = Window.partitionBy(*self.group).orderBy(_SLICE)
-        earlier = pieces.rowsBetween(Window.unboundedPreceding, -1)
+        earlier = pieces.rowsBetween(_FIRST_ROW, -1)
         before = (f.aggregate(F.col(name)).over(earlier).alias(name) for name, f in folds.items())
         return (
             self.sliced.groupBy(*self.group, _SLICE)

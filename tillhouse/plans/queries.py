@@ -143,8 +143,9 @@ def etl_restart_after_failure(spark: SparkSession, data_dir: str) -> DataFrame:
     run = _run(warehouse, data.exports, RejectRules.EXTENDED)
 
     seen = {"antes": warehouse.reopen()}
+    stopping = ParquetWarehouse(spark, warehouse.root, before_publish=_stop)
     with suppress(_DrillStop):
-        replace(run, warehouse=ParquetWarehouse(spark, warehouse.root, _stop), retries=0).start()
+        replace(run, warehouse=stopping, retries=0).start()
     seen["tras_fallo"] = warehouse.reopen()
     run.start()
     seen["tras_reinicio"] = warehouse.reopen()

@@ -1,9 +1,12 @@
-"""Working out the layout of CSV files from their headers."""
+"""Dropped CSV files: the layout that their headers give away, and which were sent twice."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.ordering import first_by
+from tillhouse.operators.joins import skew_join
 from tillhouse.sources.drop import split_files
+from tillhouse.sources.scratch import materialize
 from tillhouse.tables import LONG
 
 # The fragment of a header name that gives away each column's role.
@@ -23,10 +26,33 @@ def header_roles(files: DataFrame) -> DataFrame:
     return split_files(files).select(
         "archivo",
         F.coalesce(F.array_size("cabecera"), F.lit(0)).alias("columnas"),
-        F.greatest(F.array_size("registros") - 1, F.lit(0)).cast(LONG).alias("registros"),
+        _record_count(),
         *(_first_name_with(fragment).alias(role) for role, fragment in ROLE_FRAGMENTS.items()),
     )
 
 
 def _first_name_with(fragment: str) -> Column:
     return F.get(F.filter("cabecera", lambda name: F.lower(name).contains(fragment)), 0)
+
+
+def repeated_files(files: DataFrame) -> DataFrame:
+    """Files with records whose bytes had arrived before, and the file that first brought them.
+
+    Each file is read once, and only its SHA-256 digest is shuffled.
+    """
+    digests = materialize(
+        split_files(files).select(
+            "archivo", "fecha_recepcion", _record_count(), F.sha2("contenido", 256).alias("digest")
+        ),
+        "digests",
+    ).where(F.col("registros") > 0)
+    firsts = digests.groupBy("digest").agg(first_by("fecha_recepcion", "archivo").alias("first"))
+    return (
+        skew_join(digests, firsts, ["digest"])
+        .select("archivo", "fecha_recepcion", "registros", F.col("first.archivo").alias("original"))
+        .where(F.col("archivo") != F.col("original"))
+    )
+
+
+def _record_count() -> Column:
+    return F.greatest(F.array_size("registros") - 1, F.lit(0)).cast(LONG).alias("registros")

@@ -51,6 +51,11 @@ def profile_csv_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.header_roles(DataFolder(spark, data_dir).read(DROPPED_FILES))
 
 
+def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dropped files that repeat an earlier one under a new name."""
+    return files.repeated_files(DataFolder(spark, data_dir).read(DROPPED_FILES))
+
+
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The codes, customers and countries on at least 1 % of all export rows: the hot keys."""
     lines = normalize_lines(spark, data_dir)

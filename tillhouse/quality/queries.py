@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.cleaning.lines import normalize
 from tillhouse.cleaning.queries import build_fact_lines, normalize_lines
-from tillhouse.quality import constraints, integrity, monitoring, reconciliation
+from tillhouse.quality import completeness, constraints, integrity, monitoring, reconciliation
 from tillhouse.sources.folder import DataFolder
 from tillhouse.sources.store import TableStore
 from tillhouse.tables import AUDIT, REJECT_LOG, STAGED_LINES
@@ -41,6 +41,16 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.arrival_delays(normalize(DataFolder(spark, data_dir).deliveries))
 
 
+def missing_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The invoice numbers that each export skips, and whether the other one makes up for them."""
+    return completeness.invoice_gaps(DataFolder(spark, data_dir).raw_rows)
+
+
+def delivery_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size of each day's file, flagged if it is missing, cut short or swollen."""
+    return completeness.file_volumes(DataFolder(spark, data_dir).deliveries)
+
+
 def reconcile_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, what loading the exports would add to and correct in the stored facts."""
     facts = DataFolder(spark, data_dir).facts

@@ -1,7 +1,7 @@
 """What the checks have to return, in DuckDB SQL."""
 
 from tillhouse.cleaning.sql import BUILD_FACT_LINES, DELIVERED_LINES, NORMALIZE_LINES
-from tillhouse.functions.sql import export_time, month, quantity, ratio, total
+from tillhouse.functions.sql import export_time, month, quantity, ratio, total, trimmed
 from tillhouse.tables import STAGED_LINES
 
 _ROW_RULES = {
@@ -184,3 +184,38 @@ WITH unpriced AS (
 SELECT *, round(cantidad * precio_referencia::DECIMAL(28, 4), 2)::DECIMAL(28, 2) AS valor_estimado
 FROM priced
 """
+
+MISSING_INVOICES = f"""
+WITH numbers AS (
+    SELECT DISTINCT fuente,
+        try_cast(regexp_extract({trimmed("invoice_no")}, '^[A-Z]?([0-9]{{1,18}})$', 1) AS BIGINT)
+            AS number
+    FROM ({NORMALIZE_LINES})
+), gaps AS (
+    SELECT fuente, number + 1 AS desde,
+        lead(number) OVER (PARTITION BY fuente ORDER BY number) - 1 AS hasta
+    FROM numbers QUALIFY hasta >= desde
+)
+SELECT gaps.fuente, desde, hasta, hasta - desde + 1 AS faltantes, count(number) AS en_otra_fuente
+FROM gaps LEFT JOIN numbers ON number BETWEEN desde AND hasta GROUP BY 1, 2, 3
+"""
+
+DELIVERY_VOLUME_ALERTS = """
+WITH calendar AS (
+    SELECT unnest(generate_series(min(fecha_archivo), max(fecha_archivo), INTERVAL 1 DAY))::DATE
+        AS day
+    FROM raw_diario
+), days AS (
+    SELECT day, count(fecha_archivo) AS filas
+    FROM calendar LEFT JOIN raw_diario ON fecha_archivo = day GROUP BY day
+), compared AS (
+    SELECT days.day AS fecha_archivo, days.filas,
+        if(count(earlier.day) >= 4, quantile_disc(earlier.filas, 0.5), NULL) AS filas_habituales
+    FROM days LEFT JOIN days AS earlier ON days.day - earlier.day IN (7, 14, 21, 28, 35, 42, 49, 56)
+    GROUP BY 1, 2
+)
+SELECT *, CASE WHEN filas = 0 AND filas_habituales > 0 THEN 'sin_archivo'
+    WHEN filas * 2 < filas_habituales THEN 'bajo'
+    WHEN filas > filas_habituales * 2 THEN 'alto' END AS alerta
+FROM compared
+"""

@@ -42,11 +42,10 @@ def _named(files: DataFrame) -> DataFrame:
 
 
 def split_files(files: DataFrame) -> DataFrame:
-    """Per file, the text of all its ``registros`` and the names in the first, its ``cabecera``."""
+    """Add the text of all a file's ``registros`` and the names in the first, its ``cabecera``."""
     text = F.decode("contenido", exports.ENCODING)
     header = F.transform(csv_fields(F.get("registros", 0)), lambda name: unquoted(name))
-    records = files.select("archivo", csv_records(text).alias("registros"))
-    return records.withColumn("cabecera", header)
+    return files.withColumn("registros", csv_records(text)).withColumn("cabecera", header)
 
 
 def parse_files(files: DataFrame) -> DataFrame:

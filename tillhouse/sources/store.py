@@ -10,7 +10,7 @@ folders that nobody reads::
 """
 
 import json
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
 from typing import Any, Self
@@ -52,18 +52,18 @@ def partitions_of(table: Table, rows: DataFrame) -> list[str]:
 
 
 class TableStore:
-    """The tables under ``root`` as last published, plus the changes made through this object.
+    """The tables under ``root`` as last published, or as of ``version``, plus changes made here.
 
     ``notes`` holds small facts about the state, such as the run that produced it, and is
     published with the tables. Different tables may be written from different threads.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, version: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self._versions = Folder(spark, f"{self.root}/_versions")
-        latest = self._versions.find_last("*.json")
-        state = json.loads(self._versions.read_text(latest)) if latest else {}
+        file = self._versions.find_last("*.json") if version is None else _version_file(version)
+        state = json.loads(self._versions.read_text(file)) if file else {}
         self.version: int = state.get("version", 0)
         self.notes: dict[str, Any] = state.get("notes", {})
         self._tables = {name: _Contents(**held) for name, held in state.get("tables", {}).items()}
@@ -90,11 +90,8 @@ class TableStore:
 
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         """The table's rows, or those of some top-level partitions. A missing table is empty."""
-        rows = None
-        if folders := self._folders(table, partitions):
-            base = self._base(table)
-            reader = self.spark.read.schema(table.schema).option("basePath", base)
-            rows = _conformed(table, reader.parquet(*(f"{base}/{folder}" for folder in folders)))
+        folders = self._folders(table, partitions)
+        rows = self._read_folders(table, folders) if folders else None
         if (adopted := self._adopted(table)) is not None:
             if partitions is not None:
                 adopted = adopted.where(partition_of(table).isin(*partitions))
@@ -108,6 +105,13 @@ class TableStore:
             for name, contents in self._tables.items()
         }
 
+    def differing_partitions(self, table: Table, other: Self) -> set[str] | None:
+        """The partitions whose folders another state doesn't share. None stands for all."""
+        if self._adopted_path(table) != other._adopted_path(table):
+            return None
+        folders = set(self._folders(table)) ^ set(other._folders(table))
+        return {_top_level(folder) for folder in folders}
+
     def last_id(self, table: Table) -> int:
         """The highest surrogate id that the table has ever held; 0 if it has held none."""
         self.create(table)
@@ -158,8 +162,10 @@ class TableStore:
 
     def compact(self, table: Table) -> int:
         """Rewrite the partitions that appends have scattered; returns the number of rows moved."""
-        pieces = Counter(folder.partition("/")[2] for folder in self._folders(table, None))
-        scattered = {_top_level(levels) for levels, count in pieces.items() if count > 1}
+        writes = defaultdict(set)
+        for folder in self._folders(table):
+            writes[_top_level(folder)].add(folder.split("/")[0])
+        scattered = {partition for partition, names in writes.items() if len(names) > 1}
         if not scattered:
             return 0
         if not table.partition_by:
@@ -168,7 +174,7 @@ class TableStore:
 
     def unused_folders(self, table: Table) -> list[str]:
         """The table's folders that this state doesn't read: replaced, or never published."""
-        unused = set(self._find_folders(table, "write=*")) - set(self._folders(table, None))
+        unused = set(self._find_folders(table, "write=*")) - set(self._folders(table))
         return [f"{self._base(table)}/{folder}" for folder in sorted(unused)]
 
     def publish(self) -> None:
@@ -177,7 +183,7 @@ class TableStore:
         tables = {name: asdict(contents) for name, contents in self._tables.items()}
         state = json.dumps({"version": version, "notes": self.notes, "tables": tables})
         try:
-            self._versions.create_text(f"{version:010d}.json", state)
+            self._versions.create_text(_version_file(version), state)
         except FileExistsError as taken:
             raise PublishConflict(f"{self.root} already has a version {version}") from taken
         self.version = version
@@ -185,24 +191,40 @@ class TableStore:
     def _base(self, table: Table) -> str:
         return f"{self.root}/{table.name}"
 
-    def _folders(self, table: Table, partitions: Collection[str] | None) -> list[str]:
+    def _folders(self, table: Table, partitions: Collection[str] | None = None) -> list[str]:
         folders = self._tables[table.name].folders if table in self else []
         if partitions is None:
             return list(folders)
         wanted = set(partitions)
-        return [folder for folder in folders if _top_level(folder.partition("/")[2]) in wanted]
+        return [folder for folder in folders if _top_level(folder) in wanted]
+
+    def _read_folders(self, table: Table, folders: list[str]) -> DataFrame:
+        base = self._base(table)
+        reader = self.spark.read.schema(table.schema).option("basePath", base)
+        rows = _conformed(table, reader.parquet(*(f"{base}/{folder}" for folder in folders)))
+        # Spark reads empty text back from a folder name as null.
+        emptied = {name for name in table.columns for f in folders if f"/{name}={_NO_VALUE}" in f}
+        return rows.fillna("", list(emptied)) if emptied else rows
 
     def _find_folders(self, table: Table, write: str) -> list[str]:
         pattern = "/".join([write, *(f"{level}=*" for level in table.partition_by)])
         return Folder(self.spark, self._base(table)).find(pattern)
 
+    def _adopted_path(self, table: Table) -> str | None:
+        return self._tables[table.name].adopted if table in self else None
+
     def _adopted(self, table: Table) -> DataFrame | None:
-        path = self._tables[table.name].adopted if table in self else None
+        path = self._adopted_path(table)
         return self.spark.read.schema(table.schema).parquet(path) if path else None
 
 
-def _top_level(levels: str) -> str:
-    """The value of the first level in ``name=value/name=value``, as ``partition_of`` gives it."""
+def _version_file(version: int) -> str:
+    return f"{version:010d}.json"
+
+
+def _top_level(folder: str) -> str:
+    """The partition of a folder ``write=.../level=value/...``, as ``partition_of`` spells it."""
+    levels = folder.partition("/")[2]
     value = unquote(levels.partition("/")[0].partition("=")[2])
     return "" if value == _NO_VALUE else value
 

@@ -34,8 +34,8 @@ def extended(base: T.StructType, **columns: T.DataType) -> T.StructType:
 class Table:
     """A table's name, columns and layout.
 
-    ``partition_by`` maps each folder level to the SQL expression that gives its value.
-    ``id_column`` names the surrogate id, if the table has one.
+    ``partition_by`` maps each folder level to the SQL expression that gives its value, which may
+    not be null. ``id_column`` names the surrogate id, if the table has one.
     """
 
     name: str

@@ -14,15 +14,20 @@ from tillhouse.tables import CUSTOMERS, MAX_LENGTHS, PRODUCTS, Table
 
 @dataclass(frozen=True, eq=False)
 class Dimension:
-    """A dimension table, its business key and the attributes that a merge overwrites."""
+    """A dimension table, its business key and its attributes.
+
+    A merge overwrites a known member's attributes, except those that are ``curated`` elsewhere.
+    """
 
     table: Table
     key: str
     attributes: tuple[str, ...]
+    curated: tuple[str, ...] = ()
 
     @property
     def overwritten(self) -> tuple[str, ...]:
-        return (*self.attributes, "fecha_actualizacion")
+        loaded = (name for name in self.attributes if name not in self.curated)
+        return (*loaded, "fecha_actualizacion")
 
     def stamped(self, members: DataFrame, now: datetime) -> DataFrame:
         """Members as they would be inserted now, but for their id."""
@@ -43,10 +48,15 @@ class Dimension:
             warehouse.overwrite(self.table, known.unionByName(new))
 
 
-PRODUCT_DIMENSION = Dimension(PRODUCTS, "stock_code", ("nombre", "categoria", "activo"))
 CUSTOMER_DIMENSION = Dimension(CUSTOMERS, "customer_id", ("pais", "es_invitado"))
 
 
+def product_dimension(keep_categories: bool) -> Dimension:
+    """Exports carry no category or active flag, so a merge resets both unless they are kept."""
+    curated = ("categoria", "activo") if keep_categories else ()
+    return Dimension(PRODUCTS, "stock_code", ("nombre", "categoria", "activo"), curated)
+
+
 def storable(products: DataFrame) -> DataFrame:
     """Staged products under the dimension's column names, less empty and overlong codes."""
     fits = F.length("stock_code").between(1, MAX_LENGTHS["stock_code"])
@@ -58,9 +68,10 @@ def merge_products(
     products: DataFrame,
     now: datetime,
     on_conflict: OnConflict = OnConflict.UPDATE,
+    keep_categories: bool = False,
 ) -> None:
     """Merge the storable ones of the staged products by code."""
-    PRODUCT_DIMENSION.merge(warehouse, storable(products), now, on_conflict)
+    product_dimension(keep_categories).merge(warehouse, storable(products), now, on_conflict)
 
 
 def merge_customers(

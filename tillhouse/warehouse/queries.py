@@ -16,6 +16,7 @@ from tillhouse.sources.scratch import materialize, materialize_measured
 from tillhouse.sources.store import TableStore
 from tillhouse.tables import CUSTOMERS, FACTS, PRODUCTS, REJECT_LOG, STAGED_LINES, TOTAL, Table
 from tillhouse.warehouse import dimensions, rejects, upkeep, views
+from tillhouse.warehouse.changes import changed_facts
 from tillhouse.warehouse.facts import merge_facts
 from tillhouse.warehouse.setup import bootstrap
 
@@ -61,12 +62,12 @@ def warehouse_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_dim_producto(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product dimension after merging the exports' products into it."""
-    warehouse = DataFolder(spark, data_dir).warehouse_copy()
-    last_id = warehouse.last_id(PRODUCTS)
-    products = materialize(build_dim_producto(spark, data_dir), "products")
-    dimensions.merge_products(warehouse, products, utc_now())
-    warehouse.publish()
-    return with_actions(warehouse, PRODUCTS, dimensions.storable(products), "stock_code", last_id)
+    return _products_after_exports(DataFolder(spark, data_dir), keep_categories=False)
+
+
+def upsert_dim_producto_curated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product dimension after a merge that keeps hand-set categories and active flags."""
+    return _products_after_exports(DataFolder(spark, data_dir), keep_categories=True)
 
 
 def upsert_dim_cliente(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,6 +139,17 @@ def retire_superseded_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return retired
 
 
+def fact_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts that change when the staged batch is merged and superseded lines are retired."""
+    data = DataFolder(spark, data_dir)
+    warehouse = data.warehouse_copy()
+    earlier = warehouse.reopen()
+    merge_facts(warehouse, _loadable_lines(data), utc_now())
+    upkeep.retire_superseded(warehouse)
+    warehouse.publish()
+    return changed_facts(earlier, warehouse)
+
+
 def publish_fact_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the facts by source and month, and describe each part as read back."""
     store = TableStore.temporary(spark, "facts")
@@ -191,6 +203,15 @@ def with_actions(
     )
 
 
+def _products_after_exports(data: DataFolder, keep_categories: bool) -> DataFrame:
+    warehouse = data.warehouse_copy()
+    last_id = warehouse.last_id(PRODUCTS)
+    products = materialize(build_dim_producto(data.spark, data.location), "products")
+    dimensions.merge_products(warehouse, products, utc_now(), keep_categories=keep_categories)
+    warehouse.publish()
+    return with_actions(warehouse, PRODUCTS, dimensions.storable(products), "stock_code", last_id)
+
+
 def _loadable_lines(data: DataFolder) -> DataFrame:
     staging = TableStore.temporary(data.spark, "staging")
     return split_batch(staging, data.read(STAGED_LINES), data.products, data.customers)

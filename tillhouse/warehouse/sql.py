@@ -62,15 +62,17 @@ def merged(stored: str, incoming: str, key: str, updated: str, kept: str = "") -
     """
 
 
-def products_after(products: str) -> str:
+def products_after(products: str, updated: str = "nombre categoria activo", kept: str = "") -> str:
     incoming = f"""
     SELECT *, nombre_canonico AS nombre FROM ({products}) WHERE length(stock_code) BETWEEN 1 AND 20
     """
-    return merged("FROM dim_producto", incoming, "stock_code", "nombre categoria activo")
+    return merged("FROM dim_producto", incoming, "stock_code", updated, kept)
 
 
 MERGED_PRODUCTS = products_after(BUILD_DIM_PRODUCTO)
 
+CURATED_PRODUCTS = products_after(BUILD_DIM_PRODUCTO, "nombre", "categoria activo")
+
 MERGED_CUSTOMERS = merged("FROM dim_cliente", BUILD_DIM_CLIENTE, "customer_id", "pais es_invitado")
 
 RESOLVE_FACT_IDS = """
@@ -151,3 +153,19 @@ SELECT now.*, mes IN (SELECT {month("fecha_utc")} FROM facts WHERE accion <> 'in
 FROM ({monthly_revenue_of(_WITH_MEMBERS)}) AS now
 LEFT JOIN ({VIEW_MONTHLY_REVENUE}) AS was USING (mes)
 """
+
+CHANGED_FACTS = f"""
+WITH merged AS MATERIALIZED ({MERGED_FACTS}),
+doubled AS (
+    SELECT invoice_no, producto_id, cantidad, precio_unitario, 'transacciones_diarias' AS fuente
+    FROM merged WHERE fuente = 'historico'
+), kept AS (
+    SELECT * FROM merged
+    ANTI JOIN doubled USING (invoice_no, producto_id, cantidad, precio_unitario, fuente)
+)
+SELECT natural_key, fecha_dia, CASE WHEN was.fuente IS NULL THEN 'alta'
+        WHEN now.fuente IS NULL THEN 'baja' ELSE 'correccion' END AS cambio,
+    (coalesce(now.revenue_neto, 0)::DECIMAL(27, 2) - coalesce(was.revenue_neto, 0)) AS cambio_neto
+FROM fact_transacciones AS was FULL JOIN kept AS now USING (natural_key, fecha_dia)
+WHERE {" OR ".join(f"was.{name} IS DISTINCT FROM now.{name}" for name in CORRECTED.split())}
+"""
