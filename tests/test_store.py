@@ -66,11 +66,26 @@ def test_adopted_files_are_read_but_never_changed(store, rows, tmp_path):
     before = path.read_bytes()
     store.adopt(DIVIDED, str(path))
     assert (store.last_id(DIVIDED), ids(store, DIVIDED, ["a"])) == (9, [1])
-    store.overwrite(DIVIDED, rows((10, "b")), ["b"])
+    assert store.overwrite(DIVIDED, rows((10, "b")), ["b"]) == 1
     assert ids(store, DIVIDED) == [1, 10]
+    assert store.compact(DIVIDED) == 2
+    assert ids(store, DIVIDED) == [1, 10]
+    assert path.as_uri() not in store.read(DIVIDED).inputFiles()
     assert path.read_bytes() == before
 
 
+def test_states_differ_in_the_partitions_that_were_written_or_emptied(store, rows, tmp_path):
+    old = write_table(tmp_path / "old.parquet", [(1, "a"), (2, "b")], PLAIN.schema)
+    store.adopt(DIVIDED, old)
+    store.append(DIVIDED, rows((3, "c")))
+    store.publish()
+    store.overwrite(DIVIDED, rows((4, "d")), ["b"])
+    store.publish()
+    first = TableStore(store.spark, store.root, version=1)
+    assert (ids(first, DIVIDED), ids(store.reopen(), DIVIDED)) == ([1, 2, 3], [1, 3, 4])
+    assert store.differing_partitions(DIVIDED, first) == {"b", "d"}
+
+
 def test_ids_of_deleted_rows_are_not_forgotten(store, rows):
     store.append(PLAIN, rows((7, "a")))
     store.overwrite(PLAIN, rows())

@@ -35,9 +35,12 @@ class PublishConflict(RuntimeError):
 
 @dataclass
 class _Contents:
+    """A table's rows: its own ``folders``, and ``adopted`` data less the ``masked`` partitions."""
+
     schema: dict[str, Any]
     folders: list[str] = field(default_factory=list)
     adopted: str | None = None
+    masked: list[str] = field(default_factory=list)
     last_id: int | None = None
 
 
@@ -82,7 +85,7 @@ class TableStore:
 
     def create(self, table: Table) -> None:
         """Add the table, empty, unless it exists."""
-        self._tables.setdefault(table.name, _Contents(table.schema.jsonValue()))
+        self._tables[table.name] = self._contents(table)
 
     def adopt(self, table: Table, path: str) -> None:
         """Take existing Parquet data as the table's rows, without copying or ever changing it."""
@@ -107,10 +110,11 @@ class TableStore:
 
     def differing_partitions(self, table: Table, other: Self) -> set[str] | None:
         """The partitions whose folders another state doesn't share. None stands for all."""
-        if self._adopted_path(table) != other._adopted_path(table):
+        ours, theirs = self._contents(table), other._contents(table)
+        if ours.adopted != theirs.adopted:
             return None
-        folders = set(self._folders(table)) ^ set(other._folders(table))
-        return {_top_level(folder) for folder in folders}
+        folders = set(ours.folders) ^ set(theirs.folders)
+        return {_top_level(folder) for folder in folders} | (set(ours.masked) ^ set(theirs.masked))
 
     def last_id(self, table: Table) -> int:
         """The highest surrogate id that the table has ever held; 0 if it has held none."""
@@ -147,25 +151,26 @@ class TableStore:
         """Put rows in the place of ``read(table, partitions)``; returns the number written.
 
         Spark sizes the writing tasks by bytes. Give a number of ``tasks`` for few rows in many
-        partitions, where opening the files is what takes the time. Adopted data has no folders to
-        swap, so the first change to some of its partitions files all of it.
+        partitions, where opening the files is what takes the time.
         """
         replaced = set(self._folders(table, partitions))
-        if partitions is not None and (adopted := self._adopted(table)) is not None:
-            others = adopted.where(~partition_of(table).isin(*partitions))
-            rows = _conformed(table, rows).union(others)
         count = self.append(table, rows, tasks)
         contents = self._tables[table.name]
         contents.folders = [folder for folder in contents.folders if folder not in replaced]
-        contents.schema, contents.adopted = table.schema.jsonValue(), None
+        if partitions is None:
+            contents.schema, contents.adopted, contents.masked = table.schema.jsonValue(), None, []
+        elif contents.adopted:
+            contents.masked = sorted({*contents.masked, *partitions})
         return count
 
     def compact(self, table: Table) -> int:
-        """Rewrite the partitions that appends have scattered; returns the number of rows moved."""
+        """File adopted data and rewrite what appends have scattered; returns the rows moved."""
         writes = defaultdict(set)
         for folder in self._folders(table):
             writes[_top_level(folder)].add(folder.split("/")[0])
         scattered = {partition for partition, names in writes.items() if len(names) > 1}
+        if self._contents(table).adopted:
+            return self.overwrite(table, self.read(table))
         if not scattered:
             return 0
         if not table.partition_by:
@@ -188,11 +193,14 @@ class TableStore:
             raise PublishConflict(f"{self.root} already has a version {version}") from taken
         self.version = version
 
+    def _contents(self, table: Table) -> _Contents:
+        return self._tables.get(table.name) or _Contents(table.schema.jsonValue())
+
     def _base(self, table: Table) -> str:
         return f"{self.root}/{table.name}"
 
     def _folders(self, table: Table, partitions: Collection[str] | None = None) -> list[str]:
-        folders = self._tables[table.name].folders if table in self else []
+        folders = self._contents(table).folders
         if partitions is None:
             return list(folders)
         wanted = set(partitions)
@@ -210,12 +218,12 @@ class TableStore:
         pattern = "/".join([write, *(f"{level}=*" for level in table.partition_by)])
         return Folder(self.spark, self._base(table)).find(pattern)
 
-    def _adopted_path(self, table: Table) -> str | None:
-        return self._tables[table.name].adopted if table in self else None
-
     def _adopted(self, table: Table) -> DataFrame | None:
-        path = self._adopted_path(table)
-        return self.spark.read.schema(table.schema).parquet(path) if path else None
+        contents = self._contents(table)
+        if not contents.adopted:
+            return None
+        rows = self.spark.read.schema(table.schema).parquet(contents.adopted)
+        return rows.where(~partition_of(table).isin(contents.masked)) if contents.masked else rows
 
 
 def _version_file(version: int) -> str:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import time_literal
 from tillhouse.operators.upsert import OnConflict, apply_updates, with_new_ids
 from tillhouse.session import side_by_side
-from tillhouse.sources.store import TableStore, partition_of, partitions_of
+from tillhouse.sources.store import TableStore, partition_of
 from tillhouse.tables import CUSTOMERS, FACTS, PRODUCTS, REVENUES
 from tillhouse.warehouse.audit import Attempt
 from tillhouse.warehouse.dimensions import resolve_ids
@@ -24,6 +24,9 @@ log = logging.getLogger(__name__)
 # What a line may change in a stored fact. Everything else keeps its first value.
 CORRECTABLE = ("cantidad", "precio_unitario", *REVENUES, "tipo_linea")
 
+# A batch whose keys take no more bytes than this is small enough to be broadcast.
+SMALL_BATCH_BYTES = 8 * 2**20
+
 
 @dataclass(frozen=True)
 class MergeCounts:
@@ -102,11 +105,11 @@ def merge_facts(
     on_conflict: OnConflict = OnConflict.UPDATE,
 ) -> MergeCounts:
     """Merge staged lines, unique by ``natural_key``, whose members are in the dimensions."""
-    months, last_id = side_by_side(
-        warehouse.spark, lambda: partitions_of(FACTS, lines), lambda: warehouse.last_id(FACTS)
+    stored, last_id = side_by_side(
+        warehouse.spark, lambda: _facts_near(warehouse, lines), lambda: warehouse.last_id(FACTS)
     )
     resolved = resolve_ids(lines, warehouse.read(PRODUCTS), warehouse.read(CUSTOMERS))
-    changes = find_changes(resolved, warehouse.read(FACTS, months), now, last_id, on_conflict)
+    changes = find_changes(resolved, stored, now, last_id, on_conflict)
     if changes.stale_months:
         stale = warehouse.read(FACTS, changes.stale_months)
         corrected = apply_updates(stale, changes.corrections, "natural_key", CORRECTABLE)
@@ -114,3 +117,18 @@ def merge_facts(
     elif changes.counts.inserted:
         warehouse.append(FACTS, changes.new)
     return changes.counts
+
+
+def _facts_near(warehouse: TableStore, lines: DataFrame) -> DataFrame:
+    """The facts of the batch's months or, if it is small, just those that have its keys.
+
+    The comparison has to keep all lines, so Spark can't broadcast them there. Thinning the facts
+    out first spares a few late lines a shuffle of whole months.
+    """
+    months, size = lines.agg(
+        F.collect_set(partition_of(FACTS)), F.sum(F.octet_length("natural_key"))
+    ).first()
+    facts = warehouse.read(FACTS, months)
+    if months and size <= SMALL_BATCH_BYTES:
+        return facts.join(F.broadcast(lines.select("natural_key")), "natural_key", "left_semi")
+    return facts
