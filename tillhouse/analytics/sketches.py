@@ -59,10 +59,11 @@ def active_customers(facts: DataFrame, customers: DataFrame) -> DataFrame:
     Facts are read into one sketch per day. It is the sketches that are dealt to 30 windows each.
     """
     day = F.col("fecha_dia")
+    visits = sales(facts).groupBy("cliente_id", day).agg(F.count("*").alias("lines"))
     windows = (
-        of_identified(sales(facts), customers)
+        of_identified(visits, customers)
         .groupBy(day)
-        .agg(F.count("*").alias("lines"), _sketch("cliente_id").alias("buyers"))
+        .agg(F.sum("lines").alias("lines"), _sketch("cliente_id").alias("buyers"))
         .withColumn("fecha_dia", F.explode(F.sequence(day, F.date_add(day, ACTIVE_DAYS - 1))))
         .groupBy(day)
         .agg(

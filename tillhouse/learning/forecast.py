@@ -5,7 +5,7 @@ level before it. The ratio is a median, so a single huge order doesn't leave a p
 week. Facts are summed per category and day first; all else works on a few hundred rows each.
 """
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import total
@@ -28,7 +28,7 @@ def backtest(facts: DataFrame, products: DataFrame) -> DataFrame:
     category = Window.partitionBy("categoria")
     weekday = Window.partitionBy("categoria", F.dayofweek("fecha_dia"))
 
-    def recent(days: int, values=known):
+    def recent(days: int, values: Column = known) -> Column:
         return F.when(F.col("age") < HELD_OUT_DAYS + days, values)
 
     level_before = F.avg(known).over(category.orderBy("fecha_dia").rowsBetween(-LEVEL_DAYS, -1))
@@ -60,8 +60,12 @@ def absolute_errors(days: DataFrame) -> Row:
 def _daily_series(facts: DataFrame, products: DataFrame, days: int) -> DataFrame:
     """Each category's gross revenue on each of the last days; ``age`` 0 is the newest."""
     categories = products.select("producto_id", "categoria")
+    newest = last_day(facts, "fecha_dia")
     sums = (
-        facts.join(categories, "producto_id")
+        facts.where(F.datediff(newest, "fecha_dia") < days)
+        .groupBy("producto_id", "fecha_dia")
+        .agg(total("revenue_bruto").alias("revenue_bruto"))
+        .join(categories, "producto_id")
         .groupBy("categoria", "fecha_dia")
         .agg(total("revenue_bruto").alias("revenue_bruto"))
     )
@@ -70,7 +74,7 @@ def _daily_series(facts: DataFrame, products: DataFrame, days: int) -> DataFrame
         .select("categoria")
         .distinct()
         .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
-        .withColumn("fecha_dia", F.date_sub(last_day(facts, "fecha_dia"), "age"))
+        .withColumn("fecha_dia", F.date_sub(newest, "age"))
     )
     return calendar.join(sums, ["categoria", "fecha_dia"], "left").withColumn(
         "revenue_bruto", F.coalesce("revenue_bruto", F.lit(0).cast(TOTAL))

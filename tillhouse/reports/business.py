@@ -1,8 +1,8 @@
 """The business reports.
 
-Facts are summed per product before they meet the dimension, so a join moves one row per product
-and a best seller is no hotter than any other. Rankings end with the product code, so ties always
-fall the same way.
+Facts are summed per product or invoice before they meet a dimension, so a join moves few rows and a
+best seller is no hotter than any other. Rankings end with the product code, so ties always fall the
+same way.
 """
 
 from functools import partial
@@ -66,7 +66,7 @@ def country_tickets(facts: DataFrame) -> DataFrame:
     """Sales per country, with the average value of a line and of an invoice."""
     gross, invoices, lines = F.col("gross"), F.col("cantidad_facturas"), F.col("cantidad_lineas")
     return (
-        _sales_volume(views.sales(facts), "pais")
+        _sales_volume(_invoices(facts, "pais"), "pais")
         .select(
             "pais",
             invoices,
@@ -80,7 +80,8 @@ def country_tickets(facts: DataFrame) -> DataFrame:
 
 def guests_vs_identified(facts: DataFrame, customers: DataFrame) -> DataFrame:
     """Sales to guests beside sales to identified customers."""
-    flagged = views.sales(facts).join(customers.select("cliente_id", "es_invitado"), "cliente_id")
+    flags = customers.select("cliente_id", "es_invitado")
+    flagged = _invoices(facts, "cliente_id").join(flags, "cliente_id")
     return _sales_volume(flagged, "es_invitado").select(
         "es_invitado",
         "cantidad_facturas",
@@ -145,11 +146,16 @@ def _per_product(facts: DataFrame, products: DataFrame, *totals: Column) -> Data
     return attributes.join(summed, "producto_id").drop("producto_id")
 
 
-def _sales_volume(sales: DataFrame, group: str) -> DataFrame:
+def _invoices(facts: DataFrame, by: str) -> DataFrame:
+    lines = F.count("*").alias("lineas")
+    return views.sales(facts).groupBy(by, "invoice_no").agg(lines, *revenue_totals())
+
+
+def _sales_volume(invoices: DataFrame, group: str) -> DataFrame:
     """Invoices are told apart by number alone, so one that two sources delivered counts once."""
-    return sales.groupBy(group).agg(
+    return invoices.groupBy(group).agg(
         F.count_distinct("invoice_no").alias("cantidad_facturas"),
-        F.count("*").alias("cantidad_lineas"),
+        F.sum("lineas").alias("cantidad_lineas"),
         total("revenue_bruto").alias("gross"),
         total("revenue_neto").alias("net"),
     )

@@ -38,11 +38,16 @@ class _Contents:
     """A table's rows: its own ``folders``, and ``adopted`` data less the ``masked`` partitions."""
 
     schema: dict[str, Any]
+    partition_by: dict[str, str]
     folders: list[str] = field(default_factory=list)
     adopted: str | None = None
     masked: list[str] = field(default_factory=list)
     last_id: int | None = None
 
+    @classmethod
+    def of(cls, table: Table, **held: Any) -> Self:
+        return cls(table.schema.jsonValue(), dict(table.partition_by), **held)
+
 
 def partition_of(table: Table) -> Column:
     """The top-level partition that a row of the table belongs to, as text."""
@@ -89,7 +94,7 @@ class TableStore:
 
     def adopt(self, table: Table, path: str) -> None:
         """Take existing Parquet data as the table's rows, without copying or ever changing it."""
-        self._tables[table.name] = _Contents(table.schema.jsonValue(), adopted=path)
+        self._tables[table.name] = _Contents.of(table, adopted=path)
 
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         """The table's rows, or those of some top-level partitions. A missing table is empty."""
@@ -104,8 +109,8 @@ class TableStore:
     def read_all(self) -> dict[str, DataFrame]:
         """Every table by name, for a caller who doesn't have their declarations."""
         return {
-            name: self.read(Table(name, StructType.fromJson(contents.schema)))
-            for name, contents in self._tables.items()
+            name: self.read(Table(name, StructType.fromJson(held.schema), held.partition_by))
+            for name, held in self._tables.items()
         }
 
     def differing_partitions(self, table: Table, other: Self) -> set[str] | None:
@@ -156,11 +161,12 @@ class TableStore:
         replaced = set(self._folders(table, partitions))
         count = self.append(table, rows, tasks)
         contents = self._tables[table.name]
-        contents.folders = [folder for folder in contents.folders if folder not in replaced]
-        if partitions is None:
-            contents.schema, contents.adopted, contents.masked = table.schema.jsonValue(), None, []
-        elif contents.adopted:
-            contents.masked = sorted({*contents.masked, *partitions})
+        kept = [folder for folder in contents.folders if folder not in replaced]
+        changed = _Contents.of(table, folders=kept, last_id=contents.last_id)
+        if partitions is not None and contents.adopted:
+            changed.adopted = contents.adopted
+            changed.masked = sorted({*contents.masked, *partitions})
+        self._tables[table.name] = changed
         return count
 
     def compact(self, table: Table) -> int:
@@ -194,7 +200,7 @@ class TableStore:
         self.version = version
 
     def _contents(self, table: Table) -> _Contents:
-        return self._tables.get(table.name) or _Contents(table.schema.jsonValue())
+        return self._tables.get(table.name) or _Contents.of(table)
 
     def _base(self, table: Table) -> str:
         return f"{self.root}/{table.name}"

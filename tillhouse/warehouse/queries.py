@@ -48,16 +48,11 @@ def warehouse_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     for label, warehouse in targets.items():
         bootstrap(warehouse)
         bootstrap(warehouse.reopen())
-        measures += [
-            rows.agg(F.count("*").alias("filas")).select(
-                F.lit(label).alias("destino"),
-                F.lit(name).alias("objeto"),
-                F.lit(len(rows.columns)).alias("columnas"),
-                "filas",
-            )
-            for name, rows in views.relations(warehouse.reopen()).items()
-        ]
-    return reduce(DataFrame.union, measures)
+        for name in views.register(warehouse.reopen(), prefix=f"{label}_"):
+            rows = spark.table(f"{label}_{name}")
+            shape = (F.lit(value) for value in (label, name, len(rows.columns)))
+            measures.append(rows.agg(*shape, F.count("*")))
+    return reduce(DataFrame.union, measures).toDF("destino", "objeto", "columnas", "filas")
 
 
 def upsert_dim_producto(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -88,16 +88,15 @@ def monthly_revenue(facts: DataFrame, products: DataFrame, customers: DataFrame)
     )
 
 
-def relations(store: TableStore) -> dict[str, DataFrame]:
-    """The store's tables by name and, if it is a warehouse, both views."""
-    tables = store.read_all()
-    if FACTS in store:
-        parts = [tables[table.name] for table in (FACTS, PRODUCTS, CUSTOMERS)]
-        tables |= {SALES_VIEW: sales_detail(*parts), MONTHLY_VIEW: monthly_revenue(*parts)}
-    return tables
-
+def register(store: TableStore, prefix: str = "") -> list[str]:
+    """Define this state's tables for ``spark.sql``, and both views if it is a warehouse.
 
-def register(store: TableStore) -> None:
-    """Make this state of the store, views included, available to ``spark.sql``."""
-    for name, rows in relations(store).items():
-        rows.createOrReplaceTempView(name)
+    Returns their names. A ``prefix`` is put before each, to keep several stores apart.
+    """
+    relations = store.read_all()
+    if FACTS in store:
+        parts = star(store)
+        relations |= {SALES_VIEW: sales_detail(*parts), MONTHLY_VIEW: monthly_revenue(*parts)}
+    for name, rows in relations.items():
+        rows.createOrReplaceTempView(prefix + name)
+    return list(relations)
