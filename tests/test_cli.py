@@ -1,5 +1,7 @@
 """The commands, in the order in which an operator would use them."""
 
+from pathlib import Path
+
 import pytest
 
 from tests.awkward import DAILY_HEADER, HISTORY_HEADER, write_tables
@@ -33,7 +35,7 @@ def test_from_exports_to_reports(spark, tillhouse, tmp_path):
     tillhouse(f"{run} --history ~/history.csv")
     assert "15.00" in tillhouse("sql --tables ~/w", "SELECT revenue_neto FROM vw_revenue_mensual")
 
-    assert "fact_transacciones/write=" in tillhouse("tidy --warehouse ~/w --retire-superseded")
+    assert "fact_transacciones/write=" in tillhouse("tidy --tables ~/w --retire-superseded")
     tillhouse("reports --warehouse ~/w --output ~/r")
     assert "12.50" in tillhouse("sql --tables ~/r", "SELECT * FROM report_monthly_net_sales")
     tillhouse("query invoice_metrics --data ~/w --output ~/invoices")
@@ -64,12 +66,24 @@ def test_repaired_lines_are_loaded_and_show_up_as_changes(spark, tillhouse, tmp_
     assert (change.cambio, change.cambio_neto) == ("alta", 15)
 
 
-def test_watching_a_folder(spark, tillhouse, tmp_path):
-    rows = [(*export_row(quantity=units).values(), None) for units in "12"]
+@pytest.mark.parametrize(
+    ("job", "table", "count"),
+    [
+        ("csv-drop --input ~/drop", "stg_archivos", 2),
+        ("new-lines --input ~/in --history ~/history.csv", "lineas_nuevas", 1),
+        ("warehouse --input ~/in", "vw_ventas_detalle", 2),
+        ("file-quality --input ~/in", "calidad_archivos", 1),
+        ("category-revenue --input ~/in --warehouse ~/w", "revenue_categoria", 1),
+        ("return-alerts --input ~/in", "ventanas_devolucion", 4),
+    ],
+)
+def test_watching_a_folder(tillhouse, tmp_path, job, table, count):
+    rows = [tuple(export_row(quantity=units).values()) for units in "12"]
+    write_csv(tmp_path / "drop" / "rows.csv", DAILY_HEADER, rows)
     write_table(tmp_path / "in" / "rows.parquet", rows, DELIVERY_SCHEMA)
-    tillhouse("watch new-lines --input ~/in --output ~/out --history ~/history.csv")
-    (line,) = TableStore(spark, str(tmp_path / "out")).read_all()["lineas_nuevas"].collect()
-    assert line.quantity == 2
+    tillhouse("init --warehouse ~/w")
+    tillhouse(f"watch {job} --output ~/out")
+    assert f"|{count} " in tillhouse("sql --tables ~/out", f"SELECT count(*) FROM {table}")
 
 
 def test_a_mistyped_warehouse_is_not_taken_for_an_empty_one(tillhouse):
@@ -77,8 +91,9 @@ def test_a_mistyped_warehouse_is_not_taken_for_an_empty_one(tillhouse):
         tillhouse("reports --warehouse ~/typo --output ~/r")
 
 
-def test_the_help_lists_every_query(capsys):
+def test_the_help_and_the_catalogue_list_every_query(capsys):
     with pytest.raises(SystemExit):
         main(["query", "--help"])
-    listed = capsys.readouterr().out
-    assert all(name in listed for name in ready_made_queries())
+    catalogue = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    for text in (capsys.readouterr().out, catalogue):
+        assert [name for name in ready_made_queries() if name not in text] == []

@@ -83,7 +83,7 @@ def test_states_differ_in_the_partitions_that_were_written_or_emptied(store, row
     store.publish()
     first = TableStore(store.spark, store.root, version=1)
     assert (ids(first, DIVIDED), ids(store.reopen(), DIVIDED)) == ([1, 2, 3], [1, 3, 4])
-    assert store.reopen().read_all()["divided"].count() == 3
+    assert store.reopen().tables == [DIVIDED]
     assert store.differing_partitions(DIVIDED, first) == {"b", "d"}
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.cleaning.lines import INVOICE
 from tillhouse.operators.itemsets import frequent_itemsets
-from tillhouse.sources.scratch import materialize_measured
+from tillhouse.sources.scratch import materialize, materialize_measured
 from tillhouse.warehouse.views import sales
 
 MIN_SHARED_BASKETS = 5
@@ -35,7 +35,8 @@ class Baskets:
         sizes = items.groupBy(*INVOICE).agg(F.count("*").alias("size"))
         numbered = sizes.withColumn("basket", F.monotonically_increasing_id())
         baskets, measured = materialize_measured(numbered, "baskets", count=F.count("*"))
-        return cls(measured["count"], items.join(baskets, list(INVOICE)).drop(*INVOICE))
+        contents = items.join(baskets, list(INVOICE)).drop(*INVOICE)
+        return cls(measured["count"], materialize(contents, "contents"))
 
 
 def bought_together(

@@ -18,7 +18,7 @@ from tillhouse.profiling.exports import all_profiles
 from tillhouse.quality.errors import DataError
 from tillhouse.queries import ready_made_queries
 from tillhouse.reports.business import publish_all
-from tillhouse.session import build_session
+from tillhouse.session import LOCAL_SETTINGS, build_session
 from tillhouse.sources import drop, exports
 from tillhouse.sources.exports import DAILY_LAYOUT, HISTORY_LAYOUT, Export
 from tillhouse.sources.files import unique_name
@@ -89,8 +89,11 @@ def changes(spark: SparkSession, options: Namespace) -> None:
 
 def profile(spark: SparkSession, options: Namespace) -> None:
     """Show what is in the exports, before any rule is applied."""
-    for name, rows in all_profiles(exports.read_exports(spark, _exports(options))).items():
-        print(name)
+    chosen = _exports(options)
+    sources = [export.layout.source for export in chosen]
+    for heading, figures in all_profiles(exports.read_exports(spark, chosen)).items():
+        print(heading)
+        rows = figures.where(figures["fuente"].isin(sources))
         rows.show(options.rows, truncate=False, vertical=len(rows.columns) > 10)
 
 
@@ -108,15 +111,15 @@ def apply_feed(spark: SparkSession, options: Namespace) -> None:
 
 
 def tidy(spark: SparkSession, options: Namespace) -> None:
-    """Merge small files, and print the folders that the warehouse no longer reads."""
-    warehouse = _existing(spark, options.warehouse)
+    """Merge small files, and print the folders that are no longer read."""
+    store = _existing(spark, options.tables)
     if options.retire_superseded:
-        log.info("%d superseded facts retired", upkeep.retire_superseded(warehouse).count())
-    for table in WAREHOUSE_TABLES:
-        log.info("%s: %d rows rewritten", table.name, warehouse.compact(table))
-    warehouse.publish()
-    for table in WAREHOUSE_TABLES:
-        for folder in warehouse.unused_folders(table):
+        log.info("%d superseded facts retired", upkeep.retire_superseded(store).count())
+    for table in store.tables:
+        log.info("%s: %d rows rewritten", table.name, store.compact(table))
+    store.publish()
+    for table in store.tables:
+        for folder in store.unused_folders(table):
             print(folder)
 
 
@@ -256,6 +259,7 @@ def _summary(function: Callable) -> str:
 
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tillhouse", description="A retail sales warehouse on Spark.")
+    parser.add_argument("--local", action="store_true", help="size Spark for this one machine")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(function: Command, **locations: str) -> ArgumentParser:
@@ -289,7 +293,7 @@ def build_parser() -> ArgumentParser:
 
     command(reports, warehouse="the warehouse to read", output="where the reports are kept")
     command(apply_feed, warehouse="the warehouse to change", feed="the feed, as Parquet")
-    command(tidy, warehouse="the warehouse to change").add_argument(
+    command(tidy, tables="a warehouse, or the output of a stream").add_argument(
         "--retire-superseded", action="store_true", help="drop daily facts that the history repeats"
     )
     _add_watch_jobs(command(watch))
@@ -311,7 +315,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
     try:
-        options.command(build_session(), options)
+        options.command(build_session(LOCAL_SETTINGS if options.local else None), options)
     except DataError as refusal:
         log.error("The load was refused at stage '%s': %s", refusal.stage, refusal)
         return REFUSED

@@ -36,6 +36,8 @@ PRIOR_PURCHASES = 5.0
 _PAIR = ["customer_id", "stock_code"]
 # Stands for the whole shop where a range is expected. No word is empty.
 _SHOP = ""
+# Shelves are looked up in pages of this many places, so a customer asks for a page or two of each.
+_PAGE = 32
 
 
 @dataclass(frozen=True)
@@ -97,7 +99,7 @@ class Recommender:
         )
         interest = F.when(F.col("range") == _SHOP, PRIOR_PURCHASES).otherwise(F.col("owned"))
         depth = F.least(F.col("owned") + count, F.col("length"))
-        places = (
+        wanted = (
             self.owned.join(self.shelves, "stock_code")
             .groupBy("customer_id", "range")
             .agg(F.count("*").alias("owned"))
@@ -106,13 +108,16 @@ class Recommender:
                 "customer_id",
                 "range",
                 (interest / F.col("volume")).alias("weight"),
-                F.explode(F.sequence(F.lit(1), depth)).alias("place"),
+                depth.alias("depth"),
+                F.explode(F.sequence(F.lit(0), F.floor(depth / _PAGE))).alias("page"),
             )
         )
         shop_weight = PRIOR_PURCHASES / self.owned.agg(F.count("*")).scalar()
         weight = F.col("weight") + F.when(F.col("range") == _SHOP, 0).otherwise(shop_weight)
+        pages = self.shelves.withColumn("page", F.floor(F.col("place") / _PAGE))
         scores = (
-            places.join(self.shelves, ["range", "place"])
+            wanted.join(pages, ["range", "page"])
+            .where(F.col("place") <= F.col("depth"))
             .withColumn("score", F.col("buyers") * weight)
             .groupBy(_PAIR)
             .agg(F.max("score").alias("score"))

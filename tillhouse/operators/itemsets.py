@@ -97,6 +97,7 @@ def _frequent_pairs(singles: DataFrame, min_baskets: int, tile: int) -> tuple[Da
     held = top_per_group(large, ["item_1"], [F.desc("size"), "basket"], min_baskets - 1, "rank")
     proposed = _grow(singles.join(held, ["basket", "item_1"], "left_anti"), 1, tile)
 
+    # Each list is shorter than ``min_baskets``.
     held_by_item = held.groupBy("item_1").agg(F.collect_list("basket"))
     held_counts = (F.coalesce(F.array_size(name), F.lit(0)) for name in ("held_1", "held_2"))
     hopeful = materialize(

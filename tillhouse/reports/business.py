@@ -7,14 +7,15 @@ same way.
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_of
 from tillhouse.functions.numbers import exact_ratio, percentage, revenue_totals, total
 from tillhouse.session import side_by_side
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.store import TableStore
-from tillhouse.tables import Table
+from tillhouse.tables import REVENUES, Table
 from tillhouse.vocabulary import NO_DESCRIPTION
 from tillhouse.warehouse import views
 
@@ -24,12 +25,18 @@ def monthly_net_sales(facts: DataFrame) -> DataFrame:
     return facts.groupBy(month_of("fecha_utc").alias("mes")).agg(*revenue_totals()).orderBy("mes")
 
 
-def category_returns(facts: DataFrame, products: DataFrame) -> DataFrame:
+def product_totals(facts: DataFrame, products: DataFrame) -> DataFrame:
+    """Revenue and units of each product that has facts: what the four product reports read."""
+    attributes = products.select("producto_id", "stock_code", "nombre", "categoria")
+    summed = facts.groupBy("producto_id").agg(*revenue_totals(), *views.unit_totals())
+    return attributes.join(summed, "producto_id")
+
+
+def category_returns(totals: DataFrame) -> DataFrame:
     """Gross revenue per category, and the share of it that was returned."""
     gross, returned = F.col("revenue_bruto_total"), F.col("revenue_devolucion_total")
     return (
-        _per_product(facts, products, *revenue_totals())
-        .groupBy("categoria")
+        totals.groupBy("categoria")
         .agg(
             total("revenue_bruto").alias("revenue_bruto_total"),
             total("revenue_devolucion").alias("revenue_devolucion_total"),
@@ -39,23 +46,21 @@ def category_returns(facts: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def top_net_products(facts: DataFrame, products: DataFrame, count: int = 10) -> DataFrame:
+def top_net_products(totals: DataFrame, count: int = 10) -> DataFrame:
     """The products with the highest net revenue."""
     return (
-        _per_product(facts, products, total("revenue_neto").alias("revenue_neto_total"))
-        .drop("categoria")
+        totals.select("stock_code", "nombre", F.col("revenue_neto").alias("revenue_neto_total"))
         .orderBy(F.desc("revenue_neto_total"), "stock_code")
         .limit(count)
     )
 
 
-def top_return_rate(facts: DataFrame, products: DataFrame, count: int = 10) -> DataFrame:
+def top_return_rate(totals: DataFrame, count: int = 10) -> DataFrame:
     """The products with the most units returned per unit sold."""
     sold, returned = F.col("unidades_vendidas"), F.col("unidades_devueltas")
     return (
-        _per_product(facts, products, *views.unit_totals())
-        .drop("categoria")
-        .where(sold > 0)
+        totals.where(sold > 0)
+        .select("stock_code", "nombre", sold, returned)
         .withColumn("tasa_devolucion_pct", percentage(returned, sold))
         .orderBy(F.desc("tasa_devolucion_pct"), "stock_code")
         .limit(count)
@@ -101,38 +106,33 @@ def product_count(products: DataFrame) -> DataFrame:
     return products.agg(F.count("*").alias("total_codigos_unicos"))
 
 
-def return_review(facts: DataFrame, products: DataFrame, count: int = 15) -> DataFrame:
+def return_review(totals: DataFrame, count: int = 15) -> DataFrame:
     """The products that give back the largest share of their revenue, big sellers first."""
     gross, returned = F.col("revenue_bruto"), F.col("revenue_devolucion")
     return (
-        _per_product(facts, products, *revenue_totals())
-        .where(gross > 0)
+        totals.where(gross > 0)
+        .select("stock_code", "nombre", "categoria", *REVENUES)
         .withColumn("tasa_devolucion_revenue_pct", percentage(returned, gross))
         .orderBy(F.desc("tasa_devolucion_revenue_pct"), gross.desc(), "stock_code")
         .limit(count)
     )
 
 
-def all_reports(
-    facts: DataFrame, products: DataFrame, customers: DataFrame
-) -> dict[str, DataFrame]:
-    """Every report under the name of its table."""
-    return {
+def publish_all(warehouse: TableStore, target: TableStore) -> list[Table]:
+    """Answer all questions from one state of the warehouse and publish the answers together."""
+    facts, products, customers = views.star(warehouse)
+    totals = materialize(product_totals(facts, products), "totals")
+    reports = {
         "report_monthly_net_sales": monthly_net_sales(facts),
-        "report_category_returns": category_returns(facts, products),
-        "report_top_net_products": top_net_products(facts, products),
-        "report_top_return_rate": top_return_rate(facts, products),
+        "report_category_returns": category_returns(totals),
+        "report_top_net_products": top_net_products(totals),
+        "report_top_return_rate": top_return_rate(totals),
         "report_country_tickets": country_tickets(facts),
         "report_guests_vs_identified": guests_vs_identified(facts, customers),
         "report_products_without_name": products_without_name(products),
         "report_product_count": product_count(products),
-        "report_return_review": return_review(facts, products),
+        "report_return_review": return_review(totals),
     }
-
-
-def publish_all(warehouse: TableStore, target: TableStore) -> list[Table]:
-    """Answer all questions from one state of the warehouse and publish the answers together."""
-    reports = all_reports(*views.star(warehouse))
     tables = [Table(name, rows.schema) for name, rows in reports.items()]
     side_by_side(target.spark, *(partial(target.overwrite, t, reports[t.name]) for t in tables))
     target.notes["warehouse_version"] = warehouse.version
@@ -140,12 +140,6 @@ def publish_all(warehouse: TableStore, target: TableStore) -> list[Table]:
     return tables
 
 
-def _per_product(facts: DataFrame, products: DataFrame, *totals: Column) -> DataFrame:
-    attributes = products.select("producto_id", "stock_code", "nombre", "categoria")
-    summed = facts.groupBy("producto_id").agg(*totals)
-    return attributes.join(summed, "producto_id").drop("producto_id")
-
-
 def _invoices(facts: DataFrame, by: str) -> DataFrame:
     lines = F.count("*").alias("lineas")
     return views.sales(facts).groupBy(by, "invoice_no").agg(lines, *revenue_totals())

@@ -30,20 +30,17 @@ def report_monthly_net_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_category_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which categories earn most, and how much of it comes back?"""
-    data = DataFolder(spark, data_dir)
-    return business.category_returns(data.facts, data.products)
+    return business.category_returns(_product_totals(spark, data_dir))
 
 
 def report_top_net_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which ten products earn most after returns?"""
-    data = DataFolder(spark, data_dir)
-    return business.top_net_products(data.facts, data.products)
+    return business.top_net_products(_product_totals(spark, data_dir))
 
 
 def report_top_return_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which ten products are returned most, in units?"""
-    data = DataFolder(spark, data_dir)
-    return business.top_return_rate(data.facts, data.products)
+    return business.top_return_rate(_product_totals(spark, data_dir))
 
 
 def report_country_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,8 +66,7 @@ def report_product_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_return_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fifteen products should the product team look at first?"""
-    data = DataFolder(spark, data_dir)
-    return business.return_review(data.facts, data.products)
+    return business.return_review(_product_totals(spark, data_dir))
 
 
 def publish_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,3 +82,8 @@ def publish_reports(spark: SparkSession, data_dir: str) -> DataFrame:
         for table in tables
     )
     return reduce(DataFrame.union, receipts)
+
+
+def _product_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    data = DataFolder(spark, data_dir)
+    return business.product_totals(data.facts, data.products)

@@ -39,6 +39,7 @@ class _Contents:
 
     schema: dict[str, Any]
     partition_by: dict[str, str]
+    id_column: str | None
     folders: list[str] = field(default_factory=list)
     adopted: str | None = None
     masked: list[str] = field(default_factory=list)
@@ -46,7 +47,7 @@ class _Contents:
 
     @classmethod
     def of(cls, table: Table, **held: Any) -> Self:
-        return cls(table.schema.jsonValue(), dict(table.partition_by), **held)
+        return cls(table.schema.jsonValue(), dict(table.partition_by), table.id_column, **held)
 
 
 def partition_of(table: Table) -> Column:
@@ -88,6 +89,14 @@ class TableStore:
     def __contains__(self, table: Table) -> bool:
         return table.name in self._tables
 
+    @property
+    def tables(self) -> list[Table]:
+        """Every table as it was declared, for a caller who doesn't know what the store holds."""
+        return [
+            Table(name, StructType.fromJson(held.schema), held.partition_by, held.id_column)
+            for name, held in self._tables.items()
+        ]
+
     def create(self, table: Table) -> None:
         """Add the table, empty, unless it exists."""
         self._tables[table.name] = self._contents(table)
@@ -106,13 +115,6 @@ class TableStore:
             rows = adopted if rows is None else rows.unionByName(adopted)
         return empty_frame(self.spark, table.schema) if rows is None else rows
 
-    def read_all(self) -> dict[str, DataFrame]:
-        """Every table by name, for a caller who doesn't have their declarations."""
-        return {
-            name: self.read(Table(name, StructType.fromJson(held.schema), held.partition_by))
-            for name, held in self._tables.items()
-        }
-
     def differing_partitions(self, table: Table, other: Self) -> set[str] | None:
         """The partitions whose folders another state doesn't share. None stands for all."""
         ours, theirs = self._contents(table), other._contents(table)
@@ -171,12 +173,12 @@ class TableStore:
 
     def compact(self, table: Table) -> int:
         """File adopted data and rewrite what appends have scattered; returns the rows moved."""
+        if self._contents(table).adopted:
+            return self.overwrite(table, self.read(table))
         writes = defaultdict(set)
         for folder in self._folders(table):
             writes[_top_level(folder)].add(folder.split("/")[0])
         scattered = {partition for partition, names in writes.items() if len(names) > 1}
-        if self._contents(table).adopted:
-            return self.overwrite(table, self.read(table))
         if not scattered:
             return 0
         if not table.partition_by:

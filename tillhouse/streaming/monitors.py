@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -62,27 +63,31 @@ _SUMMARIZED = ("stock_code", "fecha_utc", "fecha_dia", "cantidad", *REVENUES, "t
 def watch_file_quality(deliveries: DataFrame, sink: Sink) -> StreamingQuery:
     """Count the faults of each day's file, and warn when too much of it is rejected.
 
-    Repeats count here, so Spark's own state serves: it holds one row per day.
+    Repeated rows count each time: it is the file that is judged, not the lines in it.
     """
-    days = (
-        normalize(deliveries)
-        .groupBy("fecha_archivo")
-        .agg(
-            F.count("*").alias("filas"),
-            F.count_if(is_unpriced_sale()).alias("rechazadas"),
-            F.count_if(F.col("fecha_utc").isNull()).alias("fechas_nulas"),
-            F.count_if(has_no_code()).alias("codigos_vacios"),
-        )
-        .withColumns(reject_rate(F.col("rechazadas"), F.col("filas")))
-    )
+    faults = {
+        "rechazadas": is_unpriced_sale(),
+        "fechas_nulas": F.col("fecha_utc").isNull(),
+        "codigos_vacios": has_no_code(),
+    }
+    rate = reject_rate(F.col("rechazadas"), F.col("filas"))
+
+    def bad_days(store: TableStore) -> set[date]:
+        days = store.read(FILE_QUALITY).where("advertencia").collect()
+        return {day.fecha_archivo for day in days}
 
-    def apply(store: TableStore, changed: DataFrame) -> None:
-        others = store.read(FILE_QUALITY).join(changed, "fecha_archivo", "left_anti")
-        store.overwrite(FILE_QUALITY, others.unionByName(changed))
-        for day in changed.where("advertencia").collect():
-            log.warning("File of %s: over %d %% rejected", day.fecha_archivo, WARNING_PERCENT)
+    def apply(store: TableStore, batch: DataFrame) -> None:
+        known = bad_days(store)
+        counts = batch.groupBy("fecha_archivo").agg(
+            F.count("*").alias("filas"), *(F.count_if(fault).alias(fault) for fault in faults)
+        )
+        days = _sum_of(store.read(FILE_QUALITY), counts, ["fecha_archivo"])
+        store.overwrite(FILE_QUALITY, days.withColumns(rate))
+        for day in sorted(bad_days(store) - known):
+            log.warning("File of %s: over %d %% rejected", day, WARNING_PERCENT)
 
-    return sink.start("file_quality", days, apply, output_mode="update")
+    rows = normalize(deliveries).withColumns(faults).select("fecha_archivo", *faults)
+    return sink.start("file_quality", rows, apply)
 
 
 def keep_category_revenue(deliveries: DataFrame, products: DataFrame, sink: Sink) -> StreamingQuery:
@@ -149,6 +154,9 @@ def _keep_totals(
 
 def _add_up(store: TableStore, totals: Table, key: Sequence[str], increments: DataFrame) -> None:
     touched = partitions_of(totals, increments) if totals.partition_by else None
-    sums = (F.sum(name).alias(name) for name in totals.columns if name not in key)
-    summed = store.read(totals, touched).union(increments).groupBy(*key).agg(*sums)
-    store.overwrite(totals, summed, touched)
+    store.overwrite(totals, _sum_of(store.read(totals, touched), increments, key), touched)
+
+
+def _sum_of(stored: DataFrame, increments: DataFrame, key: Sequence[str]) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in increments.columns if name not in key)
+    return stored.select(increments.columns).union(increments).groupBy(*key).agg(*sums)

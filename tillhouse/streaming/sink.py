@@ -22,16 +22,13 @@ class Sink:
     interval: str | None = None
 
     def start(
-        self,
-        name: str,
-        rows: DataFrame,
-        apply: Callable[[TableStore, DataFrame], object],
-        output_mode: str = "append",
+        self, name: str, rows: DataFrame, apply: Callable[[TableStore, DataFrame], object]
     ) -> StreamingQuery:
         """Run ``apply`` on each batch of ``rows`` and publish what it changed.
 
         The batch's number is published with its changes, so a batch that Spark hands over again
         after a crash is recognised. The checkpoint lives in the store, to stay in step with it.
+        Each batch is stored first, so that it is parsed once however often ``apply`` reads it.
         """
         spark, progress = rows.sparkSession, f"last_batch:{name}"
 
@@ -46,8 +43,7 @@ class Sink:
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (
-            rows.writeStream.outputMode(output_mode)
-            .option("checkpointLocation", f"{self.root}/_checkpoints/{name}")
+            rows.writeStream.option("checkpointLocation", f"{self.root}/_checkpoints/{name}")
             .trigger(**trigger)
             .foreachBatch(commit)
             .start()

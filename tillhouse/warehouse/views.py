@@ -93,7 +93,7 @@ def register(store: TableStore, prefix: str = "") -> list[str]:
 
     Returns their names. A ``prefix`` is put before each, to keep several stores apart.
     """
-    relations = store.read_all()
+    relations = {table.name: store.read(table) for table in store.tables}
     if FACTS in store:
         parts = star(store)
         relations |= {SALES_VIEW: sales_detail(*parts), MONTHLY_VIEW: monthly_revenue(*parts)}
