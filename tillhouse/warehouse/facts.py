@@ -58,37 +58,41 @@ class FactChanges:
 
 
 def find_changes(
-    resolved: DataFrame,
+    lines: DataFrame,
     facts: DataFrame,
+    products: DataFrame,
+    customers: DataFrame,
     now: datetime,
     last_id: int = 0,
     on_conflict: OnConflict = OnConflict.UPDATE,
 ) -> FactChanges:
-    """Compare lines, as ``resolve_ids`` gives them, with the stored facts in a single join."""
+    """Compare staged lines with the stored facts, and look up the members of those that differ.
+
+    An export mostly repeats what is stored, so comparing first keeps most lines out of both joins
+    with the dimensions.
+    """
     stored = facts.select("natural_key", F.struct(*CORRECTABLE).alias("stored"))
-    is_new = F.col("resuelta") & F.col("stored").isNull()
-    is_known = F.col("resuelta") & F.col("stored").isNotNull()
     differs = F.col("stored") != F.struct(*CORRECTABLE)
-    corrects = is_known & differs & F.lit(on_conflict == OnConflict.UPDATE)
-
-    seen = Observation()
+    is_new, resolved, seen = F.col("is_new"), F.col("resuelta"), Observation()
     changes = (
-        resolved.join(stored, "natural_key", "left")
-        .drop("stock_code", "customer_id")
+        lines.join(stored, "natural_key", "left")
+        .withColumn("is_new", F.col("stored").isNull())
+        .where(is_new | differs if on_conflict == OnConflict.UPDATE else is_new)
+        .drop("stored")
+        .transform(resolve_ids, products, customers)
         .observe(
             seen,
-            F.count_if(is_new).alias("inserted"),
-            F.count_if(is_known).alias("matched"),
-            F.count_if(~F.col("resuelta")).alias("unresolved"),
-            F.collect_set(F.when(corrects, partition_of(FACTS))).alias("stale_months"),
+            F.count_if(resolved & is_new).alias("inserted"),
+            F.count_if(~resolved).alias("unresolved"),
+            F.collect_set(F.when(resolved & ~is_new, partition_of(FACTS))).alias("stale_months"),
         )
-        .where(is_new | corrects)
-        .withColumn("is_new", is_new)
-        .drop("stored", "resuelta")
+        .where(resolved)
+        .drop("stock_code", "customer_id", "resuelta")
         .transform(with_new_ids, FACTS.id_column, last_id)
     )
     measured = seen.get
-    counts = MergeCounts(measured["inserted"], measured["matched"], measured["unresolved"])
+    inserted, unresolved = measured["inserted"], measured["unresolved"]
+    counts = MergeCounts(inserted, lines.count() - inserted - unresolved, unresolved)
     log.info("Facts: %d new, %d already stored (%s)", counts.inserted, counts.matched, on_conflict)
     if counts.unresolved:
         log.warning("%d lines dropped: their product or customer is unknown", counts.unresolved)
@@ -108,8 +112,8 @@ def merge_facts(
     stored, last_id = side_by_side(
         warehouse.spark, lambda: _facts_near(warehouse, lines), lambda: warehouse.last_id(FACTS)
     )
-    resolved = resolve_ids(lines, warehouse.read(PRODUCTS), warehouse.read(CUSTOMERS))
-    changes = find_changes(resolved, stored, now, last_id, on_conflict)
+    products, customers = warehouse.read(PRODUCTS), warehouse.read(CUSTOMERS)
+    changes = find_changes(lines, stored, products, customers, now, last_id, on_conflict)
     if changes.stale_months:
         stale = warehouse.read(FACTS, changes.stale_months)
         corrected = apply_updates(stale, changes.corrections, "natural_key", CORRECTABLE)
