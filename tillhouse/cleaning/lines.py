@@ -24,6 +24,7 @@ LINE_KEY = ("invoice_no", "stock_code", "quantity", "unit_price")
 
 
 def line_type(quantity: Column) -> Column:
+    """The sign of the quantity decides; zero and null are adjustments."""
     return F.when(quantity > 0, SALE).when(quantity < 0, RETURN).otherwise(ADJUSTMENT)
 
 

@@ -40,8 +40,10 @@ def month_of(time: str) -> Column:
 
 
 def utc_now() -> datetime:
+    """The UTC wall time, without a zone like all stored times."""
     return datetime.now(UTC).replace(tzinfo=None)
 
 
 def time_literal(moment: datetime) -> Column:
+    """Passed as text, since Spark would read a ``datetime`` in the machine's own zone."""
     return F.lit(moment.isoformat()).cast(TIME)

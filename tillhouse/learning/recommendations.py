@@ -51,6 +51,7 @@ class Purchases:
     def split(
         cls, facts: DataFrame, products: DataFrame, customers: DataFrame, days: int = HELD_OUT_DAYS
     ) -> Self:
+        """Hold out the identified customers' purchases of the last ``days``."""
         last_training_day = F.date_sub(last_day(facts, "fecha_dia"), days)
         pairs = (
             sales(facts)
@@ -82,6 +83,7 @@ class Recommender:
 
     @classmethod
     def fit(cls, purchases: DataFrame, products: DataFrame) -> Self:
+        """Find each product's range, and order each range and the whole shop by buyers."""
         buyers = purchases.groupBy("stock_code").agg(F.count("*").alias("buyers"))
         ranged = buyers.join(_ranges(purchases, products), "stock_code")
         listed = ranged.unionByName(buyers.withColumn("range", F.lit(_SHOP)))

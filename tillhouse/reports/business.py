@@ -103,6 +103,7 @@ def products_without_name(products: DataFrame) -> DataFrame:
 
 
 def product_count(products: DataFrame) -> DataFrame:
+    """All products count, sold or not."""
     return products.agg(F.count("*").alias("total_codigos_unicos"))
 
 

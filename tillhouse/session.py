@@ -30,6 +30,7 @@ LOCAL_SETTINGS = {
         "-XX:ReservedCodeCacheSize=512m"
     ),
     "spark.sql.shuffle.partitions": "8",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "8",
 }
 
 

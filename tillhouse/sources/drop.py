@@ -51,7 +51,7 @@ def split_files(files: DataFrame) -> DataFrame:
 def parse_files(files: DataFrame) -> DataFrame:
     """One row per record of a file with a known header, and one row for any other file.
 
-    ``estado`` tells them apart and ``registro`` keeps the record's text, or the unknown header.
+    ``estado`` tells them apart. ``registro`` keeps a malformed record's text or an unknown header.
     """
     known, records = F.col("fuente").isNotNull(), F.col("registros")
     listed = F.when(known, F.slice(records, 2, F.size(records))).otherwise(
@@ -66,6 +66,7 @@ def parse_files(files: DataFrame) -> DataFrame:
         name: F.when(F.col("estado") == WELL_FORMED, unquoted(F.get("campos", position)))
         for position, name in enumerate(exports.FIELDS)
     }
+    evidence = F.when(F.col("estado") != WELL_FORMED, F.col("registro"))
     return (
         split_files(files)
         .withColumn("fuente", _source_of(F.col("cabecera")))
@@ -74,7 +75,7 @@ def parse_files(files: DataFrame) -> DataFrame:
         .withColumn("estado", state)
         .withColumns(values)
         .transform(exports.typed)
-        .select("archivo", "estado", *exports.COMMON_COLUMNS, "registro")
+        .select("archivo", "estado", *exports.COMMON_COLUMNS, evidence.alias("registro"))
     )
 
 

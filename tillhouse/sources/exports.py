@@ -108,6 +108,7 @@ def with_common_names(rows: DataFrame, layout: Layout) -> DataFrame:
 
 
 def read_exports(spark: SparkSession, exports: Iterable[Export]) -> DataFrame:
+    """The untouched text of all the exports, each row tagged with its source."""
     return reduce(DataFrame.unionByName, (export.read(spark) for export in exports))
 
 

@@ -32,6 +32,7 @@ class Attempt:
     mensaje: str | None = None
 
     def ended_now(self) -> dict[str, Any]:
+        """The audit row of the attempt, but for its id."""
         return {**asdict(self), "fecha_fin": utc_now()}
 
 

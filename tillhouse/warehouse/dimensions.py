@@ -26,6 +26,7 @@ class Dimension:
 
     @property
     def overwritten(self) -> tuple[str, ...]:
+        """The columns that a merge sets on a known member."""
         loaded = (name for name in self.attributes if name not in self.curated)
         return (*loaded, "fecha_actualizacion")
 

@@ -52,6 +52,7 @@ def record_reject_history(store: TableStore, deliveries: DataFrame, days: Collec
 
 
 def summarize_reject_history(history: DataFrame) -> DataFrame:
+    """Rejected lines and their invoices per run day, source and reason."""
     return history.groupBy("fecha_ejecucion", "fuente", "motivo").agg(
         F.count("*").alias("rechazos"), F.count_distinct("invoice_no").alias("facturas")
     )
