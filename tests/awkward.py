@@ -189,7 +189,7 @@ def _stored_line(draw: random.Random) -> dict:
     )
 
 
-def awkward_tables(faults: float = 0.08, history_faults: float = 0.08) -> dict[str, list]:
+def awkward_tables(faults: float = 0.08) -> dict[str, list]:
     """All tables by name. ``faults`` is the chance that a field of an export is unusual."""
     draw = random.Random(7)
     lines = [_stored_line(draw) for _ in range(900)]
@@ -231,8 +231,8 @@ def awkward_tables(faults: float = 0.08, history_faults: float = 0.08) -> dict[s
     file_days += [date(2024, 3, 18), date(2024, 6, 30)]
     return {
         "raw_diario": [(*_drawn_row(draw, faults), draw.choice(file_days)) for _ in range(1500)],
-        "raw_historico_a": [_drawn_row(draw, history_faults) for _ in range(500)],
-        "raw_historico_b": [_drawn_row(draw, history_faults) for _ in range(500)],
+        "raw_historico_a": [_drawn_row(draw, faults) for _ in range(500)],
+        "raw_historico_b": [_drawn_row(draw, faults) for _ in range(500)],
         "raw_archivos": [
             (name, LOADED_AT + timedelta(days=number), text.encode("latin-1"))
             for number, (name, text) in enumerate(DROPPED_FILES.items())

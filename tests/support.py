@@ -79,7 +79,8 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over the folder's tables."""
     with duckdb.connect() as database:
         for path in Path(data_dir).glob("*.parquet"):
-            database.read_parquet(str(path)).create_view(path.stem)
+            files = path / "*.parquet" if path.is_dir() else path
+            database.read_parquet(str(files)).create_view(path.stem)
         return database.sql(sql).to_arrow_table()
 
 

@@ -86,9 +86,10 @@ def test_watching_a_folder(tillhouse, tmp_path, job, table, count):
     assert f"|{count} " in tillhouse("sql --tables ~/out", f"SELECT count(*) FROM {table}")
 
 
-def test_a_mistyped_warehouse_is_not_taken_for_an_empty_one(tillhouse):
+@pytest.mark.parametrize("line", ["reports --output ~/r", "run --daily ~/daily.csv --staging ~/s"])
+def test_a_mistyped_warehouse_is_not_taken_for_an_empty_one(tillhouse, line):
     with pytest.raises(SystemExit, match="Nothing has been published"):
-        tillhouse("reports --warehouse ~/typo --output ~/r")
+        tillhouse(f"{line} --warehouse ~/typo")
 
 
 def test_the_help_and_the_catalogue_list_every_query(capsys):

@@ -78,7 +78,7 @@ def test_the_warehouse_grows_by_batch_and_keeps_its_ids(deliver):
     assert audited == [(3, 2, 1, 0, 1), (2, 2, 1, 1, 0)]
 
 
-def test_a_day_that_comes_in_two_batches_is_judged_as_a_whole(deliver, caplog):
+def test_a_day_that_comes_in_two_batches_is_rated_as_a_whole(deliver, caplog):
     start = monitors.watch_file_quality
     deliver(start, export_row(unit_price="0"), export_row(stock_code=None, invoice_date="?"))
     assert f"File of {MONDAY}: over 10 % rejected" in caplog.text

@@ -65,7 +65,7 @@ def apply_feed(warehouse: TableStore, feed: DataFrame, now: datetime) -> None:
 
     The feed adds no products: a product exists once it has been sold.
     """
-    entries = _judged_entries(feed)
+    entries = _checked_entries(feed)
     usable = F.col("motivo").isNull()
     latest = (
         entries.where(usable)
@@ -88,7 +88,7 @@ def apply_feed(warehouse: TableStore, feed: DataFrame, now: datetime) -> None:
     )
 
 
-def _judged_entries(feed: DataFrame) -> DataFrame:
+def _checked_entries(feed: DataFrame) -> DataFrame:
     """Entries with their clean code, their category's ``spelling`` and why they are unusable.
 
     ``precedence`` settles entries made at the same time: the alphabetically first category wins.

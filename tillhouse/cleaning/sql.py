@@ -134,15 +134,15 @@ def _agreed(column: str, *shared: str) -> str:
 
 
 _MENDED_LINES = f"""
-WITH judged AS MATERIALIZED (SELECT *, {EXTENDED_REASON} AS motivo FROM ({DEDUP_CROSS_SOURCE})),
+WITH marked AS MATERIALIZED (SELECT *, {EXTENDED_REASON} AS motivo FROM ({DEDUP_CROSS_SOURCE})),
 good AS (
-    SELECT * REPLACE (nullif(description, '') AS description) FROM judged WHERE motivo IS NULL
+    SELECT * REPLACE (nullif(description, '') AS description) FROM marked WHERE motivo IS NULL
 ), mended AS (
     SELECT * REPLACE (
         coalesce(fecha_utc, {_agreed("fecha_utc", "fuente", "invoice_no")}) AS fecha_utc,
         coalesce(country, {_agreed("country", "fuente", "invoice_no")}) AS country,
         coalesce(nullif(stock_code, ''), {_agreed("stock_code", "description")}) AS stock_code)
-    FROM judged AS bad WHERE motivo IS NOT NULL
+    FROM marked AS bad WHERE motivo IS NOT NULL
 )
 SELECT * REPLACE (fecha_utc::DATE AS fecha_dia)
 FROM mended ANTI JOIN good USING (invoice_no, stock_code, quantity, unit_price)

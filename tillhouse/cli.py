@@ -61,6 +61,8 @@ def adopt(spark: SparkSession, options: Namespace) -> None:
 
 def run(spark: SparkSession, options: Namespace) -> None:
     """Extract, transform, check and load the exports."""
+    if options.warehouse:
+        _existing(spark, options.warehouse)
     DailyRun(
         spark,
         _exports(options),

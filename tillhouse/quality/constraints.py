@@ -15,9 +15,9 @@ from tillhouse.warehouse.dimensions import resolve_ids
 
 LOADABLE = "cargable"
 
-_JUDGED = extended(STAGED_LINES.schema, veredicto=TEXT, copias=LONG)
-LOADABLE_LINES = Table("lote_cargable", _JUDGED)
-REFUSED_LINES = Table("cuarentena_lote", _JUDGED)
+_CLASSIFIED = extended(STAGED_LINES.schema, veredicto=TEXT, copias=LONG)
+LOADABLE_LINES = Table("lote_cargable", _CLASSIFIED)
+REFUSED_LINES = Table("cuarentena_lote", _CLASSIFIED)
 
 
 def is_sale_without_price() -> Column:
@@ -57,7 +57,7 @@ def count_batch_violations(
     )
 
 
-def judge_batch(batch: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+def classify_batch(batch: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Each distinct row of the batch with its ``copias`` and its ``veredicto``.
 
     When different rows claim one key nobody can tell which is right, so none is loadable.
@@ -85,12 +85,12 @@ def split_batch(
     staging: TableStore, batch: DataFrame, products: DataFrame, customers: DataFrame
 ) -> DataFrame:
     """Publish the batch as a loadable and a quarantine table; returns the loadable rows."""
-    judged = materialize(judge_batch(batch, products, customers), "judged")
+    marked = materialize(classify_batch(batch, products, customers), "marked")
     loadable = F.col("veredicto") == LOADABLE
     side_by_side(
         staging.spark,
-        lambda: staging.overwrite(LOADABLE_LINES, judged.where(loadable)),
-        lambda: staging.overwrite(REFUSED_LINES, judged.where(~loadable)),
+        lambda: staging.overwrite(LOADABLE_LINES, marked.where(loadable)),
+        lambda: staging.overwrite(REFUSED_LINES, marked.where(~loadable)),
     )
     staging.publish()
     return staging.read(LOADABLE_LINES).select(*STAGED_LINES.columns)

@@ -44,7 +44,7 @@ CHECK_BATCH_CONSTRAINTS = f"""
 UNION ALL {_repeats("stg_transacciones", "natural_key", "clave_duplicada")}
 """
 
-JUDGED_BATCH = f"""
+CLASSIFIED_BATCH = f"""
 SELECT *, CASE
     WHEN {BREAKS_A_ROW_RULE} THEN 'restriccion'
     WHEN {" OR ".join(_MEMBER_RULES.values())} THEN 'sin_dimension'
@@ -53,7 +53,7 @@ SELECT *, CASE
 FROM (SELECT *, count(*) AS copias FROM stg_transacciones GROUP BY ALL)
 """
 
-QUARANTINE_BATCH = f"SELECT natural_key, pais, veredicto, copias FROM ({JUDGED_BATCH})"
+QUARANTINE_BATCH = f"SELECT natural_key, pais, veredicto, copias FROM ({CLASSIFIED_BATCH})"
 
 _FACT_RULES = {
     "hecho_sin_producto": "producto_id NOT IN (SELECT producto_id FROM dim_producto)",

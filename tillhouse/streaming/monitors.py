@@ -1,7 +1,7 @@
 """Streams that keep running figures: file quality, revenue by category and return alerts."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -18,6 +18,7 @@ from tillhouse.session import side_by_side
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.store import TableStore, partitions_of
 from tillhouse.streaming.sink import Sink
+from tillhouse.streaming.totals import Totals
 from tillhouse.tables import DAY, FACTS, FLAG, LONG, RATE, REVENUES, TEXT, TOTAL, Table, schema
 from tillhouse.vocabulary import NO_CATEGORY, RETURN
 from tillhouse.warehouse.views import unit_totals
@@ -48,6 +49,7 @@ RETURN_WINDOWS = Table(
         unidades_vendidas=LONG,
         unidades_devueltas=LONG,
         devoluciones=LONG,
+        alerta=FLAG,
     ),
     partition_by={"mes": "trunc(inicio, 'month')"},
 )
@@ -63,7 +65,7 @@ _SUMMARIZED = ("stock_code", "fecha_utc", "fecha_dia", "cantidad", *REVENUES, "t
 def watch_file_quality(deliveries: DataFrame, sink: Sink) -> StreamingQuery:
     """Count the faults of each day's file, and warn when too much of it is rejected.
 
-    Repeated rows count each time: it is the file that is judged, not the lines in it.
+    Repeated rows count each time: it is the file that is rated, not the lines in it.
     """
     faults = {
         "rechazadas": is_unpriced_sale(),
@@ -71,6 +73,7 @@ def watch_file_quality(deliveries: DataFrame, sink: Sink) -> StreamingQuery:
         "codigos_vacios": has_no_code(),
     }
     rate = reject_rate(F.col("rechazadas"), F.col("filas"))
+    totals = Totals(FILE_QUALITY, ["fecha_archivo"], rate)
 
     def bad_days(store: TableStore) -> set[date]:
         days = store.read(FILE_QUALITY).where("advertencia").collect()
@@ -81,8 +84,7 @@ def watch_file_quality(deliveries: DataFrame, sink: Sink) -> StreamingQuery:
         counts = batch.groupBy("fecha_archivo").agg(
             F.count("*").alias("filas"), *(F.count_if(fault).alias(fault) for fault in faults)
         )
-        days = _sum_of(store.read(FILE_QUALITY), counts, ["fecha_archivo"])
-        store.overwrite(FILE_QUALITY, days.withColumns(rate))
+        totals.add(store, counts)
         for day in sorted(bad_days(store) - known):
             log.warning("File of %s: over %d %% rejected", day, WARNING_PERCENT)
 
@@ -101,11 +103,15 @@ def keep_category_revenue(deliveries: DataFrame, products: DataFrame, sink: Sink
             .agg(*revenue_totals(), F.count("*").alias("lineas"))
         )
 
-    return _keep_totals(deliveries, sink, CATEGORY_REVENUE, ["fecha_dia", "categoria"], summarize)
+    totals = Totals(CATEGORY_REVENUE, ["fecha_dia", "categoria"])
+    return _count_lines_once(deliveries, sink, totals, summarize)
 
 
 def keep_return_windows(deliveries: DataFrame, sink: Sink) -> StreamingQuery:
-    """Keep sold and returned units per product in four-week windows that start every Monday."""
+    """Keep sold and returned units per product in four-week windows that start every Monday.
+
+    ``alerta`` marks the windows in which returns run high as things stand; later sales can lift it.
+    """
     # Spark counts windows from 1970-01-01, a Thursday.
     window = F.window("fecha_utc", "28 days", "7 days", startTime="4 days")
 
@@ -114,29 +120,29 @@ def keep_return_windows(deliveries: DataFrame, sink: Sink) -> StreamingQuery:
             lines.groupBy(window, "stock_code")
             .agg(*unit_totals(), F.count_if(F.col("tipo_linea") == RETURN).alias("devoluciones"))
             .withColumn("inicio", F.col("window.start").cast(DAY))
+            .drop("window")
         )
 
-    return _keep_totals(deliveries, sink, RETURN_WINDOWS, ["inicio", "stock_code"], summarize)
+    high = F.col("unidades_devueltas") * 100 >= F.col("unidades_vendidas") * ALERT_PERCENT
+    alert = (F.col("devoluciones") >= ALERT_RETURNS) & high
+    totals = Totals(RETURN_WINDOWS, ["inicio", "stock_code"], {"alerta": alert})
+    return _count_lines_once(deliveries, sink, totals, summarize)
 
 
 def return_alerts(store: TableStore) -> DataFrame:
-    """The windows in which returns run high as things stand; later sales can lift an alert."""
-    high = F.col("unidades_devueltas") * 100 >= F.col("unidades_vendidas") * ALERT_PERCENT
-    return store.read(RETURN_WINDOWS).where((F.col("devoluciones") >= ALERT_RETURNS) & high)
+    """The windows that are on alert now."""
+    return store.read(RETURN_WINDOWS).where("alerta").drop("alerta")
 
 
-def _keep_totals(
-    deliveries: DataFrame,
-    sink: Sink,
-    totals: Table,
-    key: Sequence[str],
-    summarize: Callable[[DataFrame], DataFrame],
+def _count_lines_once(
+    deliveries: DataFrame, sink: Sink, totals: Totals, summarize: Callable[[DataFrame], DataFrame]
 ) -> StreamingQuery:
     """Add to ``totals`` the summary of each batch's valid lines that weren't counted before.
 
     Counted keys are filed by month like the facts, so a batch looks only at its own months.
     """
-    counted = Table(f"{totals.name}_claves", schema(natural_key=TEXT), FACTS.partition_by)
+    name = totals.table.name
+    counted = Table(f"{name}_claves", schema(natural_key=TEXT), FACTS.partition_by)
 
     def apply(store: TableStore, batch: DataFrame) -> None:
         lines = fact_lines(valid(batch)).select("natural_key", *_SUMMARIZED)
@@ -145,18 +151,8 @@ def _keep_totals(
         side_by_side(
             store.spark,
             lambda: store.append(counted, fresh),
-            lambda: _add_up(store, totals, key, summarize(fresh).select(totals.columns)),
+            lambda: totals.add(store, summarize(fresh)),
         )
 
     rows = normalize(deliveries).withColumn("motivo", extended_reason())
-    return sink.start(totals.name, rows.drop("original", "description", "invoice_date"), apply)
-
-
-def _add_up(store: TableStore, totals: Table, key: Sequence[str], increments: DataFrame) -> None:
-    touched = partitions_of(totals, increments) if totals.partition_by else None
-    store.overwrite(totals, _sum_of(store.read(totals, touched), increments, key), touched)
-
-
-def _sum_of(stored: DataFrame, increments: DataFrame, key: Sequence[str]) -> DataFrame:
-    sums = (F.sum(name).alias(name) for name in increments.columns if name not in key)
-    return stored.select(increments.columns).union(increments).groupBy(*key).agg(*sums)
+    return sink.start(name, rows.drop("original", "description", "invoice_date"), apply)

@@ -12,7 +12,7 @@ from tillhouse.cleaning.sql import (
     PRICE_REJECTS,
 )
 from tillhouse.functions.sql import REVENUE_TOTALS, month, total
-from tillhouse.quality.sql import JUDGED_BATCH
+from tillhouse.quality.sql import CLASSIFIED_BATCH
 
 VIEW_SALES_DETAIL = """
 SELECT transaccion_id, invoice_no, customer_id, es_invitado, fecha_utc, fecha_dia, fact.pais,
@@ -96,7 +96,7 @@ CORRECTED = "cantidad precio_unitario revenue_bruto revenue_devolucion revenue_n
 _FIXED = "invoice_no producto_id cliente_id fecha_utc fecha_dia pais fuente"
 
 _LOADABLE = f"""
-SELECT line.*, producto_id, cliente_id FROM ({JUDGED_BATCH}) AS line
+SELECT line.*, producto_id, cliente_id FROM ({CLASSIFIED_BATCH}) AS line
 JOIN dim_producto USING (stock_code) JOIN dim_cliente USING (customer_id)
 WHERE veredicto = 'cargable'
 """
