@@ -3,6 +3,7 @@
 from datetime import date
 from decimal import Decimal
 from itertools import count
+from shutil import copytree, ignore_patterns
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -18,6 +19,11 @@ from tillhouse.tables import AUDIT, FACTS, INT, PRODUCTS, Table, schema
 
 MONDAY, TUESDAY = date(2024, 3, 11), date(2024, 3, 12)
 SALE_DAY = date(2024, 3, 10)
+COPIED = Table("copied", schema(quantity=INT))
+
+
+def copy_rows(rows, sink: Sink):
+    return sink.start("copy", rows, lambda store, batch: store.append(COPIED, batch))
 
 
 @pytest.fixture
@@ -114,10 +120,7 @@ def test_later_sales_lift_the_alerts_of_their_windows(deliver):
 
 @pytest.mark.parametrize("published", [False, True])
 def test_a_crash_around_publishing_counts_the_batch_once(deliver, monkeypatch, published):
-    copied, publish = Table("copied", schema(quantity=INT)), TableStore.publish
-
-    def start(rows, sink):
-        return sink.start("copy", rows, lambda store, batch: store.append(copied, batch))
+    publish = TableStore.publish
 
     def crash(store: TableStore) -> None:
         if published:
@@ -126,6 +129,14 @@ def test_a_crash_around_publishing_counts_the_batch_once(deliver, monkeypatch, p
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(TableStore, "publish", crash)
-        deliver(start, export_row())
-    store = deliver(start, export_row(quantity="2"))
-    assert sorted(row.quantity for row in store.read(copied).collect()) == [1, 2]
+        deliver(copy_rows, export_row())
+    store = deliver(copy_rows, export_row(quantity="2"))
+    assert sorted(row.quantity for row in store.read(COPIED).collect()) == [1, 2]
+
+
+def test_tables_restored_without_their_checkpoint_stop_the_stream(deliver, tmp_path):
+    restored = tmp_path / "restored"
+    original = deliver(copy_rows, export_row())
+    copytree(original.root, restored, ignore=ignore_patterns("_checkpoints"))
+    with pytest.raises(StreamingQueryException, match="these tables were built with"):
+        deliver(lambda rows, _: copy_rows(rows, Sink(str(restored))), export_row())

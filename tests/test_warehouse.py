@@ -97,6 +97,10 @@ def test_new_lines_are_appended_and_unknown_members_counted(warehouse):
     assert files(warehouse, FACTS) > before
 
 
+def test_all_lines_are_counted_as_dropped_when_there_are_no_members(store):
+    assert merge(store, line("1"), line("2")) == MergeCounts(0, 0, 2)
+
+
 def test_a_correction_rewrites_only_its_month_and_only_its_amounts(warehouse):
     february = files(warehouse, FACTS, "2024-02")
     merge(warehouse, line(time=JANUARY, revenue_neto=Decimal(9), pais="Otro"), line(time=FEBRUARY))

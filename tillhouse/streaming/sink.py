@@ -27,24 +27,24 @@ class Sink:
         """Run ``apply`` on each batch of ``rows`` and publish what it changed.
 
         The batch's number is published with its changes, so a batch that Spark hands over again
-        after a crash is recognised. The checkpoint lives in the store, to stay in step with it.
-        Each batch is stored first, so that it is parsed once however often ``apply`` reads it.
+        after a crash is recognised. Numbers hold only within one checkpoint, so a stream that has
+        lost its own is stopped. Each batch is stored first, so that it is parsed once however often
+        ``apply`` reads it.
         """
-        spark, progress = rows.sparkSession, f"last_batch:{name}"
+        spark, checkpoint = rows.sparkSession, f"{self.root}/_checkpoints/{name}"
 
         def commit(batch: DataFrame, number: int) -> None:
-            with scratch_scope(spark):
-                stored = materialize(batch, "batch", spark)
-                store = TableStore(spark, self.root)
-                if number > store.notes.get(progress, -1):
-                    apply(store, stored)
-                    store.notes[progress] = number
-                    store.publish()
+            store = TableStore(spark, self.root)
+            stream = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+            last = store.notes.setdefault(f"stream:{name}", {"id": stream, "batch": -1})
+            if last["id"] != stream:
+                raise RuntimeError(f"{checkpoint} isn't the one that these tables were built with")
+            if number > last["batch"]:
+                with scratch_scope(spark):
+                    apply(store, materialize(batch, "batch", spark))
+                last["batch"] = number
+                store.publish()
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return (
-            rows.writeStream.option("checkpointLocation", f"{self.root}/_checkpoints/{name}")
-            .trigger(**trigger)
-            .foreachBatch(commit)
-            .start()
-        )
+        writer = rows.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
+        return writer.foreachBatch(commit).start()
