@@ -13,7 +13,7 @@ from tillhouse.quality.constraints import split_batch
 from tillhouse.session import side_by_side
 from tillhouse.sources.folder import DataFolder
 from tillhouse.sources.scratch import materialize, materialize_measured
-from tillhouse.sources.store import TableStore
+from tillhouse.sources.store import TableStore, partitions_of
 from tillhouse.tables import CUSTOMERS, FACTS, PRODUCTS, REJECT_LOG, STAGED_LINES, TOTAL, Table
 from tillhouse.warehouse import dimensions, rejects, upkeep, views
 from tillhouse.warehouse.changes import changed_facts
@@ -96,13 +96,12 @@ def assign_surrogate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """All facts after the staged batch has added late lines and corrected stored ones."""
-    return _facts_after_batch(DataFolder(spark, data_dir), OnConflict.UPDATE)
+    return _facts_after_batch(DataFolder(spark, data_dir), OnConflict.UPDATE, offered_only=False)
 
 
 def insert_fact_ignore(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts of the staged batch after a load that leaves stored lines as they are."""
-    facts = _facts_after_batch(DataFolder(spark, data_dir), OnConflict.IGNORE)
-    return facts.where(F.col("accion") != UNTOUCHED)
+    return _facts_after_batch(DataFolder(spark, data_dir), OnConflict.IGNORE, offered_only=True)
 
 
 def replace_rejects_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,16 +183,21 @@ def with_actions(
     key: str,
     last_id_before: int,
     on_conflict: OnConflict = OnConflict.UPDATE,
+    offered_only: bool = False,
 ) -> DataFrame:
-    """The table after a merge of ``incoming``, with the ``accion`` it took on each row."""
+    """The table after a merge of ``incoming``, with the ``accion`` it took on each row.
+
+    With ``offered_only``, untouched rows are left out and their partitions aren't read.
+    """
     action = (
         F.when(F.col("offered").isNull(), UNTOUCHED)
         .when(F.col(table.id_column) > last_id_before, INSERTED)
         .otherwise(MATCHED[on_conflict])
     )
+    offered = incoming.select(key, F.lit(True).alias("offered"))
     return (
-        warehouse.read(table)
-        .join(incoming.select(key, F.lit(True).alias("offered")), key, "left")
+        warehouse.read(table, partitions_of(table, incoming) if offered_only else None)
+        .join(offered, key, "inner" if offered_only else "left")
         .select(key, action.alias("accion"), *(c for c in table.columns if c != key))
     )
 
@@ -212,11 +216,11 @@ def _loadable_lines(data: DataFolder) -> DataFrame:
     return split_batch(staging, data.read(STAGED_LINES), data.products, data.customers)
 
 
-def _facts_after_batch(data: DataFolder, on_conflict: OnConflict) -> DataFrame:
+def _facts_after_batch(data: DataFolder, on_conflict: OnConflict, offered_only: bool) -> DataFrame:
     warehouse = data.warehouse_copy()
     lines, last_id = side_by_side(
         data.spark, lambda: _loadable_lines(data), lambda: warehouse.last_id(FACTS)
     )
     merge_facts(warehouse, lines, utc_now(), on_conflict)
     warehouse.publish()
-    return with_actions(warehouse, FACTS, lines, "natural_key", last_id, on_conflict)
+    return with_actions(warehouse, FACTS, lines, "natural_key", last_id, on_conflict, offered_only)
