@@ -38,6 +38,11 @@ class Folder:
         self._root = self._new_path(location)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The location with its scheme and host, which means the same on every machine."""
+        return self._files.makeQualified(self._root).toString()
+
     def find(self, pattern: str) -> list[str]:
         """The names that match a glob pattern, in order."""
         depth = pattern.count("/") + 1
@@ -56,12 +61,12 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
+    def create(self, name: str, content: bytes) -> None:
         """Make a file appear whole or not at all; ``FileExistsError`` if the name is taken."""
         target, draft = self._path(name), self._path(f"{name}.{unique_name()}.draft")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._files.exists(target) or not self._files.rename(draft, target):

@@ -196,7 +196,7 @@ class TableStore:
         tables = {name: asdict(contents) for name, contents in self._tables.items()}
         state = json.dumps({"version": version, "notes": self.notes, "tables": tables})
         try:
-            self._versions.create_text(_version_file(version), state)
+            self._versions.create(_version_file(version), state.encode())
         except FileExistsError as taken:
             raise PublishConflict(f"{self.root} already has a version {version}") from taken
         self.version = version
