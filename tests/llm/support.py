@@ -30,6 +30,10 @@ def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     return frame(spark, rows, doc_id=pa.int64(), text=pa.string())
 
 
+def pages(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
+    return frame(spark, rows, page_id=pa.int64(), url=pa.string(), html=pa.string())
+
+
 def odd_documents() -> list[tuple]:
     """Nulls, empty and blank texts, a very long text, a shared id and a repeated row."""
     return [
@@ -50,3 +54,17 @@ def odd_documents() -> list[tuple]:
 def in_order(rows: Iterable[Iterable]) -> list[tuple]:
     """Rows as tuples in an order that nulls don't upset."""
     return sorted((tuple(row) for row in rows), key=repr)
+
+
+def lowest_linked(ids: list, links: list[list[int]]) -> list:
+    """For each row, the smallest id that its links reach. ``links`` lists row numbers."""
+    lowest = {}
+    for start in range(len(ids)):
+        reached, waiting = {start}, [] if start in lowest else [start]
+        while waiting:
+            further = set(links[waiting.pop()]) - reached
+            reached |= further
+            waiting += further
+        least = min((ids[row] for row in reached if ids[row] is not None), default=None)
+        lowest = dict.fromkeys(reached, least) | lowest
+    return [lowest[row] for row in range(len(ids))]

@@ -85,3 +85,16 @@ def lower_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     trimmed = pc.utf8_trim_whitespace(pc.utf8_lower(texts))
     words = pc.utf8_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed))
     return words.flatten(), list_lengths(words)
+
+
+def shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The 64-bit hashes of all texts' word shingles, and the offsets between the texts."""
+    words, counts = lower_words(texts)
+    slots = offsets_of(np.maximum(counts, width))  # Short texts are filled up with zeros.
+    hashes = np.zeros(slots[-1], np.uint64)
+    hashes[ranges(slots[:-1], counts)] = string_hashes(words)
+    factors = mixed(np.arange(1, width + 1, dtype=np.uint64)) | 1
+    starts = len(hashes) - width + 1
+    rolled = sum(hashes[shift : shift + starts] * factor for shift, factor in enumerate(factors))
+    per_text = np.diff(slots) - width + 1
+    return mixed(rolled[ranges(slots[:-1], per_text)]), offsets_of(per_text)

@@ -27,7 +27,7 @@ from tillhouse.llm import arrays
 from tillhouse.llm.runtime import (
     Columns,
     map_batches,
-    map_partitions,
+    map_groups,
     row_key,
     stored,
     stored_measured,
@@ -192,29 +192,13 @@ def _divided(segments: DataFrame, length: int, reach: int) -> DataFrame:
 def _unmatched(segments: DataFrame, length: int, keep_first: bool) -> DataFrame:
     """Sort the suffixes of each bucket, and list the runs of windows that no factor covers."""
 
-    def sort_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        return (_unmatched_runs(buckets, length, keep_first) for buckets in _whole_buckets(batches))
+    def sort_suffixes(batch: pa.RecordBatch, buckets: np.ndarray) -> Iterator[Columns]:
+        lot = arrays.offsets_of(batch["windows"].to_numpy())[buckets[:-1]] // _SORTED_AT_ONCE
+        for begin, end in pairwise([*buckets[np.unique(lot, return_index=True)[1]], len(batch)]):
+            yield _unmatched_runs(batch.slice(begin, end - begin), length, keep_first)
 
-    in_order = (
-        segments.select("bucket", *_PLACE, "copies", "content")
-        .repartition("bucket")
-        .sortWithinPartitions("bucket", *_PLACE)
-    )
-    return map_partitions(in_order, sort_suffixes, _RUNS)
-
-
-def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Regroup sorted segments into batches that split no bucket and otherwise fit the CPU's cache."""
-    unfinished = []
-    for batch in batches:
-        batch = pa.concat_batches([*unfinished, batch])
-        bucket = batch["bucket"].to_numpy()
-        firsts = np.flatnonzero(np.concatenate(([True], bucket[1:] != bucket[:-1])))
-        lot = arrays.offsets_of(batch["windows"].to_numpy())[firsts] // _SORTED_AT_ONCE
-        cuts = firsts[np.unique(lot, return_index=True)[1]]
-        yield from (batch.slice(begin, end - begin) for begin, end in pairwise(cuts))
-        unfinished = [batch.slice(cuts[-1])]
-    yield from unfinished
+    needed = segments.select("bucket", *_PLACE, "copies", "content")
+    return map_groups(needed, ["bucket", *_PLACE], sort_suffixes, _RUNS)
 
 
 def _unmatched_runs(segments: pa.RecordBatch, length: int, keep_first: bool) -> Columns:

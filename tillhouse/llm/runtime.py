@@ -2,12 +2,13 @@
 
 import io
 import zipfile
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import cache, wraps
 from pathlib import Path
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,7 +23,7 @@ from tillhouse.sources.scratch import scratch_path, scratch_scope, shared_folder
 Columns = Mapping[str, Any]
 
 BATCH_BYTES = 2 << 20
-BROADCAST_ROWS = 200_000
+BROADCAST_BYTES = 16 << 20
 
 # No result depends on these. They hold while a step is being stored.
 STEP_SETTINGS = {
@@ -52,6 +53,12 @@ def row_key() -> Column:
     return F.struct("id", "text_hash").alias("row_key")
 
 
+def row_key_of(rows: DataFrame, id_col: str, text_col: str) -> Column:
+    """``row_key`` from a caller's own columns, so that none has to be added beside them."""
+    text_hash = F.xxhash64(or_empty(rows[text_col]))
+    return F.struct(rows[id_col].cast("long").alias("id"), text_hash.alias("text_hash"))
+
+
 def stored(rows: DataFrame, label: str) -> DataFrame:
     """Compute the rows once, into the cluster's shared folder, where they outlive any executor."""
     return stored_measured(rows, label)[0]
@@ -65,9 +72,10 @@ def stored_measured(
 
 
 def stored_lookup(rows: DataFrame, label: str) -> DataFrame:
-    """Narrow rows, stored for a join. They are broadcast only if they were counted and are few."""
-    rows, measured = stored_measured(rows, label, rows=F.count("*"))
-    return F.broadcast(rows) if measured["rows"] <= BROADCAST_ROWS else rows
+    """Rows stored for a join. They are broadcast only if their measured size is small."""
+    size = F.sum(F.octet_length(F.to_json(F.struct(*rows.columns))))
+    rows, measured = stored_measured(rows, label, size=size)
+    return F.broadcast(rows) if (measured["size"] or 0) <= BROADCAST_BYTES else rows
 
 
 @contextmanager
@@ -126,6 +134,33 @@ def map_batches(
     return map_partitions(rows, wraps(work)(lambda batches: map(work, batches)), schema)
 
 
+def map_groups(
+    rows: DataFrame,
+    order: Sequence[str],
+    work: Callable[[pa.RecordBatch, np.ndarray], Iterable[Columns]],
+    schema: str,
+) -> DataFrame:
+    """Work on groups of bounded size, many at a time, which suits small ones better than a call each.
+
+    The first column of ``order`` is the group's number, and the others sort its rows. ``work`` gets
+    a batch of whole groups and the offsets between them.
+    """
+
+    @wraps(work)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        unfinished = []
+        for batch in batches:
+            batch = pa.concat_batches([*unfinished, batch])
+            offsets = np.append(0, np.flatnonzero(np.diff(batch[order[0]].to_numpy())) + 1)
+            if len(offsets) > 1:
+                yield from work(batch.slice(0, offsets[-1]), offsets)
+            unfinished = [batch.slice(offsets[-1])]
+        for batch in unfinished:
+            yield from work(batch, np.array([0, len(batch)]))
+
+    return map_partitions(rows.repartition(order[0]).sortWithinPartitions(*order), run, schema)
+
+
 def sliced[Rows: (pa.RecordBatch, pa.Array)](
     rows: Rows, batch_bytes: int = BATCH_BYTES
 ) -> Iterator[Rows]:
