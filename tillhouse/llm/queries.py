@@ -1,21 +1,39 @@
 """The corpus operators with production parameters, applied to the tables of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm import packing
+from tillhouse.llm.archives.reader import read_index, read_records, with_originals
+from tillhouse.llm.archives.warc import payload_digest
+from tillhouse.llm.archives.writer import archive_pages
+from tillhouse.llm.decontamination import Benchmark, contamination
+from tillhouse.llm.embedding_dedup import embedding_components
+from tillhouse.llm.extraction.labeller import BlockLabeller
+from tillhouse.llm.jaccard_join import jaccard_classes
+from tillhouse.llm.pii.candidates import KINDS
+from tillhouse.llm.pii.detector import default_detector
 from tillhouse.llm.repeated_spans import remove_repeated_spans
+from tillhouse.llm.runtime import stored, working_space
 from tillhouse.llm.token_counts import attribute_tokens, paragraphs
+from tillhouse.llm.toxicity.classifier import ToxicityClassifier
 from tillhouse.llm.vocabularies import vocabulary_file
+from tillhouse.sources.scratch import scratch_path
 
 COUNTING_VOCABULARY = "byte_bpe_50k.tiktoken"
 PACKING_VOCABULARY = "word_bpe_49k.json"
+TOXIC_FROM = 0.5
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links at a cosine of 0.9 or more, and the component they put it in."""
+    return embedding_components(read_table(spark, data_dir, "embeddings"))
+
+
 def section_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tokens of every paragraph. One that crosses a boundary goes where most of it lies."""
     docs = read_table(spark, data_dir, "documents")
@@ -34,6 +52,88 @@ def repeated_span_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds four fifths of some benchmark item's five-word shingles."""
+    benchmark = Benchmark(read_table(spark, data_dir, "benchmark"))
+    return contamination(read_table(spark, data_dir, "documents"), benchmark).select(
+        "doc_id",
+        (F.size("items") > 0).alias("contaminated"),
+        F.size("items").cast("long").alias("n_items"),
+        F.coalesce(F.array_max("items.containment"), F.lit(0.0)).alias("max_containment"),
+    )
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data in each document: counts and a digest of the base spans, and all spans."""
+    found = default_detector(spark).spans(F.col("text")).alias("found")
+    base = F.filter("found", lambda span: span["base"])
+
+    def count(kind: str) -> Column:
+        return F.size(_of_kind(base, kind)).cast("long").alias(f"n_{kind}")
+
+    return (
+        read_table(spark, data_dir, "documents")
+        .select("doc_id", found)
+        .select(
+            "doc_id",
+            *map(count, ("email", "ip", "card", "phone")),
+            F.sha2(_listed(base), 256).alias("base_sha256"),
+            _listed(F.col("found")).alias("spans"),
+        )
+    )
+
+
+def _of_kind(spans: Column, kind: str) -> Column:
+    return F.filter(spans, lambda span: span["kind"] == kind)
+
+
+def _listed(spans: Column) -> Column:
+    """``kind:start:end`` by kind and then by start, joined with commas."""
+    by_kind = F.concat(*(_of_kind(spans, kind) for kind in KINDS))
+    named = F.transform(by_kind, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+    return F.array_join(named, ",")
+
+
+def shingle_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's links at a Jaccard similarity of 0.8 on five-word shingles, and its class."""
+    return jaccard_classes(read_table(spark, data_dir, "documents"))
+
+
+def web_archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the pages and read them back: each record's type, and its payload's size and digest.
+
+    Both are worked out from the bytes that were read, for a revisit from those of its response.
+    """
+    with working_space(spark, "archived-pages") as keep:
+        packages = archive_pages(read_table(spark, data_dir, "pages"), scratch_path(spark, "archive"))
+        size = F.length("payload").cast("long").alias("payload_bytes")
+        payload = F.struct(size, payload_digest(F.col("payload")).alias("payload_digest"))
+        records = read_records(read_index(packages)).select(
+            "page_id", "record_id", "record_type", "refers_to", payload.alias("payload")
+        )
+        resolved = with_originals(stored(records, "records"), "page_id", "payload").withColumns(
+            {"payload": F.coalesce("original.payload", "payload"), "refers_to": F.col("original.page_id")}
+        )
+        return keep(resolved.select("page_id", "payload.*", "record_type", "refers_to"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic, and whether its label was held out from learning."""
+    docs = read_table(spark, data_dir, "documents")
+    score = toxicity_score(docs, read_table(spark, data_dir, "labels"))
+    scored = docs.select("doc_id", _held_out().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
+def toxicity_score(docs: DataFrame, labels: DataFrame) -> Column:
+    """The score of a classifier fitted to these documents, without a fifth of the labels."""
+    return ToxicityClassifier.fit(docs, labels.where(~_held_out())).score(docs["text"])
+
+
+def _held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
+
+
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2048 tokens."""
     return packing_plan(read_table(spark, data_dir, "documents"))
@@ -45,3 +145,10 @@ def packing_plan(docs: DataFrame) -> DataFrame:
     checksum = F.crc32("ids").alias("ids_crc32")
     described = pieces.select("group", "doc_id", "start", "length", checksum, "doc_tokens")
     return packing.pack(described).drop("group")
+
+
+def main_text_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each page, without what surrounds it."""
+    pages = read_table(spark, data_dir, "pages")
+    text = BlockLabeller.fit(pages).main_text(F.col("html")).alias("text")
+    return pages.select("page_id", "url", text).withColumn("n_chars", F.length("text").cast("long"))
