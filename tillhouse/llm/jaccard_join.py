@@ -150,8 +150,10 @@ def _classes(texts: DataFrame, forest: Forest) -> DataFrame:
 
     with working_space(texts.sparkSession, "jaccard-classes") as keep:
         signed = stored(map_batches(texts, forest.sign, _SIGNED), "signed")
-        folded = signed.groupBy("content", "weight", "paths").agg(
-            F.min(place).alias("first"), F.count("*").alias("copies")
+        folded = signed.groupBy("content", "paths").agg(
+            F.min(place).alias("first"),
+            F.max("weight").alias("weight"),
+            F.count("*").alias("copies"),
         )
         nodes = stored(folded.withColumn("node", F.monotonically_increasing_id()), "nodes")
         tries = (
