@@ -16,7 +16,7 @@ def skew_join(
     afterwards, rules that out without a warning. Joining on the key's hash as well gives the join
     a shuffle of its own. A side whose measured size is small is still broadcast.
     """
-    if any(rows.schema[key].dataType != other.schema[key].dataType for key in on):
+    if any(rows.schema[key].simpleString() != other.schema[key].simpleString() for key in on):
         raise TypeError(f"The join keys {on} differ in type, so their hashes would never match")
     left, right = (side.withColumn("_key_hash", F.xxhash64(*on)) for side in (rows, other))
     return left.join(right, ["_key_hash", *on], how).drop("_key_hash")
