@@ -83,5 +83,8 @@ def test_empty_tables(spark, tmp_path):
 def test_held_out_accuracy_on_the_sample(spark, large_sample_dir):
     labels = queries.read_table(spark, large_sample_dir, "labels")
     rows = queries.toxicity_scores(spark, large_sample_dir).where("held_out").join(labels, "doc_id")
-    predicted, toxic = np.array(rows.select("predicted", "toxic").collect()).T
-    assert (predicted & toxic).sum() >= 0.95 * max(predicted.sum(), toxic.sum())
+    predicted, toxic, intact = np.array(rows.select("predicted", "toxic", "quality").collect()).T
+    assert (predicted & toxic).sum() >= 0.98 * predicted.sum()
+    # Some junk keeps the label of the text it was cut from, though none of the abuse is left in it.
+    assert (predicted & toxic & intact).sum() >= 0.98 * (toxic & intact).sum()
+    assert (predicted == toxic).mean() >= 0.99

@@ -37,7 +37,10 @@ _COPY_MARKS = 4
 
 @dataclass(frozen=True)
 class ToxicityClassifier:
-    """``weights`` has one entry per term, one for the voters' terms together, and the bias."""
+    """``weights`` has an entry for each term's rate, and then three more.
+
+    Those are for the rate of the voters' terms together, that rate less one hit, and the bias.
+    """
 
     voters: Voters
     label_model: LabelModel
@@ -87,7 +90,7 @@ class ToxicityClassifier:
             sample = stored(map_batches(sample, label_by_posterior, "text string, toxic double"), "weak")
             found = telling_terms(sample, max_terms)
             terms = voters.terms + [term for term in found if not term.startswith(tuple(voters.terms))]
-            return cls(voters, label_model, terms, np.zeros(len(terms) + 2))._trained(sample)
+            return cls(voters, label_model, terms, np.zeros(len(terms) + 3))._trained(sample)
 
     def score(self, text: Column) -> Column:
         """The chance, from 0 to 1, that a whole text is toxic. A null text scores as an empty one."""
@@ -106,13 +109,14 @@ class ToxicityClassifier:
         text, term, count = words.hits(self.terms)
         rate = count * words.rate_of_hit[text]
         together = np.bincount(text, rate * (term < len(self.voters.terms)), len(texts))
+        rates = np.concatenate((rate, together, np.maximum(together - words.rate_of_hit, 0)))
         return (
-            np.concatenate((text, rows, rows)),
-            np.concatenate((term, np.repeat([len(self.terms), len(self.terms) + 1], len(texts)))),
-            np.concatenate((np.log1p(rate), np.log1p(together), np.ones(len(texts)))),
+            np.concatenate((text, rows, rows, rows)),
+            np.concatenate((term, len(self.terms) + np.repeat([0, 1, 2], len(texts)))),
+            np.concatenate((np.log1p(rates), np.ones(len(texts)))),
         )
 
-    def _trained(self, sample: DataFrame, steps: int = 600, ridge: float = 0.1) -> Self:
+    def _trained(self, sample: DataFrame, steps: int = 600, ridge: float = 0.3) -> Self:
         def describe(batch: pa.RecordBatch) -> Columns:
             row, column, value = self._features(batch["text"])
             order, lengths = np.argsort(row, kind="stable"), np.bincount(row)
@@ -127,8 +131,8 @@ class ToxicityClassifier:
         row = arrays.owners(arrays.list_lengths(columns))
         column, value = columns.flatten().to_numpy(), values.flatten().to_numpy()
 
-        weights = np.append(np.zeros(len(self.terms) + 1), -2.0)
-        penalty = np.append(np.full(len(self.terms), ridge), [ridge / 100, 0])
+        weights = np.append(np.zeros(len(self.terms) + 2), -2.0)
+        penalty = np.append(np.full(len(self.terms), ridge), [ridge / 10, ridge / 100, 0])
         descent = Adam({"weights": weights})
         for step in range(steps):
             error = sigmoid(_margins((row, column, value), weights)) - toxic.to_numpy()

@@ -20,6 +20,7 @@ from tillhouse.llm.runtime import Columns, map_batches
 
 STEM_LENGTHS = range(3, 9)
 
+_RATES = "term string, toxic double, clean double"
 _ASCII_WORDS = np.array([b if b > 127 or chr(b).isalnum() else 32 for b in range(256)], np.uint8)
 _OTHER_MARKS = r"[^\x00-\x7F\pL\pM\pN]"
 
@@ -57,28 +58,30 @@ class Words:
         return pairs >> 32, pairs & 0xFFFFFFFF, counts
 
 
-def telling_terms(texts: DataFrame, max_terms: int, min_precision: float = 0.62) -> list[str]:
+def telling_terms(texts: DataFrame, max_terms: int, clean_cost: float = 1.25) -> list[str]:
     """The terms whose rate lies mostly in toxic texts, from each ``text`` and its chance ``toxic``.
 
-    A term's precision is its toxic share of that rate, with one clean text's worth added in doubt.
+    A term's worth is its rate in toxic texts, less ``clean_cost`` times that in clean ones, where one
+    more clean text is assumed in doubt. A stem replaces the longer terms that begin with it if it is
+    worth more than they are together.
     """
-    precision = F.col("toxic") / (F.col("total") + 1)
+    worth = F.round(F.sum("toxic") - clean_cost * (F.sum("clean") + 1), 6).alias("worth")
     best = (
-        map_batches(texts.select("text", "toxic"), _sum_rates, "term string, toxic double, total double")
+        map_batches(texts.select("text", "toxic"), _sum_rates, _RATES)
         .groupBy("term")
-        .agg(F.round(F.sum("toxic"), 6).alias("toxic"), F.round(F.sum("total"), 6).alias("total"))
-        .where(precision >= min_precision)
-        .orderBy(precision.desc(), F.length("term").desc(), "term")
+        .agg(worth)
+        .where(F.col("worth") > 0)
+        .orderBy(F.desc("worth"), "term")
         .limit(max_terms)
     )
     chosen = {}
-    for term, *rates in best.collect():
-        if not any(term[:length] in chosen for length in STEM_LENGTHS):
-            # A shorter term has to earn its place by the words that no better one covers.
-            toxic, total = own = np.array(rates) - sum(chosen[t] for t in chosen if t.startswith(term))
-            if toxic / (total + 1) >= min_precision:
-                chosen[term] = own
-    return list(chosen)
+    for term, own in sorted(best.collect(), key=lambda row: -len(row.term)):
+        longer = [other for other in chosen if other.startswith(term)]
+        if own > sum(chosen[other] for other in longer):
+            chosen[term] = own
+            for other in longer:
+                del chosen[other]
+    return sorted(chosen)
 
 
 def _sum_rates(batch: pa.RecordBatch) -> Columns:
@@ -94,8 +97,9 @@ def _sum_rates(batch: pa.RecordBatch) -> Columns:
     pairs, counts = np.unique((words.text << 32 | term)[term >= 0], return_counts=True)
     text, term = pairs >> 32, pairs & 0xFFFFFFFF
     rate = np.minimum(counts * words.rate_of_hit[text], 1)
+    toxic = batch["toxic"].to_numpy()[text]
     return {
         "term": coded.dictionary,
-        "toxic": np.bincount(term, rate * batch["toxic"].to_numpy()[text]),
-        "total": np.bincount(term, rate),
+        "toxic": np.bincount(term, rate * toxic),
+        "clean": np.bincount(term, rate * (1 - toxic)),
     }
