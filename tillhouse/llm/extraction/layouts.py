@@ -5,6 +5,7 @@ the same paragraphs as the article, so a labeller has to learn from structure an
 """
 
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain
 from random import Random
 
 from tillhouse.llm.extraction.blocks import HINTS
@@ -45,12 +46,14 @@ class Layouts:
         column = [*self._part("article"), *self._some("sidebar", "advert", "comments", "form")]
         columns = [self._wrapped(column), self._some("sidebar", "advert")]
         chance.shuffle(columns)
-        body = [
-            *self._some("notice", "header", "menu", "menu", "advert", "form"),
-            *self._wrapped(part for column in columns for part in column),
-            *self._some("menu", "footer", "footer", "notice"),
-        ]
-        return _inside("html", _inside("body", self._wrapped(body))) if chance.random() < 0.9 else body
+        top = self._some("notice", "header", "menu", "menu", "advert", "form")
+        bottom = self._some("menu", "footer", "footer", "notice")
+        if chance.random() < 0.12:
+            rows = (_inside("tr", _each_inside("td", row)) for row in ([top], columns, [bottom]))
+            body = _inside("table", chain.from_iterable(rows))
+        else:
+            body = self._wrapped([*top, *self._wrapped(chain(*columns)), *bottom])
+        return _inside("html", _inside("body", body)) if chance.random() < 0.9 else body
 
     def _some(self, *kinds: str, share: float = 0.45) -> list[Part]:
         return [part for kind in kinds if self._chance.random() < share for part in self._part(kind)]
@@ -59,13 +62,13 @@ class Layouts:
         """Perhaps in an element that holds both the article and other things, whatever it is called."""
         names = "main", "div", "section", "div id=content", "div class=with-sidebar", "form id=page"
         tag = self._chance.choices((None, self._unmarked(), *names), (12, 4, 3, 2, 1, 2, 1, 0.5))[0]
-        return _inside(tag, parts) if tag else list(parts)
+        return _inside(tag, parts)
 
     def _part(self, kind: str, markings: Sequence[str] = ()) -> list[Part]:
         chance = self._chance
         match chance.choice(markings or self._markings):
             case "none":
-                tag = self._unmarked()
+                tag = self._unmarked() if chance.random() < 0.8 else None
             case "tag" if kind in OWN_TAGS:
                 tag = chance.choice(("main", "article", "article")) if kind == "article" else OWN_TAGS[kind]
             case _:
@@ -87,7 +90,7 @@ class Layouts:
             if chance.random() < 0.08:
                 body += self._part(chance.choice(("advert", "sidebar", "notice", "form")), ("tag", "class"))
         holder = chance.choice((None, None, None, "section", "div class=entry-content", self._unmarked()))
-        yield from _inside(holder, body) if holder else body
+        yield from _inside(holder, body)
         for kind in ("footer", "menu", "comments"):
             if chance.random() < 0.1:
                 yield from self._part(kind, ("tag", "class"))
@@ -157,7 +160,7 @@ class Layouts:
         return self._chance.choice(HINTS[kind].split())
 
     def _unmarked(self) -> str:
-        return self._chance.choice(("div", "td", f"div class={self._name()}", f"div id={self._name()}"))
+        return self._chance.choice(("div", f"div class={self._name()}", f"div id={self._name()}"))
 
     def _name(self) -> str:
         return "".join(self._chance.choices("aeioubcdfgklmnprst", k=self._chance.randint(4, 7)))
@@ -166,5 +169,11 @@ class Layouts:
         return " ".join(self._name() for _ in range(self._chance.randint(2, 80))) + "."
 
 
-def _inside(tag: str, parts: Iterable[Part]) -> list[Part]:
-    return [(f"<{tag}>", False), *parts, (f"</{tag.split()[0]}>", False)]
+def _inside(tag: str | None, parts: Iterable[Part]) -> list[Part]:
+    """The parts in an element or, without a tag, just on lines of their own."""
+    start, end = (f"<{tag}>", f"</{tag.split()[0]}>") if tag else ("<br>", "<br>")
+    return [(start, False), *parts, (end, False)]
+
+
+def _each_inside(tag: str, contents: Iterable[list[Part]]) -> list[Part]:
+    return [part for content in contents for part in _inside(tag, content)]
