@@ -1,16 +1,18 @@
 """The models: how good they are on held-out rows, and that they never see those rows."""
 
 from collections import defaultdict
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, assert_same_rows, run_sql
+from tests.awkward import line
+from tests.support import assert_matches_sql, assert_same_rows, frame, run_sql
 from tillhouse.learning import categories, forecast, queries, return_risk, segments, sql
 from tillhouse.learning.recommendations import PRIOR_PURCHASES, Purchases, Recommender
 from tillhouse.sources.folder import DataFolder
+from tillhouse.tables import CUSTOMERS, FACTS, PRODUCTS
 
 
 @pytest.fixture(params=["sample", "large_sample"])
@@ -62,6 +64,17 @@ def test_segments_are_tight_and_settled(data):
     assert ((points - means[labels]) ** 2).sum() <= 0.4 * (points**2).sum()
 
 
+@pytest.mark.parametrize("alike", [True, False])
+@pytest.mark.parametrize("buyers", range(1, 7))
+def test_very_few_buyers_each_get_a_segment(spark, buyers, alike):
+    sales = [line(cliente_id=i, quantity=1 if alike else 3**i) for i in range(buyers)]
+    customers = frame(spark, [(i, str(i), None, False) for i in range(buyers)], CUSTOMERS.schema)
+    rows = segments.segment_customers(frame(spark, sales, FACTS.schema), customers).collect()
+    used = {row.segmento for row in rows}
+    assert sorted(int(row.customer_id) for row in rows) == list(range(buyers))
+    assert used <= set(range(5)) and (len(used) == 1) == (alike or buyers == 1)
+
+
 def test_offers_are_ten_new_products_with_their_true_outcome(spark, data_dir):
     owned, later = defaultdict(set), set()
     for customer, code, held_out in zip(*run_sql(sql.PURCHASES, data_dir).to_pydict().values()):
@@ -147,3 +160,24 @@ def test_the_forecast_does_not_depend_on_held_out_amounts(sample):
             for facts in (sample.facts, inflated)
         )
     )
+
+
+def forecast_of(spark, daily_units: list[int]) -> list[float]:
+    days = ((datetime(2023, 1, 2) + timedelta(i), units) for i, units in enumerate(daily_units))
+    facts = frame(
+        spark, [line(time=day, quantity=units, price="1") for day, units in days], FACTS.schema
+    )
+    products = frame(spark, [(line()["producto_id"], "P1", None, "Hogar")], PRODUCTS.schema)
+    return [
+        row.pronostico for row in forecast.backtest(facts, products).orderBy("fecha_dia").collect()
+    ]
+
+
+@pytest.mark.parametrize(("days", "level"), [(1, 0), (28, 0), (31, 100), (42, 100), (56, 100)])
+def test_a_short_flat_series_forecasts_its_level(spark, days, level):
+    assert forecast_of(spark, [100] * days) == pytest.approx([level] * 28)
+
+
+def test_the_oldest_weeks_still_shape_the_weekdays(spark):
+    busy_mondays = [40, 5, 5, 5, 5, 5, 5]
+    assert forecast_of(spark, busy_mondays * 60 + [10] * 7 * 44) == pytest.approx(busy_mondays * 4)

@@ -1,21 +1,22 @@
 """Forecasting daily gross revenue per category.
 
-A day's forecast is the category's recent level times the typical ratio of that weekday to the
-level before it. The ratio is a median, so a single huge order doesn't leave a peak in every later
-week. Facts are summed per category and day first; all else works on a few hundred rows each.
+A day's forecast is the category's level times the typical ratio of that weekday to its week. Every
+training day counts in both, though for less in the level the older it is. The ratio is a median, so
+a single huge order doesn't leave a peak in every later week. Facts are summed per category and day
+first, so a window holds one row per day.
 """
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import total
 from tillhouse.operators.calendar import last_day
+from tillhouse.sources.scratch import materialize
 from tillhouse.tables import TOTAL
 
 HELD_OUT_DAYS = 28
-# The level is the mean of this many days, and weekday ratios are taken from this many.
-LEVEL_DAYS = 28
-PROFILE_DAYS = 26 * 7
+# A week weighs half as much in the level as the one this many weeks after it.
+HALF_LIFE_WEEKS = 2
 
 
 def backtest(facts: DataFrame, products: DataFrame) -> DataFrame:
@@ -27,20 +28,21 @@ def backtest(facts: DataFrame, products: DataFrame) -> DataFrame:
     known = F.when(in_training, F.col("revenue_bruto").cast("double"))
     category = Window.partitionBy("categoria")
     weekday = Window.partitionBy("categoria", F.dayofweek("fecha_dia"))
+    week = F.floor((F.col("age") - HELD_OUT_DAYS) / 7)
+    same_week = Window.partitionBy("categoria", week)
+    weight = F.when(in_training, F.pow(0.5, week / HALF_LIFE_WEEKS))
 
-    def recent(days: int, values: Column = known) -> Column:
-        return F.when(F.col("age") < HELD_OUT_DAYS + days, values)
-
-    level_before = F.avg(known).over(category.orderBy("fecha_dia").rowsBetween(-LEVEL_DAYS, -1))
-    profile = F.median(recent(PROFILE_DAYS, F.col("ratio"))).over(weekday)
-    forecast = F.avg(recent(LEVEL_DAYS)).over(category) * F.coalesce(profile, F.lit(1.0))
+    whole_week_mean = F.when(F.count(known).over(same_week) == 7, F.avg(known).over(same_week))
+    level = F.try_divide(F.sum(known * weight).over(category), F.sum(weight).over(category))
+    forecast = level * F.coalesce(F.median("ratio").over(weekday), F.lit(1.0))
     return (
-        _daily_series(facts, products, HELD_OUT_DAYS + PROFILE_DAYS + LEVEL_DAYS)
-        .withColumn("ratio", F.try_divide(known, level_before))
+        _daily_series(facts, products)
+        .repartition("categoria")
+        .withColumn("ratio", F.try_divide(known, whole_week_mean))
         .withColumns(
             {
                 "pronostico": F.greatest(forecast, F.lit(0.0)),
-                "ultima_semana": F.max(recent(7)).over(weekday),
+                "ultima_semana": F.sum(F.when(week == 0, known).otherwise(0.0)).over(weekday),
             }
         )
         .where(~in_training)
@@ -57,24 +59,28 @@ def absolute_errors(days: DataFrame) -> Row:
     ).first()
 
 
-def _daily_series(facts: DataFrame, products: DataFrame, days: int) -> DataFrame:
-    """Each category's gross revenue on each of the last days; ``age`` 0 is the newest."""
-    categories = products.select("producto_id", "categoria")
-    newest = last_day(facts, "fecha_dia")
+def _daily_series(facts: DataFrame, products: DataFrame) -> DataFrame:
+    """Each category's gross revenue on every day since its first fact, and on the held-out days.
+
+    ``age`` 0 is the newest day of all facts.
+    """
     sums = (
-        facts.where(F.datediff(newest, "fecha_dia") < days)
-        .groupBy("producto_id", "fecha_dia")
+        facts.groupBy("producto_id", "fecha_dia")
         .agg(total("revenue_bruto").alias("revenue_bruto"))
-        .join(categories, "producto_id")
+        .join(products.select("producto_id", "categoria"), "producto_id", "left")
         .groupBy("categoria", "fecha_dia")
         .agg(total("revenue_bruto").alias("revenue_bruto"))
     )
+    sums = materialize(sums, "days")
+    newest = F.col("newest")
+    oldest_age = F.greatest(F.datediff(newest, "first"), F.lit(HELD_OUT_DAYS - 1))
     calendar = (
-        categories.join(facts.select("producto_id").distinct(), "producto_id", "left_semi")
-        .select("categoria")
-        .distinct()
-        .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
-        .withColumn("fecha_dia", F.date_sub(newest, "age"))
+        sums.dropna(subset="categoria")
+        .groupBy("categoria")
+        .agg(F.min("fecha_dia").alias("first"))
+        .withColumn("newest", last_day(sums, "fecha_dia"))
+        .withColumn("age", F.explode(F.sequence(F.lit(0), oldest_age)))
+        .select("categoria", "age", F.date_sub(newest, "age").alias("fecha_dia"))
     )
     return calendar.join(sums, ["categoria", "fecha_dia"], "left").withColumn(
         "revenue_bruto", F.coalesce("revenue_bruto", F.lit(0).cast(TOTAL))

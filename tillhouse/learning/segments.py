@@ -29,7 +29,8 @@ def segment_customers(
     points = profiles.withColumn("point", array_to_vector(logarithms))
     stages = [
         StandardScaler(inputCol="point", outputCol="features", withMean=True),
-        KMeans(k=segments, seed=seed, maxIter=50, tol=0.005, predictionCol="segmento"),
+        # The block solver fails where there are fewer distinct points than segments.
+        KMeans(k=segments, seed=seed, maxIter=50, tol=0.005, solver="row"),
     ]
     model = Pipeline(stages=stages).fit(points)
-    return model.transform(points).select(*profiles.columns, "segmento")
+    return model.transform(points).select(*profiles.columns, F.col("prediction").alias("segmento"))
