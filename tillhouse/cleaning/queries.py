@@ -63,6 +63,4 @@ def repair_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _valid_lines(spark: SparkSession, data_dir: str, described: bool = True) -> DataFrame:
     rows = normalize_lines(spark, data_dir).drop("invoice_date")
-    return rejects.without_unpriced_sales(
-        lines.deduplicate(rows if described else rows.drop("description"))
-    )
+    return rejects.priced_lines(rows if described else rows.drop("description"))

@@ -106,9 +106,14 @@ def screen(
     return deduplicate(marked, within, carry=("motivo", "payload_original")).drop("invoice_date")
 
 
-def without_unpriced_sales(lines: DataFrame) -> DataFrame:
-    """The lines that the price rule lets through, those with a null price among them."""
-    return lines.where(~is_unpriced_sale().eqNullSafe(True))
+def priced_lines(rows: DataFrame) -> DataFrame:
+    """One copy of each normalised line that the price rule lets through, as it does a null price.
+
+    The rule's verdict rides through the aggregate. A filter on the numbers themselves would be
+    pushed below their parsing, which would then be done twice.
+    """
+    marked = rows.withColumn("unpriced", is_unpriced_sale().eqNullSafe(True))
+    return deduplicate(marked, carry=["unpriced"]).where(~F.col("unpriced")).drop("unpriced")
 
 
 def valid(screened: DataFrame) -> DataFrame:

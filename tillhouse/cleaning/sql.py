@@ -33,7 +33,7 @@ WINDOW line AS (PARTITION BY invoice_no, stock_code, quantity, unit_price)
 QUALIFY row_number() OVER (line ORDER BY {BEST_COPY_FIRST}) = 1
 """
 
-_AMOUNT = "try_cast(round(quantity * unit_price::DECIMAL(28, 4), 2) AS DECIMAL(18, 2))"
+AMOUNT = "try_cast(round(quantity * unit_price::DECIMAL(28, 4), 2) AS DECIMAL(18, 2))"
 
 EXTENDED_REASON = f"""CASE
     WHEN coalesce(stock_code, '') = '' THEN 'stock_code_vacio'
@@ -43,7 +43,7 @@ EXTENDED_REASON = f"""CASE
     WHEN unit_price IS NULL THEN 'precio_nulo'
     WHEN length(stock_code) > 20 THEN 'codigo_no_normalizable'
     WHEN unit_price < 0 OR coalesce(length(invoice_no), 51) > 50
-        OR coalesce(length(country), 101) > 100 OR {_AMOUNT} IS NULL THEN 'restriccion_de_tabla'
+        OR coalesce(length(country), 101) > 100 OR {AMOUNT} IS NULL THEN 'restriccion_de_tabla'
 END"""
 
 VALID_LINES = f"""
@@ -67,8 +67,8 @@ def fact_lines_of(lines: str, kept: str = "") -> str:
     return f"""
     SELECT {key} AS natural_key, invoice_no, stock_code, customer_id, fecha_utc, fecha_dia,
         country AS pais, quantity AS cantidad, unit_price AS precio_unitario,
-        if(tipo_linea = 'VENTA', {_AMOUNT}, 0)::DECIMAL(18, 2) AS revenue_bruto,
-        if(tipo_linea = 'DEVOLUCION', -{_AMOUNT}, 0)::DECIMAL(18, 2) AS revenue_devolucion,
+        if(tipo_linea = 'VENTA', {AMOUNT}, 0)::DECIMAL(18, 2) AS revenue_bruto,
+        if(tipo_linea = 'DEVOLUCION', -{AMOUNT}, 0)::DECIMAL(18, 2) AS revenue_devolucion,
         (revenue_bruto - revenue_devolucion)::DECIMAL(18, 2) AS revenue_neto, tipo_linea, fuente,
         {kept}
     FROM ({lines})

@@ -14,6 +14,7 @@ from tillhouse.functions.text import null_if_empty, trimmed
 from tillhouse.operators.running import top_per_group
 from tillhouse.sources.exports import COMMON_COLUMNS, FIELDS, LAYOUTS, Layout, typed
 from tillhouse.sources.literals import literal_frame
+from tillhouse.sources.scratch import materialize
 from tillhouse.tables import INT, LONG, PRICE, TEXT, TIME, schema
 from tillhouse.vocabulary import SOURCES
 
@@ -55,8 +56,7 @@ def overview(rows: DataFrame) -> DataFrame:
     """One row per source: size, repeats, ranges and the share of each kind of doubtful value."""
     return (
         _row_figures(rows)
-        .join(_code_figures(rows), "fuente")
-        .join(rows.groupBy("fuente").agg(F.count_distinct("country").alias("paises")), "fuente")
+        .join(_distinct_figures(rows), "fuente")
         .select(
             "fuente",
             "filas",
@@ -74,7 +74,7 @@ def overview(rows: DataFrame) -> DataFrame:
             "fecha_min",
             "fecha_max",
             "fechas_ilegibles",
-            F.col("paises").alias("paises_unicos"),
+            "paises_unicos",
         )
     )
 
@@ -103,15 +103,20 @@ def _row_figures(rows: DataFrame) -> DataFrame:
     )
 
 
-def _code_figures(rows: DataFrame) -> DataFrame:
+def _distinct_figures(rows: DataFrame) -> DataFrame:
+    """Codes and countries from one scan. Each is null in the other's grouping set."""
     varies = F.col("stock_code").isNotNull() & (F.col("descriptions") > 1)
+    described, placed = ["fuente", "stock_code", "description"], ["fuente", "country"]
     return (
-        rows.groupBy("fuente", "stock_code")
-        .agg(F.count_distinct("description").alias("descriptions"))
+        rows.groupingSets([described, placed], *described, "country")
+        .count()
+        .groupBy("fuente", "stock_code")
+        .agg(F.count("description").alias("descriptions"), F.count("country").alias("countries"))
         .groupBy("fuente")
         .agg(
             F.count("stock_code").alias("codigos_unicos"),
             F.count_if(varies).alias("codigos_con_variacion"),
+            F.sum("countries").alias("paises_unicos"),
         )
     )
 
@@ -186,6 +191,7 @@ def description_variants(rows: DataFrame) -> DataFrame:
         )
         .where(F.col("variantes") > 1)
     )
+    variants = materialize(variants, "variants")
     examples = variants.groupBy("fuente").agg(F.min("stock_code").alias("example"))
     # One row per source.
     marked = variants.join(F.broadcast(examples), "fuente")
