@@ -47,7 +47,8 @@ def file_volumes(deliveries: DataFrame, factor: int = 2) -> DataFrame:
     """Each calendar day's rows beside the usual number, with an alert if ``factor`` times off.
 
     The usual number is the lower median of that weekday's recent files, so one odd day doesn't
-    shift it.
+    shift it. Small files vary a lot by chance, so the gap must also exceed the spread of those
+    files, their largest left out.
     """
     day, rows, usual = F.col("fecha_archivo"), F.col("filas"), F.col("filas_habituales")
     days = deliveries.groupBy(day).agg(F.count("*").alias("filas"))
@@ -55,8 +56,10 @@ def file_volumes(deliveries: DataFrame, factor: int = 2) -> DataFrame:
     weeks = Window.partitionBy(F.dayofweek(day)).orderBy(day).rowsBetween(-COMPARED_WEEKS, -1)
     known = F.array_size("earlier")
     median = F.get("earlier", ((known - 1) / 2).cast("int"))
+    spread = F.get("earlier", known - 2) - F.get("earlier", 0)
     alert = (
         F.when((rows == 0) & (usual > 0), "sin_archivo")
+        .when(F.abs(rows - usual) <= spread, None)
         .when(rows * factor < usual, "bajo")
         .when(rows > usual * factor, "alto")
     )
@@ -65,6 +68,6 @@ def file_volumes(deliveries: DataFrame, factor: int = 2) -> DataFrame:
         .join(days, "fecha_archivo", "left")
         .fillna(0)
         .withColumn("earlier", F.sort_array(F.collect_list(rows).over(weeks)))
-        .select(day, rows, F.when(known * 2 >= COMPARED_WEEKS, median).alias("filas_habituales"))
-        .withColumn("alerta", alert)
+        .withColumn("filas_habituales", F.when(known * 2 >= COMPARED_WEEKS, median))
+        .select(day, rows, usual, alert.alias("alerta"))
     )

@@ -1,8 +1,24 @@
 """What the checks have to return, in DuckDB SQL."""
 
-from tillhouse.cleaning.sql import BUILD_FACT_LINES, DELIVERED_LINES, NORMALIZE_LINES
+from tillhouse.cleaning.sql import (
+    AMOUNT,
+    BEST_COPY_FIRST,
+    BUILD_DIM_CLIENTE,
+    BUILD_DIM_PRODUCTO,
+    BUILD_FACT_LINES,
+    DELIVERED_LINES,
+    EXTENDED_REASON,
+    NORMALIZE_LINES,
+    PRICE_REJECTS,
+)
 from tillhouse.functions.sql import export_time, month, quantity, ratio, total, trimmed
-from tillhouse.tables import STAGED_LINES
+from tillhouse.tables import (
+    STAGED_CUSTOMERS,
+    STAGED_LINES,
+    STAGED_PRODUCTS,
+    STAGED_REJECTS,
+    WAREHOUSE_TABLES,
+)
 
 _ROW_RULES = {
     **{f"nulo:{name}": f"{name} IS NULL" for name in STAGED_LINES.columns},
@@ -210,12 +226,67 @@ WITH calendar AS (
     FROM calendar LEFT JOIN raw_diario ON fecha_archivo = day GROUP BY day
 ), compared AS (
     SELECT days.day AS fecha_archivo, days.filas,
-        if(count(earlier.day) >= 4, quantile_disc(earlier.filas, 0.5), NULL) AS filas_habituales
+        if(count(earlier.day) >= 4, quantile_disc(earlier.filas, 0.5), NULL) AS filas_habituales,
+        list_sort(list(earlier.filas))[-2] - min(earlier.filas) AS spread
     FROM days LEFT JOIN days AS earlier ON days.day - earlier.day IN (7, 14, 21, 28, 35, 42, 49, 56)
     GROUP BY 1, 2
 )
-SELECT *, CASE WHEN filas = 0 AND filas_habituales > 0 THEN 'sin_archivo'
+SELECT * EXCLUDE (spread), CASE WHEN filas = 0 AND filas_habituales > 0 THEN 'sin_archivo'
+    WHEN abs(filas - filas_habituales) <= spread THEN NULL
     WHEN filas * 2 < filas_habituales THEN 'bajo'
     WHEN filas > filas_habituales * 2 THEN 'alto' END AS alerta
 FROM compared
 """
+
+EXPORT_CONTROL_TOTALS = f"""
+WITH placed AS (
+    SELECT fuente, {month("fecha_utc")} AS mes, {AMOUNT} AS amount, CASE
+        WHEN row_number() OVER line = 1 THEN if({EXTENDED_REASON} IS NULL, 'cargada', 'rechazada')
+        WHEN first(fuente) OVER line <> fuente THEN 'otra_fuente'
+        WHEN first(customer_id) OVER line = customer_id
+            AND first(fecha_utc) OVER line IS NOT DISTINCT FROM fecha_utc THEN 'repetida'
+        ELSE 'absorbida' END AS destino
+    FROM ({NORMALIZE_LINES})
+    WINDOW line AS (
+        PARTITION BY invoice_no, stock_code, quantity, unit_price ORDER BY {BEST_COPY_FIRST})
+)
+SELECT fuente, mes, destino, count(*) AS filas, count(*) - count(amount) AS sin_importe,
+    {total("amount")} AS importe
+FROM placed GROUP BY ALL
+"""
+
+_CHECKED_TABLES = (
+    *(("almacen", table.name, f"FROM {table.name}", table) for table in WAREHOUSE_TABLES),
+    ("staging", "dim_producto", BUILD_DIM_PRODUCTO, STAGED_PRODUCTS),
+    ("staging", "dim_cliente", BUILD_DIM_CLIENTE, STAGED_CUSTOMERS),
+    (
+        "staging",
+        "log_rechazos",
+        f"SELECT *, '' AS payload_original FROM ({PRICE_REJECTS})",
+        STAGED_REJECTS,
+    ),
+)
+_CELLS = " UNION ALL ".join(
+    f"""SELECT '{origin}' AS origen, '{name}' AS tabla, columna, fila, fila ->> columna AS valor
+    FROM unnest({table.columns}) AS names(columna)
+    LEFT JOIN (SELECT to_json(checked) AS fila FROM ({rows}) AS checked) ON true"""
+    for origin, name, rows, table in _CHECKED_TABLES
+)
+
+CHECK_TABLE_CONSTRAINTS = f"""
+WITH ruled AS (
+    SELECT *, NOT (columna LIKE 'nombre%' OR tabla || '.' || columna IN (
+            'dim_cliente.pais', 'log_rechazos.invoice_no', 'log_rechazos.stock_code',
+            'etl_auditoria.fuente', 'etl_auditoria.fecha_fin', 'etl_auditoria.mensaje'
+        )) AS obligatoria,
+        CASE WHEN columna IN ('tipo_linea', 'estado') THEN 20
+            WHEN columna = 'stock_code' THEN if(tabla = 'dim_producto', 20, 50)
+            WHEN columna IN ('categoria', 'customer_id', 'invoice_no', 'fuente') THEN 50
+            WHEN columna IN ('pais', 'proceso') THEN 100 END AS limite
+    FROM ({_CELLS})
+)
+SELECT origen, tabla, columna, obligatoria, limite, count(fila) AS filas,
+    count(fila) - count(valor) AS nulos, max(length(valor)) FILTER (limite > 0)::INT AS largo_max,
+    count(fila) FILTER (obligatoria AND valor IS NULL OR length(valor) > limite) AS violaciones
+FROM ruled GROUP BY ALL
+"""
