@@ -21,6 +21,7 @@ def spark(tmp_path_factory):
             **LOCAL_SETTINGS,
             "spark.driver.extraJavaOptions": f"{QUICK_START} -Dderby.stream.error.file={log}",
             "spark.sql.session.timeZone": "America/New_York",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         }
     )
     session.sparkContext.setLogLevel("OFF")

@@ -116,3 +116,8 @@ def final_plan(rows: DataFrame) -> str:
     """The physical plan as it was run, after adaptive execution has had its say."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def files_scanned(rows: DataFrame, table: str) -> list[str]:
+    """The files of the named table that the rows are computed from."""
+    return [path for path in rows.inputFiles() if f"/{table}/" in path]

@@ -1,10 +1,11 @@
 """The commands, in the order in which an operator would use them."""
 
+import json
 from pathlib import Path
 
 import pytest
 
-from tests.awkward import DAILY_HEADER, HISTORY_HEADER, write_tables
+from tests.awkward import DAILY_HEADER, HISTORY_HEADER, line, write_tables
 from tests.support import export_row, write_csv, write_table
 from tillhouse.cli import REFUSED, main
 from tillhouse.queries import ready_made_queries
@@ -43,6 +44,38 @@ def test_from_exports_to_reports(spark, tillhouse, tmp_path):
     assert "report_product_count" in tillhouse("query publish_reports --data ~/w")
 
 
+def test_one_task_at_a_time_and_a_period_of_sales(tillhouse):
+    tillhouse("init --warehouse ~/w --wide-counts --view-prefix shop_")
+    run = "run --staging ~/s --warehouse ~/w --history ~/history.csv --run-id monday --task"
+    with pytest.raises(SystemExit, match="waits for"):
+        tillhouse(run, "load")
+    *_, loaded = (tillhouse(run, task) for task in ("extract-history", "transform", "gate", "load"))
+    assert json.loads(loaded) == {
+        "filas_insertadas": 1, "filas_actualizadas": 0, "filas_rechazadas": 0
+    }
+    assert "TAZA" in tillhouse("sales --warehouse ~/w --start 2024-03-10 --end 2024-03-11")
+    assert "TAZA" not in tillhouse(
+        "sales --warehouse ~/w --start 2024-03-10T00:00 --end 2024-03-10T02:30"
+    )
+    assert "carga_ventas" in tillhouse("query audit_run_health --data ~/w")
+
+
+def test_a_short_record_ends_the_run_as_refused(tillhouse, tmp_path):
+    write_csv(tmp_path / "short.csv", DAILY_HEADER, [["1"] * 7])
+    tillhouse("init --warehouse ~/w")
+    tillhouse("run --staging ~/s --warehouse ~/w --daily ~/short.csv", status=REFUSED)
+
+
+def test_tables_that_break_constraints_are_not_adopted(tillhouse, tmp_path, caplog):
+    write_tables(
+        tmp_path / "in",
+        {"fact_transacciones": [line(transaccion_id=1, pais=None, fuente="x" * 51)]},
+    )
+    tillhouse("adopt --data ~/in --warehouse ~/w", status=REFUSED)
+    assert "fact_transacciones.pais: 1, fact_transacciones.fuente: 1" in caplog.text
+    tillhouse("adopt --data ~/in --warehouse ~/w --unchecked")
+
+
 def test_adopting_tables_and_applying_the_feed(tillhouse, awkward_dir):
     tillhouse(f"adopt --data {awkward_dir} --warehouse ~/w")
     tillhouse(f"apply-feed --warehouse ~/w --feed {awkward_dir}/catalogo_productos.parquet")

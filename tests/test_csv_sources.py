@@ -2,15 +2,17 @@
 
 import csv
 import io
+from itertools import product
 
 import pyarrow.parquet as pq
 import pytest
 
 from tests.awkward import DAILY_HEADER, DROPPED_FILES, HISTORY_HEADER, awkward_tables
 from tests.support import assert_same_rows, export_row, frame, typed_fields, write_csv
-from tillhouse.plans.extract import extract, staged_source
+from tillhouse.plans.extract import extract, malformed_records, staged_source
 from tillhouse.profiling.files import ROLE_FRAGMENTS
 from tillhouse.profiling.queries import profile_csv_headers, resent_files
+from tillhouse.quality.errors import FormatError
 from tillhouse.sources import drop
 from tillhouse.sources.exports import COMMON_COLUMNS, DAILY_LAYOUT, HISTORY_LAYOUT, LAYOUTS, Export
 from tillhouse.sources.queries import ingest_csv_drop
@@ -74,16 +76,18 @@ def test_quarantine_keeps_the_text_and_broken_quoting_stops_nothing(spark, store
     (folder / "short.csv").write_text(f"{DAILY_HEADER}\n1,2,3\n")
     (folder / "foreign.csv").write_text("a;b\n1;2\n")
     (folder / "quotes.csv").write_text(f'{HISTORY_HEADER}\n1,"unclosed,2\n')
+    (folder / "empty.csv").touch()
     drop.ingest_files(store, drop.read_drop(spark, str(folder)))
 
     assert [row.country for row in store.read(drop.INGESTED_ROWS).collect()] == ["Côte"]
     refused = {row.archivo: row.registro for row in store.read(drop.REFUSED_RECORDS).collect()}
+    assert refused.pop("empty.csv") is None
     assert refused == {"short.csv": "1,2,3", "foreign.csv": "a;b", "quotes.csv": '1,"unclosed,2'}
 
 
-@pytest.mark.parametrize(("ending", "named"), [("\n", None), ("\r\n", "\r\n")])
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
 @pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
-def test_extracting_keeps_every_character(spark, store, tmp_path, ending, named, quoting):
+def test_extracting_keeps_every_character(spark, store, tmp_path, ending, quoting):
     tables, dialect = awkward_tables(), {"lineterminator": ending, "quoting": quoting}
     years = {
         tmp_path / f"{name}.csv": [
@@ -96,36 +100,60 @@ def test_extracting_keeps_every_character(spark, store, tmp_path, ending, named,
     wanted = [(*typed_fields(row), "historico") for rows in years.values() for row in rows]
 
     for _ in range(2):
-        assert extract(store, Export(HISTORY_LAYOUT, paths, line_end=named)) == len(wanted)
+        assert extract(store, Export(HISTORY_LAYOUT, paths)) == len(wanted)
     staged = store.read(staged_source("historico")).select(*COMMON_COLUMNS)
     assert_same_rows(staged, frame(spark, wanted, staged.schema))
 
 
-@pytest.mark.parametrize("line_breaks", [True, False])
-def test_blank_lines_and_either_line_end_in_one_folder(spark, tmp_path, line_breaks):
+def test_blank_lines_and_either_line_end_in_one_folder(spark, tmp_path):
     start = "1,P1,TAZA,1,,1,7,"
     lines = [DAILY_HEADER, "", f"{start}A", "", f'{start}"B"', start, f"{start}D"]
     for name, ending in {"lf.csv": "\n", "crlf.csv": "\r\n"}.items():
         (tmp_path / name).write_bytes(ending.join(lines).encode())
-    rows = Export(DAILY_LAYOUT, (str(tmp_path),), line_breaks=line_breaks).read(spark).collect()
+    rows = Export(DAILY_LAYOUT, (str(tmp_path),)).read(spark).collect()
     assert [row.country for row in rows] == ["A", "B", None, "D"] * 2
 
 
-def test_a_detected_crlf_becomes_lf_inside_a_field(spark, tmp_path):
-    row = export_row(description="A\r\nB").values()
-    path = write_csv(tmp_path / "daily.csv", DAILY_HEADER, [row], lineterminator="\r\n")
-    assert Export(DAILY_LAYOUT, (path,)).read(spark).first().description == "A\nB"
+def test_line_breaks_in_fields_survive_in_a_folder_of_mixed_line_ends(spark, tmp_path):
+    texts, endings = ["A\r\nB", "A\nB", "A\rB", 'Año "B"'], ["\n", "\r\n", "\r"]
+    for number, (text, ending) in enumerate(product(texts, endings)):
+        rows, path = [export_row(description=text).values()] * 2, tmp_path / f"a [{number}]%.csv"
+        write_csv(path, DAILY_HEADER, rows, lineterminator=ending)
+    rows = Export(DAILY_LAYOUT, (str(tmp_path),)).read(spark).collect()
+    assert sorted(row.description for row in rows) == sorted(texts * 6)
+    assert {row.country for row in rows} == {"Valdurnia"}
 
 
-@pytest.mark.parametrize("line_breaks", [True, False])
+def test_a_large_file_without_line_breaks_is_read_by_several_tasks(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "20000"})
+    rows = [export_row(invoice_no=str(i), description='a, "b"').values() for i in range(2000)]
+    read = Export(
+        DAILY_LAYOUT, (write_csv(tmp_path / "daily.csv", DAILY_HEADER, rows),)
+    ).read(spark)
+    tasks, invoices = zip(*read.selectExpr("spark_partition_id()", "int(invoice_no)").collect())
+    assert len(set(tasks)) > 4 and sorted(invoices) == list(range(2000))
+
+
+@pytest.mark.parametrize("text", ["A", "A\nB"])
 @pytest.mark.parametrize(
     ("header", "width", "complaint"),
-    [(HISTORY_HEADER, 8, "header does not conform"), (DAILY_HEADER, 7, "MALFORMED")],
+    [
+        (HISTORY_HEADER, 8, "cabecera"),
+        (DAILY_HEADER, 7, "mal_formados"),
+        (DAILY_HEADER, 9, "mal_formados"),
+    ],
 )
-def test_a_wrong_header_or_width_fails_the_extract(
-    store, tmp_path, line_breaks, header, width, complaint
-):
-    path = write_csv(tmp_path / "daily.csv", header, [["1"] * width])
-    with pytest.raises(Exception, match=complaint):
-        extract(store, Export(DAILY_LAYOUT, (path,), line_breaks=line_breaks))
+def test_a_wrong_header_or_width_fails_the_extract(store, tmp_path, text, header, width, complaint):
+    path = write_csv(tmp_path / "daily.csv", header, [[text] * width])
+    with pytest.raises(FormatError, match=complaint):
+        extract(store, Export(DAILY_LAYOUT, (path,)))
     assert store.read(staged_source(DAILY_LAYOUT.source)).isEmpty()
+
+
+@pytest.mark.parametrize("text", ["A", "A\nB"])
+def test_records_of_the_wrong_width_can_be_quarantined_with_their_text(store, tmp_path, text):
+    rows = [["1", "ñ"], export_row(description=text).values(), ["9"] * 9]
+    export = Export(DAILY_LAYOUT, (write_csv(tmp_path / "daily.csv", DAILY_HEADER, rows),))
+    assert extract(store, export, quarantine=True) == 1
+    refused = store.read(malformed_records(DAILY_LAYOUT.source)).collect()
+    assert sorted(row.registro.rstrip() for row in refused) == ["1,ñ", ",".join("9" * 9)]

@@ -49,13 +49,55 @@ def test_each_dropped_file_is_taken_once_and_a_renamed_copy_again(spark, tmp_pat
     folder, good = tmp_path / "drop", export_row().values()
     for name in ("first.csv", "copy.csv"):
         write_csv(folder / name, DAILY_HEADER, [good, ["too", "short"]])
-        ingest.stage_dropped_files(drop.watch_drop(spark, str(folder)), sink).awaitTermination()
+        ingest.stage_dropped_files(spark, str(folder), sink).awaitTermination()
     staging = TableStore(spark, sink.root)
     for table in (drop.INGESTED_ROWS, drop.REFUSED_RECORDS):
         names = [row.archivo for row in staging.read(table).collect()]
         assert sorted(names) == ["copy.csv", "first.csv"]
 
 
+def test_every_file_is_accounted_for_once_whatever_its_name(spark, tmp_path, sink):
+    folder = tmp_path / "drop"
+    arrivals = [["a.csv", "b[1].csv", "_c.csv"], ["d.csv", "e{2}.csv", "f *.csv"], [".g.csv"], []]
+    write_csv(folder / "h.csv._COPYING_", DAILY_HEADER, [export_row().values()])
+    (folder / "empty.csv").touch()
+    for names in arrivals:
+        for name in names:
+            write_csv(folder / name, DAILY_HEADER, [export_row().values()] * 2)
+        ingest.stage_dropped_files(spark, str(folder), sink).awaitTermination()
+    staged, refused = (
+        sorted(row.archivo for row in TableStore(spark, sink.root).read(table).collect())
+        for table in (drop.INGESTED_ROWS, drop.REFUSED_RECORDS)
+    )
+    assert staged == sorted(sum(arrivals, []) * 2)
+    assert refused == ["empty.csv", "h.csv._COPYING_"]
+
+
+def test_a_bracket_in_one_delivery_name_doubles_no_row(deliver, tmp_path):
+    rows = [(*export_row(quantity="5").values(), MONDAY)]
+    write_table(tmp_path / "deliveries" / "b[1].parquet", rows, exports.DELIVERY_SCHEMA)
+    store = deliver(copy_rows, export_row(), export_row())
+    assert sorted(row.quantity for row in store.read(COPIED).collect()) == [1, 1, 5]
+    assert deliver(monitors.watch_file_quality).read(monitors.FILE_QUALITY).first().filas == 3
+
+
+def test_a_batch_of_new_lines_opens_only_its_own_invoice_ranges(spark, deliver, monkeypatch):
+    layout, opened, unseen = exports.HISTORY_LAYOUT, [], ingest.unseen
+    old = [export_row(invoice_no=f"C{i * ingest.INVOICES_PER_FOLDER}") for i in range(6)]
+    known = frame(spark, [tuple(row.values()) for row in old], layout.table_schema)
+    history = exports.typed(exports.with_common_names(known, layout))
+
+    def watched(batch, stored, key):
+        opened.extend(stored.inputFiles())
+        return unseen(batch, stored, key)
+
+    monkeypatch.setattr(ingest, "unseen", watched)
+    arrived = old[4], old[4] | {"quantity": "2"}
+    store = deliver(lambda rows, sink: ingest.pass_on_new_lines(rows, history, sink), *arrived)
+    assert [row.quantity for row in store.read(ingest.NEW_LINES).collect()] == [2]
+    assert len(opened) == 1 and "/tramo=4/" in opened[0]
+
+
 def test_only_first_copies_that_the_history_lacks_are_passed_on(spark, deliver):
     layout = exports.HISTORY_LAYOUT
     known = frame(spark, [tuple(export_row(invoice_no="old").values())], layout.table_schema)

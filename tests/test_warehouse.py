@@ -2,14 +2,16 @@
 
 from datetime import date, datetime
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward import line
-from tests.support import assert_same_rows, final_plan, frame, records
+from tests.support import assert_same_rows, files_scanned, final_plan, frame, records
 from tillhouse.catalog import categories
 from tillhouse.quality import constraints
+from tillhouse.quality.errors import ConstraintError
 from tillhouse.sources.folder import DataFolder
 from tillhouse.sources.store import TableStore
 from tillhouse.tables import (
@@ -21,9 +23,11 @@ from tillhouse.tables import (
     STAGED_LINES,
     STAGED_PRODUCTS,
     STAGED_REJECTS,
+    WAREHOUSE_TABLES,
     Table,
 )
-from tillhouse.warehouse import queries, rejects, upkeep, views
+from tillhouse.warehouse import audit, facts, queries, rejects, upkeep, views
+from tillhouse.warehouse.changes import changed_facts, with_changes
 from tillhouse.warehouse.dimensions import merge_products
 from tillhouse.warehouse.facts import MergeCounts, merge_facts
 from tillhouse.warehouse.setup import bootstrap
@@ -109,6 +113,82 @@ def test_a_correction_rewrites_only_its_month_and_only_its_amounts(warehouse):
     assert files(warehouse, FACTS, "2024-02") == february
 
 
+def test_a_batch_too_large_to_broadcast_is_merged_alike(warehouse, cluster_like, monkeypatch):
+    monkeypatch.setattr(facts, "SMALL_BATCH_BYTES", 0)
+    batch = line(time=JANUARY, revenue_neto=Decimal(9)), line(time=FEBRUARY), line("2", quantity=2)
+    assert merge(warehouse, *batch, line(code="NONE")) == MergeCounts(1, 2, 1)
+    assert sorted(fact.revenue_neto for fact in warehouse.read(FACTS).collect()) == [2.5, 5, 9]
+
+
+def test_the_change_feed_alone_brings_a_copy_up_to_date(warehouse):
+    merge(warehouse, line(time=JANUARY, source="transacciones_diarias"), line("5"))
+    warehouse.publish()
+    earlier = warehouse.reopen()
+    merge(warehouse, line(time=FEBRUARY, cantidad=7, revenue_neto=Decimal(9)), line("2"))
+    upkeep.retire_superseded(warehouse)
+    feed = changed_facts(earlier, warehouse)
+    kinds = sorted(feed.select("cambio", "cambio_neto").collect())
+    assert kinds == [("alta", 2.5), ("baja", -2.5), ("correccion", 6.5)]
+    assert_same_rows(with_changes(earlier.read(FACTS), feed), warehouse.read(FACTS))
+
+
+def test_a_period_opens_only_its_months_and_the_facts_dated_apart_from_their_key(warehouse):
+    def read(period: views.Period) -> tuple[list[str], int]:
+        detail = views.sales_detail(*views.star_during(warehouse, [period]))
+        invoices = sorted(row.invoice_no for row in detail.collect())
+        return invoices, len(files_scanned(detail, FACTS.name))
+
+    by_time, by_day = views.Period.month(JANUARY), views.Period(date(2024, 1, 15), date(2024, 2, 1))
+    assert read(by_time) == read(by_day) == (["1"], 1)
+    assert read(views.Period(datetime(2024, 1, 1), JANUARY)) == ([], 1)
+    merge(warehouse, line("time", fecha_utc=JANUARY), line("day", fecha_dia=JANUARY.date()), line())
+    assert (read(by_time), read(by_day)) == ((["1", "time"], 2), (["1", "day"], 2))
+
+
+def test_restating_a_month_opens_only_its_facts(warehouse, monkeypatch):
+    written = []
+    monkeypatch.setattr(warehouse, "overwrite", lambda table, rows, months: written.append(rows))
+    upkeep.restate_months(warehouse, [JANUARY.date()])
+    assert set(files_scanned(written[0], FACTS.name)) == files(warehouse, FACTS, "2024-01")
+
+
+def test_a_copy_of_a_published_warehouse_writes_no_fact_and_changes_none(spark, warehouse):
+    warehouse.publish()
+    before = set(Path(warehouse.root).rglob("*"))
+    copy = DataFolder(spark, warehouse.root).warehouse_copy()
+    assert files(copy, FACTS) == files(warehouse, FACTS)
+    merge(copy, line(time=JANUARY, revenue_neto=Decimal(9)))
+    copy.publish()
+    assert sorted(fact.revenue_neto for fact in copy.reopen().read(FACTS).collect()) == [2.5, 9]
+    assert set(Path(warehouse.root).rglob("*")) == before
+
+
+def test_the_guests_facts_are_joined_by_many_tasks(spark, data, cluster_like):
+    sold = [line(customer="UNKNOWN", transaccion_id=number) for number in range(400)]
+    detail = views.with_members(frame(spark, sold, FACTS.schema), data.products, data.customers)
+    tasks = [rows for _, rows in detail.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) == 400 and max(tasks) < 100
+
+
+def test_new_tables_have_the_types_of_the_stored_files(spark, store, sample_dir):
+    bootstrap(store)
+    for table in WAREHOUSE_TABLES:
+        stored = spark.read.parquet(f"{sample_dir}/{table.name}.parquet")
+        assert store.read(store.declared(table)).dtypes == stored.dtypes
+
+
+def test_an_audit_count_that_overflows_fails_until_the_table_is_widened(store):
+    bootstrap(store)
+    audit.record(store, audit.Attempt(None, filas_leidas=2**31 - 1))
+    with pytest.raises(ConstraintError, match="filas_leidas"):
+        audit.record(store, audit.Attempt(None, filas_leidas=2**31))
+    bootstrap(store, wide_counts=True)
+    audit.record(store, audit.Attempt(None, filas_leidas=2**31))
+    assert [
+        row.filas_leidas for row in sorted(audit.attempts(store).collect())
+    ] == [2**31 - 1, 2**31]
+
+
 def test_retiring_removes_the_daily_copy_once(warehouse):
     history = records(warehouse.read(FACTS))
     merge(warehouse, line(time=JANUARY, customer="8", source="transacciones_diarias"))

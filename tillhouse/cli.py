@@ -1,9 +1,11 @@
 """The command line: one sub-command per job, for a scheduler or ``spark-submit`` to call."""
 
+import json
 import logging
 import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,14 +14,15 @@ from tillhouse.cleaning.rejects import RejectRules
 from tillhouse.functions.dates import utc_now
 from tillhouse.operators.upsert import OnConflict
 from tillhouse.plans.corrections import load_corrections
-from tillhouse.plans.daily import DailyRun
+from tillhouse.plans.daily import TASKS, DailyRun, TaskOrderError
 from tillhouse.plans.load import ParquetWarehouse, Warehouse
 from tillhouse.profiling.exports import all_profiles
+from tillhouse.quality.columns import enforce_columns
 from tillhouse.quality.errors import DataError
 from tillhouse.queries import ready_made_queries
 from tillhouse.reports.business import publish_all
 from tillhouse.session import LOCAL_SETTINGS, build_session
-from tillhouse.sources import drop, exports
+from tillhouse.sources import exports
 from tillhouse.sources.exports import DAILY_LAYOUT, HISTORY_LAYOUT, Export
 from tillhouse.sources.files import unique_name
 from tillhouse.sources.folder import DataFolder
@@ -31,6 +34,7 @@ from tillhouse.tables import CATALOG_FEED, PRODUCTS, STAGED_LINES, WAREHOUSE_TAB
 from tillhouse.warehouse import upkeep, views
 from tillhouse.warehouse.changes import changed_facts
 from tillhouse.warehouse.external import ExternalWarehouse
+from tillhouse.warehouse.setup import bootstrap
 
 log = logging.getLogger(__name__)
 
@@ -44,15 +48,21 @@ Command = Callable[[SparkSession, Namespace], None]
 
 
 def init(spark: SparkSession, options: Namespace) -> None:
-    """Create the warehouse's missing tables and its guest customer."""
-    _target(spark, options).create()
+    """Create the warehouse's missing tables, its views and its guest customer."""
+    if options.warehouse:
+        warehouse = TableStore(spark, options.warehouse)
+        bootstrap(warehouse, wide_counts=options.wide_counts, view_prefix=options.view_prefix)
+    else:
+        _database(spark, options.database).create(wide_counts=options.wide_counts)
 
 
 def adopt(spark: SparkSession, options: Namespace) -> None:
-    """Start a warehouse from existing NAME.parquet tables, which are never changed."""
+    """Start a warehouse from existing NAME.parquet tables, which are checked but never changed."""
     warehouse, data = TableStore(spark, options.warehouse), DataFolder(spark, options.data)
     if warehouse.version:
         raise SystemExit(f"There already is a warehouse at {options.warehouse}")
+    if not options.unchecked:
+        enforce_columns({table.name: data.read(table) for table in WAREHOUSE_TABLES})
     for table in WAREHOUSE_TABLES:
         warehouse.adopt(table, data.path(table.name))
         log.info("%s: ids go on after %d", table.name, warehouse.last_id(table))
@@ -60,10 +70,10 @@ def adopt(spark: SparkSession, options: Namespace) -> None:
 
 
 def run(spark: SparkSession, options: Namespace) -> None:
-    """Extract, transform, check and load the exports."""
+    """Extract, transform, check and load the exports, and print the counts as JSON."""
     if options.warehouse:
         _existing(spark, options.warehouse)
-    DailyRun(
+    job = DailyRun(
         spark,
         _exports(options),
         options.staging,
@@ -72,7 +82,8 @@ def run(spark: SparkSession, options: Namespace) -> None:
         options.run_id or unique_name(),
         options.retries,
         options.retry_seconds,
-    ).start()
+    )
+    print(json.dumps(job.start_task(options.task) if options.task else job.start()))
 
 
 def correct(spark: SparkSession, options: Namespace) -> None:
@@ -89,6 +100,13 @@ def changes(spark: SparkSession, options: Namespace) -> None:
     _deliver(changed_facts(TableStore(spark, current.root, options.since), current), options)
 
 
+def sales(spark: SparkSession, options: Namespace) -> None:
+    """List the sales detail of a span of days or times, reading only its months."""
+    period = views.Period(options.start, options.end)
+    parts = views.star_during(_existing(spark, options.warehouse), [period])
+    _deliver(views.sales_detail(*parts), options)
+
+
 def profile(spark: SparkSession, options: Namespace) -> None:
     """Show what is in the exports, before any rule is applied."""
     chosen = _exports(options)
@@ -128,11 +146,10 @@ def tidy(spark: SparkSession, options: Namespace) -> None:
 def watch(spark: SparkSession, options: Namespace) -> None:
     """Keep tables current from the files that arrive in a folder."""
     sink = Sink(options.output, options.interval)
-    watch_folder = drop.watch_drop if options.job == "csv-drop" else ingest.watch_deliveries
-    arriving = watch_folder(spark, options.input)
+    arriving = None if options.job == "csv-drop" else ingest.watch_deliveries(spark, options.input)
     match options.job:
         case "csv-drop":
-            stream = ingest.stage_dropped_files(arriving, sink)
+            stream = ingest.stage_dropped_files(spark, options.input, sink)
         case "new-lines":
             history = exports.typed(exports.read_exports(spark, _exports(options)))
             stream = ingest.pass_on_new_lines(arriving, history, sink)
@@ -177,16 +194,23 @@ def _existing(spark: SparkSession, root: str) -> TableStore:
 def _target(spark: SparkSession, options: Namespace, keep_categories: bool = False) -> Warehouse:
     if options.warehouse:
         return ParquetWarehouse(spark, options.warehouse, keep_categories)
+    return _database(spark, options.database, keep_categories)
+
+
+def _database(spark: SparkSession, url: str, keep_categories: bool = False) -> ExternalWarehouse:
     given = {key: os.environ[name] for key, name in CREDENTIALS.items() if name in os.environ}
-    return ExternalWarehouse(Database(spark, options.database, given), keep_categories)
+    return ExternalWarehouse(Database(spark, url, given), keep_categories)
+
+
+def _day_or_time(text: str) -> date:
+    return datetime.fromisoformat(text) if ":" in text else date.fromisoformat(text)
 
 
 def _exports(options: Namespace) -> tuple[Export, ...]:
     if not options.daily and not options.history:
         raise SystemExit("Name at least one export, with --daily or --history")
-    line_end = "\r\n" if options.crlf else None
     return tuple(
-        Export(layout, tuple(paths), options.format, not options.no_line_breaks, line_end)
+        Export(layout, tuple(paths), options.format)
         for layout, paths in ((DAILY_LAYOUT, options.daily), (HISTORY_LAYOUT, options.history))
         if paths
     )
@@ -207,12 +231,6 @@ def _add_exports(parser: ArgumentParser) -> None:
     parser.add_argument("--daily", nargs="+", metavar="PATH", help="the daily export")
     parser.add_argument("--history", nargs="+", metavar="PATH", help="the history exports")
     parser.add_argument("--format", choices=("csv", "parquet"), default="csv")
-    parser.add_argument(
-        "--no-line-breaks", action="store_true", help="no field has one, so files can be split"
-    )
-    parser.add_argument(
-        "--crlf", action="store_true", help="all files end lines in CRLF; keep it inside fields"
-    )
 
 
 def _add_run_terms(parser: ArgumentParser) -> None:
@@ -227,6 +245,7 @@ def _add_run_terms(parser: ArgumentParser) -> None:
         "--keep-categories", action="store_true", help="don't reset categories and active flags"
     )
     parser.add_argument("--run-id", help="give the same id again to resume a run")
+    parser.add_argument("--task", choices=TASKS, help="start only this task of the run")
     parser.add_argument("--retries", type=int, default=DailyRun.retries)
     parser.add_argument("--retry-seconds", type=float, default=DailyRun.retry_seconds)
 
@@ -270,8 +289,17 @@ def build_parser() -> ArgumentParser:
         _add_locations(added, **locations)
         return added
 
-    _add_target(command(init))
-    command(adopt, data="the folder of existing tables", warehouse="the new warehouse")
+    creating = command(init)
+    _add_target(creating)
+    creating.add_argument("--wide-counts", action="store_true", help="64-bit counts in the audit")
+    creating.add_argument(
+        "--view-prefix", default="", help='before the views\' names, as in "shop."'
+    )
+    command(
+        adopt, data="the folder of existing tables", warehouse="the new warehouse"
+    ).add_argument(
+        "--unchecked", action="store_true", help="take them even with nulls or overlong texts"
+    )
 
     running = command(run, staging="where the tasks keep their tables")
     _add_target(running)
@@ -289,6 +317,11 @@ def build_parser() -> ArgumentParser:
     comparing.add_argument("--since", type=int, required=True, metavar="VERSION")
     _add_display(comparing)
 
+    listing = command(sales, warehouse="the warehouse to read")
+    listing.add_argument("--start", type=_day_or_time, required=True, help="a day or a UTC time")
+    listing.add_argument("--end", type=_day_or_time, required=True, help="the first one left out")
+    _add_display(listing)
+
     profiling = command(profile)
     _add_exports(profiling)
     _add_display(profiling, writable=False)
@@ -322,4 +355,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except DataError as refusal:
         log.error("The load was refused at stage '%s': %s", refusal.stage, refusal)
         return REFUSED
+    except TaskOrderError as early:
+        raise SystemExit(str(early)) from early
     return 0

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.cleaning.rejects import RejectRules
 from tillhouse.functions.numbers import total
-from tillhouse.plans.daily import DailyRun
+from tillhouse.plans.daily import TASKS, DailyRun
+from tillhouse.plans.dropped import load_files
 from tillhouse.plans.extract import extract_all, read_extracted
 from tillhouse.plans.load import ParquetWarehouse, load
 from tillhouse.plans.transform import transform
@@ -22,24 +23,39 @@ from tillhouse.sources.literals import literal_frame
 from tillhouse.sources.scratch import scratch_path
 from tillhouse.sources.store import TableStore
 from tillhouse.tables import (
-    AUDIT,
     CUSTOMERS,
+    DROPPED_FILES,
     FACTS,
+    INT,
     LONG,
     PRODUCTS,
+    RATE,
     REJECT_LOG,
     STAGED_LINES,
     STAGED_REJECTS,
     TEXT,
+    TOTAL,
     schema,
 )
 from tillhouse.vocabulary import DAILY, HISTORY, OK
 from tillhouse.warehouse import audit, views
 from tillhouse.warehouse.queries import with_actions
-from tillhouse.warehouse.setup import bootstrap
+from tillhouse.warehouse.setup import bootstrap, create_missing
 
 log = logging.getLogger(__name__)
 
+_TASK_NAMES = (
+    "preparar", "extraer_diario", "extraer_historico", "transformar", "validar", "cargar"
+)
+_TASK_REPORT = schema(
+    orden=INT,
+    tarea=TEXT,
+    **dict.fromkeys(("filas_leidas", "filas_validas", "filas_rechazadas"), LONG),
+    tasa_rechazo=RATE,
+    **dict.fromkeys(("filas_insertadas", "filas_actualizadas", "lineas_vista"), LONG),
+    neto_vista=TOTAL,
+)
+
 
 def transform_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract and transform the exports into the four staging tables; returns their counts."""
@@ -85,6 +101,29 @@ def etl_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.monthly_revenue(*views.star(warehouse.reopen()))
 
 
+def etl_task_by_task(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start each task of the daily run alone: its counts, and what the views show after it."""
+    data = DataFolder(spark, data_dir)
+    warehouse = data.warehouse_copy()
+    bootstrap(warehouse, temporary_views=True)
+    run, rows = _run(warehouse, data.exports, RejectRules.EXTENDED), []
+    for order, (name, task) in enumerate(zip(_TASK_NAMES, (None, *TASKS))):
+        counts = run.start_task(task) if task else {}
+        lines = _row_count(spark.table(views.SALES_VIEW)).alias("lineas_vista")
+        net = spark.table(views.MONTHLY_VIEW).agg(total("revenue_neto").alias("neto_vista"))
+        rows.append(
+            {"orden": order, "tarea": name} | counts | net.select(lines, "*").first().asDict()
+        )
+    return literal_frame(spark, rows, _TASK_REPORT)
+
+
+def etl_dropped_files_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the dropped CSV files into the warehouse, and account for every record of each."""
+    data = DataFolder(spark, data_dir)
+    warehouse = ParquetWarehouse(spark, data.warehouse_copy().root)
+    return load_files(TableStore.temporary(spark, "staging"), warehouse, data.read(DROPPED_FILES))
+
+
 def etl_strict_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of a daily run that rejects only by price and stops at any other bad line."""
     data = DataFolder(spark, data_dir)
@@ -106,7 +145,8 @@ def etl_strict_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def etl_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales detail of a new warehouse built from the history alone; empty if it is refused."""
     warehouse = TableStore.temporary(spark, "warehouse")
-    bootstrap(warehouse)
+    create_missing(warehouse)
+    warehouse.publish()
     history = DataFolder(spark, data_dir).history_export
     _stage_that_refuses(_run(warehouse, (history,), RejectRules.PRICE))
     detail = views.with_members(*views.star(warehouse.reopen()))
@@ -151,7 +191,7 @@ def etl_restart_after_failure(spark: SparkSession, data_dir: str) -> DataFrame:
     seen["tras_reinicio"] = warehouse.reopen()
 
     states = (
-        state.read(AUDIT)
+        audit.attempts(state)
         .agg(F.count_if(F.col("estado") == OK).alias("corridas_ok"))
         .select(
             F.lit(moment).alias("momento"), *_table_sizes(state), "corridas_ok", _net_revenue(state)

@@ -15,7 +15,13 @@ from tillhouse.cleaning.sql import (
 from tillhouse.functions.sql import ratio, total
 from tillhouse.quality.sql import BREAKS_A_ROW_RULE
 from tillhouse.sources.sql import RAW_ROWS
-from tillhouse.warehouse.sql import CORRECTED, merged, monthly_revenue_of, products_after
+from tillhouse.warehouse.sql import (
+    CORRECTED,
+    VIEW_SALES_DETAIL,
+    merged,
+    monthly_revenue_of,
+    products_after,
+)
 
 
 def _count(rows: str) -> str:
@@ -105,6 +111,35 @@ SELECT corrida, {_count(RAW_ROWS)} AS filas_leidas, {_count("FROM lines")} AS fi
 FROM runs, sizes
 """
 
+ETL_TASK_BY_TASK = f"""
+{_AFTER_A_RUN},
+counted AS (SELECT {_count("FROM lines")} AS kept, {_count("FROM rejects")} AS refused),
+tasks AS (
+    SELECT 0 AS orden, 'preparar' AS tarea
+    UNION ALL BY NAME
+    SELECT 1 AS orden, 'extraer_diario' AS tarea, count(*) AS filas_leidas FROM raw_diario
+    UNION ALL BY NAME
+    SELECT 2 AS orden, 'extraer_historico' AS tarea, count(*) AS filas_leidas
+    FROM ({RAW_ROWS}) WHERE fuente = 'historico'
+    UNION ALL BY NAME
+    SELECT 3 AS orden, 'transformar' AS tarea, {_count(RAW_ROWS)} AS filas_leidas,
+        kept AS filas_validas, refused AS filas_rechazadas FROM counted
+    UNION ALL BY NAME
+    SELECT 4 AS orden, 'validar' AS tarea, kept AS filas_validas,
+        coalesce({ratio("refused", "kept + refused", 5, 4)}, 0)::DECIMAL(5, 4) AS tasa_rechazo
+    FROM counted
+    UNION ALL BY NAME
+    SELECT 5 AS orden, 'cargar' AS tarea, {_count("FROM rejects")} AS filas_rechazadas,
+        count(*) FILTER (accion = 'insertada') AS filas_insertadas,
+        count(*) FILTER (accion = 'actualizada') AS filas_actualizadas FROM facts
+), shown(loaded, lineas_vista, neto_vista) AS (
+    SELECT false, count(*), {total("revenue_neto")} FROM ({VIEW_SALES_DETAIL})
+    UNION ALL SELECT true, count(*), {total("revenue_neto")}
+    FROM facts JOIN products USING (stock_code) JOIN customers USING (customer_id)
+)
+SELECT tasks.*, lineas_vista, neto_vista FROM tasks JOIN shown ON loaded = (tarea = 'cargar')
+"""
+
 ETL_RESTART_AFTER_FAILURE = f"""
 {_AFTER_A_RUN}, stored AS (
     SELECT {_count("FROM dim_producto")} AS productos, {_count("FROM dim_cliente")} AS clientes,

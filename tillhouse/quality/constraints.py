@@ -1,5 +1,7 @@
 """The constraints of the warehouse tables, checked on staged lines since Parquet enforces none."""
 
+from typing import Any
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,11 +38,16 @@ def row_constraints() -> Rules:
     }
 
 
-def enforce_row_constraints(lines: DataFrame) -> None:
-    """Raise one ``ConstraintError`` that lists every broken rule."""
-    broken = count_violations(lines, row_constraints()).where(F.col("violaciones") > 0).collect()
-    if broken:
-        raise ConstraintError(dict(broken))
+def enforce_row_constraints(lines: DataFrame, measure: Column) -> Any:
+    """Raise one ``ConstraintError`` that lists every broken rule.
+
+    Otherwise return the aggregate ``measure``, which is taken in the same scan.
+    """
+    counts = (F.count_if(broken).alias(rule) for rule, broken in row_constraints().items())
+    violations, measured = lines.agg(F.struct(*counts), measure).first()
+    if faults := {rule: rows for rule, rows in violations.asDict().items() if rows}:
+        raise ConstraintError(faults)
+    return measured
 
 
 def count_batch_violations(

@@ -13,6 +13,12 @@ class DataError(Exception):
         super().__init__(", ".join(f"{rule}: {rows}" for rule, rows in self.faults.items()))
 
 
+class FormatError(DataError):
+    """An export has the wrong header, or records of the wrong width."""
+
+    stage = "extraccion"
+
+
 class QualityError(DataError):
     """The quality gate refused the staged lines."""
 
@@ -20,6 +26,6 @@ class QualityError(DataError):
 
 
 class ConstraintError(DataError):
-    """The staged lines don't fit the warehouse's tables."""
+    """Rows don't fit the warehouse's tables."""
 
     stage = "carga"

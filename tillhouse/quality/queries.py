@@ -1,13 +1,43 @@
 """Ready-made checks of a staged batch, of the exports and of the stored warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillhouse.cleaning import members, rejects
 from tillhouse.cleaning.lines import normalize
 from tillhouse.cleaning.queries import build_fact_lines, normalize_lines
 from tillhouse.quality import completeness, constraints, integrity, monitoring, reconciliation
+from tillhouse.quality.columns import check_columns
+from tillhouse.quality.control_totals import control_totals
 from tillhouse.sources.folder import DataFolder
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.store import TableStore
-from tillhouse.tables import AUDIT, REJECT_LOG, STAGED_LINES
+from tillhouse.tables import (
+    AUDIT,
+    CUSTOMERS,
+    PRODUCTS,
+    REJECT_LOG,
+    STAGED_LINES,
+    STAGED_REJECTS,
+    WAREHOUSE_TABLES,
+)
+
+
+def check_table_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nulls and overlong texts per column of the stored tables, staged members and rejects."""
+    data = DataFolder(spark, data_dir)
+    screened = materialize(rejects.screen(data.typed_rows), "lines")
+    stored = check_columns({table.name: data.read(table) for table in WAREHOUSE_TABLES})
+    staged = check_columns(
+        {
+            PRODUCTS.name: members.products(rejects.valid(screened)),
+            CUSTOMERS.name: members.customers(rejects.valid(screened)),
+            REJECT_LOG.name: rejects.rejected(screened).select(*STAGED_REJECTS.columns),
+        }
+    )
+    return stored.select(F.lit("almacen").alias("origen"), "*").union(
+        staged.select(F.lit("staging"), "*")
+    )
 
 
 def check_batch_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,6 +66,11 @@ def reconcile_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.compare_sources(normalize_lines(spark, data_dir))
 
 
+def export_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every export row and its money went, by source and month."""
+    return control_totals(normalize_lines(spark, data_dir))
+
+
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late each day's lines came, which tells when a day's figures are final."""
     return reconciliation.arrival_delays(normalize(DataFolder(spark, data_dir).deliveries))

@@ -4,18 +4,26 @@ A file is one row of name and bytes. It is cut into records where it is read, so
 no shuffle and scales with the number of files.
 """
 
+import re
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.csv_text import csv_fields, csv_records, unquoted
 from tillhouse.session import side_by_side
 from tillhouse.sources import exports
+from tillhouse.sources.arrivals import origin
+from tillhouse.sources.csv_files import ENCODING
+from tillhouse.sources.files import Folder
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.store import TableStore
-from tillhouse.tables import TEXT, Table, extended, schema
+from tillhouse.tables import BYTES, TEXT, Table, extended, schema
 
 WELL_FORMED = "ok"
+PADDED = "completado"
 MALFORMED = "mal_formado"
+HEADER_ONLY = "sin_registros"
 UNKNOWN_HEADER = "cabecera_desconocida"
 
 INGESTED_ROWS = Table("stg_archivos", extended(exports.COMMON_SCHEMA, archivo=TEXT))
@@ -24,61 +32,89 @@ REFUSED_RECORDS = Table(
 )
 
 _BINARY_FILES = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+_HIDDEN_NAME = re.compile(r"(?s)(?!_(common_)?metadata)(\..*|_[^=]*|.*\._COPYING_)")
 
 
 def read_drop(spark: SparkSession, folder: str) -> DataFrame:
-    """The folder's files as ``archivo`` and ``contenido``. Spark skips files of no bytes."""
-    return _named(spark.read.format("binaryFile").load(folder))
+    """Every file of the folder, as ``archivo`` and ``contenido``."""
+    seen = spark.read.load(folder, "binaryFile").select(*_name_and_content())
+    return seen.union(read_overlooked(spark, folder, overlooked_names(spark, folder)))
 
 
 def watch_drop(spark: SparkSession, folder: str, **options: str) -> DataFrame:
-    """``read_drop`` as a stream; ``options`` go to Spark's file source."""
-    return _named(spark.readStream.load(folder, "binaryFile", _BINARY_FILES, **options))
+    """The files that Spark's file source sees, as a stream; ``options`` go to that source."""
+    files = spark.readStream.load(folder, "binaryFile", _BINARY_FILES, **options)
+    return files.select(*_name_and_content(), origin("path", F.lit(0)))
+
+
+def _name_and_content() -> tuple[Column, Column]:
+    return F.substring_index("path", "/", -1).alias("archivo"), F.col("content").alias("contenido")
+
 
+def overlooked_names(spark: SparkSession, folder: str) -> set[str]:
+    """The files that Spark's readers pass over: those of no bytes, and those with hidden names."""
+    sizes = Folder(spark, folder).sizes()
+    return {name for name, size in sizes.items() if not size or _HIDDEN_NAME.fullmatch(name)}
 
-def _named(files: DataFrame) -> DataFrame:
-    name = F.substring_index("path", "/", -1)
-    return files.select(name.alias("archivo"), F.col("content").alias("contenido"))
+
+def read_overlooked(spark: SparkSession, folder: str, names: Iterable[str]) -> DataFrame:
+    """These few files as ``read_drop`` gives them, fetched without Spark's readers.
+
+    A hidden file that isn't named ``.csv`` is a marker or an upload in progress. It gets no
+    content, so it is quarantined, and its rows aren't counted twice once it has its final name.
+    """
+    files = Folder(spark, folder)
+    rows = [(name, files.read(name) if name.lower().endswith(".csv") else b"") for name in names]
+    return spark.createDataFrame(rows, schema(archivo=TEXT, contenido=BYTES))
 
 
 def split_files(files: DataFrame) -> DataFrame:
     """Add the text of all a file's ``registros`` and the names in the first, its ``cabecera``."""
-    text = F.decode("contenido", exports.ENCODING)
+    text = F.decode("contenido", ENCODING)
     header = F.transform(csv_fields(F.get("registros", 0)), lambda name: unquoted(name))
     return files.withColumn("registros", csv_records(text)).withColumn("cabecera", header)
 
 
-def parse_files(files: DataFrame) -> DataFrame:
+def parse_files(files: DataFrame, pad_short: bool = False) -> DataFrame:
     """One row per record of a file with a known header, and one row for any other file.
 
     ``estado`` tells them apart. ``registro`` keeps a malformed record's text or an unknown header.
+    With ``pad_short``, a record of too few fields isn't malformed but filled up with nulls.
     """
     known, records = F.col("fuente").isNotNull(), F.col("registros")
-    listed = F.when(known, F.slice(records, 2, F.size(records))).otherwise(
-        F.array(F.get(records, 0))
-    )
+    listed = F.when(known, F.slice(records, 2, F.size(records))).otherwise(F.slice(records, 1, 1))
     state = (
         F.when(~known, UNKNOWN_HEADER)
+        .when(F.col("registro").isNull(), HEADER_ONLY)
         .when(F.size("campos") == len(exports.FIELDS), WELL_FORMED)
+        .when((F.size("campos") < len(exports.FIELDS)) & pad_short, PADDED)
         .otherwise(MALFORMED)
     )
     values = {
-        name: F.when(F.col("estado") == WELL_FORMED, unquoted(F.get("campos", position)))
+        name: F.when(is_usable(), unquoted(F.get("campos", position)))
         for position, name in enumerate(exports.FIELDS)
     }
-    evidence = F.when(F.col("estado") != WELL_FORMED, F.col("registro"))
+    evidence = F.when(is_refused(), F.col("registro")).alias("registro")
     return (
         split_files(files)
         .withColumn("fuente", _source_of(F.col("cabecera")))
-        .select("archivo", "fuente", F.explode(listed).alias("registro"))
+        .select("archivo", "fuente", F.explode_outer(listed).alias("registro"))
         .withColumn("campos", csv_fields(F.col("registro")))
         .withColumn("estado", state)
         .withColumns(values)
         .transform(exports.typed)
-        .select("archivo", "estado", *exports.COMMON_COLUMNS, evidence.alias("registro"))
+        .select("archivo", "estado", *exports.COMMON_COLUMNS, "original", evidence)
     )
 
 
+def is_usable() -> Column:
+    return F.col("estado").isin(WELL_FORMED, PADDED)
+
+
+def is_refused() -> Column:
+    return F.col("estado").isin(MALFORMED, UNKNOWN_HEADER)
+
+
 def _source_of(header: Column) -> Column:
     return F.coalesce(
         *(F.when(header == F.lit(x.csv_schema.fieldNames()), x.source) for x in exports.LAYOUTS)
@@ -86,16 +122,11 @@ def _source_of(header: Column) -> Column:
 
 
 def ingest_files(staging: TableStore, files: DataFrame) -> tuple[int, int]:
-    """Parse the files once and stage their records."""
-    return stage_records(staging, materialize(parse_files(files), "records"))
-
-
-def stage_records(staging: TableStore, parsed: DataFrame) -> tuple[int, int]:
-    """Add good rows to staging and the rest to its quarantine; returns both counts."""
-    good = F.col("estado") == WELL_FORMED
+    """Add the files' good rows to staging and the rest to its quarantine; returns both counts."""
+    parsed = materialize(parse_files(files).drop("original"), "records")
     staged, refused = side_by_side(
         staging.spark,
-        lambda: staging.append(INGESTED_ROWS, parsed.where(good)),
-        lambda: staging.append(REFUSED_RECORDS, parsed.where(~good)),
+        lambda: staging.append(INGESTED_ROWS, parsed.where(is_usable())),
+        lambda: staging.append(REFUSED_RECORDS, parsed.where(is_refused())),
     )
     return staged, refused

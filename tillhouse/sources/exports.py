@@ -11,11 +11,10 @@ from pyspark.sql.types import StructType
 
 from tillhouse.functions.numbers import parse_price, parse_quantity
 from tillhouse.functions.text import null_if_empty
+from tillhouse.sources.csv_files import MALFORMED_RECORD, read_csv
 from tillhouse.tables import DAY, INT, PRICE, TEXT, extended, schema
 from tillhouse.vocabulary import DAILY, HISTORY
 
-ENCODING = "ISO-8859-1"
-
 # An export's eight fields, in the order of both headers, and then its source.
 COMMON_SCHEMA = schema(
     invoice_no=TEXT,
@@ -63,43 +62,22 @@ DELIVERY_SCHEMA = extended(DAILY_LAYOUT.table_schema, fecha_archivo=DAY)
 
 @dataclass(frozen=True)
 class Export:
-    """The files or folders that hold one source's rows.
-
-    A CSV file whose fields may hold line breaks has to be read by a single task. Switch
-    ``line_breaks`` off for exports that have none, and Spark splits large files too.
-
-    Without a ``line_end`` Spark detects each file's, and in a CRLF file then turns a CRLF inside a
-    field into LF. Name the ending that all files share to keep those as they are.
-    """
+    """The files or folders that hold one source's rows."""
 
     layout: Layout
     paths: tuple[str, ...]
     format: Literal["csv", "parquet"] = "csv"
-    line_breaks: bool = True
-    line_end: str | None = None
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The untouched text of every row, under the common names."""
-        if self.format == "parquet":
-            rows = spark.read.schema(self.layout.table_schema).parquet(*self.paths)
+    def read(self, spark: SparkSession, keep_malformed: bool = False) -> DataFrame:
+        """The untouched text of every row, under the common names. See ``read_csv`` for faults."""
+        if self.format == "csv":
+            rows = read_csv(spark, self.paths, self.layout.csv_schema, keep_malformed)
         else:
-            rows = self._read_csv(spark)
+            rows = spark.read.schema(self.layout.table_schema).parquet(*self.paths)
+            if keep_malformed:
+                rows = rows.withColumn(MALFORMED_RECORD, F.lit(None).cast(TEXT))
         return with_common_names(rows, self.layout)
 
-    def _read_csv(self, spark: SparkSession) -> DataFrame:
-        """A wrong header or a record of the wrong width fails the read, so no field shifts."""
-        return spark.read.csv(
-            list(self.paths),
-            schema=self.layout.csv_schema,
-            encoding=ENCODING,
-            header=True,
-            enforceSchema=False,
-            escape='"',
-            multiLine=self.line_breaks,
-            lineSep=self.line_end,
-            mode="FAILFAST",
-        )
-
 
 def with_common_names(rows: DataFrame, layout: Layout) -> DataFrame:
     """Give the first eight columns their common names and tag the rows with their source."""

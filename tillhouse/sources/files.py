@@ -54,10 +54,15 @@ class Folder:
         entries = self._matches(pattern)
         return entries[-1].getPath().getName() if entries else None
 
-    def read_text(self, name: str) -> str:
+    def sizes(self) -> dict[str, int]:
+        """The bytes in each file that lies directly in the folder, by its name."""
+        files = (entry for entry in self._files.listStatus(self._root) if entry.isFile())
+        return {entry.getPath().getName(): entry.getLen() for entry in files}
+
+    def read(self, name: str) -> bytes:
         stream = self._files.open(self._path(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
@@ -79,15 +84,23 @@ class Folder:
         return self._new_path(self._root, name)
 
 
-class TemporaryFolder(Folder):
-    """A new, uniquely named folder that is removed on request or when the application ends."""
+class OwnFolder(Folder):
+    """A folder under a new and unique name, which is therefore safe to remove."""
 
-    def __init__(self, spark: SparkSession, parent: str):
-        self.location = f"{parent.rstrip('/')}/tillhouse-{unique_name()}"
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.name = f"{prefix}{unique_name()}"
+        self.location = f"{parent.rstrip('/')}/{self.name}"
         super().__init__(spark, self.location)
-        self._files.mkdirs(self._root)
-        self._files.deleteOnExit(self._root)
 
     def remove(self) -> None:
         self._files.delete(self._root, True)
         self._files.cancelDeleteOnExit(self._root)
+
+
+class TemporaryFolder(OwnFolder):
+    """A new folder that is removed on request or when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, parent, "tillhouse-")
+        self._files.mkdirs(self._root)
+        self._files.deleteOnExit(self._root)

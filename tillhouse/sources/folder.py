@@ -30,7 +30,7 @@ class DataFolder:
 
     def read(self, table: Table) -> DataFrame:
         if table in self._published:
-            return self._published.read(table)
+            return self._published.read(self._published.declared(table))
         return self.spark.read.schema(table.schema).parquet(self.path(table.name))
 
     @property
@@ -74,12 +74,17 @@ class DataFolder:
         rows = self.spark.read.schema(exports.DELIVERY_SCHEMA).parquet(*self.daily_export.paths)
         return exports.typed(exports.with_common_names(rows, DAILY_LAYOUT))
 
-    def warehouse_copy(self) -> TableStore:
-        """A temporary warehouse that starts as the stored one. Plain Parquet is only pointed to."""
+    def warehouse_copy(self, filed: bool = False) -> TableStore:
+        """A temporary warehouse that starts as the stored one, whose files it only points to.
+
+        With ``filed``, facts that are plain Parquet are first put into folders by month.
+        """
         warehouse = TableStore.temporary(self.spark, "warehouse")
         for table in WAREHOUSE_TABLES:
             if table in self._published:
-                warehouse.append(table, self.read(table))
+                warehouse.borrow(table, self._published)
+            elif filed and table == FACTS:
+                warehouse.append(table, self.facts)
             else:
                 warehouse.adopt(table, self.path(table.name))
         warehouse.publish()

@@ -56,16 +56,14 @@ def materialize(rows: DataFrame, label: str, reader: SparkSession | None = None)
     This cuts the lineage, lets each consumer scan only its own columns and gives the planner a
     measured size to choose joins by.
     """
-    spark = reader or rows.sparkSession
-    path = scratch_path(spark, label)
-    write_new(rows, path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return materialize_measured(rows, label, reader)[0]
 
 
 def materialize_measured(
-    rows: DataFrame, label: str, /, **measures: Column
+    rows: DataFrame, label: str, reader: SparkSession | None = None, /, **measures: Column
 ) -> tuple[DataFrame, dict[str, Any]]:
     """``materialize``, together with the named aggregates of the rows from the same pass."""
-    path = scratch_path(rows.sparkSession, label)
+    spark = reader or rows.sparkSession
+    path = scratch_path(spark, label)
     measured = write_new(rows, path, **measures)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path), measured
+    return spark.read.schema(rows.schema).parquet(path), measured

@@ -2,17 +2,19 @@
 
 Spark writes each change to a new folder. A small version file lists the folders that make up
 every table, and creating the next version file is the single step that publishes. Nothing is
-changed in place or deleted, so a reader keeps the state it opened and a failed job leaves only
-folders that nobody reads::
+changed in place, so a reader keeps the state it opened and a failed job leaves only folders that
+nobody reads::
 
     root/_versions/0000000007.json
-    root/fact_transacciones/write=<name>/periodo=2024-03/part-....parquet
+    root/fact_transacciones/write=<name>/periodo=2024-03/fechas=propias/part-....parquet
 """
 
 import json
 from collections import defaultdict
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Iterable
+from copy import deepcopy
 from dataclasses import asdict, dataclass, field
+from functools import reduce
 from typing import Any, Self
 from urllib.parse import unquote
 
@@ -20,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.sources.files import Folder, unique_name, write_new
+from tillhouse.sources.files import Folder, OwnFolder, write_new
 from tillhouse.sources.literals import empty_frame
 from tillhouse.sources.scratch import scratch_path
 from tillhouse.tables import TEXT, Table
@@ -35,12 +37,16 @@ class PublishConflict(RuntimeError):
 
 @dataclass
 class _Contents:
-    """A table's rows: its own ``folders``, and ``adopted`` data less the ``masked`` partitions."""
+    """A table's rows: its ``folders``, and ``adopted`` data less the ``masked`` partitions.
+
+    ``borrowed`` tells where a write lies if it is another store's.
+    """
 
     schema: dict[str, Any]
     partition_by: dict[str, str]
     id_column: str | None
     folders: list[str] = field(default_factory=list)
+    borrowed: dict[str, str] = field(default_factory=dict)
     adopted: str | None = None
     masked: list[str] = field(default_factory=list)
     last_id: int | None = None
@@ -64,7 +70,9 @@ class TableStore:
     """The tables under ``root`` as last published, or as of ``version``, plus changes made here.
 
     ``notes`` holds small facts about the state, such as the run that produced it, and is
-    published with the tables. Different tables may be written from different threads.
+    published with the tables. If it has a ``view``, that statement is run after every publication,
+    with each ``{table}`` in it standing for the table's files. Different tables may be written from
+    different threads.
     """
 
     def __init__(self, spark: SparkSession, root: str, version: int | None = None):
@@ -72,10 +80,11 @@ class TableStore:
         self.root = root.rstrip("/")
         self._versions = Folder(spark, f"{self.root}/_versions")
         file = self._versions.find_last("*.json") if version is None else _version_file(version)
-        state = json.loads(self._versions.read_text(file)) if file else {}
+        state = json.loads(self._versions.read(file)) if file else {}
         self.version: int = state.get("version", 0)
         self.notes: dict[str, Any] = state.get("notes", {})
         self._tables = {name: _Contents(**held) for name, held in state.get("tables", {}).items()}
+        self._made: dict[str, list[OwnFolder]] = defaultdict(list)
 
     @classmethod
     def temporary(cls, spark: SparkSession, label: str) -> Self:
@@ -84,7 +93,9 @@ class TableStore:
 
     def reopen(self) -> Self:
         """The store as a fresh reader sees it, without this object's unpublished changes."""
-        return type(self)(self.spark, self.root)
+        reopened = type(self)(self.spark, self.root)
+        reopened._made = self._made
+        return reopened
 
     def __contains__(self, table: Table) -> bool:
         return table.name in self._tables
@@ -97,6 +108,10 @@ class TableStore:
             for name, held in self._tables.items()
         ]
 
+    def declared(self, table: Table) -> Table:
+        """The table of this name as the store has it, or the given one if it has none."""
+        return next((held for held in self.tables if held.name == table.name), table)
+
     def create(self, table: Table) -> None:
         """Add the table, empty, unless it exists."""
         self._tables[table.name] = self._contents(table)
@@ -105,15 +120,24 @@ class TableStore:
         """Take existing Parquet data as the table's rows, without copying or ever changing it."""
         self._tables[table.name] = _Contents.of(table, adopted=path)
 
+    def borrow(self, table: Table, other: Self) -> None:
+        """Take the table as another store has it, by pointing at that store's folders."""
+        contents = self._tables[table.name] = deepcopy(other._contents(table))
+        if other.root != self.root:
+            writes = (folder.partition("/")[0] for folder in contents.folders)
+            contents.borrowed = dict.fromkeys(writes, other._base(table)) | contents.borrowed
+
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         """The table's rows, or those of some top-level partitions. A missing table is empty."""
-        folders = self._folders(table, partitions)
-        rows = self._read_folders(table, folders) if folders else None
-        if (adopted := self._adopted(table)) is not None:
-            if partitions is not None:
-                adopted = adopted.where(partition_of(table).isin(*partitions))
-            rows = adopted if rows is None else rows.unionByName(adopted)
-        return empty_frame(self.spark, table.schema) if rows is None else rows
+        adopted = self._adopted(table)
+        if adopted is not None and partitions is not None:
+            adopted = adopted.where(partition_of(table).isin(*partitions))
+        return self._rows(table, self._folders(table, partitions), adopted)
+
+    def read_folders(self, table: Table, wanted: Callable[[dict[str, str]], bool]) -> DataFrame:
+        """The rows in the folders whose value at each level is ``wanted``, and all adopted rows."""
+        folders = [folder for folder in self._folders(table) if wanted(_levels(folder))]
+        return self._rows(table, folders, self._adopted(table))
 
     def differing_partitions(self, table: Table, other: Self) -> set[str] | None:
         """The partitions whose folders another state doesn't share. None stands for all."""
@@ -139,12 +163,13 @@ class TableStore:
         measures = {"rows": F.count("*")}
         if table.id_column:
             measures["last_id"] = F.greatest(F.max(table.id_column), F.lit(self.last_id(table)))
-        write = f"write={unique_name()}"
-        path = f"{self._base(table)}/{write}"
-        written = write_new(_laid_out(table, rows, tasks), path, table.partition_by, **measures)
+        write = OwnFolder(self.spark, self._base(table), "write=")
+        self._made[table.name].append(write)
+        rows = _laid_out(table, rows, tasks)
+        written = write_new(rows, write.location, table.partition_by, **measures)
         contents = self._tables[table.name]
         if written["rows"]:
-            contents.folders += self._find_folders(table, write)
+            contents.folders += self._find_folders(table, write.name)
         contents.last_id = written.get("last_id")
         return written["rows"]
 
@@ -164,7 +189,8 @@ class TableStore:
         count = self.append(table, rows, tasks)
         contents = self._tables[table.name]
         kept = [folder for folder in contents.folders if folder not in replaced]
-        changed = _Contents.of(table, folders=kept, last_id=contents.last_id)
+        changed = _Contents.of(table, folders=kept, borrowed=contents.borrowed)
+        changed.last_id = contents.last_id
         if partitions is not None and contents.adopted:
             changed.adopted = contents.adopted
             changed.masked = sorted({*contents.masked, *partitions})
@@ -200,6 +226,24 @@ class TableStore:
         except FileExistsError as taken:
             raise PublishConflict(f"{self.root} already has a version {version}") from taken
         self.version = version
+        self.point_view()
+
+    def point_view(self) -> None:
+        """Define the store's view, if it has one, over this state."""
+        if statement := self.notes.get("view"):
+            self.spark.sql(statement.format_map({t.name: self._as_sql(t) for t in self.tables}))
+
+    def release(self, tables: Iterable[Table]) -> None:
+        """Publish the store without these tables, and remove what this object wrote for them.
+
+        Unlike every other change, this takes files from under the readers of earlier states.
+        """
+        names = [table.name for table in tables]
+        self._tables = {name: held for name, held in self._tables.items() if name not in names}
+        self.publish()
+        for name in names:
+            for write in self._made.pop(name, []):
+                write.remove()
 
     def _contents(self, table: Table) -> _Contents:
         return self._tables.get(table.name) or _Contents.of(table)
@@ -214,8 +258,37 @@ class TableStore:
         wanted = set(partitions)
         return [folder for folder in folders if _top_level(folder) in wanted]
 
-    def _read_folders(self, table: Table, folders: list[str]) -> DataFrame:
-        base = self._base(table)
+    def _by_base(self, table: Table, folders: list[str]) -> dict[tuple[str, int], list[str]]:
+        """The folders in sets that Spark can read together: under one base, and equally deep."""
+        borrowed, sets = self._contents(table).borrowed, defaultdict(list)
+        for folder in folders:
+            base = borrowed.get(folder.partition("/")[0], self._base(table))
+            sets[base, folder.count("/")].append(folder)
+        return sets
+
+    def _rows(self, table: Table, folders: list[str], adopted: DataFrame | None) -> DataFrame:
+        sets = self._by_base(table, folders).items()
+        parts = [self._read_under(table, base, own) for (base, _), own in sets]
+        parts += [] if adopted is None else [adopted]
+        return reduce(DataFrame.unionByName, parts or [empty_frame(self.spark, table.schema)])
+
+    def _as_sql(self, table: Table) -> str:
+        """``read`` as a subquery, for a table none of whose columns is a folder level."""
+        contents = self._contents(table)
+        sets = self._by_base(table, contents.folders).items()
+        sources = [self._files(base, f"/{{{','.join(own)}}}") for (base, _), own in sets]
+        if contents.adopted:
+            level = next(iter(table.partition_by.values()), "")
+            masks = "".join(f" AND ifnull(string({level}), '') != {m!r}" for m in contents.masked)
+            sources.append(f"{self._files(contents.adopted)} WHERE true{masks}")
+        nulls = ", ".join(f"NULL::{f.dataType.simpleString()} AS {f.name}" for f in table.schema)
+        rest = "".join(f" UNION ALL SELECT {', '.join(table.columns)} FROM {s}" for s in sources)
+        return f"(SELECT {nulls} WHERE false{rest})"
+
+    def _files(self, location: str, pattern: str = "") -> str:
+        return f"parquet.`{Folder(self.spark, location).uri.replace('`', '``')}{pattern}`"
+
+    def _read_under(self, table: Table, base: str, folders: list[str]) -> DataFrame:
         reader = self.spark.read.schema(table.schema).option("basePath", base)
         rows = _conformed(table, reader.parquet(*(f"{base}/{folder}" for folder in folders)))
         # Spark reads empty text back from a folder name as null.
@@ -238,11 +311,14 @@ def _version_file(version: int) -> str:
     return f"{version:010d}.json"
 
 
+def _levels(folder: str) -> dict[str, str]:
+    """The values of a folder ``write=.../level=value/...``, as ``partition_of`` spells them."""
+    pairs = (level.split("=", 1) for level in folder.split("/")[1:])
+    return {name: "" if value == _NO_VALUE else unquote(value) for name, value in pairs}
+
+
 def _top_level(folder: str) -> str:
-    """The partition of a folder ``write=.../level=value/...``, as ``partition_of`` spells it."""
-    levels = folder.partition("/")[2]
-    value = unquote(levels.partition("/")[0].partition("=")[2])
-    return "" if value == _NO_VALUE else value
+    return next(iter(_levels(folder).values()), "")
 
 
 def _conformed(table: Table, rows: DataFrame) -> DataFrame:

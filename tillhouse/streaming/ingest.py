@@ -1,6 +1,7 @@
 """Streams that bring arriving rows into staging and into the warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.cleaning import members
@@ -11,21 +12,28 @@ from tillhouse.functions.dates import utc_now
 from tillhouse.operators.upsert import OnConflict, unseen
 from tillhouse.session import side_by_side
 from tillhouse.sources import drop, exports
-from tillhouse.sources.store import TableStore
+from tillhouse.sources.arrivals import narrowed, origin
+from tillhouse.sources.store import TableStore, partitions_of
 from tillhouse.streaming.sink import Sink
 from tillhouse.tables import INT, PRICE, TEXT, Table, extended, schema
 from tillhouse.vocabulary import DAILY
 from tillhouse.warehouse import audit
 from tillhouse.warehouse.dimensions import merge_customers, merge_products
 from tillhouse.warehouse.facts import merge_facts
-from tillhouse.warehouse.setup import bootstrap
+from tillhouse.warehouse.setup import create_missing
 
 CONTINUOUS_LOAD = "carga_continua"
 
-HISTORY_LINES = Table(
-    "lineas_historicas", schema(invoice_no=TEXT, stock_code=TEXT, quantity=INT, unit_price=PRICE)
-)
-NEW_LINES = Table("lineas_nuevas", extended(HISTORY_LINES.schema, tipo_linea=TEXT))
+# Lines are filed by ranges of this many invoice numbers. Equal lines share a folder, and numbers
+# rise with time, so a batch looks at few folders however long the history is.
+INVOICES_PER_FOLDER = 100_000
+_INVOICE_NUMBER = "try_cast(regexp_extract(invoice_no, '[0-9]+', 0) AS BIGINT)"
+_BY_INVOICE_RANGE = {"tramo": f"ifnull({_INVOICE_NUMBER} DIV {INVOICES_PER_FOLDER}, -1)"}
+
+_LINE_KEY = schema(invoice_no=TEXT, stock_code=TEXT, quantity=INT, unit_price=PRICE)
+HISTORY_LINES = Table("lineas_historicas", _LINE_KEY, _BY_INVOICE_RANGE)
+NEW_LINES = Table("lineas_nuevas", extended(_LINE_KEY, tipo_linea=TEXT), _BY_INVOICE_RANGE)
+OVERLOOKED_FILES = Table("archivos_aparte", schema(archivo=TEXT))
 
 
 def watch_deliveries(spark: SparkSession, folder: str, **options: str) -> DataFrame:
@@ -34,32 +42,59 @@ def watch_deliveries(spark: SparkSession, folder: str, **options: str) -> DataFr
     ``options``, such as ``maxBytesPerTrigger``, go to Spark's file source.
     """
     rows = spark.readStream.load(folder, "parquet", exports.DELIVERY_SCHEMA, **options)
-    return exports.typed(exports.with_common_names(rows, exports.DAILY_LAYOUT))
+    traced = rows.select("*", origin("_metadata.file_path", F.col("_metadata.row_index")))
+    return exports.typed(exports.with_common_names(traced, exports.DAILY_LAYOUT))
+
+
+def stage_dropped_files(
+    spark: SparkSession, folder: str, sink: Sink, **options: str
+) -> StreamingQuery:
+    """Append the good rows of each arriving CSV file to staging and quarantine the rest.
+
+    The files that Spark's source overlooks are taken at the start and with each batch. ``options``
+    go to that source.
+    """
+
+    def take_overlooked(store: TableStore) -> bool:
+        taken = {name for (name,) in store.read(OVERLOOKED_FILES).collect()}
+        if names := sorted(drop.overlooked_names(spark, folder) - taken):
+            files = drop.read_overlooked(spark, folder, names)
+            drop.ingest_files(store, files)
+            store.append(OVERLOOKED_FILES, files)
+        return bool(names)
 
+    def apply(store: TableStore, files: DataFrame) -> None:
+        drop.ingest_files(store, files)
+        take_overlooked(store)
 
-def stage_dropped_files(files: DataFrame, sink: Sink) -> StreamingQuery:
-    """Append the good rows of each arriving CSV file to staging and quarantine the rest."""
-    return sink.start("csv_ingest", drop.parse_files(files), drop.stage_records)
+    if take_overlooked(store := TableStore(spark, sink.root)):
+        store.publish()
+    return sink.start("csv_ingest", drop.watch_drop(spark, folder, **options), apply)
 
 
 def pass_on_new_lines(deliveries: DataFrame, history: DataFrame, sink: Sink) -> StreamingQuery:
     """Append the lines that neither the history nor an earlier delivery has brought.
 
-    The history stands still, so it is parsed only once. Later batches scan just its keys.
+    The history stands still, so it is parsed only once. A batch reads only its own ranges.
     """
 
     def apply(store: TableStore, batch: DataFrame) -> None:
         if HISTORY_LINES not in store:
             store.append(HISTORY_LINES, normalize(history).select(*LINE_KEY).distinct())
-        known = store.read(HISTORY_LINES).union(store.read(NEW_LINES).select(*LINE_KEY))
-        store.append(NEW_LINES, unseen(batch.distinct(), known, LINE_KEY))
+        for table in (HISTORY_LINES, NEW_LINES):
+            if store.declared(table) != table:  # It was filed by other ranges.
+                store.overwrite(table, store.read(table))
+        ranges = partitions_of(NEW_LINES, batch)
+        old, new = (store.read(t, ranges).select(*LINE_KEY) for t in (HISTORY_LINES, NEW_LINES))
+        store.append(NEW_LINES, unseen(batch.distinct(), old.union(new), LINE_KEY))
 
-    return sink.start("new_lines", normalize(deliveries).select(NEW_LINES.columns), apply)
+    return sink.start("new_lines", narrowed(normalize(deliveries), *NEW_LINES.columns), apply)
 
 
 def keep_warehouse_current(deliveries: DataFrame, sink: Sink) -> StreamingQuery:
     """Load each batch into the star schema, with its quarantined rows and its own audit row."""
-    bootstrap(TableStore(deliveries.sparkSession, sink.root))
+    if create_missing(warehouse := TableStore(deliveries.sparkSession, sink.root)):
+        warehouse.publish()
     lines = apply_extended_rules(normalize(deliveries)).drop("original")
     return sink.start("fact_upsert", lines, _load_batch)
 

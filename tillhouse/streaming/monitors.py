@@ -15,11 +15,12 @@ from tillhouse.functions.numbers import revenue_totals
 from tillhouse.operators.upsert import unseen
 from tillhouse.quality.gate import WARNING_PERCENT, reject_rate
 from tillhouse.session import side_by_side
+from tillhouse.sources.arrivals import narrowed
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.store import TableStore, partitions_of
 from tillhouse.streaming.sink import Sink
 from tillhouse.streaming.totals import Totals
-from tillhouse.tables import DAY, FACTS, FLAG, LONG, RATE, REVENUES, TEXT, TOTAL, Table, schema
+from tillhouse.tables import DAY, FLAG, KEY_MONTH, LONG, RATE, REVENUES, TEXT, TOTAL, Table, schema
 from tillhouse.vocabulary import NO_CATEGORY, RETURN
 from tillhouse.warehouse.views import unit_totals
 
@@ -88,7 +89,7 @@ def watch_file_quality(deliveries: DataFrame, sink: Sink) -> StreamingQuery:
         for day in sorted(bad_days(store) - known):
             log.warning("File of %s: over %d %% rejected", day, WARNING_PERCENT)
 
-    rows = normalize(deliveries).withColumns(faults).select("fecha_archivo", *faults)
+    rows = narrowed(normalize(deliveries).withColumns(faults), "fecha_archivo", *faults)
     return sink.start("file_quality", rows, apply)
 
 
@@ -142,7 +143,7 @@ def _count_lines_once(
     Counted keys are filed by month like the facts, so a batch looks only at its own months.
     """
     name = totals.table.name
-    counted = Table(f"{name}_claves", schema(natural_key=TEXT), FACTS.partition_by)
+    counted = Table(f"{name}_claves", schema(natural_key=TEXT), KEY_MONTH)
 
     def apply(store: TableStore, batch: DataFrame) -> None:
         lines = fact_lines(valid(batch)).select("natural_key", *_SUMMARIZED)

@@ -6,7 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.sources.scratch import materialize, scratch_scope
+from tillhouse.sources.arrivals import stored_once
+from tillhouse.sources.scratch import scratch_scope
 from tillhouse.sources.store import TableStore
 
 
@@ -41,7 +42,7 @@ class Sink:
                 raise RuntimeError(f"{checkpoint} isn't the one that these tables were built with")
             if number > last["batch"]:
                 with scratch_scope(spark):
-                    apply(store, materialize(batch, "batch", spark))
+                    apply(store, stored_once(batch, spark))
                 last["batch"] = number
                 store.publish()
 

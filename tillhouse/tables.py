@@ -5,7 +5,7 @@ depends on the session's time zone or on the order in which rows are added up.
 """
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import types as T
 
@@ -100,6 +100,14 @@ CUSTOMERS = Table(
 
 # Facts are filed under the month of sale that is spelled inside their natural key. Equal keys
 # therefore always share a folder, and a merge can skip every month that its batch doesn't name.
+# The rare fact whose stored day or time lies in another month is kept apart within its folder, so
+# that a read by time can skip other months and still miss nothing.
+KEY_MONTH = {"periodo": "regexp_extract(natural_key, '[|]([0-9]{4}-[0-9]{2})-[0-9]{2} ')"}
+IN_KEY_MONTH = "propias"
+_DATED_IN_KEY_MONTH = " AND ".join(
+    f"left(string(date({name})), 7) = {KEY_MONTH['periodo']}" for name in ("fecha_utc", "fecha_dia")
+)
+
 FACTS = Table(
     "fact_transacciones",
     schema(
@@ -111,7 +119,7 @@ FACTS = Table(
         **_LINE_VALUES,
         fecha_carga=TIME,
     ),
-    partition_by={"periodo": "regexp_extract(natural_key, '[|]([0-9]{4}-[0-9]{2})-[0-9]{2} ')"},
+    partition_by=KEY_MONTH | {"fechas": f"if({_DATED_IN_KEY_MONTH}, '{IN_KEY_MONTH}', 'ajenas')"},
     id_column="transaccion_id",
 )
 
@@ -122,18 +130,17 @@ REJECT_LOG = Table(
     id_column="rechazo_id",
 )
 
-# One run can read more than 2**31 rows, so counts are 64-bit. Spark widens 32-bit files on read.
 AUDIT = Table(
     "etl_auditoria",
     schema(
         auditoria_id=LONG,
         proceso=TEXT,
         fuente=TEXT,
-        filas_leidas=LONG,
-        filas_validas=LONG,
-        filas_insertadas=LONG,
-        filas_actualizadas=LONG,
-        filas_rechazadas=LONG,
+        filas_leidas=INT,
+        filas_validas=INT,
+        filas_insertadas=INT,
+        filas_actualizadas=INT,
+        filas_rechazadas=INT,
         fecha_inicio=TIME,
         fecha_fin=TIME,
         estado=TEXT,
@@ -142,8 +149,24 @@ AUDIT = Table(
     id_column="auditoria_id",
 )
 
+# For a warehouse whose runs may read 2**31 rows or more.
+WIDE_AUDIT = replace(
+    AUDIT, schema=schema(
+        **{f.name: LONG if f.dataType == INT else f.dataType for f in AUDIT.schema}
+    )
+)
+
 WAREHOUSE_TABLES = (PRODUCTS, CUSTOMERS, FACTS, REJECT_LOG, AUDIT)
 
+# By table, the columns that may be null.
+OPTIONAL_COLUMNS = {
+    PRODUCTS.name: ("nombre", "nombre_canonico"),
+    CUSTOMERS.name: ("pais",),
+    FACTS.name: (),
+    REJECT_LOG.name: ("invoice_no", "stock_code"),
+    AUDIT.name: ("fuente", "fecha_fin", "mensaje"),
+}
+
 STAGED_PRODUCTS = Table(
     "stg_producto", schema(stock_code=TEXT, nombre_canonico=TEXT, categoria=TEXT, activo=FLAG)
 )

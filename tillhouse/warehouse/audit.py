@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import utc_now
+from tillhouse.quality.errors import ConstraintError
 from tillhouse.sources.literals import literal_frame
 from tillhouse.sources.store import TableStore
-from tillhouse.tables import AUDIT
+from tillhouse.tables import AUDIT, INT, WIDE_AUDIT
 from tillhouse.vocabulary import OK
 
 SALES_LOAD = "carga_ventas"
@@ -37,11 +38,21 @@ class Attempt:
 
 
 def record(warehouse: TableStore, attempt: Attempt) -> None:
-    """Append the attempt to the audit table."""
-    row = {**attempt.ended_now(), AUDIT.id_column: warehouse.last_id(AUDIT) + 1}
-    warehouse.append(AUDIT, literal_frame(warehouse.spark, [row], AUDIT.schema))
+    """Append the attempt to the audit table. A count too large for it is a ``ConstraintError``."""
+    table = warehouse.declared(AUDIT)
+    row = {**attempt.ended_now(), table.id_column: warehouse.last_id(table) + 1}
+    narrow = (column.name for column in table.schema if column.dataType == INT)
+    if too_large := {f"desborda:{name}": row[name] for name in narrow if row[name] >= 2**31}:
+        raise ConstraintError(too_large)
+    warehouse.append(table, literal_frame(warehouse.spark, [row], table.schema))
+
+
+def attempts(warehouse: TableStore) -> DataFrame:
+    """The audit table, with its counts as wide as this warehouse keeps them."""
+    return warehouse.read(warehouse.declared(AUDIT))
 
 
 def latest(warehouse: TableStore) -> DataFrame:
-    """The audit row that was recorded last."""
-    return warehouse.read(AUDIT).where(F.col(AUDIT.id_column) == warehouse.last_id(AUDIT))
+    """The audit row that was recorded last, with 64-bit counts."""
+    last = F.col(AUDIT.id_column) == warehouse.last_id(AUDIT)
+    return attempts(warehouse).where(last).to(WIDE_AUDIT.schema)

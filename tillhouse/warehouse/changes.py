@@ -5,27 +5,37 @@ from pyspark.sql import functions as F
 
 from tillhouse.sources.store import TableStore
 from tillhouse.tables import FACTS, TOTAL
-from tillhouse.warehouse.facts import CORRECTABLE
+
+ADDED, CORRECTED, REMOVED = "alta", "correccion", "baja"
+
+_IDENTITY = ["transaccion_id", "natural_key"]
 
 
 def changed_facts(earlier: TableStore, later: TableStore) -> DataFrame:
-    """The facts that were added, corrected or removed, and what each did to net revenue.
+    """Each fact that was added, corrected or removed, with its ``cambio`` and ``cambio_neto``.
 
-    Someone who keeps a copy of the facts needs to fetch only these. Months whose folders both
+    A fact comes whole: as it is now or, if it was removed, as it was. Months whose folders both
     states share aren't read.
     """
     months = later.differing_partitions(FACTS, earlier)
-    identity = ["transaccion_id", "natural_key", "fecha_dia"]
+    values = [name for name in FACTS.columns if name not in _IDENTITY]
     before, after = (
-        state.read(FACTS, months).select(*identity, F.struct(*CORRECTABLE).alias(name))
+        state.read(FACTS, months).select(*_IDENTITY, F.struct(*values).alias(name))
         for name, state in (("was", earlier), ("now", later))
     )
     was, now = F.col("was"), F.col("now")
-    kind = F.when(was.isNull(), "alta").when(now.isNull(), "baja").otherwise("correccion")
+    kind = F.when(was.isNull(), ADDED).when(now.isNull(), REMOVED).otherwise(CORRECTED)
     net_before, net_after = (F.coalesce(side["revenue_neto"], F.lit(0)) for side in (was, now))
     return (
-        before.join(after, identity, "full")
+        before.join(after, _IDENTITY, "full")
         .where(~was.eqNullSafe(now))
         .withColumns({"cambio": kind, "cambio_neto": (net_after - net_before).cast(TOTAL)})
-        .drop("was", "now")
+        .withColumn("fact", F.coalesce(now, was))
+        .select(*_IDENTITY, "fact.*", "cambio", "cambio_neto")
     )
+
+
+def with_changes(copy: DataFrame, changes: DataFrame) -> DataFrame:
+    """A copy of the earlier facts, brought to the later state by ``changed_facts`` alone."""
+    current = changes.where(F.col("cambio") != REMOVED).select(*FACTS.columns)
+    return current.unionByName(copy.join(changes, _IDENTITY, "left_anti"))

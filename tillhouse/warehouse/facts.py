@@ -8,12 +8,11 @@ import logging
 from dataclasses import dataclass, replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import time_literal
 from tillhouse.operators.upsert import OnConflict, apply_updates, with_new_ids
-from tillhouse.session import side_by_side
 from tillhouse.sources.store import TableStore, partition_of
 from tillhouse.tables import CUSTOMERS, FACTS, PRODUCTS, REVENUES
 from tillhouse.warehouse.audit import Attempt
@@ -28,6 +27,21 @@ CORRECTABLE = ("cantidad", "precio_unitario", *REVENUES, "tipo_linea")
 SMALL_BATCH_BYTES = 8 * 2**20
 
 
+@dataclass(frozen=True)
+class BatchSurvey:
+    """What a merge has to know of its lines in advance."""
+
+    lines: int
+    months: list[str]
+    key_bytes: int | None
+
+    @staticmethod
+    def aggregate() -> Column:
+        """The fields as one struct, so that a scan made for another reason can measure them too."""
+        key_bytes = F.sum(F.octet_length("natural_key"))
+        return F.struct(F.count("*"), F.collect_set(partition_of(FACTS)), key_bytes)
+
+
 @dataclass(frozen=True)
 class MergeCounts:
     """Lines with a new key, lines with a stored key, and lines dropped for an unknown member."""
@@ -59,6 +73,7 @@ class FactChanges:
 
 def find_changes(
     lines: DataFrame,
+    survey: BatchSurvey,
     facts: DataFrame,
     products: DataFrame,
     customers: DataFrame,
@@ -92,7 +107,7 @@ def find_changes(
     )
     measured = seen.get
     inserted, unresolved = measured["inserted"], measured["unresolved"]
-    counts = MergeCounts(inserted, lines.count() - inserted - unresolved, unresolved)
+    counts = MergeCounts(inserted, survey.lines - inserted - unresolved, unresolved)
     log.info("Facts: %d new, %d already stored (%s)", counts.inserted, counts.matched, on_conflict)
     if counts.unresolved:
         log.warning("%d lines dropped: their product or customer is unknown", counts.unresolved)
@@ -107,13 +122,13 @@ def merge_facts(
     lines: DataFrame,
     now: datetime,
     on_conflict: OnConflict = OnConflict.UPDATE,
+    survey: BatchSurvey | None = None,
 ) -> MergeCounts:
     """Merge staged lines, unique by ``natural_key``, whose members are in the dimensions."""
-    stored, last_id = side_by_side(
-        warehouse.spark, lambda: _facts_near(warehouse, lines), lambda: warehouse.last_id(FACTS)
-    )
+    survey = survey or BatchSurvey(*lines.agg(BatchSurvey.aggregate()).first()[0])
+    stored, last_id = _facts_near(warehouse, lines, survey), warehouse.last_id(FACTS)
     products, customers = warehouse.read(PRODUCTS), warehouse.read(CUSTOMERS)
-    changes = find_changes(lines, stored, products, customers, now, last_id, on_conflict)
+    changes = find_changes(lines, survey, stored, products, customers, now, last_id, on_conflict)
     if changes.stale_months:
         stale = warehouse.read(FACTS, changes.stale_months)
         corrected = apply_updates(stale, changes.corrections, "natural_key", CORRECTABLE)
@@ -123,16 +138,13 @@ def merge_facts(
     return changes.counts
 
 
-def _facts_near(warehouse: TableStore, lines: DataFrame) -> DataFrame:
+def _facts_near(warehouse: TableStore, lines: DataFrame, survey: BatchSurvey) -> DataFrame:
     """The facts of the batch's months or, if it is small, just those that have its keys.
 
     The comparison has to keep all lines, so Spark can't broadcast them there. Thinning the facts
     out first spares a few late lines a shuffle of whole months.
     """
-    months, size = lines.agg(
-        F.collect_set(partition_of(FACTS)), F.sum(F.octet_length("natural_key"))
-    ).first()
-    facts = warehouse.read(FACTS, months)
-    if months and size <= SMALL_BATCH_BYTES:
+    facts = warehouse.read(FACTS, survey.months)
+    if survey.lines and survey.key_bytes <= SMALL_BATCH_BYTES:
         return facts.join(F.broadcast(lines.select("natural_key")), "natural_key", "left_semi")
     return facts

@@ -1,6 +1,7 @@
 """Ready-made warehouse operations. Those that write do so on a temporary copy of the warehouse."""
 
 import logging
+from datetime import timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +39,24 @@ def view_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.monthly_revenue(data.facts, data.products, data.customers)
 
 
+def read_sales_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales detail of the last 45 days, of last month, and of that month a year before."""
+    warehouse = DataFolder(spark, data_dir).warehouse_copy(filed=True)
+    # Without facts every period is empty, so any day will do.
+    newest = warehouse.read(FACTS).agg(F.max("fecha_dia")).first()[0] or utc_now().date()
+    periods = {
+        "ultimos_45_dias": views.Period(newest - timedelta(44), newest + timedelta(1)),
+        "mes_anterior": views.Period.month(newest, later=-1),
+        "mes_comparable": views.Period.month(newest, later=-13),
+    }
+    details = {
+        name: views.sales_detail(*views.star_during(warehouse, [period]))
+        for name, period in periods.items()
+    }
+    named = (rows.select(F.lit(name).alias("periodo"), "*") for name, rows in details.items())
+    return reduce(DataFrame.union, named)
+
+
 def warehouse_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set up a new and an existing warehouse, twice each, and measure their tables and views."""
     targets = {
@@ -46,10 +65,14 @@ def warehouse_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     measures = []
     for label, warehouse in targets.items():
-        bootstrap(warehouse)
-        bootstrap(warehouse.reopen())
-        for name in views.register(warehouse.reopen(), prefix=f"{label}_"):
-            rows = spark.table(f"{label}_{name}")
+        for _ in range(2):
+            bootstrap(warehouse.reopen(), view_prefix=f"{label}_", temporary_views=True)
+        published = warehouse.reopen()
+        relations = {table.name: published.read(table) for table in published.tables}
+        relations |= {
+            v: spark.table(f"{label}_{v}") for v in (views.SALES_VIEW, views.MONTHLY_VIEW)
+        }
+        for name, rows in relations.items():
             shape = (F.lit(value) for value in (label, name, len(rows.columns)))
             measures.append(rows.agg(*shape, F.count("*")))
     return reduce(DataFrame.union, measures).toDF("destino", "objeto", "columnas", "filas")
@@ -155,7 +178,7 @@ def publish_fact_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored monthly revenue after the staged batch, with what the batch restated."""
     data = DataFolder(spark, data_dir)
-    warehouse = data.warehouse_copy()
+    warehouse = data.warehouse_copy(filed=True)
     lines, _ = side_by_side(
         spark, lambda: _loadable_lines(data), lambda: upkeep.store_monthly_revenue(warehouse)
     )

@@ -33,6 +33,16 @@ def monthly_revenue_of(facts: str) -> str:
 
 VIEW_MONTHLY_REVENUE = monthly_revenue_of(VIEW_SALES_DETAIL)
 
+READ_SALES_BY_PERIOD = f"""
+WITH detail AS ({VIEW_SALES_DETAIL}),
+newest AS (SELECT max(fecha_dia) AS day FROM fact_transacciones)
+SELECT 'ultimos_45_dias' AS periodo, detail.* FROM detail, newest WHERE day - fecha_dia < 45
+UNION ALL
+SELECT 'mes_anterior', detail.* FROM detail, newest WHERE date_diff('month', fecha_utc, day) = 1
+UNION ALL
+SELECT 'mes_comparable', detail.* FROM detail, newest WHERE date_diff('month', fecha_utc, day) = 13
+"""
+
 WAREHOUSE_BOOTSTRAP = f"""
 WITH stored(objeto, columnas, filas) AS (
     SELECT 'dim_producto', 7, count(*) FROM dim_producto
@@ -163,9 +173,11 @@ doubled AS (
     SELECT * FROM merged
     ANTI JOIN doubled USING (invoice_no, producto_id, cantidad, precio_unitario, fuente)
 )
-SELECT natural_key, fecha_dia, CASE WHEN was.fuente IS NULL THEN 'alta'
+SELECT natural_key,
+    {", ".join(f"coalesce(now.{c}, was.{c}) AS {c}" for c in f"{CORRECTED} {_FIXED}".split())},
+    CASE WHEN was.fuente IS NULL THEN 'alta'
         WHEN now.fuente IS NULL THEN 'baja' ELSE 'correccion' END AS cambio,
     (coalesce(now.revenue_neto, 0)::DECIMAL(27, 2) - coalesce(was.revenue_neto, 0)) AS cambio_neto
-FROM fact_transacciones AS was FULL JOIN kept AS now USING (natural_key, fecha_dia)
+FROM fact_transacciones AS was FULL JOIN kept AS now USING (natural_key)
 WHERE {" OR ".join(f"was.{name} IS DISTINCT FROM now.{name}" for name in CORRECTED.split())}
 """

@@ -2,10 +2,8 @@
 
 from collections.abc import Collection
 from datetime import date
-from functools import reduce
-from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_of
@@ -13,7 +11,7 @@ from tillhouse.functions.numbers import total
 from tillhouse.operators.joins import skew_join
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.store import TableStore, partitions_of
-from tillhouse.tables import DAY, FACTS, LONG, REVENUES, TIME, TOTAL, Table, extended, schema
+from tillhouse.tables import DAY, FACTS, LONG, REVENUES, TOTAL, Table, extended, schema
 from tillhouse.vocabulary import DAILY, HISTORY
 from tillhouse.warehouse import views
 
@@ -87,16 +85,5 @@ def store_monthly_revenue(warehouse: TableStore) -> None:
 
 def restate_months(warehouse: TableStore, months: Collection[date]) -> None:
     """Recompute these months of the stored table. Distinct counts can't be patched by a delta."""
-    facts, products, customers = views.star(warehouse)
-    restated = views.monthly_revenue(facts.where(_in_months(months)), products, customers)
+    restated = views.monthly_revenue(*views.star_during(warehouse, map(views.Period.month, months)))
     warehouse.overwrite(MONTHLY_REVENUE, restated, [month.isoformat() for month in months])
-
-
-def _in_months(months: Collection[date]) -> Column:
-    """Plain ranges on the time, unlike a test of its month, let Parquet skip row groups."""
-    time = F.col("fecha_utc")
-    ranges = (
-        (time >= F.lit(month).cast(TIME)) & (time < F.add_months(F.lit(month), 1).cast(TIME))
-        for month in months
-    )
-    return reduce(or_, ranges, F.lit(False))

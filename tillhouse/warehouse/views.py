@@ -1,13 +1,20 @@
 """The two views of the star schema, and the selections of facts that many reports share."""
 
+from collections.abc import Iterable
+from dataclasses import dataclass
+from datetime import date, datetime, timedelta
+from functools import reduce
+from operator import or_
+from typing import Self
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import month_of
+from tillhouse.functions.dates import month_of, time_literal
 from tillhouse.functions.numbers import revenue_totals
 from tillhouse.sources.store import TableStore
-from tillhouse.tables import CUSTOMERS, FACTS, LONG, PRODUCTS, REVENUES
-from tillhouse.vocabulary import RETURN, SALE
+from tillhouse.tables import CUSTOMERS, FACTS, IN_KEY_MONTH, LONG, PRODUCTS, REVENUES
+from tillhouse.vocabulary import GUEST, RETURN, SALE
 
 SALES_VIEW = "vw_ventas_detalle"
 MONTHLY_VIEW = "vw_revenue_mensual"
@@ -30,12 +37,59 @@ DETAIL_COLUMNS = (
     "fuente",
 )
 
+# The one guest customer has about a quarter of all facts. Joins split it into this many keys.
+GUEST_SHARES = 1024
+
+
+@dataclass(frozen=True)
+class Period:
+    """From ``start`` until before ``end``: days of ``fecha_dia``, or times of ``fecha_utc``."""
+
+    start: date
+    end: date
+
+    def __post_init__(self) -> None:
+        zoned = any(getattr(bound, "tzinfo", None) for bound in (self.start, self.end))
+        if zoned or type(self.start) is not type(self.end):
+            raise ValueError("Give two days, or two UTC times without a zone.")
+
+    @classmethod
+    def month(cls, day: date, later: int = 0) -> Self:
+        """The times in the calendar month of a day, or in the one so many months ``later``."""
+        first = day.year * 12 + day.month - 1 + later
+        return cls(*(datetime(month // 12, month % 12 + 1, 1) for month in (first, first + 1)))
+
+    def holds(self) -> Column:
+        if isinstance(self.start, datetime):
+            time = F.col("fecha_utc")
+            return (time >= time_literal(self.start)) & (time < time_literal(self.end))
+        return (F.col("fecha_dia") >= self.start) & (F.col("fecha_dia") < self.end)
+
+    def touches(self, month: str) -> bool:
+        last = self.end - (timedelta.resolution if isinstance(self.end, datetime) else timedelta(1))
+        return self.start.isoformat()[:7] <= month <= last.isoformat()[:7]
+
 
 def star(warehouse: TableStore) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Facts, products and customers from one state of the warehouse."""
     return warehouse.read(FACTS), warehouse.read(PRODUCTS), warehouse.read(CUSTOMERS)
 
 
+def star_during(
+    warehouse: TableStore, periods: Iterable[Period]
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``star`` with only the facts of these periods. The folders of other months aren't opened."""
+    periods = list(periods)
+
+    def may_hold_some(folder: dict[str, str]) -> bool:
+        in_reach = any(period.touches(folder["periodo"]) for period in periods)
+        return in_reach or folder.get("fechas") != IN_KEY_MONTH
+
+    within = reduce(or_, (period.holds() for period in periods), F.lit(False))
+    facts = warehouse.read_folders(FACTS, may_hold_some).where(within)
+    return facts, warehouse.read(PRODUCTS), warehouse.read(CUSTOMERS)
+
+
 def sales(facts: DataFrame) -> DataFrame:
     return facts.where(F.col("tipo_linea") == SALE)
 
@@ -65,9 +119,19 @@ def of_identified(rows: DataFrame, customers: DataFrame) -> DataFrame:
 
 def with_members(facts: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """The facts whose product and customer exist, with the attributes of both."""
-    return facts.join(
-        products.select("producto_id", "stock_code", "nombre", "categoria"), "producto_id"
-    ).join(customers.select("cliente_id", "customer_id", "es_invitado"), "cliente_id")
+    is_guest = F.col("customer_id") == GUEST
+    guest_id = customers.where(is_guest).agg(F.min("cliente_id")).scalar()
+    share = F.when(F.col("cliente_id") == guest_id, F.pmod(F.hash("transaccion_id"), GUEST_SHARES))
+    shares = F.explode(F.sequence(F.lit(0), F.when(is_guest, GUEST_SHARES - 1).otherwise(0)))
+    buyers = customers.select("cliente_id", "customer_id", "es_invitado", shares.alias("_share"))
+    return (
+        facts.join(
+            products.select("producto_id", "stock_code", "nombre", "categoria"), "producto_id"
+        )
+        .withColumn("_share", share.otherwise(0))
+        .join(buyers, ["cliente_id", "_share"])
+        .drop("_share")
+    )
 
 
 def sales_detail(facts: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
@@ -88,15 +152,40 @@ def monthly_revenue(facts: DataFrame, products: DataFrame, customers: DataFrame)
     )
 
 
-def register(store: TableStore, prefix: str = "") -> list[str]:
-    """Define this state's tables for ``spark.sql``, and both views if it is a warehouse.
+def define(warehouse: TableStore, prefix: str = "", temporary: bool = False) -> None:
+    """Define both views in Spark's catalog, or only in this session if ``temporary``.
 
-    Returns their names. A ``prefix`` is put before each, to keep several stores apart.
+    Once the warehouse is published, every later publication points the views at its own state,
+    whichever job makes it. A ``prefix``, such as ``"shop."``, keeps several warehouses apart.
+    """
+    create = f"CREATE OR REPLACE {'TEMPORARY ' * temporary}VIEW {prefix}"
+    facts, products, customers = (f"{{{table.name}}}" for table in (FACTS, PRODUCTS, CUSTOMERS))
+    columns = ", ".join(
+        f"fact.{name}" if name in FACTS.columns else name for name in DETAIL_COLUMNS
+    )
+    guest_id = f"(SELECT min(cliente_id) FROM {customers} WHERE customer_id = '{GUEST}')"
+    share = f"if(cliente_id = {guest_id}, pmod(hash(transaccion_id), {GUEST_SHARES}), 0)"
+    shares = f"explode(sequence(0, if(customer_id = '{GUEST}', {GUEST_SHARES - 1}, 0)))"
+    warehouse.notes["view"] = f"""
+        {create}{SALES_VIEW} AS SELECT {columns}
+        FROM (SELECT *, {share} AS share FROM {facts}) AS fact
+        JOIN {products} USING (producto_id)
+        JOIN (SELECT *, {shares} AS share FROM {customers}) USING (cliente_id, share)
     """
+    warehouse.point_view()
+    sums = ", ".join(f"sum({name})::DECIMAL(28, 2) AS {name}" for name in REVENUES)
+    warehouse.spark.sql(f"""
+        {create}{MONTHLY_VIEW} AS SELECT trunc(date(fecha_utc), 'month') AS mes, {sums},
+            count(DISTINCT invoice_no) AS cantidad_documentos, count(*) AS cantidad_lineas
+        FROM {prefix}{SALES_VIEW} GROUP BY mes
+    """)
+
+
+def register(store: TableStore) -> None:
+    """Name this one state's tables for ``spark.sql``, and both views if it is a warehouse."""
     relations = {table.name: store.read(table) for table in store.tables}
     if FACTS in store:
         parts = star(store)
         relations |= {SALES_VIEW: sales_detail(*parts), MONTHLY_VIEW: monthly_revenue(*parts)}
     for name, rows in relations.items():
-        rows.createOrReplaceTempView(prefix + name)
-    return list(relations)
+        rows.createOrReplaceTempView(name)
