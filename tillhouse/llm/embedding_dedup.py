@@ -164,11 +164,12 @@ def _cell_groups(cells: DataFrame, descent: Descent) -> DataFrame:
 
 
 def _neighbourhoods(lists: DataFrame, descent: Descent) -> DataFrame:
-    """For each vector a ``group``: its neighbours and the nearest of those that list it."""
+    """For each vector a ``group``: itself, its neighbours and the nearest of those that list it."""
     nearest = [F.desc("cosine"), "node"]
-    reverse = top_per_group(lists, ["other"], nearest, descent.neighbours, "rank")
+    reverse = top_per_group(lists, ["other"], nearest, descent.max_neighbours, "rank")
+    itself = reverse.where(F.col("rank") == 1).select("other", "other", F.lit(False))
     both = lists.select("node", "other", "new").union(reverse.select("other", "node", "new"))
-    return both.toDF("group", "node", "new")
+    return both.union(itself).toDF("group", "node", "new")
 
 
 def _improved(
