@@ -1 +1 @@
-"""The main text of web pages: ``blocks`` cuts a page up and ``labeller`` picks the article's blocks."""
+"""The main text of web pages: ``blocks`` cuts a page up and ``labeller`` picks the article."""

@@ -11,8 +11,8 @@ from typing import Self
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set(
-    "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q s samp small span "
-    "strike strong sub sup time tt u var wbr".split()
+    "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q s samp small "
+    "span strike strong sub sup time tt u var wbr".split()
 )
 RAW_TEXT = set("iframe noembed noframes noscript script style textarea title".split())
 UNSEEN = set("audio canvas datalist object select svg template video".split())
@@ -26,14 +26,14 @@ ENDS = {
 }
 # The tags that a path vector tells apart.
 TAGS = (
-    "a article aside blockquote button dd div figcaption footer form h1 h2 h3 h4 header label li main "
-    "nav ol p pre section table td ul"
+    "a article aside blockquote button dd div figcaption footer form h1 h2 h3 h4 header label li "
+    "main nav ol p pre section table td ul"
 ).split()
 # Tags, and words in a class, id or role, that hint at what a part of a page is for.
 HINTS = {
-    "comments": "comment comments replies reply discussion responses reviews thread kommentare comentarios",
+    "comments": "comment comments replies reply discussion responses thread kommentare comentarios",
     "advert": "ad ads advert advertisement advertising sponsor sponsored promo werbung pub anuncio",
-    "notice": "notice cookie cookies consent gdpr banner alert popup modal dialog paywall disclaimer",
+    "notice": "notice cookie cookies consent gdpr banner alert popup modal dialog paywall",
     "form": "form newsletter subscribe signup login search button label",
     "menu": "nav navbar navigation menu breadcrumb breadcrumbs crumbs pagination pager toolbar",
     "sidebar": "aside sidebar side rail widget related recommended share social tags complementary",
@@ -52,7 +52,9 @@ _MARKUP = re.compile(
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
-_RAW_TEXT_END = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*+>?|\Z", re.IGNORECASE) for tag in RAW_TEXT}
+_RAW_TEXT_END = {
+    tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*+>?|\Z", re.IGNORECASE) for tag in RAW_TEXT
+}
 _LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
@@ -105,7 +107,7 @@ def leaf_blocks(html: str) -> list[Block]:
             page.add_text(text, offset)
         if tag and tag not in INLINE:
             page.end_block()
-        if closing:
+        if tag and closing:
             page.close(tag)
         elif tag:
             page.open(tag, attributes)
@@ -121,9 +123,11 @@ def _tokens(html: str) -> Iterator[tuple[int, str, bool, str, str]]:
     while markup := _MARKUP.search(html, at):
         closing, tag, attributes = markup.groups("")
         tag = tag.lower()
-        shows = tag not in RAW_TEXT
-        yield at, html[at : markup.start()], bool(closing and shows), tag if shows else "", attributes
-        at = markup.end() if shows or closing else _RAW_TEXT_END[tag].search(html, markup.end()).end()
+        raw = tag in RAW_TEXT
+        yield at, html[at : markup.start()], bool(closing), "" if raw else tag, attributes
+        at = markup.end()
+        if raw and not closing:
+            at = _RAW_TEXT_END[tag].search(html, at).end()
     yield at, html[at:], False, "", ""
 
 

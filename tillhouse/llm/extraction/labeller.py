@@ -5,10 +5,10 @@ and a few measures of its shape, and a bidirectional LSTM classifies it in the l
 """
 
 from bisect import bisect_right
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from html import escape
-from itertools import accumulate, compress, pairwise
+from itertools import accumulate, batched, chain, compress, pairwise
 from math import log1p
 from typing import Self
 
@@ -50,7 +50,7 @@ class BlockLabeller:
         *,
         max_pages: int = 200,
         max_page_chars: int = 100_000,
-        layouts: int = 1200,
+        layouts: int = 2500,
         html_col: str = "html",
     ) -> Self:
         """Learn without hand-made labels, from at most ``max_pages`` pages of bounded length.
@@ -60,25 +60,30 @@ class BlockLabeller:
         """
         html = pages.select(or_empty(F.col(html_col)).alias("html"))
         sample = bounded_sample(html.where(F.length("html") <= max_page_chars), max_pages, "html")
-        marked = [labelled_by_markup(page) for page in dict.fromkeys(r.html for r in sample.collect())]
-        marked = [example for example in marked if any(example[1])]
-        made_up = Layouts([escape(block.text) for example in marked for block in compress(*example)])
-        return cls.from_examples(marked + [labelled_parts(made_up.page()) for _ in range(layouts)])
+        distinct = dict.fromkeys(row.html for row in sample.collect())
+        marked = [example for example in map(labelled_by_markup, distinct) if any(example[1])]
+        paragraphs = [escape(block.text) for example in marked for block in compress(*example)]
+        made_up = Layouts(paragraphs)
+        drawn = (labelled_parts(made_up.page()) for _ in range(layouts))
+        return cls.from_examples(chain(marked, drawn))
 
     @classmethod
-    def from_examples(cls, examples: Sequence[Example], epochs: int = 6) -> Self:
-        vectors = block_vectors([blocks for blocks, _ in examples])
-        cuts = arrays.offsets_of([len(blocks) for blocks, _ in examples])[1:-1]
-        labels = (np.array(labels, np.float32) for _, labels in examples)
-        network = BiLSTM(vectors.shape[1])
-        network.fit(list(zip(np.split(vectors, cuts), labels)), epochs)
+    def from_examples(cls, examples: Iterable[Example], epochs: int = 5) -> Self:
+        """Learn from labelled pages, such as hand-labelled ones."""
+        sequences = []
+        for batch in batched((example for example in examples if example[0]), 100):
+            pages, labels = zip(*batch)
+            cuts = arrays.offsets_of([len(blocks) for blocks in pages])[1:-1]
+            sequences += zip(np.split(block_vectors(pages), cuts), map(np.float32, labels))
+        network = BiLSTM(inputs=sequences[0][0].shape[1])
+        network.fit(sequences, epochs)
         return cls(network)
 
     def main_text(self, html: Column) -> Column:
         """The article's blocks in page order, one per line, from the whole page.
 
-        It is empty if there are none, as for a null or empty page. Each row stands alone: nothing is
-        shuffled, and no other column matters.
+        It is empty if there are none, as for a null or empty page. Each row stands alone: nothing
+        is shuffled, and no other column matters.
         """
         ship_package(SparkSession.active())
 
@@ -126,11 +131,13 @@ def block_vectors(pages: Sequence[list[Block]]) -> np.ndarray:
 
     words, counts = arrays.lower_words(pa.array([block.text for block in blocks]))
     bucket = (arrays.string_hashes(words) % _WORD_BUCKETS).astype(np.int64)
-    bags = np.bincount(arrays.owners(counts) * _WORD_BUCKETS + bucket, None, len(blocks) * _WORD_BUCKETS)
-    bags = bags.reshape(len(blocks), -1) / (counts[:, None] + 3)
+    cells = arrays.owners(counts) * _WORD_BUCKETS + bucket
+    bags = np.bincount(cells, minlength=len(blocks) * _WORD_BUCKETS).reshape(len(blocks), -1)
+    bags = bags / (counts[:, None] + 3)
 
     shapes = [_shape(block, after) for page in pages for block, after in pairwise([*page, None])]
-    return np.concatenate((paths, bags, shapes), axis=1, dtype=np.float32)
+    titled = [place for page in pages for place in _places_under_title(page)]
+    return np.concatenate((paths, bags, shapes, titled), axis=1, dtype=np.float32)
 
 
 def _shape(block: Block, after: Block | None) -> tuple[float, ...]:
@@ -138,13 +145,25 @@ def _shape(block: Block, after: Block | None) -> tuple[float, ...]:
     element = block.element
     parent = element.container or element
     grandparent = parent.container or parent
-    down, up = element.depth - block.shared_depth, element.depth - (after.shared_depth if after else 0)
+    down = element.depth - block.shared_depth
+    up = element.depth - (after.shared_depth if after else 0)
     return (
         1,
         log1p(len(block.text)) / 4,
         block.link_share,
+        block.hint not in (None, "article"),
         block.text[-1] in ".!?",
         *(steps >= least for steps in (down, up) for least in (1, 2, 3)),
         *(holder.prose / (block.page.prose + 1) for holder in (element, parent, grandparent)),
         log1p(parent.prose) / 6,
     )
+
+
+def _places_under_title(blocks: list[Block]) -> Iterator[tuple[bool, bool, bool]]:
+    """Whether a block follows an ``<h1>``, and lies in that one's grandparent and parent."""
+    title, shared = None, 0
+    for block in blocks:
+        shared = min(shared, block.shared_depth)
+        if block.element.tag == "h1":
+            title = shared = block.element.depth
+        yield (False,) * 3 if title is None else (True, title - shared <= 2, title - shared <= 1)

@@ -1,10 +1,10 @@
 """Made-up page layouts around given paragraphs, whose labels are known because they were built so.
 
-A part of a page may be marked by its tag, by a telling class, or not at all. Comments and adverts use
-the same paragraphs as the article, so a labeller has to learn from structure and context too.
+A part of a page may be marked by its tag, by a telling class, or not at all. Comments and adverts
+use the same paragraphs as the article, so a labeller has to learn from structure and context too.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import chain
 from random import Random
 
@@ -21,11 +21,16 @@ OWN_TAGS = {
     "form": "form",
     "article": "article",
 }
+# How a page may mark its parts. Those inside an article are always marked.
+MARKED = ("tag", "class")
+MARKINGS = (MARKED, ("tag",), ("class",), ("none",), ("none",), ("class", "none"))
+# The parts that can be told from their neighbours even without an element of their own.
+UNWRAPPED = ("article", "menu")
 # Stock phrases of the parts around an article, in English, German, French and Spanish.
 PHRASES = {
-    "notice": "We use cookies.|Accept all|Wir verwenden Cookies.|Ce site utilise des cookies.|Aceptar",
+    "notice": "We use cookies.|Accept all|Wir verwenden Cookies.|Tout accepter|Aceptar",
     "advert": "Advertisement|Sponsored|Buy now!|Anzeige|Publicité|Publicidad",
-    "footer": "&copy; 2024|All rights reserved.|Privacy and terms|Impressum|Mentions légales|Contacto",
+    "footer": "&copy; 2024|All rights reserved.|Privacy|Impressum|Mentions légales|Contacto",
     "comments": "Comments|3 comments|Leave a reply|Kommentare|Commentaires|Comentarios",
     "sidebar": "Related|Most read|Share this|Mehr zum Thema|À lire aussi|Compartir",
     "form": "Subscribe to our newsletter|Search|Sign in|Anmelden|Rechercher|Suscríbete",
@@ -38,129 +43,145 @@ class Layouts:
     def __init__(self, paragraphs: Sequence[str], seed: int = 0):
         self._chance = Random(seed)
         self._paragraphs = paragraphs or [self._invented() for _ in range(500)]
-        self._markings = ["tag"]
+        self._markings = MARKED
 
     def page(self) -> list[Part]:
-        chance = self._chance
-        self._markings = chance.choice((["tag"], ["tag", "class"], ["class"], ["none"], ["class", "none"]))
+        self._markings = self._pick(*MARKINGS)
         column = [*self._part("article"), *self._some("sidebar", "advert", "comments", "form")]
-        columns = [self._wrapped(column), self._some("sidebar", "advert")]
-        chance.shuffle(columns)
+        columns = [self._wrapped(column), self._some("menu", "sidebar", "advert")]
+        self._chance.shuffle(columns)
         top = self._some("notice", "header", "menu", "menu", "advert", "form")
         bottom = self._some("menu", "footer", "footer", "notice")
-        if chance.random() < 0.12:
+        if self._happens(0.15):
+            top, bottom = self._pick((top, bottom), (self._bare("header"), self._bare("footer")))
             rows = (_inside("tr", _each_inside("td", row)) for row in ([top], columns, [bottom]))
             body = _inside("table", chain.from_iterable(rows))
         else:
             body = self._wrapped([*top, *self._wrapped(chain(*columns)), *bottom])
-        return _inside("html", _inside("body", body)) if chance.random() < 0.9 else body
+        return _inside("html", _inside("body", body)) if self._happens(0.9) else body
 
-    def _some(self, *kinds: str, share: float = 0.45) -> list[Part]:
-        return [part for kind in kinds if self._chance.random() < share for part in self._part(kind)]
+    def _bare(self, kind: str) -> list[Part]:
+        return [(self._furniture(kind, marked=False), False)]
+
+    def _some(self, *kinds: str) -> list[Part]:
+        return [part for kind in kinds if self._happens(0.45) for part in self._part(kind)]
 
     def _wrapped(self, parts: Iterable[Part]) -> list[Part]:
-        """Perhaps in an element that holds both the article and other things, whatever it is called."""
+        """Perhaps in an element that holds the article and other things, whatever it is called."""
         names = "main", "div", "section", "div id=content", "div class=with-sidebar", "form id=page"
         tag = self._chance.choices((None, self._unmarked(), *names), (12, 4, 3, 2, 1, 2, 1, 0.5))[0]
         return _inside(tag, parts)
 
     def _part(self, kind: str, markings: Sequence[str] = ()) -> list[Part]:
-        chance = self._chance
-        match chance.choice(markings or self._markings):
+        match marking := self._pick(*(markings or self._markings)):
             case "none":
-                tag = self._unmarked() if chance.random() < 0.8 else None
+                tag = None if kind in UNWRAPPED and self._happens(0.3) else self._unmarked()
             case "tag" if kind in OWN_TAGS:
-                tag = chance.choice(("main", "article", "article")) if kind == "article" else OWN_TAGS[kind]
+                tag = "main" if kind == "article" and self._happens(0.3) else OWN_TAGS[kind]
             case _:
-                ending = chance.choice(("", "", f"-{self._name()}", f" {self._name()}", "-content"))
-                tag = f"{chance.choice(('div', 'div', 'section'))} class='{self._hint(kind)}{ending}'"
-        return _inside(tag, self._article() if kind == "article" else [(self._furniture(kind), False)])
+                hint = self._pick(*HINTS[kind].split())
+                ending = self._pick("", "", f"-{self._name()}", f" {self._name()}", "-content")
+                tag = f"{self._pick('div', 'div', 'section')} class='{hint}{ending}'"
+        if kind == "article":
+            return _inside(tag, self._article())
+        return _inside(tag, [(self._furniture(kind, marking in MARKED), False)])
 
     def _article(self) -> Iterator[Part]:
-        chance = self._chance
-        title = f"<{(tag := chance.choice(('h1', 'h1', 'h2')))}>{self._words(12)}</{tag}>", True
+        title = _inside(self._pick("h1", "h1", "h2"), [(self._words(12), True)])
         byline = f"<p class=byline>{self._words(3)} 2024-05-06</p>", False
-        yield from chance.choices(([title], [], _inside("header", [title, byline])), (7, 2, 1))[0]
-        shapes = "<p>{}</p>", "<p>{}", "<div>{}</div>", "{}<br>", f"<p class={self._name()}>{{}}</p>"
-        shape, body = chance.choices(shapes, (6, 1, 1, 1, 1))[0], []
-        for _ in range(chance.choice((1, 2, 3, 5, 8, 12, 20))):
-            body.append((shape.format(self._paragraph()), True))
-            if chance.random() < 0.15:
-                body.append((self._insert(), True))
-            if chance.random() < 0.08:
-                body += self._part(chance.choice(("advert", "sidebar", "notice", "form")), ("tag", "class"))
-        holder = chance.choice((None, None, None, "section", "div class=entry-content", self._unmarked()))
-        yield from _inside(holder, body)
+        openings = title, [], _inside("header", [*title, byline])
+        yield from self._chance.choices(openings, (7, 2, 1))[0]
+        holder = self._pick("section", "div class=entry-content", self._unmarked())
+        classed = f"<p class={self._name()}>{{}}</p>"
+        shapes = "<p>{}</p>", "<p>{}", "<div>{}</div>", "{}<br>", classed
+        holder, shape = self._pick(None, holder), self._chance.choices(shapes, (5, 1, 2, 2, 1))[0]
+        for _ in range(self._pick(1, 1, 2)):
+            yield from _inside(holder, self._body(shape))
+            yield from self._interruption()
         for kind in ("footer", "menu", "comments"):
-            if chance.random() < 0.1:
-                yield from self._part(kind, ("tag", "class"))
+            if self._happens(0.1):
+                yield from self._part(kind, MARKED)
+
+    def _body(self, shape: str) -> Iterator[Part]:
+        for _ in range(self._pick(1, 1, 2, 3, 5, 8, 16)):
+            yield shape.format(self._paragraph()), True
+            if self._happens(0.12):
+                yield self._insert(), True
+            yield from self._interruption()
+
+    def _interruption(self) -> list[Part]:
+        kind = self._pick("advert", "sidebar", "notice", "form")
+        return self._part(kind, MARKED) if self._happens(0.08) else []
 
     def _insert(self) -> str:
         """Something other than a paragraph that still belongs to the article."""
-        match self._chance.choice(("h2", "h3", "ul", "ol", "table", "blockquote", "pre")):
-            case "ul" | "ol" as tag:
-                return f"<{tag}>{self._repeated(lambda: f'<li>{self._words(20)}</li>')}</{tag}>"
+        match tag := self._pick("h2", "h3", "ul", "ol", "table", "blockquote", "pre"):
+            case "ul" | "ol":
+                content = self._repeated(lambda: f"<li>{self._words(20)}</li>")
             case "table":
-                rows = self._repeated(lambda: f"<tr><td>{self._words(3)}<td>{self._words(6)}")
-                return f"<table>{rows}</table>"
+                content = self._repeated(lambda: f"<tr><td>{self._words(3)}<td>{self._words(6)}")
             case "blockquote":
-                return f"<blockquote>{self._chance.choice(('', '<p>'))}{self._paragraph()}</blockquote>"
-            case tag:
-                return f"<{tag}>{self._words(8)}</{tag}>"
+                content = self._pick("", "<p>") + self._paragraph()
+            case _:
+                content = self._words(8)
+        return f"<{tag}>{content}</{tag}>"
 
-    def _furniture(self, kind: str) -> str:
+    def _furniture(self, kind: str, marked: bool) -> str:
         """The inside of a part that is not the article."""
-        choice = self._chance.choice
-        phrase = choice((self._words(4), choice(PHRASES.get(kind, "Home").split("|"))))
-        line = choice(("", f"{phrase} ")) + self._words(25)
+        pick = self._pick
+        phrase = pick(self._words(4), pick(*PHRASES.get(kind, "Home").split("|")))
+        line = pick(phrase, self._words(25), f"{phrase} {self._words(25)}")
+        text, button = pick(line, f"<p>{line}</p>"), f"<button>{self._words(2)}</button>"
         match kind:
             case "menu":
                 return self._links(2)
             case "header":
-                return choice(("<h1>{}</h1>", "<a href=/>{}</a>", f"{{}}<p>{line}</p>")).replace("{}", phrase)
+                return pick(f"<h1>{phrase}</h1>", self._link(3), phrase) + pick("", f"<p>{line}")
             case "sidebar":
-                teasers = self._repeated(lambda: f"<div><a href=/>{self._words(7)}</a><p>{line}</div>")
-                listed = choice((self._links(9), self._links(9), teasers, f"<p>{self._paragraph()}</p>"))
-                return choice((f"<h3>{phrase}</h3>", f"<h2>{phrase}</h2>", "")) + listed
+                teasers = self._repeated(lambda: f"<div>{self._link(7)}<p>{line}</div>")
+                about = f"<p>{self._paragraph()}</p>"
+                listed = pick(self._links(9), teasers, about, about + self._links(5))
+                return pick(f"<h3>{phrase}</h3>", f"<h2>{phrase}</h2>", "") + listed
             case "comments":
-                holder = choice(("li", "article", self._unmarked(), self._unmarked()))
-                after = choice(("", "<a href=#>Reply</a>"))
-                return f"<h3>{phrase}</h3>" + self._repeated(lambda: self._comment(holder, after))
+                plain = self._repeated(lambda: f"<p>{self._paragraph()}</p>")
+                signed = pick(f"<h3>{phrase}</h3>", "") + self._comments()
+                return pick(plain, signed) if marked else signed
             case "form":
-                lead = choice(("", f"<p>{line}</p>"))
-                return f"{lead}<label>{phrase}</label><input><button>{self._words(2)}</button>"
+                return f"{pick('', text)}<label>{phrase}</label><input>{button}"
             case "notice":
-                return choice((line, f"<p>{line}</p>")) + choice(("", f"<button>{self._words(2)}</button>"))
+                return text + pick("", button)
             case "advert":
-                return choice((line, f"<p>{line}</p>", f"<a href=/>{line}</a>", self._paragraph()))
+                return pick(text, text, f"<a href=/>{line}</a>", self._paragraph())
             case _:
-                return choice((line, f"<p>{line}</p>")) + choice(("", self._links(2)))
+                return text + pick("", self._links(2))
+
+    def _comments(self) -> str:
+        holder = self._pick("li", "article", self._unmarked(), self._unmarked())
+        note, after = self._pick("says:", "12.03.2024", ""), self._pick("", "<a href=#>Reply</a>")
+
+        def comment() -> str:
+            author = f"<div><b>{self._words(2)}</b> {note}</div>"
+            return f"<{holder}>{author}<p>{self._paragraph()}</p>{after}</{holder.split()[0]}>"
 
-    def _comment(self, holder: str, after: str) -> str:
-        author = f"<div><b>{self._words(2)}</b> {self._chance.choice(('says:', '12.03.2024', ''))}</div>"
-        return f"<{holder}>{author}<p>{self._paragraph()}</p>{after}</{holder.split()[0]}>"
+        return self._repeated(comment)
 
     def _links(self, words: int) -> str:
-        item, holder = self._chance.choice((("<li>", "ul"), ("<li>", "ul"), (" | ", "div"), ("<p>", "div")))
-        links = self._repeated(lambda: f"{item}<a href=/>{self._words(words)}</a>")
-        return f"<{holder}>{links}</{holder}>"
+        holder, item = self._pick(("ul", "<li>"), ("div", self._pick(" | ", " ", "<p>", "<br>")))
+        return f"<{holder}>{self._repeated(lambda: item + self._link(words))}</{holder}>"
 
-    def _repeated(self, draw) -> str:
-        return "".join(draw() for _ in range(self._chance.randint(2, 5)))
+    def _link(self, words: int) -> str:
+        return f"<a href=/>{self._words(words)}</a>"
 
     def _paragraph(self) -> str:
         text = self._chance.choice(self._paragraphs)
-        return f"{text} <a href=/>{self._words(3)}</a>." if self._chance.random() < 0.15 else text
+        return f"{text} {self._link(3)}." if self._happens(0.15) else text
 
     def _words(self, most: int) -> str:
         count = self._chance.randint(1, most)
         return " ".join(self._chance.choice(self._paragraphs).split(" ", count)[:count])
 
-    def _hint(self, kind: str) -> str:
-        return self._chance.choice(HINTS[kind].split())
-
     def _unmarked(self) -> str:
-        return self._chance.choice(("div", f"div class={self._name()}", f"div id={self._name()}"))
+        return self._pick("div", f"div class={self._name()}", f"div id={self._name()}")
 
     def _name(self) -> str:
         return "".join(self._chance.choices("aeioubcdfgklmnprst", k=self._chance.randint(4, 7)))
@@ -168,6 +189,15 @@ class Layouts:
     def _invented(self) -> str:
         return " ".join(self._name() for _ in range(self._chance.randint(2, 80))) + "."
 
+    def _repeated(self, draw: Callable[[], str]) -> str:
+        return "".join(draw() for _ in range(self._chance.randint(2, 5)))
+
+    def _pick[T](self, *options: T) -> T:
+        return self._chance.choice(options)
+
+    def _happens(self, share: float) -> bool:
+        return self._chance.random() < share
+
 
 def _inside(tag: str | None, parts: Iterable[Part]) -> list[Part]:
     """The parts in an element or, without a tag, just on lines of their own."""

@@ -72,7 +72,8 @@ class _Pass:
         for step in self._steps:
             gates, going = self._gates[:, step], step.stop - step.start
             gates += state[:, :going] @ weights["from_state"]
-            gates[..., :-size], gates[..., -size:] = sigmoid(gates[..., :-size]), np.tanh(gates[..., -size:])
+            gates[..., :-size] = sigmoid(gates[..., :-size])
+            gates[..., -size:] = np.tanh(gates[..., -size:])
             forget, take, give, value = _quarters(gates)
             self._cells[:, step] = cell = forget * cell[:, :going] + take * value
             self._states[:, step] = state = give * np.tanh(cell)
@@ -121,7 +122,7 @@ def _quarters(gates: np.ndarray) -> np.ndarray:
 
 
 def _schedule(lengths: np.ndarray) -> tuple[np.ndarray, list[slice]]:
-    """The items in the order in which each direction reads them, and each time step's share of it."""
+    """The order in which each direction reads the items, and each time step's share of it."""
     longest_first = np.argsort(-lengths, kind="stable")
     going = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
     time, sequence = arrays.owners(going), longest_first[arrays.ranges(np.zeros_like(going), going)]
