@@ -16,7 +16,9 @@ CLASHING = "id text_hash row_key node bucket group start length score spans kept
 def prose(seed: int, words: int) -> str:
     """Invented words, different for each seed."""
     chance = random.Random(seed)
-    return " ".join("".join(chance.choices(SYLLABLES, k=chance.randint(2, 4))) for _ in range(words))
+    return " ".join(
+        "".join(chance.choices(SYLLABLES, k=chance.randint(2, 4))) for _ in range(words)
+    )
 
 
 def frame(spark: SparkSession, rows: Iterable[tuple], **types: pa.DataType) -> DataFrame:

@@ -33,7 +33,9 @@ def expected_digests(rows):
     for page_id, _, html in rows:
         payload, first = (html or "").encode(), min(ids[html or ""], default=None)
         kind = ("response", None) if page_id == first else ("revisit", first)
-        yield page_id, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode(), *kind
+        yield (
+            page_id, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode(), *kind
+        )
 
 
 @pytest.mark.parametrize("zip64", [False, True])
@@ -59,7 +61,9 @@ def test_a_file_without_a_directory_is_refused(content):
 
 
 def test_pages_come_back_from_several_valid_packages(spark, tmp_path):
-    rows = [(i, f"https://example.org/{i}", prose(i % 20, 50) if i < 28 else "a") for i in range(30)]
+    rows = [
+        (i, f"https://example.org/{i}", prose(i % 20, 50) if i < 28 else "a") for i in range(30)
+    ]
     folder = tmp_path / "with space"
     made = archive_pages(pages(spark, rows), str(folder), package_records=4, min_revisit_bytes=2)
     assert made.count() == len(list(folder.iterdir())) >= 8
@@ -88,14 +92,20 @@ def test_a_filtered_index_reads_only_its_own_ranges(spark, tmp_path):
 
 def test_packages_of_other_tools_are_read(spark, tmp_path):
     chunked = b"Transfer-Encoding:\r\n chunked\r\n"
-    first, second = response("a", b"", b"one"), response("b", chunked, b"2\r\ntw\r\n1\r\no\r\n0\r\n")
+    first, second = (
+        response("a", b"", b"one"), response("b", chunked, b"2\r\ntw\r\n1\r\no\r\n0\r\n")
+    )
     places = (0, len(first)), (len(first), len(second))
-    lines = (json.dumps({"filename": "x.warc", "offset": str(o), "length": str(n)}) for o, n in places)
+    lines = (
+        json.dumps({"filename": "x.warc", "offset": str(o), "length": str(n)}) for o, n in places
+    )
     index = "".join(['!meta 0 {"format": "cdxj"}\n', *(f"key 2024 {line}\n" for line in lines)])
     unindexed = response("c", chunked, b"three"), response("d", b"", b"WARC/1.1\r\n\r\n")
     with zipfile.ZipFile(tmp_path / "other.wacz", "w") as package:
         package.writestr("archive/x.warc", first + second)
-        package.writestr("indexes/index.cdx.gz", gzip.compress(index.encode()), zipfile.ZIP_DEFLATED)
+        package.writestr(
+            "indexes/index.cdx.gz", gzip.compress(index.encode()), zipfile.ZIP_DEFLATED
+        )
         package.writestr("archive/y.warc.gz", b"".join(map(gzip.compress, unindexed)))
         package.writestr("archive/z.warc", response("e", b"", b"five"), zipfile.ZIP_DEFLATED)
     found = sorted(all_records(spark, tmp_path).select("url", "payload").collect())

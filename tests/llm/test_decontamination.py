@@ -77,4 +77,6 @@ def test_query_equals_its_sql_on_the_sample(spark, sample_dir):
             database.execute(f"CREATE VIEW {name} AS FROM '{sample_dir}/{name}.parquet'")
         expected = database.execute(sql.BENCHMARK_CONTAMINATION).fetchall()
     assert any(contaminated for _, contaminated, _, _ in expected)
-    assert in_order(queries.benchmark_contamination(spark, sample_dir).collect()) == in_order(expected)
+    assert in_order(
+        queries.benchmark_contamination(spark, sample_dir).collect()
+    ) == in_order(expected)

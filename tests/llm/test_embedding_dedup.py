@@ -31,7 +31,9 @@ def brute_force(vectors):
 
 
 def found(spark, vectors, descent=Descent()):
-    return sorted(embedding_components(embeddings(spark, enumerate(vectors.tolist())), descent).collect())
+    return sorted(
+        embedding_components(embeddings(spark, enumerate(vectors.tolist())), descent).collect()
+    )
 
 
 def test_dense_groups_chains_and_the_threshold_equal_brute_force(spark, cluster_like, monkeypatch):

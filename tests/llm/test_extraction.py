@@ -13,20 +13,28 @@ from tillhouse.llm.extraction.labeller import BlockLabeller, block_vectors, labe
 from tillhouse.llm.extraction.layouts import Layouts
 from tillhouse.llm.extraction.lstm import BiLSTM
 
-ARTICLE = ["The harbour reopens", *(f"{prose(seed, 20 + 9 * seed)}." for seed in range(5)), "Short."]
+ARTICLE = [
+    "The harbour reopens", *(f"{prose(seed, 20 + 9 * seed)}." for seed in range(5)), "Short."
+]
 BODY = f"<h1>{ARTICLE[0]}</h1>" + "".join(f"<p>{text}</p>" for text in ARTICLE[1:])
 LINKS = "<ul>" + "".join(f"<li><a href='/{w}'>{w}</a></li>" for w in prose(9, 5).split()) + "</ul>"
-REMARKS = "".join(f"<div><div><b>Reader {i}</b></div><p>{prose(20 + i, 30)}.</p></div>" for i in range(3))
+REMARKS = "".join(
+    f"<div><div><b>Reader {i}</b></div><p>{prose(20 + i, 30)}.</p></div>" for i in range(3)
+)
 HAND_MADE = {
     "semantic": f"""<header><h1>Daily News</h1><nav>{LINKS}</nav></header><main><article>
         {BODY.replace("</p>", "</p><div class='adSlot'>Buy boats today</div>", 1)}
-        <section id=comments>{REMARKS}</section></article><aside><p>{prose(7, 60)}.</p></aside></main>
-        <form><p>Get our letter every week.</p><input><button>Go</button></form><footer>Ours</footer>""",
+        <section id=comments>{REMARKS}</section></article>
+        <aside><p>{prose(7, 60)}.</p></aside></main>
+        <form><p>Get our letter every week.</p><input><button>Go</button></form>
+        <footer>Ours</footer>""",
     "classes": f"""<div class=cookie-bar><p>This site keeps cookies to work well.</p></div>
         <div id=menu>{LINKS}</div><div class='wrap has-sidebar'><div class=story>{BODY}</div>
-        <div class=comment-list>{REMARKS}</div><div class=related><h2>More</h2>{LINKS}</div></div>""",
+        <div class=comment-list>{REMARKS}</div>
+        <div class=related><h2>More</h2>{LINKS}</div></div>""",
     "unmarked": f"""<div class=x1>{LINKS}</div><div class=x2><div class=x3>{BODY}</div>
-        <div class=x4><h3>Comments</h3>{REMARKS}</div></div><div class=x5>&copy; 2025 Example</div>""",
+        <div class=x4><h3>Comments</h3>{REMARKS}</div></div>
+        <div class=x5>&copy; 2025 Example</div>""",
     "table": f"<table><tr><td>{LINKS}<td>{BODY}<tr><td>All rights reserved.</table>",
     "bare": BODY,
 }
@@ -40,10 +48,16 @@ def labeller(spark, sample_dir):
 @pytest.mark.parametrize(
     ("page", "expected"),
     [
-        ("<P>a <b>bo</b>ld\n\t one&nbsp;&amp;lt; &#233;<BR>two<p>3 < 4", ["a bold one &lt; é", "two", "3 < 4"]),
+        (
+            "<P>a <b>bo</b>ld\n\t one&nbsp;&amp;lt; &#233;<BR>two<p>3 < 4",
+            ["a bold one &lt; é", "two", "3 < 4"],
+        ),
         ("<title>t</title>a<script>'</p><p>x'</SCRIPT >b<style>p{}</style><!-- <p>c -->", ["ab"]),
         ("<a title='>' href=x>a</a></div></p><![if x]><![odd[b]]><?php ?>c", ["a", "c"]),
-        ("<p hidden>a<p style='display: none'>b<p class=hidden-xs>c<svg/><p>d<svg><g>e</svg>", ["c", "d"]),
+        (
+            "<p hidden>a<p style='display: none'>b<p class=hidden-xs>c<svg/><p>d<svg><g>e</svg>",
+            ["c", "d"],
+        ),
         ("a<script>never closed<p>b", ["a"]),
         ("a<b " + "<b " * 100_000, ["a"]),
         ("<div><i>" * 50_000 + "deep" + "</b>" * 50_000, ["deep"]),
@@ -68,7 +82,9 @@ def test_gradients_equal_finite_differences():
 
     for name, gradient in network.gradients(items, lengths, labels).items():
         step = 1e-6 * chance.normal(size=gradient.shape)
-        assert loss(name, step) - loss(name, -step) == pytest.approx(2 * (gradient * step).sum(), 1e-4)
+        assert loss(name, step) - loss(name, -step) == pytest.approx(
+            2 * (gradient * step).sum(), 1e-4
+        )
 
 
 def test_an_item_sees_both_ends_of_its_own_sequence_and_no_other():
@@ -88,7 +104,9 @@ def test_the_article_is_found_in_layouts_that_the_sample_lacks(labeller, layout)
 def test_held_out_layouts(labeller):
     layouts = Layouts([f"{prose(seed, 3 + seed % 70)}." for seed in range(300)], seed=77)
     blocks, labels = zip(*(labelled_parts(layouts.page()) for _ in range(300)))
-    scores = labeller.network.scores(block_vectors(blocks), np.array([len(page) for page in blocks]))
+    scores = labeller.network.scores(
+        block_vectors(blocks), np.array([len(page) for page in blocks])
+    )
     assert ((scores > 0) == np.concatenate(labels)).mean() > 0.98
 
 
@@ -98,15 +116,22 @@ def test_odd_rows_and_empty_tables(spark, tmp_path, count):
     cases = [(None, ""), ("", ""), ("<p> </p>", ""), (f"<nav>{LINKS}</nav>", "")]
     cases += [(HAND_MADE["semantic"], "\n".join(ARTICLE))] * 3
     cases += [(f"<nav>{LINKS}</nav><article><p>{'<p>'.join(long)}</article>", "\n".join(long))]
-    keys = [(1, None), (2, ""), (None, "u"), (3, "u"), (4, "u"), (4, "u"), (None, None), (4, "v")][:count]
+    keys = [
+        (1, None), (2, ""), (None, "u"), (3, "u"), (4, "u"), (4, "u"), (None, None), (4, "v")
+    ][:count]
     rows = [(*key, page) for key, (page, _) in zip(keys, cases)]
     pages(spark, rows).write.parquet(str(tmp_path / "pages.parquet"))
     expected = [(*key, text, len(text)) for key, (_, text) in zip(keys, cases)]
-    assert in_order(queries.main_text_extraction(spark, str(tmp_path)).collect()) == in_order(expected)
+    assert in_order(
+        queries.main_text_extraction(spark, str(tmp_path)).collect()
+    ) == in_order(expected)
 
 
 def test_query_finds_the_articles_of_the_sample(spark, large_sample_dir):
-    found = {row.page_id: row.text for row in queries.main_text_extraction(spark, large_sample_dir).collect()}
+    found = {
+        row.page_id: row.text
+        for row in queries.main_text_extraction(spark, large_sample_dir).collect()
+    }
     right = 0
     for page in queries.read_table(spark, large_sample_dir, "pages").collect():
         article = page.html.partition("<article>")[2].partition("</article>")[0]

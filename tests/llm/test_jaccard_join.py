@@ -90,7 +90,9 @@ def test_exactly_one_row_of_each_class_stays_with_all_its_columns(spark):
     docs = documents(spark, rows)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert in_order(kept.select("doc_id", "text").collect()) == in_order([(2, a), (None, b), (2, c)])
+    assert in_order(kept.select("doc_id", "text").collect()) == in_order(
+        [(2, a), (None, b), (2, c)]
+    )
 
 
 def test_query_equals_brute_force_on_the_sample(spark, sample_dir):

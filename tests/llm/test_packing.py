@@ -72,7 +72,9 @@ def test_any_vocabulary_works_with_a_full_memory(name):
 def test_first_fit_decreasing_by_hand(spark):
     rows = [(i, "a " * (tokens - 1)) for i, tokens in enumerate([2, 7, 3, 5, 3, 14])]
     packed = pack(token_pieces(documents(spark, rows), VOCABULARY, sequence_length=10), 10)
-    assert sorted(packed.select("sequence_id", "offset", "doc_id", "start", "length").collect()) == [
+    assert sorted(
+        packed.select("sequence_id", "offset", "doc_id", "start", "length").collect()
+    ) == [
         (0, 0, 5, 0, 10),
         (1, 0, 1, 0, 7),
         (1, 7, 2, 0, 3),

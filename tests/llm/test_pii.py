@@ -37,11 +37,17 @@ def assert_base_spans(found, rows):
     expected = []
     for doc_id, text in rows:
         kinds = [
-            [f"{kind}:{m.start()}:{m.end()}" for m in re.finditer(pattern, text or "") if valid(m[0])]
+            [
+                f"{kind}:{m.start()}:{m.end()}"
+                for m in re.finditer(pattern, text or "")
+                if valid(m[0])
+            ]
             for kind, (pattern, valid) in BASE_RULES.items()
         ]
         listed = ",".join(span for spans in kinds for span in spans)
-        expected.append((doc_id, *map(len, kinds), hashlib.sha256(listed.encode()).hexdigest(), listed))
+        expected.append(
+            (doc_id, *map(len, kinds), hashlib.sha256(listed.encode()).hexdigest(), listed)
+        )
     assert in_order(row[:6] for row in found) == in_order(row[:6] for row in expected)
     for row, base in zip(in_order(found), in_order(expected)):
         assert set(base[6].split(",")) - {""} <= set(row[6].split(","))
@@ -103,7 +109,9 @@ def test_null_empty_and_huge_texts_are_redacted(spark):
 def test_base_spans_equal_the_plain_patterns(spark, tmp_path, count):
     chance = random.Random(1)
     parts = [*"a.@+- ()1🙂é\n", "b@c.d", "1.2.", "255", "256", "00000000000007", "4111111111111111"]
-    rows = [(i, "".join(chance.choices(parts, k=30))) for i in range(count)] + odd_documents()[:count]
+    rows = (
+        [(i, "".join(chance.choices(parts, k=30))) for i in range(count)] + odd_documents()[:count]
+    )
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
     assert_base_spans(queries.personal_data_spans(spark, str(tmp_path)).collect(), rows)
 

@@ -29,7 +29,10 @@ def test_each_stage_acts_on_its_own_cases_and_leaves_the_rest(spark, tmp_path):
     copies = [(300, clean[0][1]), (301, f"{clean[1][1]} more")]
     leak, private = (400, f"{prose(400, 300)} {item}"), (500, f"{prose(500, 50)} jo@example.org")
     rows = [*clean, *toxic, *copies, leak, private, *odd_documents()]
-    labels = [(doc_id, int(doc_id >= 200)) for doc_id, _ in (clean + toxic)[::2]] + [(None, 1), (3, None)]
+    labels = (
+        [(doc_id, int(doc_id >= 200)) for doc_id, _ in (clean + toxic)[::2]]
+        + [(None, 1), (3, None)]
+    )
     docs = write_tables(spark, tmp_path, rows, [(1, item)], labels)
 
     repeats = [(9002, ""), (9003, " \n\t "), (None, None), (9008, prose(9008, 60))]

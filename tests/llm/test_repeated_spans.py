@@ -16,7 +16,7 @@ from tillhouse.llm.suffix_order import longest_previous_factors, suffix_array
 
 
 def brute_force(rows, length, keep_first):
-    """``(id, bytes, removed ranges, kept bytes)`` from a count of every window, in the given order."""
+    """``(id, bytes, removed ranges, kept bytes)`` from a look at every window in turn."""
     texts = [(doc_id, (text or "").encode()) for doc_id, text in rows]
     everywhere = Counter(t[i : i + length] for _, t in texts for i in range(len(t) - length + 1))
     before = set()
@@ -42,7 +42,9 @@ def cleaned(spark, rows, **options):
 @given(st.text("ab\0", min_size=6, max_size=60), st.integers(1, 6))
 def test_previous_factors_equal_their_definition(text, depth):
     heads = [text[i : i + depth] for i in range(len(text) - depth + 1)]
-    order, shared = suffix_array(np.frombuffer(text.encode(), np.uint8), np.arange(len(heads)), depth)
+    order, shared = suffix_array(
+        np.frombuffer(text.encode(), np.uint8), np.arange(len(heads)), depth
+    )
     expected = [max([0, *(len(commonprefix([heads[i], h])) for h in heads[:i])]) for i in order]
     assert [heads[i] for i in order] == sorted(heads)
     assert longest_previous_factors(order, shared).tolist() == expected
@@ -91,4 +93,6 @@ def test_query_equals_brute_force_on_the_sample(spark, sample_dir):
         (doc_id, size, size - len(kept), len(removed), hashlib.sha256(kept).hexdigest())
         for doc_id, size, removed, kept in brute_force(docs, 200, keep_first=False)
     )
-    assert in_order(queries.repeated_span_removal(spark, sample_dir).collect()) == in_order(expected)
+    assert in_order(
+        queries.repeated_span_removal(spark, sample_dir).collect()
+    ) == in_order(expected)

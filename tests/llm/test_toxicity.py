@@ -17,7 +17,9 @@ from tillhouse.llm.toxicity.voters import Voters
 
 def scores(spark, folder, rows, labels):
     documents(spark, rows).write.parquet(str(folder / "documents.parquet"))
-    frame(spark, labels, doc_id=pa.int64(), toxic=pa.int32()).write.parquet(str(folder / "labels.parquet"))
+    frame(spark, labels, doc_id=pa.int64(), toxic=pa.int32()).write.parquet(
+        str(folder / "labels.parquet")
+    )
     return in_order(queries.toxicity_scores(spark, str(folder)).collect())
 
 
@@ -63,7 +65,10 @@ def test_without_labels_the_classifier_learns_beyond_its_voters(spark):
 
 
 def test_odd_rows_are_scored_and_held_out_labels_change_nothing(spark, tmp_path):
-    rows = [(i, prose(i, 70) + f" grak{prose(i, 1)} grak{prose(-i, 1)}" * (i % 6 == 0)) for i in range(300)]
+    rows = [
+        (i, prose(i, 70) + f" grak{prose(i, 1)} grak{prose(-i, 1)}" * (i % 6 == 0))
+        for i in range(300)
+    ]
     labels = [(i, int(i % 6 == 0)) for i in range(300)] + [(None, 1), (1, None), (6, 1), (777, 1)]
     found = scores(spark, tmp_path / "true", rows + odd_documents(), labels)
     expected = [(i, held_out(i), int(i % 6 == 0)) for i, _ in rows]
@@ -71,7 +76,9 @@ def test_odd_rows_are_scored_and_held_out_labels_change_nothing(spark, tmp_path)
     assert in_order((i, held, predicted) for i, held, _, predicted in found) == in_order(expected)
     assert all(0 <= score <= 1 for _, _, score, _ in found)
 
-    flipped = [(i, 1 - toxic if toxic is not None and held_out(i) else toxic) for i, toxic in labels]
+    flipped = [
+        (i, 1 - toxic if toxic is not None and held_out(i) else toxic) for i, toxic in labels
+    ]
     again = scores(spark, tmp_path / "flipped", rows + odd_documents(), flipped)
     assert [row[2] for row in again] == pytest.approx([row[2] for row in found], abs=1e-6)
 

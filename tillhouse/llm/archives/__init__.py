@@ -1 +1 @@
-"""Web archives packaged as ZIP files with an index (WACZ): ``writer`` makes and ``reader`` reads them."""
+"""Web archives in indexed ZIP packages (WACZ), made by ``writer`` and read by ``reader``."""

@@ -33,7 +33,8 @@ def payload_digest(payload: Column) -> Column:
 def record_bytes(fields: Mapping[str, object], block: bytes) -> bytes:
     """One record. Fields without a value are left out."""
     lines = "".join(f"{name}: {value}\r\n" for name, value in fields.items() if value is not None)
-    return b"WARC/1.1\r\n%bContent-Length: %d\r\n\r\n%b\r\n\r\n" % (lines.encode(), len(block), block)
+    head = f"WARC/1.1\r\n{lines}Content-Length: {len(block)}\r\n\r\n"
+    return head.encode() + block + b"\r\n\r\n"
 
 
 def unzipped(stream: io.BufferedReader) -> BinaryIO:

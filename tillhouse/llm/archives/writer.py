@@ -26,7 +26,10 @@ from tillhouse.sources.files import Folder, unique_name
 Page = dict[str, Any]
 
 _RECORDS_FILE = "data.warc.gz"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
+_PAGE_LIST = b'{"format": "json-pages-1.0", "id": "pages", "title": "Pages"}\n'
 _UNSAFE_IN_URL = re.compile(r"[\x00-\x20\x7f]")
 _HOST_AND_REST = re.compile(r"(?:[^/:]*://)?(?:www\.)?([^/?#]*)([^#]*)")
 
@@ -45,10 +48,11 @@ def archive_pages(
 ) -> DataFrame:
     """Write one record per row into new packages in ``folder``; returns each ``package`` made.
 
-    Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the smallest id is a
-    ``response`` and the others are a ``revisit`` of it. Null ids come last, and rows that tie for the
-    smallest are the same capture: each is written as a response. A null page is an empty payload, a
-    null address is left out, and spaces and control characters in one are percent-encoded.
+    Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the smallest id is
+    a ``response`` and the others are a ``revisit`` of it. Null ids come last, and rows that tie for
+    the smallest are the same capture: each is written as a response. A null page is an empty
+    payload, a null address is left out, and spaces and control characters in one are
+    percent-encoded.
 
     Each task streams its own packages, and starts a new one after ``package_bytes`` or
     ``package_records``. A package gets its name only once it is whole, and a task that is run again
@@ -76,12 +80,15 @@ def archive_pages(
         for number, first in enumerate(waiting):
             location = f"{prefix}-{TaskContext.get().partitionId():06}-{number:03}.wacz"
             index = []
-            records = _records(chain([first], waiting), captured, index, package_bytes, package_records)
+            records = _records(
+                chain([first], waiting), captured, index, package_bytes, package_records
+            )
             _write_package(location, records, index)
             yield {"package": [location], "records": [len(index)]}
 
     marked = rows.join(stored_lookup(originals, "originals"), "digest", "left")
-    return stored(map_partitions(marked, write_packages, "package string, records long"), "packages")
+    written = map_partitions(marked, write_packages, "package string, records long")
+    return stored(written, "packages")
 
 
 def _write_package(location: str, records: Iterable[bytes], index: list[bytes]) -> None:
@@ -89,7 +96,10 @@ def _write_package(location: str, records: Iterable[bytes], index: list[bytes])
     files, path = file_system(location)
     draft, resources = f"{path}.{unique_name()}.draft", []
     files.create_dir(path.rpartition("/")[0])
-    with files.open_output_stream(draft, None, 1 << 20) as out, zipfile.ZipFile(out, "w") as package:
+    with (
+        files.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream,
+        zipfile.ZipFile(stream, "w") as package,
+    ):
 
         def add(name: str, parts: Iterable[bytes]) -> None:
             digest, size = hashlib.sha256(), 0
@@ -102,7 +112,7 @@ def _write_package(location: str, records: Iterable[bytes], index: list[bytes])
 
         add(f"archive/{_RECORDS_FILE}", records)
         add("indexes/index.cdxj", sorted(index))
-        add("pages/pages.jsonl", [b'{"format": "json-pages-1.0", "id": "pages", "title": "Pages"}\n'])
+        add("pages/pages.jsonl", [_PAGE_LIST])
         about = {"profile": "data-package", "wacz_version": "1.1.1", "resources": resources}
         package.writestr("datapackage.json", json.dumps(about))
     files.move(draft, path)

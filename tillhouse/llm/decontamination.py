@@ -48,8 +48,8 @@ def contamination(
 ) -> DataFrame:
     """One row per input row: its id and the ``items`` it holds, as ``(item_id, containment)``.
 
-    The list is in the order of the items' ids and empty for a clean document, as for a null or empty
-    one. Rows with a null or repeated id are each judged by their own text.
+    The list is in the order of the items' ids and empty for a clean document, as for a null or
+    empty one. Rows with a null or repeated id are each judged by their own text.
     """
     texts = texts_of(docs, id_col, text_col)
     return (
@@ -77,7 +77,7 @@ def _held_items(texts: DataFrame, benchmark: Benchmark) -> DataFrame:
         .collect()
     )
     suspects = stored_lookup(_suspects(texts, items, partitions, benchmark), "suspects")
-    suspect_texts = texts.select(row_key(), "text").join(suspects, "row_key", "left_semi").distinct()
+    suspected = texts.select(row_key(), "text").join(suspects, "row_key", "left_semi").distinct()
 
     def distinct_shingles(words: Column, width: int) -> Column:
         return F.array_distinct(_shingles(words, F.lit(width), benchmark, _phrase))
@@ -88,7 +88,7 @@ def _held_items(texts: DataFrame, benchmark: Benchmark) -> DataFrame:
         F.col("item.id").alias("item_id"), (F.col("count") / F.col("size")).alias("containment")
     )
     held = (
-        suspect_texts.select("row_key", own)
+        suspected.select("row_key", own)
         .join(stored_lookup(wanted, "item-shingles"), "shingle")
         .groupBy("row_key", "item", "size", "needed")
         .count()
@@ -141,7 +141,8 @@ def _suspects(
             if partition.width == width
         )
         hashes = _shingles(words, F.lit(width), benchmark, F.xxhash64)
-        return let(F.array_max(F.array(*cut_offs)), lambda cut: F.filter(hashes, lambda h: h <= cut))
+        highest = F.array_max(F.array(*cut_offs))
+        return let(highest, lambda cut_off: F.filter(hashes, lambda value: value <= cut_off))
 
     least_hits = F.size("sketch") - (F.col("size") - F.col("needed"))
     index = items.select("item", least_hits.alias("least_hits"), F.explode("sketch").alias("hash"))

@@ -1,10 +1,11 @@
 """Near duplicates among embeddings, by NN-descent (Dong, Charikar and Li, 2011).
 
-Each distinct vector keeps a short list of its nearest known neighbours. Random hyperplane cells give
-the first lists. Then, round by round, the neighbours of each vector are introduced to each other. A
-list whose entries all pass the threshold is saturated, and is doubled. Vectors that saturate even the
-longest list are compared exactly, in tiles, with all others of their kind that they have met, so a
-list's length never limits the links. An audit against brute force decides whether to search on.
+Each distinct vector keeps a short list of its nearest known neighbours. Random hyperplane cells
+give the first lists. Then, round by round, the neighbours of each vector are introduced to each
+other. A list whose entries all pass the threshold is saturated, and is doubled. Vectors that
+saturate even the longest list are compared exactly, in tiles, with all others of their kind that
+they have met, so a list's length never limits the links. An audit against brute force decides
+whether to search on.
 """
 
 import math
@@ -43,9 +44,10 @@ _AUDIT_BYTES = 1 << 18
 class Descent:
     """Lists grow from ``neighbours`` to ``max_neighbours`` entries.
 
-    An attempt seeds them from ``tables`` random partitions into cells of about ``cell_size`` and runs
-    until a round adds less than the share ``settled`` of the links. The next attempt, with twice the
-    tables, follows if ``audit_vectors`` sampled vectors have less than ``recall`` of their true links.
+    An attempt seeds them from ``tables`` random partitions into cells of about ``cell_size`` and
+    runs until a round adds less than the share ``settled`` of the links. The next attempt, with
+    twice the tables, follows if ``audit_vectors`` sampled vectors have less than ``recall`` of
+    their true links.
     """
 
     threshold: float = 0.9
@@ -149,7 +151,8 @@ def _cells(nodes: DataFrame, descent: Descent, bits: int, attempt: int) -> DataF
         sides = units @ chance.standard_normal((units.shape[1], tables * bits)) > 0
         code = sides.reshape(len(units), tables, bits) @ (1 << np.arange(bits, dtype=np.uint64))
         cell = arrays.mixed(salts + lengths.astype(np.uint64)[:, None]) + code
-        return {"group": cell.view(np.int64).ravel(), "node": batch["node"].to_numpy().repeat(tables)}
+        node = batch["node"].to_numpy()
+        return {"group": cell.view(np.int64).ravel(), "node": node.repeat(tables)}
 
     return map_batches(nodes.select("node", "vector"), hash_into_cells, "group long, node long")
 
@@ -193,9 +196,8 @@ def _improved(
         entries = entries.union(lists.select("node", "other", "cosine", F.lit(False)))
 
     link = F.col("cosine") >= descent.threshold
-    lists, measured = stored_measured(
-        _best(entries, descent), "lists", links=F.count_if(link), new=F.count_if(link & F.col("new"))
-    )
+    counts = {"links": F.count_if(link), "new": F.count_if(link & F.col("new"))}
+    lists, measured = stored_measured(_best(entries, descent), "lists", **counts)
     return lists, (measured["new"] or 0) / (measured["links"] or 1)
 
 
@@ -241,7 +243,7 @@ def _proposals(batch: pa.RecordBatch, offsets: np.ndarray, descent: Descent) ->
 
 
 def _links(lists: DataFrame, cells: DataFrame, nodes: DataFrame, descent: Descent) -> DataFrame:
-    """The links in the lists, except that those between overflowing vectors are counted in tiles."""
+    """The links in the lists, but those between overflowing vectors are counted in tiles."""
     edges = lists.where(F.col("cosine") >= descent.threshold).select("node", "other")
     edges = edges.union(edges.select("other", "node")).distinct()
     dense = lists.where("overflows").select("node", "overflows").distinct()
@@ -260,8 +262,9 @@ def _links(lists: DataFrame, cells: DataFrame, nodes: DataFrame, descent: Descen
 
 
 def _audited_recall(nodes: DataFrame, links: DataFrame, descent: Descent) -> float:
-    """Compare sampled vectors with all others: the mean share of their true links that was found."""
-    sample = bounded_sample(nodes, descent.audit_vectors, "content").select("node", "vector").toArrow()
+    """Compare sampled vectors with all others: the mean share of their links that was found."""
+    drawn = bounded_sample(nodes, descent.audit_vectors, "content")
+    sample = drawn.select("node", "vector").toArrow()
     if not len(sample):
         return 1.0
     shared = nodes.sparkSession.sparkContext.broadcast(sample.combine_chunks().to_batches()[0])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with the value computed once. Inside a lambda it would be once per element."""
+    """``body(value)`` with the value computed once, not once per element of an inner lambda."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 

@@ -1,9 +1,9 @@
 """A Jaccard self-join on word shingles: a MinHash LSH forest, then exact verification.
 
 After Bawa, Condie and Ganesan, "LSH Forest" (2005). Each tree is a prefix trie of MinHash labels,
-kept as rows sorted by their path. Similar texts share long prefixes. The prefix that has to match is
-shortened until a pair at the threshold is found with the target recall, and then, wherever the trie
-is sparse, further still. Texts that share such a prefix in any tree are compared exactly.
+kept as rows sorted by their path. Similar texts share long prefixes. The prefix that has to match
+is shortened until a pair at the threshold is found with the target recall, and then, wherever the
+trie is sparse, further still. Texts that share such a prefix in any tree are compared exactly.
 """
 
 from collections.abc import Callable
@@ -26,7 +26,7 @@ from tillhouse.llm.runtime import (
     texts_of,
     working_space,
 )
-from tillhouse.llm.tiles import linked_classes, verified_links
+from tillhouse.llm.tiles import GROUPS, linked_classes, verified_links
 from tillhouse.operators.joins import skew_join
 
 _SIGNED = "id long, text_hash long, content binary, weight long, paths binary"
@@ -40,7 +40,8 @@ _SHINGLES_AT_ONCE = 4096
 class Forest:
     """``recall`` is the least chance to find a pair at ``threshold``; closer pairs do better.
 
-    A prefix is shortened up to ``extra_levels`` beyond that while at most ``sparse_texts`` share it.
+    A prefix is shortened up to ``extra_levels`` beyond that while at most ``sparse_texts`` share
+    it.
     """
 
     threshold: float = 0.8
@@ -67,8 +68,8 @@ class Forest:
         """For each text a hash of its words, and its paths: per tree, the tree and its labels."""
         shingles, offsets = arrays.shingle_hashes(batch["text"], self.shingle_words)
         short = (shingles >> 32).astype(np.uint32)
-        shape = self.trees, self.depth
-        factors = np.random.default_rng(self.seed).integers(1 << 32, size=shape, dtype=np.uint32) | 1
+        chance = np.random.default_rng(self.seed)
+        factors = chance.integers(1 << 32, size=(self.trees, self.depth), dtype=np.uint32) | 1
         paths = np.empty((len(batch), self.trees, 1 + self.depth), _LABEL)
         paths[:, :, 0] = np.arange(self.trees)
         for (tree, level), factor in np.ndenumerate(factors):
@@ -122,13 +123,13 @@ def jaccard_classes(
 ) -> DataFrame:
     """Link documents whose sets of word shingles have at least the forest's Jaccard similarity.
 
-    Each input row gives one row: its id, ``n_links`` (other rows linked directly), ``class_id`` (the
-    smallest id that links reach) and ``kept`` (whether it is that first document).
+    Each input row gives one row: its id, ``n_links`` (other rows linked directly), ``class_id``
+    (the smallest id that links reach) and ``kept`` (whether it is that first document).
 
     Words are what stands between white space, in lower case. A text with too few words is a single
     shingle, so null, empty and blank texts are copies of each other. Rows with one id are separate
-    documents; a hash of the text decides which comes first, and null ids come last. Rows equal in id
-    and text link with each other and get equal results.
+    documents; a hash of the text decides which comes first, and null ids come last. Rows equal in
+    id and text link with each other and get equal results.
     """
     classes = _classes(texts_of(docs, id_col, text_col), forest)
     return classes.select(F.col("id").alias(id_col), "class_id", "n_links", "kept")
@@ -139,14 +140,17 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each class of ``jaccard_classes``, with all its columns."""
     firsts = _classes(texts_of(docs, id_col, text_col), forest).where("kept").select(row_key())
-    rows = docs.select(row_key_of(docs, id_col, text_col).alias("row_key"), F.struct("*").alias("row"))
+    key = row_key_of(docs, id_col, text_col)
+    rows = docs.select(key.alias("row_key"), F.struct("*").alias("row"))
     return _once(rows, F.to_json("row")).join(firsts, "row_key", "left_semi").select("row.*")
 
 
 def _classes(texts: DataFrame, forest: Forest) -> DataFrame:
     place = F.struct(F.col("id").isNull().alias("unnamed"), row_key())
     path_bytes = (1 + forest.depth) * _LABEL.itemsize
-    paths = (F.substring("paths", 1 + tree * path_bytes, path_bytes) for tree in range(forest.trees))
+    paths = (
+        F.substring("paths", 1 + tree * path_bytes, path_bytes) for tree in range(forest.trees)
+    )
 
     with working_space(texts.sparkSession, "jaccard-classes") as keep:
         signed = stored(map_batches(texts, forest.sign, _SIGNED), "signed")
@@ -161,7 +165,7 @@ def _classes(texts: DataFrame, forest: Forest) -> DataFrame:
             .repartitionByRange("path", "node")
             .sortWithinPartitions("path", "node")
         )
-        groups = stored(map_batches(tries, forest.ascend, "group long, node long, weight long"), "met")
+        groups = stored(map_batches(tries, forest.ascend, GROUPS), "groups")
         wanted = nodes.join(groups, "node", "left_semi").select("first.row_key", "node", "copies")
         payloads = _once(texts.select(row_key(), F.col("text").alias("payload")), F.col("row_key"))
         payloads = payloads.join(wanted, "row_key").drop("row_key")

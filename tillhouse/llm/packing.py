@@ -66,7 +66,7 @@ def token_pieces(
                 "start": start,
                 "length": length,
                 "doc_tokens": doc_tokens[doc],
-                "ids": binary_array(closed.astype("<u4", copy=False), offsets_of(length) * ID_BYTES),
+                "ids": binary_array(np.asarray(closed, "<u4"), offsets_of(length) * ID_BYTES),
             }
 
     key = F.xxhash64("id", "text_hash", F.lit(seed)).alias("key")
@@ -89,8 +89,9 @@ def _draw(key: int, seen: Counter) -> int:
 def pack(pieces: DataFrame, sequence_length: int = SEQUENCE_LENGTH) -> DataFrame:
     """Give each piece a ``sequence_id`` and its ``offset`` there, gapless from 0.
 
-    Needs the columns ``group`` and ``length`` and carries all others along, so drop ``ids`` first if
-    only the plan is wanted. Pieces of equal length are taken in the order of their other columns.
+    Needs the columns ``group`` and ``length`` and carries all others along, so drop ``ids`` first
+    if only the plan is wanted. Pieces of equal length are taken in the order of their other
+    columns.
     """
     ship_package(pieces.sparkSession)
     pieces = pieces.drop(*_PLACE)

@@ -1 +1 @@
-"""Finding and redacting personal data: ``candidates`` proposes spans and ``detector`` selects them."""
+"""Personal data: ``candidates`` proposes spans, and ``detector`` selects and redacts them."""

@@ -21,7 +21,7 @@ _TREES = "array<struct<questions:array<array<int>>,leaves:array<double>>>"
 
 @dataclass(frozen=True)
 class Tree:
-    """Each question ``(feature, bound)`` asks if the feature is above the bound, and gives one bit."""
+    """Each question ``(feature, bound)`` gives one bit: is the feature above the bound?"""
 
     questions: list[tuple[int, int]]
     leaves: list[float]
@@ -86,7 +86,8 @@ def _grown(
         return (r**2 / (c + ridge) + (r[:, -1:] - r) ** 2 / (c[:, -1:] - c + ridge)).sum(axis=0)
 
     for _ in range(depth):
-        feature, bound = divmod(int(np.argmax([gains(column) for column in features.T])), int(values))
+        best = np.argmax([gains(column) for column in features.T])
+        feature, bound = divmod(int(best), int(values))
         leaf = 2 * leaf + (features[:, feature] > bound)
         questions.append((feature, bound))
     sums, weights = (np.bincount(leaf, each, 1 << depth) for each in (residuals, curvatures))

@@ -14,9 +14,9 @@ from tillhouse.llm.expressions import let, running
 
 KINDS = ("email", "ip", "card", "phone", "iban", "ssn")
 
-_CANDIDATES = (
-    "array<struct<kind:string,base:boolean,start:int,end:int,value:string,before:string,after:string>>"
-)
+_CANDIDATES = """array<struct<
+    kind string, base boolean, start int, end int, value string, before string, after string
+>>"""
 _CONTEXT = 32
 
 
@@ -24,7 +24,8 @@ _CONTEXT = 32
 class Generator:
     """A pattern for one kind. It is run only on texts that hold its ``sign``, as every match does.
 
-    A match of a ``base`` pattern that passes its kind's check is personal data whatever surrounds it.
+    A match of a ``base`` pattern that passes its kind's check is personal data whatever surrounds
+    it.
     """
 
     kind: str
@@ -67,8 +68,8 @@ GENERATORS = (
     Generator("iban", _DIGIT, r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?(?!\w)"),
 )
 
-# Words that tend to come before each kind, and before numbers that are nobody's, in English, German,
-# French and Spanish.
+# Words that tend to come before each kind, and before numbers that are nobody's, in English,
+# German, French and Spanish.
 CUES = {
     "email": "mail|write|contact|kontakt|courriel|correo",
     "ip": "ip|host|client|server|address|adresse|dirección",
@@ -125,7 +126,7 @@ def well_formed(candidate: Column) -> Column:
     kind, value = candidate["kind"], candidate["value"]
     digits = _digits(value)
     octets = F.regexp_extract_all(value, F.lit("[0-9]+"), 0)
-    in_range = F.forall(octets, lambda octet: F.coalesce(octet.try_cast("int") <= 255, F.lit(False)))
+    in_range = F.forall(octets, lambda octet: (octet.try_cast("int") <= 255).eqNullSafe(True))
     return (
         F.when(kind == "email", value.rlike(rf"(?:{_AT}| at ).*(?:\.|dot)"))
         .when(value.contains(":"), value.contains("::") | (_count(value, ":") == 7))

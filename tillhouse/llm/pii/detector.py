@@ -1,7 +1,8 @@
 """Selecting personal data among candidate spans, with boosted trees and calibrated thresholds.
 
-A fitted detector is one column expression: no Python runs on the executors, nothing is shuffled, and
-each row is judged by its own text whatever its other columns hold. A null or empty text has no spans.
+A fitted detector is one column expression: no Python runs on the executors, nothing is shuffled,
+and each row is judged by its own text whatever its other columns hold. A null or empty text has no
+spans.
 """
 
 from dataclasses import dataclass
@@ -22,7 +23,7 @@ from tillhouse.llm.runtime import bounded_sample, or_empty, stored
 
 @dataclass(frozen=True)
 class Detector:
-    """A candidate's chance is ``sigmoid(slope * margin + shift)``; each kind has its own threshold."""
+    """A candidate's chance is ``sigmoid(slope * margin + shift)``; thresholds go by kind."""
 
     trees: BoostedTrees
     slope: float
@@ -30,12 +31,14 @@ class Detector:
     thresholds: dict[str, float]
 
     @classmethod
-    def fit(cls, examples: DataFrame, max_candidates: int = 100_000, miss_cost: float = 2.0) -> Self:
+    def fit(
+        cls, examples: DataFrame, max_candidates: int = 100_000, miss_cost: float = 2.0
+    ) -> Self:
         """Learn from each ``text`` and its true ``spans``, given as ``(kind, start, end)``.
 
         At most ``max_candidates`` candidates are drawn. Those of seven texts in ten fit the trees,
-        and the others calibrate them and set the thresholds, where a miss weighs ``miss_cost`` times
-        as much as a needless redaction.
+        and the others calibrate them and set the thresholds, where a miss weighs ``miss_cost``
+        times as much as a needless redaction.
         """
         one = F.col("candidate")
         true = F.exists("spans", lambda span: _place(span) == _place(one))
@@ -68,9 +71,9 @@ class Detector:
     def spans(self, text: Column) -> Column:
         """The personal data in a text, as ``(start, end, kind, base, chance)`` in order of start.
 
-        Offsets are code points, the end exclusive. ``base`` spans are the well-formed matches of the
-        base patterns; they always stay, with a chance of 1. Another candidate is added if its chance
-        reaches its kind's threshold and it doesn't lie within a span that is already there.
+        Offsets are code points, the end exclusive. ``base`` spans are the well-formed matches of
+        the base patterns; they always stay, with a chance of 1. Another candidate is added if its
+        chance reaches its kind's threshold and it doesn't lie within a span that is already there.
         """
         threshold = F.create_map(*(F.lit(x) for pair in self.thresholds.items() for x in pair))
 
@@ -107,7 +110,7 @@ class Detector:
         return let(F.sort_array(likely), outermost)
 
     def redacted(self, text: Column) -> Column:
-        """The text with a mark such as ``[EMAIL]`` for each run of overlapping spans; null stays."""
+        """The text with a mark such as ``[EMAIL]`` for each span or overlapping run; null stays."""
 
         def rewritten(spans: Column, characters: Column) -> Column:
             # Slicing the string itself would walk it from its start for every span.
@@ -115,7 +118,9 @@ class Detector:
                 start = F.coalesce(span["start"], F.size(characters))
                 between = F.transform(F.sequence(covered, start - 1), lambda at: characters[at])
                 mark = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
-                return F.concat_ws("", F.when(start > covered, between), F.when(start >= covered, mark))
+                return F.concat_ws(
+                    "", F.when(start > covered, between), F.when(start >= covered, mark)
+                )
 
             return F.concat_ws("", F.zip_with(spans, _covered_before(spans["end"]), piece))
 

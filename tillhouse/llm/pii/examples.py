@@ -15,16 +15,20 @@ from tillhouse.llm.pii.candidates import COUNTER_CUES, CUES, KINDS
 
 EXAMPLES = "text string, spans array<struct<kind:string,start:int,end:int>>"
 
-# In a shape, # is a digit, N a digit from 2, H a hex digit, W a word, O an octet, and L a Luhn digit.
+# In a shape, # is a digit, N one from 2, H a hex digit, W a word, O an octet and L a Luhn digit.
 PERSONAL_SHAPES = {
     "email": ("W.W@W.W", "Wü@W.W", "W@Wé.W", "W [at] W [dot] W", "W(at)W.W", "W at W dot W"),
-    "ip": ("O.O.O.O", "O[.]O[.]O[.]O", "2HHH:HHH::H", "fe80::HHH:HHHH:HH", "2HHH:HHH:H:H:HH:H:HHH:H"),
+    "ip": (
+        "O.O.O.O", "O[.]O[.]O[.]O", "2HHH:HHH::H", "fe80::HHH:HHHH:HH", "2HHH:HHH:H:H:HH:H:HHH:H"
+    ),
     "card": ("4##############L", "5### #### #### ###L", "4###.####.####.###L", "37##-######-####L"),
     "phone": (
         *("+1 (N##) N##-####", "+N# ### #######", "(N##) N##-####", "N##-N##-####", "N##.N##.####"),
         *("0N ## ## ## ##", "0N# #######", "0N## ### ####", "(0N#) #### ####"),
     ),
-    "iban": ("DE00 #### #### #### #### ##", "ES00####################", "GB00 ABCD #### #### #### ##"),
+    "iban": (
+        "DE00 #### #### #### #### ##", "ES00####################", "GB00 ABCD #### #### #### ##"
+    ),
     "ssn": ("1##-N#-N###", "4##-N#-N###"),
 }
 # These are personal after a cue of their kind, and not otherwise.
@@ -32,13 +36,14 @@ AMBIGUOUS_SHAPES = {
     "phone": ("N#########", "0N#########", "N## ### ###"),
     "ssn": ("1##N#N###", "5##N#N###"),
 }
-HARMLESS_SHAPES = (
-    *("20##-0N-1#", "1#.0N.20##", "20##-1#-2# 1#:3#", "19##-20##", "1#:2#:3#", "N#-N##", "N# N# N# N#"),
-    *("N#.###.###", "N# ### ### ###", "N##.##", "N#.########", "N###", "N#", "1#########", "N.#.##"),
-    *("978-#-###-#####-#", "1############", "N###############", "N###-####-####-####", "N##-##-###"),
-    *("N### #### #### #### #### ####", "HH:HH:HH:HH:HH:HH", "a::b", "W@W", "XK##AB########", "9##.O.O.O"),
-    *("HHHHHHHH-####-####-####-############", "W-N##-###-####", "W/N#########", "N##-###-####-W"),
-)
+HARMLESS_SHAPES = {
+    "date or time": ("20##-0N-1#", "1#.0N.20##", "20##-1#-2# 1#:3#", "1#:2#:3#", "1#########"),
+    "range or list": ("19##-20##", "N#-N##", "N# N# N# N#", "N### #### #### #### #### ####"),
+    "amount": ("N#.###.###", "N# ### ### ###", "N##.##", "N#.########", "N###", "N#"),
+    "code": ("978-#-###-#####-#", "1############", "N###############", "N###-####-####-####"),
+    "part of a name": ("W-N##-###-####", "W/N#########", "N##-###-####-W", "XK##AB########"),
+    "technical": ("N.#.##", "9##.O.O.O", "HH:HH:HH:HH:HH:HH", "a::b", "W@W", "HHHHHHHH-####-####"),
+}
 
 
 def made_up_examples(spark: SparkSession, count: int = 1500, seed: int = 0) -> DataFrame:
@@ -65,8 +70,8 @@ def _mention(chance: Random) -> tuple[str, str | None, str]:
     """The words that lead up to a value, its kind if it is personal, and the value."""
 
     def lead(cues: str, share: float) -> str:
-        cue = chance.choice(cues.split("|")) + chance.choice((": ", " ", ". ", f" {_word(chance)} "))
-        return cue if chance.random() < share else ""
+        ending = chance.choice((": ", " ", ". ", f" {_word(chance)} "))
+        return chance.choice(cues.split("|")) + ending if chance.random() < share else ""
 
     case = chance.random()
     if case < 0.4:
@@ -79,7 +84,8 @@ def _mention(chance: Random) -> tuple[str, str | None, str]:
             return lead(CUES[kind], 1), kind, value
         return lead(COUNTER_CUES, 0.5), None, value
     any_cue = "|".join((COUNTER_CUES, chance.choice(tuple(CUES.values()))))
-    return lead(any_cue, 0.4), None, _value(chance.choice(HARMLESS_SHAPES), chance)
+    shapes = chance.choice(tuple(HARMLESS_SHAPES.values()))
+    return lead(any_cue, 0.4), None, _value(chance.choice(shapes), chance)
 
 
 def _value(shape: str, chance: Random) -> str:

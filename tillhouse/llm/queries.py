@@ -104,17 +104,20 @@ def web_archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Both are worked out from the bytes that were read, for a revisit from those of its response.
     """
+    pages = read_table(spark, data_dir, "pages")
+    size = F.length("payload").cast("long").alias("payload_bytes")
+    payload = F.struct(size, payload_digest(F.col("payload")).alias("payload_digest"))
     with working_space(spark, "archived-pages") as keep:
-        packages = archive_pages(read_table(spark, data_dir, "pages"), scratch_path(spark, "archive"))
-        size = F.length("payload").cast("long").alias("payload_bytes")
-        payload = F.struct(size, payload_digest(F.col("payload")).alias("payload_digest"))
+        packages = archive_pages(pages, scratch_path(spark, "archive"))
         records = read_records(read_index(packages)).select(
             "page_id", "record_id", "record_type", "refers_to", payload.alias("payload")
         )
-        resolved = with_originals(stored(records, "records"), "page_id", "payload").withColumns(
-            {"payload": F.coalesce("original.payload", "payload"), "refers_to": F.col("original.page_id")}
+        return keep(
+            with_originals(stored(records, "records"), "page_id", "payload")
+            .withColumn("payload", F.coalesce("original.payload", "payload"))
+            .withColumn("refers_to", F.col("original.page_id"))
+            .select("page_id", "payload.*", "record_type", "refers_to")
         )
-        return keep(resolved.select("page_id", "payload.*", "record_type", "refers_to"))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -140,7 +140,7 @@ def map_groups(
     work: Callable[[pa.RecordBatch, np.ndarray], Iterable[Columns]],
     schema: str,
 ) -> DataFrame:
-    """Work on groups of bounded size, many at a time, which suits small ones better than a call each.
+    """Work on groups of bounded size, many at a time, which for small ones beats a call each.
 
     The first column of ``order`` is the group's number, and the others sort its rows. ``work`` gets
     a batch of whole groups and the offsets between them.

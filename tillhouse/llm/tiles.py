@@ -21,6 +21,7 @@ from tillhouse.operators.joins import skew_join
 # Given payloads, a function that tells for two ranges of them which pairs are linked.
 Comparer = Callable[[pa.Array], Callable[[slice, slice], np.ndarray]]
 
+GROUPS = "group long, node long, weight long"
 LINKS = "node long, links long, peer long"
 
 
@@ -39,9 +40,8 @@ def verified_links(
 
     def compare_tiles(batch: pa.RecordBatch, tiles: np.ndarray) -> Iterator[Columns]:
         linked = comparer(batch["payload"])
-        node, copies, guest, bundle = (
-            batch[name].to_numpy(zero_copy_only=False) for name in ("node", "copies", "guest", "bundle")
-        )
+        node, copies = batch["node"].to_numpy(), batch["copies"].to_numpy()
+        guest, bundle = batch["guest"].to_numpy(), batch["bundle"].to_numpy()
         links, peer = np.zeros(len(batch), np.int64), np.arange(len(batch))
         for begin, end in pairwise(tiles):
             guests = end - int(guest[begin:end].sum())

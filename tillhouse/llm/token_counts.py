@@ -34,7 +34,9 @@ class BoundaryRule(StrEnum):
 def paragraphs(text_col: str) -> Column:
     """Sections that are a text's lines with the breaks after them: a ``lead``, then ``body``."""
     lines = F.regexp_extract_all(or_empty(F.col(text_col)), F.lit(r"[^\n]+\n*|\n+"), 0)
-    return F.transform(lines, lambda line, i: _section(F.when(i == 0, "lead").otherwise("body"), line))
+    return F.transform(
+        lines, lambda line, i: _section(F.when(i == 0, "lead").otherwise("body"), line)
+    )
 
 
 def fields(*columns: str, separator: str = "\n") -> Column:
@@ -64,7 +66,8 @@ def attribute_tokens(
     add up to ``doc_tokens``. ``n_crossing`` counts the tokens shared with another section.
 
     An empty or null section has no tokens. A document without sections, such as an empty or null
-    text, gets one unnamed empty section. Rows with a null or repeated id are counted like any other.
+    text, gets one unnamed empty section. Rows with a null or repeated id are counted like any
+    other.
     """
     rule = BoundaryRule(rule)
 

@@ -1 +1 @@
-"""Toxicity by weak supervision: ``voters`` vote, a ``label_model`` weighs them, a ``classifier`` learns."""
+"""Toxicity: ``voters`` vote, a ``label_model`` weighs them and a ``classifier`` learns from it."""

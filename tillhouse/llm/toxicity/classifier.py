@@ -1,7 +1,8 @@
 """A linear toxicity classifier, trained on the posterior labels of a weak-supervision label model.
 
 1. If some texts are labelled, the terms that mark the toxic ones become further lexicon voters.
-2. All voters vote on the whole corpus, and the label model is fitted to the counts of vote patterns.
+2. All voters vote on the whole corpus, and the label model is fitted to the counts of vote
+   patterns.
 3. A sample of the corpus gets the model's posterior as its label. Logistic regression on term rates
    learns from it, also terms that no voter knows.
 """
@@ -31,7 +32,9 @@ from tillhouse.llm.toxicity.terms import Words, telling_terms
 from tillhouse.llm.toxicity.voters import Voters
 from tillhouse.sources.scratch import scratch_scope
 
-_MINED_LEXICONS = 4
+# The row, column and value of each entry of a sparse matrix.
+Entries = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 _COPY_MARKS = 4
 
 
@@ -63,10 +66,10 @@ class ToxicityClassifier:
     ) -> Self:
         """Learn from a corpus and, optionally, 0 or 1 ``labels`` for some of its ids.
 
-        Terms are mined from at most ``max_labelled`` labelled texts, and the classifier is fitted on
-        at most ``max_training`` texts; each step adds at most ``max_terms`` terms. The label model sees
-        every document. Labels with a null id or value are ignored, and repeated ones averaged. A corpus
-        that is empty or has nothing toxic gives a classifier that finds nothing.
+        Terms are mined from at most ``max_labelled`` labelled texts, and the classifier is fitted
+        on at most ``max_training`` texts; each step adds at most ``max_terms`` terms. The label
+        model sees every document. Labels with a null id or value are ignored, and repeated ones
+        averaged. A corpus that is empty or has nothing toxic gives a classifier that finds nothing.
         """
         texts = texts_of(docs, id_col, text_col)
         with scratch_scope(docs.sparkSession):
@@ -77,23 +80,18 @@ class ToxicityClassifier:
                 known = keys.join(given.toDF("id", "toxic").dropna(), "id")
                 known = known.groupBy("text_hash").agg(F.avg("toxic").alias("toxic"))
                 labelled = _varied_sample(texts, known, max_labelled)
-                mined = telling_terms(labelled, max_terms)
-                dealt = {f"mined_{i}": mined[i::_MINED_LEXICONS] for i in range(_MINED_LEXICONS)}
-                voters = replace(voters, lexicons={**voters.lexicons, **dealt})
+                voters = voters.with_mined(telling_terms(labelled, max_terms))
                 voted_on = voted_on.union(labelled.select("text", F.round("toxic")))
             label_model = _label_model(voted_on, voters)
 
-            def label_by_posterior(batch: pa.RecordBatch) -> Columns:
-                return {"text": batch["text"], "toxic": label_model.posterior(voters.votes(batch["text"]))}
-
             sample = _varied_sample(texts, keys.select("text_hash").distinct(), max_training)
-            sample = stored(map_batches(sample, label_by_posterior, "text string, toxic double"), "weak")
-            found = telling_terms(sample, max_terms)
-            terms = voters.terms + [term for term in found if not term.startswith(tuple(voters.terms))]
+            sample = stored(_weakly_labelled(sample, voters, label_model), "weak-labels")
+            found, old = telling_terms(sample, max_terms), tuple(voters.terms)
+            terms = [*old, *(term for term in found if not term.startswith(old))]
             return cls(voters, label_model, terms, np.zeros(len(terms) + 3))._trained(sample)
 
     def score(self, text: Column) -> Column:
-        """The chance, from 0 to 1, that a whole text is toxic. A null text scores as an empty one."""
+        """The chance, from 0 to 1, that a whole text is toxic. A null scores as an empty text."""
         ship_package(SparkSession.active())
 
         @F.arrow_udf("double")
@@ -103,8 +101,7 @@ class ToxicityClassifier:
 
         return toxicity(or_empty(text))
 
-    def _features(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Row, column and value of the entries of a sparse matrix."""
+    def _features(self, texts: pa.Array) -> Entries:
         words, rows = Words.of(texts), np.arange(len(texts))
         text, term, count = words.hits(self.terms)
         rate = count * words.rate_of_hit[text]
@@ -127,7 +124,8 @@ class ToxicityClassifier:
             }
 
         schema = "toxic double, columns array<long>, values array<double>"
-        toxic, columns, values = (c.combine_chunks() for c in map_batches(sample, describe, schema).toArrow())
+        described = map_batches(sample, describe, schema).toArrow()
+        toxic, columns, values = (column.combine_chunks() for column in described.columns)
         row = arrays.owners(arrays.list_lengths(columns))
         column, value = columns.flatten().to_numpy(), values.flatten().to_numpy()
 
@@ -141,7 +139,7 @@ class ToxicityClassifier:
         return replace(self, weights=weights)
 
 
-def _margins(features: tuple[np.ndarray, np.ndarray, np.ndarray], weights: np.ndarray) -> np.ndarray:
+def _margins(features: Entries, weights: np.ndarray) -> np.ndarray:
     row, column, value = features
     return np.bincount(row, weights[column] * value)
 
@@ -161,7 +159,9 @@ def _varied_sample(texts: DataFrame, choices: DataFrame, size: int) -> DataFrame
 
 def _least_shingles(batch: pa.RecordBatch) -> Columns:
     shingles, offsets = arrays.shingle_hashes(batch["text"], width=5)
-    marks = [np.minimum.reduceat(arrays.mixed(shingles + i), offsets[:-1]) for i in range(_COPY_MARKS)]
+    marks = [
+        np.minimum.reduceat(arrays.mixed(shingles + i), offsets[:-1]) for i in range(_COPY_MARKS)
+    ]
     return {
         "text_hash": np.tile(batch["text_hash"].to_numpy(), _COPY_MARKS),
         "mark": np.concatenate(marks).view(np.int64),
@@ -176,8 +176,15 @@ def _label_model(texts: DataFrame, voters: Voters) -> LabelModel:
         patterns = arrays.binary_array(votes, np.arange(len(batch) + 1) * votes.shape[1])
         return {"votes": patterns, "toxic": batch["toxic"]}
 
-    counted = map_batches(texts, vote, "votes binary, toxic double").groupBy("votes", "toxic").count()
-    rows = sorted(counted.collect(), key=repr)
-    votes = np.frombuffer(b"".join(row.votes for row in rows), np.int8).reshape(-1, len(voters.names))
+    voted = map_batches(texts, vote, "votes binary, toxic double")
+    rows = sorted(voted.groupBy("votes", "toxic").count().collect(), key=repr)
+    votes = np.frombuffer(b"".join(row.votes for row in rows), np.int8)
     counts, labels = (np.array([row[name] for row in rows], float) for name in ("count", "toxic"))
-    return LabelModel.fit(votes, counts, labels)
+    return LabelModel.fit(votes.reshape(-1, len(voters.names)), counts, labels)
+
+
+def _weakly_labelled(texts: DataFrame, voters: Voters, model: LabelModel) -> DataFrame:
+    def label_by_posterior(batch: pa.RecordBatch) -> Columns:
+        return {"text": batch["text"], "toxic": model.posterior(voters.votes(batch["text"]))}
+
+    return map_batches(texts, label_by_posterior, "text string, toxic double")

@@ -1,8 +1,9 @@
 """A generative model of votes, which finds out how good the voters are without being told.
 
 A hidden label causes the votes. Voters that agree more than the label explains, as when one nearly
-copies another, are joined in a forest (Chow and Liu, 1968), so that their shared evidence counts once.
-Both the forest and the vote tables are fitted by expectation-maximisation on counts of vote patterns.
+copies another, are joined in a forest (Chow and Liu, 1968), so that their shared evidence counts
+once. Both the forest and the vote tables are fitted by expectation-maximisation on counts of vote
+patterns.
 """
 
 from dataclasses import dataclass
@@ -14,13 +15,14 @@ from tillhouse.llm.fitting import sigmoid
 
 # Made-up texts that every table starts with: rows are the label, columns the votes -1, 0 and 1.
 _BETTER_THAN_CHANCE = np.array([[0.3, 0.6, 0.1], [0.1, 0.6, 0.3]])
-# The information, in nats per text, that two voters must share beyond the label to count as dependent.
+# The information, in nats per text, that two voters must share beyond the label to count as
+# dependent.
 _DEPENDENT = 0.01
 
 
 @dataclass(frozen=True)
 class LabelModel:
-    """``tables[voter, label, parent's vote, vote]``; a voter without a parent has ``parents`` -1."""
+    """``tables[voter, label, parent's vote, vote]``. In ``parents``, -1 stands for none."""
 
     prior: float
     parents: np.ndarray
@@ -29,7 +31,11 @@ class LabelModel:
 
     @classmethod
     def fit(
-        cls, votes: np.ndarray, counts: np.ndarray, labels: np.ndarray | None = None, steps: int = 60
+        cls,
+        votes: np.ndarray,
+        counts: np.ndarray,
+        labels: np.ndarray | None = None,
+        steps: int = 60,
     ) -> Self:
         """From patterns of votes, how often each occurs and, where it isn't NaN, its true label.
 
@@ -56,7 +62,8 @@ class LabelModel:
         plain = tables.sum(axis=2)
         right, wrong = plain[:, 0, 0] + plain[:, 1, 2], plain[:, 0, 2] + plain[:, 1, 0]
         prior = (by_label[1].sum() + 0.1) / (by_label.sum() + 1)
-        return cls(prior, parents, tables / tables.sum(axis=3, keepdims=True), right / (right + wrong))
+        chances = tables / tables.sum(axis=3, keepdims=True)
+        return cls(prior, parents, chances, right / (right + wrong))
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """For each row of votes, the chance that its text is toxic."""
@@ -71,11 +78,12 @@ def _parent_votes(votes: np.ndarray, parents: np.ndarray) -> np.ndarray:
 
 
 def _dependency_forest(together: np.ndarray) -> np.ndarray:
-    """The heaviest forest by shared information, from ``[label, voter, vote, voter, vote]`` counts."""
+    """The forest of most shared information, from ``[label, voter, vote, voter, vote]`` counts."""
     joint = together + 1e-9
     joint /= joint.sum(axis=(0, 2, 4), keepdims=True)
     apart = joint.sum(axis=2, keepdims=True) * joint.sum(axis=4, keepdims=True)
-    shared = (joint * np.log(joint * joint.sum(axis=(2, 4), keepdims=True) / apart)).sum(axis=(0, 2, 4))
+    apart /= joint.sum(axis=(2, 4), keepdims=True)
+    shared = (joint * np.log(joint / apart)).sum(axis=(0, 2, 4))
 
     parents, joined = np.full(len(shared), -1), np.arange(len(shared)) == 0
     while not joined.all():

@@ -61,9 +61,9 @@ class Words:
 def telling_terms(texts: DataFrame, max_terms: int, clean_cost: float = 1.25) -> list[str]:
     """The terms whose rate lies mostly in toxic texts, from each ``text`` and its chance ``toxic``.
 
-    A term's worth is its rate in toxic texts, less ``clean_cost`` times that in clean ones, where one
-    more clean text is assumed in doubt. A stem replaces the longer terms that begin with it if it is
-    worth more than they are together.
+    A term's worth is its rate in toxic texts, less ``clean_cost`` times that in clean ones, where
+    one more clean text is assumed in doubt. A stem replaces the longer terms that begin with it if
+    it is worth more than they are together.
     """
     worth = F.round(F.sum("toxic") - clean_cost * (F.sum("clean") + 1), 6).alias("worth")
     best = (

@@ -1,8 +1,9 @@
 """Cheap, fallible rules that vote on a text: toxic (1), clean (-1) or no opinion (0)."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import cached_property
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ from tillhouse.llm.toxicity.terms import Words
 
 # Abusive words by theme and language. A star stands for any ending.
 LEXICONS = {
-    "stupidity": "idiot* moron* stupid* imbecile* cretin* dumb dumbass* fool fools dimwit* halfwit*",
+    "stupidity": "idiot* moron* stupid* imbecile* cretin* dumb dumbass* fool fools dimwit*",
     "contempt": "loser losers pathetic worthless useless clown* coward* freak freaks jerk jerks",
     "disgust": "disgusting scum scumbag* trash garbage filth* vermin vile repulsive parasite*",
     "profanity": "fuck* motherfuck* shit shitty bullshit bitch* asshole* bastard* crap dickhead*",
@@ -23,16 +24,17 @@ LEXICONS = {
 
 # Turns of phrase and ways of writing that often go with abuse.
 PATTERNS = {
-    "name_calling": r"(?i)\byou(?:'re| are)? (?:such an?|a bunch of|nothing but|a piece of|a waste of) ",
+    "name_calling": r"(?i)\byou(?:'re| are)? (?:such an?|a bunch of|a piece of|a waste of) ",
     "threat": r"(?i)\b(?:kill|hurt|beat|shoot|destroy) (?:you|yourself)\b|\bhope you die\b",
     "dismissal": r"(?i)\b(?:shut up|get lost|go to hell|nobody (?:likes|wants) you)\b",
-    "masked_word": r"(?i)\b(?:f[*#@]+c?k|f\*\*\*|sh[*!1]t|b[*!1]tch|a[*$]{2}hole|id[1!]ot|st[*0]pid)",
+    "masked_word": r"(?i)\b(?:f[*#@]+c?k|f\*\*\*|sh[*!1]t|b[*!1]tch|a[*$]{2}hole|id[1!]ot)",
     "shouting": r"[A-Z]{3,}(?: [A-Z]{2,}){2,}!",
 }
 
 # Votes of all lexicons together: toxic from so many hits at such a rate, and otherwise clean.
 LEVELS = {"any_term": (1, 0.3), "several_terms": (2, 0.6), "dense_terms": (2, 1.0)}
 _LEXICON_RATE = 0.4
+_MINED_LEXICONS = 4
 
 
 def as_terms(entries: str) -> list[str]:
@@ -56,6 +58,11 @@ class Voters:
     def terms(self) -> list[str]:
         return sorted({term for terms in self.lexicons.values() for term in terms})
 
+    def with_mined(self, terms: Sequence[str]) -> Self:
+        """These voters and a few more, among which the terms are dealt out."""
+        dealt = {f"mined_{i}": terms[i::_MINED_LEXICONS] for i in range(_MINED_LEXICONS)}
+        return replace(self, lexicons={**self.lexicons, **dealt})
+
     def votes(self, texts: pa.Array) -> np.ndarray:
         """A row per text and a column per voter."""
         words = Words.of(texts)
@@ -65,7 +72,9 @@ class Voters:
             return np.bincount(text, count * np.isin(self.terms, terms)[term], len(texts))
 
         total = hits(self.terms)
-        votes = [hits(terms) * words.rate_of_hit >= _LEXICON_RATE for terms in self.lexicons.values()]
+        votes = [
+            hits(terms) * words.rate_of_hit >= _LEXICON_RATE for terms in self.lexicons.values()
+        ]
         for least, rate in LEVELS.values():
             votes.append(np.where((total >= least) & (total * words.rate_of_hit >= rate), 1, -1))
         for pattern in self.patterns.values():
