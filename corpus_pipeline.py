@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but the
-last return the columns they were given. Null and empty texts pass the filters and count as copies of
-each other, and an empty table stays empty. This file belongs to ``tillhouse.llm``.
+last return the columns they were given. Null and empty texts pass the filters and count as copies
+of each other, and an empty table stays empty. This file belongs to ``tillhouse.llm``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,7 +53,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet and read by the next."""
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        with working_space(spark, name) as keep:
-            docs = keep(stage(spark, docs, sf_dir))
-    return docs
+    with working_space(spark, "corpus") as keep_result:
+        for name, stage in STAGES:
+            with working_space(spark, name) as keep:
+                docs = keep(stage(spark, docs, sf_dir))
+        return keep_result(docs)
