@@ -295,9 +295,8 @@ def build_parser() -> ArgumentParser:
     creating.add_argument(
         "--view-prefix", default="", help='before the views\' names, as in "shop."'
     )
-    command(
-        adopt, data="the folder of existing tables", warehouse="the new warehouse"
-    ).add_argument(
+    adopting = command(adopt, data="the folder of existing tables", warehouse="the new warehouse")
+    adopting.add_argument(
         "--unchecked", action="store_true", help="take them even with nulls or overlong texts"
     )
 

@@ -111,9 +111,8 @@ def etl_task_by_task(spark: SparkSession, data_dir: str) -> DataFrame:
         counts = run.start_task(task) if task else {}
         lines = _row_count(spark.table(views.SALES_VIEW)).alias("lineas_vista")
         net = spark.table(views.MONTHLY_VIEW).agg(total("revenue_neto").alias("neto_vista"))
-        rows.append(
-            {"orden": order, "tarea": name} | counts | net.select(lines, "*").first().asDict()
-        )
+        shown = net.select(lines, "*").first().asDict()
+        rows.append({"orden": order, "tarea": name, **counts, **shown})
     return literal_frame(spark, rows, _TASK_REPORT)
 
 

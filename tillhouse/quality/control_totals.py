@@ -22,8 +22,7 @@ def control_totals(lines: DataFrame) -> DataFrame:
     swallows.
     """
     priority = F.array_position(F.lit(list(SOURCES)), F.col("fuente")).alias("priority")
-    # Copies of one version differ only in their texts, of which only the country can get one
-    # rejected.
+    # Copies of one version differ only in texts, and of those only the country can reject a line.
     best = first_by(*blanks_last("country"), extended_reason().isNotNull().alias("rejected"))
     versions = lines.groupBy(
         F.struct(*LINE_KEY).alias("line"),
@@ -36,14 +35,11 @@ def control_totals(lines: DataFrame) -> DataFrame:
     def share(destination: Column | str, rows: Column) -> Column:
         return F.struct(F.lit(destination).alias("destino"), rows.cast("long").alias("rows"))
 
-    copies = F.col("copies")
+    copies, less_trusted = F.col("copies"), F.col("version.priority") > F.col("winner.priority")
     kept = share(F.when(F.col("rejected"), "rechazada").otherwise("cargada"), F.lit(1))
     shares = (
         F.when(F.col("version") == F.col("winner"), F.array(kept, share("repetida", copies - 1)))
-        .when(
-            F.col("version.priority") > F.col("winner.priority"),
-            F.array(share("otra_fuente", copies)),
-        )
+        .when(less_trusted, F.array(share("otra_fuente", copies)))
         .otherwise(F.array(share("absorbida", copies)))
     )
     each, rows = amount(F.col("line.quantity"), F.col("line.unit_price")), F.col("rows")

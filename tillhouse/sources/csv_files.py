@@ -63,9 +63,8 @@ def _files_with_line_breaks(
     breaks = (quotes % 2 == 1) | F.locate("\r", line).between(1, F.length(line) - 1)
     names = ",".join(f'"?{name}"?' for name in header.split(","))
     after_header = F.regexp_extract(line, rf"(?is)^{names}(\r?.?)", 1)
-    ending = F.when(F.length(after_header) == 2, "\r").otherwise(
-        F.concat(after_header, F.lit("\n"))
-    )
+    cr_alone = F.length(after_header) == 2  # The line goes on after it.
+    ending = F.when(cr_alone, "\r").otherwise(F.concat(after_header, F.lit("\n")))
     notable = (
         spark.read.text(list(paths), lineSep="\n")
         .groupBy(F.col(_FILE).alias("file"))

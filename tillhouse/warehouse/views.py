@@ -124,10 +124,9 @@ def with_members(facts: DataFrame, products: DataFrame, customers: DataFrame) ->
     share = F.when(F.col("cliente_id") == guest_id, F.pmod(F.hash("transaccion_id"), GUEST_SHARES))
     shares = F.explode(F.sequence(F.lit(0), F.when(is_guest, GUEST_SHARES - 1).otherwise(0)))
     buyers = customers.select("cliente_id", "customer_id", "es_invitado", shares.alias("_share"))
+    articles = products.select("producto_id", "stock_code", "nombre", "categoria")
     return (
-        facts.join(
-            products.select("producto_id", "stock_code", "nombre", "categoria"), "producto_id"
-        )
+        facts.join(articles, "producto_id")
         .withColumn("_share", share.otherwise(0))
         .join(buyers, ["cliente_id", "_share"])
         .drop("_share")
