@@ -73,8 +73,8 @@ def read_records(entries: DataFrame, stretch_bytes: int = 4 << 20) -> DataFrame:
     """The records at the entries of ``read_index``, each fetched by a range read.
 
     Packages are shared out in stretches of ``stretch_bytes``, so a large one is read by many tasks.
-    ``payload`` is an HTTP response's body, still in its ``content_encoding``, or else the whole block.
-    A revisit has none; see ``with_originals``.
+    ``payload`` is an HTTP response's body, still in its ``content_encoding``, or else the whole
+    block. A revisit has none; see ``with_originals``.
     """
 
     def read_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -117,7 +117,8 @@ def _opened(location: str) -> Iterator[pa.NativeFile]:
 def _entries(package: pa.NativeFile, location: str) -> Iterator[dict[str, Any]]:
     found = members(package)
     unindexed = {member.name: member for member in found if member.name.endswith(_WARC_FILES)}
-    in_place = {m.name.removeprefix("archive/"): m for m in unindexed.values() if m.method == STORED}
+    uncompressed = (member for member in unindexed.values() if member.method == STORED)
+    in_place = {member.name.removeprefix("archive/"): member for member in uncompressed}
 
     def entry(member, offset: int, length: int, about: dict) -> dict[str, Any]:
         if offset < 0 or offset + length > member.size:

@@ -56,10 +56,11 @@ def remove_repeated_spans(
 ) -> DataFrame:
     """Cut out every byte that lies in a string of ``min_bytes`` UTF-8 bytes that occurred before.
 
-    Without ``keep_first``, the first occurrence goes too. Matches never cross documents, may overlap
-    or lie in the same document, and are judged on the input. Each input row gives one row with its
-    id, ``n_bytes``, the maximal ``removed`` byte ranges and the ``kept`` bytes, which may have lost
-    part of a character. ``bucket_segments`` bounds a task's memory and never changes the result.
+    Without ``keep_first``, the first occurrence goes too. Matches never cross documents, may
+    overlap or lie in the same document, and are judged on the input. Each input row gives one row
+    with its id, ``n_bytes``, the maximal ``removed`` byte ranges and the ``kept`` bytes, which may
+    have lost part of a character. ``bucket_segments`` bounds a task's memory and never changes the
+    result.
 
     Documents count in the order of their ids, nulls first, and by a hash of the text where ids tie.
     Rows equal in id and text repeat each other but stand at the same place, so with ``keep_first``
@@ -130,10 +131,14 @@ def _segments(batch: pa.RecordBatch, length: int, reach: int) -> Columns:
     }
 
 
-def _hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def _slices(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[bytes]:
     raw = data.tobytes()
-    hashes = [xxh3_64_intdigest(raw[a:b]) for a, b in zip(starts.tolist(), ends.tolist())]
-    return np.array(hashes, np.uint64).view(np.int64)
+    return (raw[start:end] for start, end in zip(starts.tolist(), ends.tolist()))
+
+
+def _hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    hashes = map(xxh3_64_intdigest, _slices(data, starts, ends))
+    return np.fromiter(hashes, np.uint64, len(starts)).view(np.int64)
 
 
 def _folded(segments: DataFrame) -> DataFrame:
@@ -161,17 +166,16 @@ def _with_bytes(segments: DataFrame, texts: DataFrame, length: int) -> DataFrame
         found = pa.RecordBatch.from_struct_array(batch["segments"].flatten())
         data, offsets = arrays.byte_view(batch["text"])
         starts = np.repeat(offsets[:-1], arrays.list_lengths(batch["segments"]))
-        sizes = found["windows"].to_numpy() + length - 1
-        content = data[arrays.ranges(starts + found["start"].to_numpy(), sizes)]
-        columns = dict(zip(found.column_names, found.columns))
-        return columns | {"content": arrays.binary_array(content, arrays.offsets_of(sizes))}
+        starts += found["start"].to_numpy()
+        content = _slices(data, starts, starts + found["windows"].to_numpy() + length - 1)
+        return dict(zip(found.column_names, found.columns), content=list(content))
 
-    joined = sources.join(per_text, "row_key").drop("row_key")
-    return map_batches(joined, fetch_bytes, f"{segments.schema.toNullable().toDDL()}, content binary")
+    schema = f"{segments.schema.toNullable().toDDL()}, content binary"
+    return map_batches(sources.join(per_text, "row_key").drop("row_key"), fetch_bytes, schema)
 
 
 def _divided(segments: DataFrame, length: int, reach: int) -> DataFrame:
-    """Cut segments into parts of ``reach`` anchor offsets, in buckets named by what all those share."""
+    """Cut segments into parts of ``reach`` anchor offsets, bucketed by the text they share."""
     anchor, part = F.col("anchor"), F.col("part")
     parts = F.sequence(F.floor((anchor - F.col("windows") + 1) / reach), F.floor(anchor / reach))
     core_start = (anchor - part * reach).cast("int")
