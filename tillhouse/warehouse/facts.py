@@ -28,7 +28,7 @@ SMALL_BATCH_BYTES = 8 * 2**20
 
 
 @dataclass(frozen=True)
-class BatchSurvey:
+class BatchExtent:
     """What a merge has to know of its lines in advance."""
 
     lines: int
@@ -73,7 +73,7 @@ class FactChanges:
 
 def find_changes(
     lines: DataFrame,
-    survey: BatchSurvey,
+    extent: BatchExtent,
     facts: DataFrame,
     products: DataFrame,
     customers: DataFrame,
@@ -107,7 +107,7 @@ def find_changes(
     )
     measured = seen.get
     inserted, unresolved = measured["inserted"], measured["unresolved"]
-    counts = MergeCounts(inserted, survey.lines - inserted - unresolved, unresolved)
+    counts = MergeCounts(inserted, extent.lines - inserted - unresolved, unresolved)
     log.info("Facts: %d new, %d already stored (%s)", counts.inserted, counts.matched, on_conflict)
     if counts.unresolved:
         log.warning("%d lines dropped: their product or customer is unknown", counts.unresolved)
@@ -122,13 +122,13 @@ def merge_facts(
     lines: DataFrame,
     now: datetime,
     on_conflict: OnConflict = OnConflict.UPDATE,
-    survey: BatchSurvey | None = None,
+    extent: BatchExtent | None = None,
 ) -> MergeCounts:
     """Merge staged lines, unique by ``natural_key``, whose members are in the dimensions."""
-    survey = survey or BatchSurvey(*lines.agg(BatchSurvey.aggregate()).first()[0])
-    stored, last_id = _facts_near(warehouse, lines, survey), warehouse.last_id(FACTS)
+    extent = extent or BatchExtent(*lines.agg(BatchExtent.aggregate()).first()[0])
+    stored, last_id = _facts_near(warehouse, lines, extent), warehouse.last_id(FACTS)
     products, customers = warehouse.read(PRODUCTS), warehouse.read(CUSTOMERS)
-    changes = find_changes(lines, survey, stored, products, customers, now, last_id, on_conflict)
+    changes = find_changes(lines, extent, stored, products, customers, now, last_id, on_conflict)
     if changes.stale_months:
         stale = warehouse.read(FACTS, changes.stale_months)
         corrected = apply_updates(stale, changes.corrections, "natural_key", CORRECTABLE)
@@ -138,13 +138,13 @@ def merge_facts(
     return changes.counts
 
 
-def _facts_near(warehouse: TableStore, lines: DataFrame, survey: BatchSurvey) -> DataFrame:
+def _facts_near(warehouse: TableStore, lines: DataFrame, extent: BatchExtent) -> DataFrame:
     """The facts of the batch's months or, if it is small, just those that have its keys.
 
     The comparison has to keep all lines, so Spark can't broadcast them there. Thinning the facts
     out first spares a few late lines a shuffle of whole months.
     """
-    facts = warehouse.read(FACTS, survey.months)
-    if survey.lines and survey.key_bytes <= SMALL_BATCH_BYTES:
+    facts = warehouse.read(FACTS, extent.months)
+    if extent.lines and extent.key_bytes <= SMALL_BATCH_BYTES:
         return facts.join(F.broadcast(lines.select("natural_key")), "natural_key", "left_semi")
     return facts
