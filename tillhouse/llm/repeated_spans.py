@@ -90,8 +90,8 @@ def _new_windows(texts: DataFrame, length: int, keep_first: bool, limit: int) ->
     segments = map_batches(texts, find_segments, _SEGMENTS).withColumn("copies", F.lit(1))
     distinct = stored(_folded(segments).drop("content"), "distinct")
     crowded, most = F.col("bucket_size") > limit, F.max("bucket_size")
-    shared = _with_bytes(_with_bucket_size(distinct, at_least=2), texts, length)
-    shared, measured = stored_measured(shared, "shared", most=most)
+    wanted = stored(_with_bucket_size(distinct, at_least=2), "wanted")
+    shared, measured = stored_measured(_with_bytes(wanted, texts, length), "shared", most=most)
 
     levels = [shared]
     while (measured["most"] or 0) > limit and reach > 1:
