@@ -30,7 +30,14 @@ def held_out(doc_id):
 def test_a_word_counts_for_the_longest_term_it_begins_with():
     words = Words.of(pa.array(["“IDIOT”,idiots scumble", "", "Scum—idiotic scum"]))
     hits = words.hits(["idiot", "scum ", "idiotic "])
-    assert list(zip(*hits)) == [(0, 0, 2), (2, 1, 2), (2, 2, 1)]
+    assert list(zip(*hits.per_text_and_term())) == [(0, 0, 2), (2, 1, 2), (2, 2, 1)]
+
+
+def test_a_burst_lies_within_one_text_and_few_words():
+    texts = ["a scum", "scum a a scum", "scum a scum", ""]
+    hits = Words.of(pa.array(texts)).hits(["scum "])
+    assert hits.burst(2, words=3).tolist() == [False, False, True, False]
+    assert not hits.burst(9, words=100).any()
 
 
 def test_voters_speak_only_on_their_own_subject():
@@ -64,6 +71,15 @@ def test_without_labels_the_classifier_learns_beyond_its_voters(spark):
     assert [score > 0.5 for _, score in sorted(scored.collect())] == [True, False, False]
 
 
+def test_a_long_harmless_text_does_not_hide_a_tirade(spark, tmp_path):
+    rows = [
+        (i, "pathetic stupid loser " * (i % 7 == 0) + prose(i, 60 + 2000 * (i % 2)))
+        for i in range(200)
+    ]
+    labels = [(i, int(i % 7 == 0)) for i in range(200)]
+    assert sorted((row[0], row[3]) for row in scores(spark, tmp_path, rows, labels)) == labels
+
+
 def test_odd_rows_are_scored_and_held_out_labels_change_nothing(spark, tmp_path):
     rows = [
         (i, prose(i, 70) + f" grak{prose(i, 1)} grak{prose(-i, 1)}" * (i % 6 == 0))

@@ -29,20 +29,21 @@ from tillhouse.llm.runtime import (
 )
 from tillhouse.llm.toxicity.label_model import LabelModel
 from tillhouse.llm.toxicity.terms import Words, telling_terms
-from tillhouse.llm.toxicity.voters import Voters
+from tillhouse.llm.toxicity.voters import BURSTS, Voters
 from tillhouse.sources.scratch import scratch_scope
 
 # The row, column and value of each entry of a sparse matrix.
 Entries = tuple[np.ndarray, np.ndarray, np.ndarray]
 
+_SHARED_FEATURES = 2 + len(BURSTS)
 _COPY_MARKS = 4
 
 
 @dataclass(frozen=True)
 class ToxicityClassifier:
-    """``weights`` has an entry for each term's rate, and then three more.
+    """``weights`` has an entry for each term's rate, some for all voters' terms, and the bias.
 
-    Those are for the rate of the voters' terms together, that rate less one hit, and the bias.
+    The shared ones are for the rate of those terms together, that rate less one hit, and bursts.
     """
 
     voters: Voters
@@ -88,7 +89,8 @@ class ToxicityClassifier:
             sample = stored(_weakly_labelled(sample, voters, label_model), "weak-labels")
             found, old = telling_terms(sample, max_terms), tuple(voters.terms)
             terms = [*old, *(term for term in found if not term.startswith(old))]
-            return cls(voters, label_model, terms, np.zeros(len(terms) + 3))._trained(sample)
+            mostly_clean = np.append(np.zeros(len(terms) + _SHARED_FEATURES), -2.0)
+            return cls(voters, label_model, terms, mostly_clean)._trained(sample)
 
     def score(self, text: Column) -> Column:
         """The chance, from 0 to 1, that a whole text is toxic. A null scores as an empty text."""
@@ -102,15 +104,21 @@ class ToxicityClassifier:
         return toxicity(or_empty(text))
 
     def _features(self, texts: pa.Array) -> Entries:
-        words, rows = Words.of(texts), np.arange(len(texts))
-        text, term, count = words.hits(self.terms)
-        rate = count * words.rate_of_hit[text]
-        together = np.bincount(text, rate * (term < len(self.voters.terms)), len(texts))
-        rates = np.concatenate((rate, together, np.maximum(together - words.rate_of_hit, 0)))
+        words = Words.of(texts)
+        hits = words.hits(self.terms)
+        text, term, count = hits.per_text_and_term()
+        known = hits.where(hits.term < len(self.voters.terms))
+        shared = [
+            np.log1p(known.per_text() * words.rate_of_hit),
+            np.log1p(np.maximum(known.per_text() - 1, 0) * words.rate_of_hit),
+            *(known.burst(*burst) for burst in BURSTS.values()),
+            np.ones(len(texts)),
+        ]
+        feature, row = np.indices((len(shared), len(texts))).reshape(2, -1)
         return (
-            np.concatenate((text, rows, rows, rows)),
-            np.concatenate((term, len(self.terms) + np.repeat([0, 1, 2], len(texts)))),
-            np.concatenate((np.log1p(rates), np.ones(len(texts)))),
+            np.concatenate((text, row)),
+            np.concatenate((term, len(self.terms) + feature)),
+            np.concatenate((np.log1p(count * words.rate_of_hit[text]), *shared)),
         )
 
     def _trained(self, sample: DataFrame, steps: int = 600, ridge: float = 0.3) -> Self:
@@ -129,8 +137,8 @@ class ToxicityClassifier:
         row = arrays.owners(arrays.list_lengths(columns))
         column, value = columns.flatten().to_numpy(), values.flatten().to_numpy()
 
-        weights = np.append(np.zeros(len(self.terms) + 2), -2.0)
-        penalty = np.append(np.full(len(self.terms), ridge), [ridge / 10, ridge / 100, 0])
+        weights = self.weights.copy()
+        penalty = np.repeat([ridge, ridge / 30, 0], [len(self.terms), _SHARED_FEATURES, 1])
         descent = Adam({"weights": weights})
         for step in range(steps):
             error = sigmoid(_margins((row, column, value), weights)) - toxic.to_numpy()

@@ -25,6 +25,33 @@ _ASCII_WORDS = np.array([b if b > 127 or chr(b).isalnum() else 32 for b in range
 _OTHER_MARKS = r"[^\x00-\x7F\pL\pM\pN]"
 
 
+@dataclass(frozen=True)
+class Hits:
+    """The words that match a term, in order: the ``text``, ``term`` and ``place`` of each."""
+
+    texts: int
+    text: np.ndarray
+    term: np.ndarray
+    place: np.ndarray
+
+    def where(self, wanted: np.ndarray) -> Self:
+        return type(self)(self.texts, self.text[wanted], self.term[wanted], self.place[wanted])
+
+    def per_text(self) -> np.ndarray:
+        return np.bincount(self.text, minlength=self.texts)
+
+    def per_text_and_term(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        pairs, counts = np.unique(self.text << 32 | self.term, return_counts=True)
+        return pairs >> 32, pairs & 0xFFFFFFFF, counts
+
+    def burst(self, hits: int, words: int) -> np.ndarray:
+        """For each text, whether it has so many hits within so many words."""
+        last = np.arange(hits - 1, len(self.text))
+        first = last - hits + 1
+        close = self.place[last] - self.place[first] < words
+        return self.where(last[close & (self.text[first] == self.text[last])]).per_text() > 0
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of some texts: for each its text, and its ``code`` among the ``distinct`` ones."""
@@ -43,8 +70,8 @@ class Words:
         distinct = pc.binary_join_element_wise(coded.dictionary, " ", "")
         return cls(distinct, coded.indices.to_numpy(), arrays.owners(counts), 100 / (counts + 100))
 
-    def hits(self, terms: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Texts, terms and their counts. A word counts for the longest term that it matches."""
+    def hits(self, terms: Sequence[str]) -> Hits:
+        """A word counts for the longest term that it matches."""
         known, term = pa.array(terms, pa.string()), np.full(len(self.distinct), -1)
         at, words = np.arange(len(self.distinct)), self.distinct
         for length in sorted({len(each) for each in terms}):
@@ -53,9 +80,8 @@ class Words:
             term[at[found >= 0]] = found[found >= 0]
             still = pc.is_in(starts, pc.utf8_slice_codeunits(known, 0, length))
             at, words = at[still.to_numpy(zero_copy_only=False)], words.filter(still)
-        term = term[self.code]
-        pairs, counts = np.unique(self.text[term >= 0] << 32 | term[term >= 0], return_counts=True)
-        return pairs >> 32, pairs & 0xFFFFFFFF, counts
+        place = np.flatnonzero(term[self.code] >= 0)
+        return Hits(len(self.rate_of_hit), self.text[place], term[self.code[place]], place)
 
 
 def telling_terms(texts: DataFrame, max_terms: int, clean_cost: float = 1.25) -> list[str]:

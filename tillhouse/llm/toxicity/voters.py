@@ -33,6 +33,8 @@ PATTERNS = {
 
 # Votes of all lexicons together: toxic from so many hits at such a rate, and otherwise clean.
 LEVELS = {"any_term": (1, 0.3), "several_terms": (2, 0.6), "dense_terms": (2, 1.0)}
+# Likewise from so many hits within so many words, which no amount of other text can dilute.
+BURSTS = {"close_pair": (2, 100), "tirade": (3, 250)}
 _LEXICON_RATE = 0.4
 _MINED_LEXICONS = 4
 
@@ -43,7 +45,7 @@ def as_terms(entries: str) -> list[str]:
 
 @dataclass(frozen=True)
 class Voters:
-    """One voter per lexicon of terms, one per level of ``LEVELS`` and one per pattern."""
+    """One voter per lexicon of terms, per pattern, and per entry of ``LEVELS`` and ``BURSTS``."""
 
     lexicons: Mapping[str, Sequence[str]] = field(
         default_factory=lambda: {name: as_terms(entries) for name, entries in LEXICONS.items()}
@@ -52,7 +54,7 @@ class Voters:
 
     @property
     def names(self) -> list[str]:
-        return [*self.lexicons, *LEVELS, *self.patterns]
+        return [*self.lexicons, *LEVELS, *BURSTS, *self.patterns]
 
     @cached_property
     def terms(self) -> list[str]:
@@ -66,17 +68,14 @@ class Voters:
     def votes(self, texts: pa.Array) -> np.ndarray:
         """A row per text and a column per voter."""
         words = Words.of(texts)
-        text, term, count = words.hits(self.terms)
-
-        def hits(terms: Sequence[str]) -> np.ndarray:
-            return np.bincount(text, count * np.isin(self.terms, terms)[term], len(texts))
-
-        total = hits(self.terms)
-        votes = [
-            hits(terms) * words.rate_of_hit >= _LEXICON_RATE for terms in self.lexicons.values()
-        ]
+        hits, votes = words.hits(self.terms), []
+        for terms in self.lexicons.values():
+            own = hits.where(np.isin(self.terms, terms)[hits.term])
+            votes.append(own.per_text() * words.rate_of_hit >= _LEXICON_RATE)
+        total = hits.per_text()
         for least, rate in LEVELS.values():
             votes.append(np.where((total >= least) & (total * words.rate_of_hit >= rate), 1, -1))
+        votes += [np.where(hits.burst(*burst), 1, -1) for burst in BURSTS.values()]
         for pattern in self.patterns.values():
             votes.append(pc.match_substring_regex(texts, pattern).to_numpy(zero_copy_only=False))
         return np.column_stack(votes).astype(np.int8)
