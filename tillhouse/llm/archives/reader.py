@@ -18,7 +18,7 @@ from operator import itemgetter
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.archives import warc
@@ -63,9 +63,7 @@ def read_index(packages: DataFrame) -> DataFrame:
             with _opened(location) as package:
                 yield from map(_columns, batched(_entries(package, location), 10_000))
 
-    # A row stands for a whole file, so adaptive execution must not merge these small partitions.
-    tasks = int(packages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    named = packages.select("package").dropna().repartition(tasks, "package").distinct()
+    named = _shared_out(packages.select("package").dropna(), "package").distinct()
     return map_partitions(named, read_directories, _ENTRIES)
 
 
@@ -85,7 +83,7 @@ def read_records(entries: DataFrame, stretch_bytes: int = 4 << 20) -> DataFrame:
 
     ranges = (
         entries.select("package", "offset", "length", "method")
-        .repartition("package", F.floor(F.col("offset") / stretch_bytes))
+        .transform(_shared_out, "package", F.floor(F.col("offset") / stretch_bytes))
         .sortWithinPartitions("package", "offset")
     )
     return map_partitions(ranges, read_ranges, _RECORDS)
@@ -104,6 +102,11 @@ def with_originals(records: DataFrame, *columns: str) -> DataFrame:
     return skew_join(records.drop("original"), originals, ["refers_to"], "left")
 
 
+def _shared_out(rows: DataFrame, *key: Column | str) -> DataFrame:
+    """These small rows stand for many bytes, so adaptive execution must not merge their tasks."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+
+
 @contextmanager
 def _opened(location: str) -> Iterator[pa.NativeFile]:
     files, path = file_system(location)
