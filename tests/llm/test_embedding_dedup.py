@@ -69,9 +69,9 @@ def test_descent_finds_what_the_cells_miss_and_the_audit_measures_it(spark):
         return rows[0].audited_recall
 
     with pytest.warns(UserWarning, match="audited recall"):
-        assert recall(max_rounds=0, max_attempts=1) < 0.7
+        assert recall(max_iterations=0, max_attempts=1) < 0.7
     assert recall(max_attempts=1) >= 0.98
-    assert recall(max_rounds=0, recall=0.85) >= 0.85
+    assert recall(max_iterations=0, recall=0.85) >= 0.85
 
 
 def test_odd_rows(spark):

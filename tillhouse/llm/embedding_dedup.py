@@ -1,7 +1,7 @@
 """Near duplicates among embeddings, by NN-descent (Dong, Charikar and Li, 2011).
 
 Each distinct vector keeps a short list of its nearest known neighbours. Random hyperplane cells
-give the first lists. Then, round by round, the neighbours of each vector are introduced to each
+give the first lists. Then, over and over, the neighbours of each vector are introduced to each
 other. A list whose entries all pass the threshold is saturated, and is doubled. Vectors that
 saturate even the longest list are compared exactly, in tiles, with all others of their kind that
 they have met, so a list's length never limits the links. An audit against brute force decides
@@ -12,7 +12,7 @@ import math
 import warnings
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -45,7 +45,7 @@ class Descent:
     """Lists grow from ``neighbours`` to ``max_neighbours`` entries.
 
     An attempt seeds them from ``tables`` random partitions into cells of about ``cell_size`` and
-    runs until a round adds less than the share ``settled`` of the links. The next attempt, with
+    runs until a step adds less than the share ``settled`` of the links. The next attempt, with
     twice the tables, follows if ``audit_vectors`` sampled vectors have less than ``recall`` of
     their true links.
     """
@@ -56,7 +56,7 @@ class Descent:
     tables: int = 8
     cell_size: int = 128
     settled: float = 0.002
-    max_rounds: int = 12
+    max_iterations: int = 12
     recall: float = 0.98
     audit_vectors: int = 1000
     max_attempts: int = 4
@@ -128,7 +128,7 @@ def _search(nodes: DataFrame, descent: Descent) -> tuple[DataFrame, float]:
     for attempt in range(descent.max_attempts):
         cells.append(stored(_cells(nodes, descent, bits, attempt), "cells"))
         lists, _ = _improved(lists, _cell_groups(cells[-1], descent), nodes, descent)
-        for _ in range(descent.max_rounds):
+        for _ in range(descent.max_iterations):
             lists, gain = _improved(lists, _neighbourhoods(lists, descent), nodes, descent)
             if gain <= descent.settled:
                 break
@@ -257,7 +257,8 @@ def _links(lists: DataFrame, cells: DataFrame, nodes: DataFrame, descent: Descen
     around = edges.union(dense.select("node", "node")).toDF("group", "node")
     groups = around.union(cells).join(dense, "node", "left_semi").withColumn("weight", F.lit(1))
     payloads = nodes.select("node", "copies", F.col("vector").alias("payload"))
-    tiled = verified_links(stored(groups, "dense"), payloads, descent.comparer, _TILE_VECTORS)
+    with_vectors = partial(payloads.join, on="node")
+    tiled = verified_links(stored(groups, "dense"), with_vectors, descent.comparer, _TILE_VECTORS)
     return listed.union(tiled)
 
 

@@ -166,10 +166,13 @@ def _classes(texts: DataFrame, forest: Forest) -> DataFrame:
             .sortWithinPartitions("path", "node")
         )
         groups = stored(map_batches(tries, forest.ascend, GROUPS), "groups")
-        wanted = nodes.join(groups, "node", "left_semi").select("first.row_key", "node", "copies")
-        payloads = _once(texts.select(row_key(), F.col("text").alias("payload")), F.col("row_key"))
-        payloads = payloads.join(wanted, "row_key").drop("row_key")
-        links = stored(verified_links(groups, payloads, forest.comparer, _BLOCK_BYTES), "links")
+
+        def with_texts(rows: DataFrame) -> DataFrame:
+            wanted = rows.join(nodes.select("node", "copies", "first.row_key"), "node")
+            keyed = texts.select(row_key(), F.col("text").alias("payload"))
+            return _once(keyed, F.col("row_key")).join(wanted, "row_key").drop("row_key")
+
+        links = stored(verified_links(groups, with_texts, forest.comparer, _BLOCK_BYTES), "links")
         return keep(
             skew_join(signed, linked_classes(nodes, links), ["content"]).select(
                 "id",

@@ -26,17 +26,20 @@ LINKS = "node long, links long, peer long"
 
 
 def verified_links(
-    groups: DataFrame, payloads: DataFrame, comparer: Comparer, block_weight: int
+    groups: DataFrame,
+    with_payloads: Callable[[DataFrame], DataFrame],
+    comparer: Comparer,
+    block_weight: int,
 ) -> DataFrame:
-    """Compare every two nodes that share a group, each pair once.
+    """Compare every two nodes that share one of the ``GROUPS``, each pair once.
 
-    ``groups`` has ``group``, ``node`` and the node's ``weight``; ``payloads`` has ``node``, the
-    ``copies`` it stands for and its ``payload``. A node gets a row for each tile in which it has
-    links: how many ``links``, copies included, and a ``peer`` that it is connected to.
+    ``with_payloads`` adds to rows with a ``node`` its ``payload`` and the ``copies`` it stands for.
+    A node gets a row for each tile in which it has links: how many ``links``, copies included, and
+    a ``peer`` that it is connected to.
     """
     blocks = stored(_blocks(groups, block_weight), "blocks")
-    members = payloads.join(blocks.select("node", "block"), "node")
-    seated = members.join(_seats(groups, blocks), "block").drop("block")
+    seats = blocks.join(_seats(groups, blocks), "block").select("node", "tile", "bundle", "guest")
+    seated = with_payloads(seats)
 
     def compare_tiles(batch: pa.RecordBatch, tiles: np.ndarray) -> Iterator[Columns]:
         linked = comparer(batch["payload"])
