@@ -113,6 +113,7 @@ def etl_task_by_task(spark: SparkSession, data_dir: str) -> DataFrame:
         net = spark.table(views.MONTHLY_VIEW).agg(total("revenue_neto").alias("neto_vista"))
         shown = net.select(lines, "*").first().asDict()
         rows.append({"orden": order, "tarea": name, **counts, **shown})
+    views.forget_session_views(spark)
     return literal_frame(spark, rows, _TASK_REPORT)
 
 

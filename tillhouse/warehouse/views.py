@@ -7,7 +7,7 @@ from functools import reduce
 from operator import or_
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_of, time_literal
@@ -171,6 +171,7 @@ def define(warehouse: TableStore, prefix: str = "", temporary: bool = False) ->
         JOIN {products} USING (producto_id)
         JOIN (SELECT *, {shares} AS share FROM {customers}) USING (cliente_id, share)
     """
+    forget_session_views(warehouse.spark, prefix)
     warehouse.point_view()
     sums = ", ".join(f"sum({name})::DECIMAL(28, 2) AS {name}" for name in REVENUES)
     warehouse.spark.sql(f"""
@@ -180,6 +181,12 @@ def define(warehouse: TableStore, prefix: str = "", temporary: bool = False) ->
     """)
 
 
+def forget_session_views(spark: SparkSession, prefix: str = "") -> None:
+    """Drop this session's own views of these names, which hide those in the catalog."""
+    for name in (MONTHLY_VIEW, SALES_VIEW):
+        spark.catalog.dropTempView(prefix + name)
+
+
 def register(store: TableStore) -> None:
     """Name this one state's tables for ``spark.sql``, and both views if it is a warehouse."""
     relations = {table.name: store.read(table) for table in store.tables}
