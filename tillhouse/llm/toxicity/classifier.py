@@ -12,7 +12,7 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm import arrays
@@ -159,10 +159,15 @@ def _varied_sample(texts: DataFrame, choices: DataFrame, size: int) -> DataFrame
     """
     drawn = F.broadcast(bounded_sample(choices, size, "text_hash"))
     sample = stored(texts.drop("id").join(drawn, "text_hash").distinct(), "sample")
-    marks = map_batches(sample, _least_shingles, "text_hash long, mark long")
-    later = F.col("text_hash") > F.min("text_hash").over(Window.partitionBy("mark"))
-    copies = marks.select("text_hash", later.alias("later")).where("later")
-    return sample.join(F.broadcast(stored(copies, "copies")), "text_hash", "left_anti")
+    firsts = (
+        map_batches(sample, _least_shingles, "text_hash long, mark long")
+        .groupBy("mark")
+        .agg(F.min("text_hash").alias("text_hash"))
+        .groupBy("text_hash")
+        .count()
+        .where(F.col("count") == _COPY_MARKS)
+    )
+    return sample.join(F.broadcast(stored(firsts, "firsts")), "text_hash", "left_semi")
 
 
 def _least_shingles(batch: pa.RecordBatch) -> Columns:
