@@ -276,7 +276,7 @@ class TableStore:
         """``read`` as a subquery, for a table none of whose columns is a folder level."""
         contents = self._contents(table)
         sets = self._by_base(table, contents.folders).items()
-        sources = [self._files(base, f"/{{{','.join(own)}}}") for (base, _), own in sets]
+        sources = [self._files(base, *own) for (base, _), own in sets]
         if contents.adopted:
             level = next(iter(table.partition_by.values()), "")
             masks = "".join(f" AND ifnull(string({level}), '') != {m!r}" for m in contents.masked)
@@ -285,8 +285,12 @@ class TableStore:
         rest = "".join(f" UNION ALL SELECT {', '.join(table.columns)} FROM {s}" for s in sources)
         return f"(SELECT {nulls} WHERE false{rest})"
 
-    def _files(self, location: str, pattern: str = "") -> str:
-        return f"parquet.`{Folder(self.spark, location).uri.replace('`', '``')}{pattern}`"
+    def _files(self, base: str, first: str = "", *others: str) -> str:
+        """One folder is named apart, since Spark logs a stack trace if its only path is a glob."""
+        base = Folder(self.spark, base).uri
+        if not others:
+            return f"parquet.`{base}/{first}`"
+        return f"parquet.`{base}/{{{','.join(others)}}}` WITH (path = {f'{base}/{first}'!r})"
 
     def _read_under(self, table: Table, base: str, folders: list[str]) -> DataFrame:
         reader = self.spark.read.schema(table.schema).option("basePath", base)
