@@ -26,7 +26,7 @@ ID_BYTES = 4
 
 _PIECES = "id long, group long, start long, length long, doc_tokens long, ids binary"
 _PLACE = ("sequence_id", "offset")
-_ENCODE_BYTES = 16 << 20
+_ENCODE_BYTES = 8 << 20
 
 
 def token_pieces(

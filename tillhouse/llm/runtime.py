@@ -123,6 +123,7 @@ def map_partitions(
         parts = (part for batch in batches for part in sliced(batch, batch_bytes))
         for columns in work(parts):
             yield pa.record_batch([columns[name] for name in fields.names], schema=fields)
+        pa.default_memory_pool().release_unused()  # The worker lives on, beside other stages.
 
     return rows.mapInArrow(run, schema)
 

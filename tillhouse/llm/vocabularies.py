@@ -82,13 +82,19 @@ class TextEncoder:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
     def _ids_of_words(self, words: pa.Array) -> pa.ListArray:
-        # A dictionary lists values in order of appearance, so the new words come last.
-        coded, known = pa.concat_arrays([self._words, words]).dictionary_encode(), len(self._words)
-        new = coded.dictionary[known:].to_pylist()
-        ids = pa.concat_arrays([self._word_ids, *map(self._encode_words, batched(new, 1000))])
-        self._words = coded.dictionary[: self._remembered_words]
-        self._word_ids = ids[: self._remembered_words]
-        return ids.take(coded.indices[known:])
+        coded = words.dictionary_encode()
+        # The remembered words are looked up among these, so that only the smaller set is hashed.
+        code = pc.index_in(self._words, coded.dictionary).fill_null(-1).to_numpy()
+        row = np.full(len(coded.dictionary), -1)
+        row[code[code >= 0]] = np.flatnonzero(code >= 0)
+        new = coded.dictionary.filter(row < 0)
+        row[row < 0] = len(self._words) + np.arange(len(new))
+
+        new_ids = map(self._encode_words, batched(new.to_pylist(), 1000))
+        ids = pa.concat_arrays([self._word_ids, *new_ids])
+        if len(ids) <= self._remembered_words:
+            self._words, self._word_ids = pa.concat_arrays([self._words, new]), ids
+        return ids.take(row).take(coded.indices)
 
     def _encode_words(self, words: tuple[str, ...]) -> pa.ListArray:
         encoded = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
