@@ -50,13 +50,17 @@ def or_empty(text: Column) -> Column:
 
 def row_key() -> Column:
     """The join key of ``texts_of`` rows. As a struct, it also matches where the id is null."""
-    return F.struct("id", "text_hash").alias("row_key")
+    return _key(F.col("id"), F.col("text_hash")).alias("row_key")
 
 
 def row_key_of(rows: DataFrame, id_col: str, text_col: str) -> Column:
     """``row_key`` from a caller's own columns, so that none has to be added beside them."""
-    text_hash = F.xxhash64(or_empty(rows[text_col]))
-    return F.struct(rows[id_col].cast("long").alias("id"), text_hash.alias("text_hash"))
+    return _key(rows[id_col], F.xxhash64(or_empty(rows[text_col])))
+
+
+def _key(row_id: Column, text_hash: Column) -> Column:
+    """In the very type of a stored key. A join that had to cast it would shuffle texts again."""
+    return F.struct(row_id, text_hash).cast("struct<id:long,text_hash:long>")
 
 
 def stored(rows: DataFrame, label: str) -> DataFrame:
