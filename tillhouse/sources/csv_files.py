@@ -8,7 +8,7 @@ from collections import defaultdict
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,6 +19,8 @@ ENCODING = "ISO-8859-1"
 MALFORMED_RECORD = "registro"
 
 _FILE = "_metadata.file_path"
+# By how much follows the header before the next LF: nothing, a CR, or a CR and more.
+_LINE_ENDS = ("\n", "\r\n", "\r")
 
 
 def read_csv(
@@ -58,26 +60,33 @@ def _files_with_line_breaks(
     spark: SparkSession, paths: Sequence[str], header: str
 ) -> dict[str, list[str]]:
     """The files in which a field may hold a line break, by how their header line ends."""
-    line = F.decode(F.col("value").cast("binary"), ENCODING)
-    quotes = F.when(line.contains('"'), F.regexp_count(line, F.lit('"'))).otherwise(0)
-    breaks = (quotes % 2 == 1) | F.locate("\r", line).between(1, F.length(line) - 1)
-    names = ",".join(f'"?{name}"?' for name in header.split(","))
-    after_header = F.regexp_extract(line, rf"(?is)^{names}(\r?.?)", 1)
-    cr_alone = F.length(after_header) == 2  # The line goes on after it.
-    ending = F.when(cr_alone, "\r").otherwise(F.concat(after_header, F.lit("\n")))
+    line = F.col("value")
+    breaks = (_count(line, '"') % 2 == 1) | (_count(line, "\r") > line.endswith("\r").cast("int"))
     notable = (
         spark.read.text(list(paths), lineSep="\n")
         .groupBy(F.col(_FILE).alias("file"))
-        .agg(
-            F.bool_or(breaks).alias("breaks"),
-            F.collect_set(F.when(line.rlike(rf"(?i)^{names}(?:\r|\z)"), ending)).alias("endings"),
-        )
-        .where(F.col("breaks") | (F.size("endings") == 0))
+        .agg(F.bool_or(breaks).alias("breaks"), F.max(_header_end(line, header)).alias("ending"))
+        .where(F.col("breaks") | F.col("ending").isNull())
         .collect()
     )
-    if headless := {f"cabecera:{file.file}": 1 for file in notable if not file.endings}:
+    if headless := {f"cabecera:{file.file}": 1 for file in notable if file.ending is None}:
         raise FormatError(headless)
     by_ending = defaultdict(list)
     for file in notable:
-        by_ending[max(file.endings)].append(file.file)
+        by_ending[_LINE_ENDS[file.ending]].append(file.file)
     return by_ending
+
+
+def _count(line: Column, mark: str) -> Column:
+    """It works on bytes, so the line needn't be decoded."""
+    without = F.octet_length(F.replace(line, F.lit(mark)))
+    return F.when(line.contains(mark), F.octet_length(line) - without).otherwise(0)
+
+
+def _header_end(line: Column, header: str) -> Column:
+    """The place in ``_LINE_ENDS`` of a header line's ending; null for any other line."""
+    names = ",".join(f'"?{name}"?' for name in header.split(","))
+    text = F.decode(line.cast("binary"), ENCODING)
+    starts_alike = F.substring(line, 1, 1).isin('"', header[0].lower(), header[0].upper())
+    after = F.length(F.regexp_extract(text, rf"(?is)^{names}(\r?.?)", 1))
+    return F.when(starts_alike, F.when(text.rlike(rf"(?i)^{names}(?:\r|\z)"), after))
