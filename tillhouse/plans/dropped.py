@@ -7,7 +7,7 @@ from tillhouse.cleaning.facts import natural_key
 from tillhouse.cleaning.lines import deduplicate, normalize
 from tillhouse.cleaning.rejects import apply_extended_rules
 from tillhouse.functions.numbers import total
-from tillhouse.plans.load import ParquetWarehouse, load
+from tillhouse.plans.load import ParquetWarehouse
 from tillhouse.plans.transform import stage_lines
 from tillhouse.quality import gate
 from tillhouse.sources import drop
@@ -35,7 +35,7 @@ def load_files(staging: TableStore, warehouse: ParquetWarehouse, files: DataFram
     counts, lines = stage_lines(staging, screened)
     staging.publish()
     gate.enforce(gate.assess(staging.read(STAGED_LINES), staging.read(STAGED_REJECTS)).first())
-    load(staging, warehouse, counts.noted_in(attempt))
+    warehouse.load(staging, counts.noted_in(attempt))
 
     months = partitions_of(FACTS, staging.read(STAGED_LINES))
     return _account(parsed, lines, warehouse.open().read(FACTS, months))

@@ -13,7 +13,7 @@ from tillhouse.functions.numbers import total
 from tillhouse.plans.daily import TASKS, DailyRun
 from tillhouse.plans.dropped import load_files
 from tillhouse.plans.extract import extract_all, read_extracted
-from tillhouse.plans.load import ParquetWarehouse, load
+from tillhouse.plans.load import ParquetWarehouse
 from tillhouse.plans.transform import transform
 from tillhouse.quality import gate
 from tillhouse.quality.errors import DataError, QualityError
@@ -86,7 +86,7 @@ def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = transform(staging, data.typed_rows, RejectRules.EXTENDED)
     warehouse = data.warehouse_copy()
     last_id = warehouse.last_id(FACTS)
-    load(staging, ParquetWarehouse(spark, warehouse.root), counts.noted_in(attempt))
+    ParquetWarehouse(spark, warehouse.root).load(staging, counts.noted_in(attempt))
     warehouse = warehouse.reopen()
     facts = with_actions(warehouse, FACTS, staging.read(STAGED_LINES), "natural_key", last_id)
     detail = views.with_members(facts, warehouse.read(PRODUCTS), warehouse.read(CUSTOMERS))

@@ -104,8 +104,9 @@ CUSTOMERS = Table(
 # that a read by time can skip other months and still miss nothing.
 KEY_MONTH = {"periodo": "regexp_extract(natural_key, '[|]([0-9]{4}-[0-9]{2})-[0-9]{2} ')"}
 IN_KEY_MONTH = "propias"
-_DATED_IN_KEY_MONTH = " AND ".join(
-    f"left(string(date({name})), 7) = {KEY_MONTH['periodo']}" for name in ("fecha_utc", "fecha_dia")
+_DATED_IN_KEY_MONTH = (
+    "trunc(date(fecha_utc), 'month') = trunc(fecha_dia, 'month') "
+    f"AND left(string(fecha_dia), 7) = {KEY_MONTH['periodo']}"
 )
 
 FACTS = Table(

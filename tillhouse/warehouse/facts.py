@@ -7,12 +7,15 @@ names, appends new facts, and rewrites a month only if a stored value in it real
 import logging
 from dataclasses import dataclass, replace
 from datetime import datetime
+from typing import Self
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import time_literal
+from tillhouse.operators.rules import first_broken
 from tillhouse.operators.upsert import OnConflict, apply_updates, with_new_ids
+from tillhouse.quality.constraints import enforce_row_constraints, row_constraints
 from tillhouse.sources.store import TableStore, partition_of
 from tillhouse.tables import CUSTOMERS, FACTS, PRODUCTS, REVENUES
 from tillhouse.warehouse.audit import Attempt
@@ -33,13 +36,19 @@ class BatchExtent:
 
     lines: int
     months: list[str]
-    key_bytes: int | None
-
-    @staticmethod
-    def aggregate() -> Column:
-        """The fields as one struct, so that a scan made for another reason can measure them too."""
-        key_bytes = F.sum(F.octet_length("natural_key"))
-        return F.struct(F.count("*"), F.collect_set(partition_of(FACTS)), key_bytes)
+    key_bytes: int
+
+    @classmethod
+    def of(cls, lines: DataFrame, checked: bool = False) -> Self:
+        """Measure the lines. If ``checked``, the same scan enforces the row constraints."""
+        broken = first_broken(row_constraints()).isNotNull() if checked else F.lit(False)
+        by_month = lines.groupBy(partition_of(FACTS)).agg(
+            F.count("*"), F.sum(F.octet_length("natural_key")), F.bool_or(broken)
+        )
+        months, rows, key_bytes, faults = list(zip(*by_month.collect())) or [()] * 4
+        if any(faults):
+            enforce_row_constraints(lines)
+        return cls(sum(rows), list(months), sum(key_bytes))
 
 
 @dataclass(frozen=True)
@@ -125,7 +134,7 @@ def merge_facts(
     extent: BatchExtent | None = None,
 ) -> MergeCounts:
     """Merge staged lines, unique by ``natural_key``, whose members are in the dimensions."""
-    extent = extent or BatchExtent(*lines.agg(BatchExtent.aggregate()).first()[0])
+    extent = extent or BatchExtent.of(lines)
     stored, last_id = _facts_near(warehouse, lines, extent), warehouse.last_id(FACTS)
     products, customers = warehouse.read(PRODUCTS), warehouse.read(CUSTOMERS)
     changes = find_changes(lines, extent, stored, products, customers, now, last_id, on_conflict)
