@@ -95,6 +95,42 @@ def test_exactly_one_row_of_each_class_stays_with_all_its_columns(spark):
     )
 
 
+def test_dropping_from_crowded_groups_equals_brute_force(spark, cluster_like, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_BLOCK_BYTES", 20_000)
+    words = prose(1, 200).split()
+
+    def window(start):
+        return " ".join(words[start : start + 100])
+
+    # Three crowds that are alike but not linked, and one text that bridges the first two.
+    texts = [f"{window(start)} end{i}" for start in (0, 14, 28) for i in range(100)] + [window(7)]
+    texts += [edited(window(0), i, 1 + i % 4) for i in range(60)] + [window(28)] * 30
+    random.Random(0).shuffle(texts)
+    rows = list(enumerate(texts))
+    kept = drop_near_duplicates(documents(spark, rows)).select("doc_id").collect()
+    assert in_order(kept) == in_order({(class_id,) for _, class_id, _ in brute_force(rows)})
+
+
+def test_dropping_does_not_compare_all_pairs_of_a_crowd(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_BLOCK_BYTES", 60_000)
+    compared = spark.sparkContext.accumulator(0)
+
+    class CountingForest(Forest):
+        def comparer(self, texts):
+            linked = Forest().comparer(texts)
+
+            def counted(left, right):
+                compared.add((left.stop - left.start) * (right.stop - right.start))
+                return linked(left, right)
+
+            return counted
+
+    rows = [(i, f"{prose(1, 60)} end{i}") for i in range(3000)]
+    kept = drop_near_duplicates(documents(spark, rows), CountingForest())
+    assert [row.doc_id for row in kept.collect()] == [0]
+    assert len(rows) < compared.value < 100 * len(rows)
+
+
 def test_query_equals_brute_force_on_the_sample(spark, sample_dir):
     docs = queries.read_table(spark, sample_dir, "documents").select("doc_id", "text").collect()
     assert classes(queries.shingle_jaccard_join(spark, sample_dir)) == brute_force(docs)

@@ -26,7 +26,7 @@ from tillhouse.llm.runtime import (
     texts_of,
     working_space,
 )
-from tillhouse.llm.tiles import GROUPS, linked_classes, verified_links
+from tillhouse.llm.tiles import GROUPS, linked_classes, spanning_links, verified_links
 from tillhouse.operators.joins import skew_join
 
 _SIGNED = "id long, text_hash long, content binary, weight long, paths binary"
@@ -131,21 +131,25 @@ def jaccard_classes(
     documents; a hash of the text decides which comes first, and null ids come last. Rows equal in
     id and text link with each other and get equal results.
     """
-    classes = _classes(texts_of(docs, id_col, text_col), forest)
+    classes = _classes(texts_of(docs, id_col, text_col), forest, verified_links)
     return classes.select(F.col("id").alias(id_col), "class_id", "n_links", "kept")
 
 
 def drop_near_duplicates(
     docs: DataFrame, forest: Forest = Forest(), *, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """Exactly one row of each class of ``jaccard_classes``, with all its columns."""
-    firsts = _classes(texts_of(docs, id_col, text_col), forest).where("kept").select(row_key())
+    """Exactly one row of each class of ``jaccard_classes``, with all its columns.
+
+    No links are counted, so a large group of near copies isn't compared pair by pair.
+    """
+    classes = _classes(texts_of(docs, id_col, text_col), forest, spanning_links)
+    firsts = classes.where("kept").select(row_key())
     key = row_key_of(docs, id_col, text_col)
     rows = docs.select(key.alias("row_key"), F.struct("*").alias("row"))
     return _once(rows, F.to_json("row")).join(firsts, "row_key", "left_semi").select("row.*")
 
 
-def _classes(texts: DataFrame, forest: Forest) -> DataFrame:
+def _classes(texts: DataFrame, forest: Forest, find_links: Callable[..., DataFrame]) -> DataFrame:
     place = F.struct(F.col("id").isNull().alias("unnamed"), row_key())
     path_bytes = (1 + forest.depth) * _LABEL.itemsize
     paths = (
@@ -172,7 +176,7 @@ def _classes(texts: DataFrame, forest: Forest) -> DataFrame:
             keyed = texts.select(row_key(), F.col("text").alias("payload"))
             return _once(keyed, F.col("row_key")).join(wanted, "row_key").drop("row_key")
 
-        links = stored(verified_links(groups, with_texts, forest.comparer, _BLOCK_BYTES), "links")
+        links = stored(find_links(groups, with_texts, forest.comparer, _BLOCK_BYTES), "links")
         return keep(
             skew_join(signed, linked_classes(nodes, links), ["content"]).select(
                 "id",

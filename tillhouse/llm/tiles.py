@@ -11,10 +11,10 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.runtime import Columns, map_groups, stored
+from tillhouse.llm.runtime import Columns, map_groups, stored, stored_measured
 from tillhouse.operators.components import lowest_connected
 from tillhouse.operators.joins import skew_join
 
@@ -24,6 +24,9 @@ Comparer = Callable[[pa.Array], Callable[[slice, slice], np.ndarray]]
 GROUPS = "group long, node long, weight long"
 LINKS = "node long, links long, peer long"
 
+# For a home of up to this many blocks, comparing them all costs less than a second pass.
+_FEW_BLOCKS = 8
+
 
 def verified_links(
     groups: DataFrame,
@@ -37,8 +40,43 @@ def verified_links(
     A node gets a row for each tile in which it has links: how many ``links``, copies included, and
     a ``peer`` that it is connected to.
     """
-    blocks = stored(_blocks(groups, block_weight), "blocks")
-    seats = blocks.join(_seats(groups, blocks), "block").select("node", "tile", "bundle", "guest")
+    blocks = stored(_blocks(_homes(groups), block_weight), "blocks")
+    return _compared(blocks, _meetings(groups, blocks), with_payloads, comparer)
+
+
+def spanning_links(
+    groups: DataFrame,
+    with_payloads: Callable[[DataFrame], DataFrame],
+    comparer: Comparer,
+    block_weight: int,
+) -> DataFrame:
+    """Links that form the same classes as ``verified_links``, but whose counts mean nothing.
+
+    The blocks of a crowded home are first compared along a tree. Each large class that this finds
+    becomes a *settled* home, whose members needn't meet again. They still meet all other nodes of
+    their groups, so nothing is missed, and a mass of near copies takes linear time.
+    """
+    homes, crowded = stored(_homes(groups), "homes"), F.col("parts") > _FEW_BLOCKS
+    blocks, measured = stored_measured(
+        _blocks(homes, block_weight), "blocks", crowded=F.count_if(crowded)
+    )
+    if not measured["crowded"]:
+        return _compared(blocks, _meetings(groups, blocks), with_payloads, comparer)
+
+    branches = _branches(groups, blocks.where(crowded))
+    first = stored(_compared(blocks, branches, with_payloads, comparer), "first-links")
+    blocks = stored(_blocks(_settled(homes, first, block_weight), block_weight), "blocks")
+    return first.union(_compared(blocks, _open_meetings(groups, blocks), with_payloads, comparer))
+
+
+def _compared(
+    blocks: DataFrame,
+    pairs: DataFrame,
+    with_payloads: Callable[[DataFrame], DataFrame],
+    comparer: Comparer,
+) -> DataFrame:
+    """The ``LINKS`` within each ``host`` block of the pairs, and between it and its ``guest``."""
+    seats = blocks.join(_seats(pairs), "block").select("node", "tile", "bundle", "guest")
     seated = with_payloads(seats)
 
     def compare_tiles(batch: pa.RecordBatch, tiles: np.ndarray) -> Iterator[Columns]:
@@ -60,37 +98,93 @@ def verified_links(
     return map_groups(seated, ["tile", "guest", "node"], compare_tiles, LINKS)
 
 
-def _blocks(groups: DataFrame, block_weight: int) -> DataFrame:
-    """The ``block`` of each node that has company, and that block's expected ``weight``."""
+def _homes(groups: DataFrame) -> DataFrame:
+    """The ``home`` of each node that has company."""
     leaders = groups.groupBy("group").agg(F.min("node").alias("home"), F.count("*").alias("size"))
-    homes = (
+    return (
         skew_join(groups, leaders.where(F.col("size") > 1), ["group"])
         .groupBy("node", "weight")
         .agg(F.min("home").alias("home"))
     )
+
+
+def _settled(homes: DataFrame, links: DataFrame, block_weight: int) -> DataFrame:
+    """Give each linked class that outweighs a block its own home, numbered below zero."""
+    classes = homes.join(lowest_connected(links.select("node", "peer")), "node", "left")
+    classes = classes.withColumn("class", -1 - F.coalesce("lowest", "node"))
+    totals = classes.groupBy("class").agg(F.sum("weight").alias("total"))
+    large = totals.where(F.col("total") > block_weight)
+    home = F.nvl2("total", "class", "home").alias("home")
+    return skew_join(classes, large, ["class"], "left").select("node", "weight", home)
+
+
+def _blocks(homes: DataFrame, block_weight: int) -> DataFrame:
+    """Each node's ``block``, which is one ``part`` of its home, and the block's expected weight."""
     totals = homes.groupBy("home").agg(F.sum("weight").alias("total"))
     parts = F.ceil(F.col("total") / block_weight)
+    part = F.pmod(F.xxhash64("node"), parts)
     return skew_join(homes, totals, ["home"]).select(
         "node",
-        F.xxhash64("home", F.pmod(F.xxhash64("node"), parts)).alias("block"),
+        "home",
+        part.alias("part"),
+        parts.alias("parts"),
+        F.xxhash64("home", part).alias("block"),
         F.ceil(F.col("total") / parts).alias("weight"),
     )
 
 
-def _seats(groups: DataFrame, blocks: DataFrame) -> DataFrame:
-    """The tiles that each block takes part in, as the host or as a guest.
+def _meetings(groups: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The pairs of blocks that share a group."""
+    met = _attending(groups, blocks)
+    return _pairs(met, met, ["group"])
 
-    Of two blocks the heavier is the host. Its guests come in bundles of about its own weight, so
-    that it isn't sent anew for every small block.
-    """
-    met = groups.select("group", "node").join(blocks, "node")
-    met = met.select("group", F.struct("weight", "block").alias("host")).distinct()
-    pairs = (
-        met.join(met.withColumnRenamed("host", "guest"), "group")
+
+def _open_meetings(groups: DataFrame, blocks: DataFrame) -> DataFrame:
+    """``_meetings`` less those within one settled home, which are never even listed."""
+    side, own = F.col("side"), F.col("own")  # All unsettled homes are on side 0.
+    met = _attending(groups, blocks, F.least("home", F.lit(0)).alias("side"))
+    sides = met.select("group", "side").distinct()
+    facing = met.withColumnRenamed("side", "own").join(sides, "group")
+    return _pairs(facing.where((side != own) | (own == 0)), met, ["group", "side"])
+
+
+def _branches(groups: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Pair each block with itself and its parent in its home's binary tree, and the roots."""
+    own = blocks.select("home", "part", _host()).distinct()
+    upwards = F.explode(F.array("part", F.shiftright("part", 1)))
+    in_trees = own.withColumn("part", upwards).join(
+        own.withColumnRenamed("host", "guest"), ["home", "part"]
+    )
+    roots = _meetings(groups, blocks.where(F.col("part") == 0))
+    ordered = in_trees.select(F.greatest("host", "guest"), F.least("host", "guest"))
+    return roots.union(ordered).distinct()
+
+
+def _attending(groups: DataFrame, blocks: DataFrame, *more: Column) -> DataFrame:
+    members = groups.select("group", "node").join(blocks, "node")
+    return members.select("group", _host(), *more).distinct()
+
+
+def _host() -> Column:
+    """A block in a form that sorts by weight: of two blocks, the heavier is the host."""
+    return F.struct("weight", "block").alias("host")
+
+
+def _pairs(hosts: DataFrame, guests: DataFrame, on: list[str]) -> DataFrame:
+    return (
+        hosts.join(guests.withColumnRenamed("host", "guest"), on)
         .where(F.col("host") >= F.col("guest"))
         .select("host", "guest")
         .distinct()
     )
+
+
+def _seats(pairs: DataFrame) -> DataFrame:
+    """The tiles that each block takes part in, as the host or as a guest.
+
+    A host's guests come in bundles of about its own weight, so that it isn't sent anew for every
+    small block.
+    """
     in_turn = Window.partitionBy("host").orderBy(F.desc("guest"))  # The host itself comes first.
     itself = F.col("host") == F.col("guest")
     brought = F.when(itself, 0).otherwise(F.col("guest.weight"))
