@@ -1,11 +1,12 @@
 import random
+from collections import Counter
 
 import duckdb
 import pyarrow as pa
 import pytest
 
 from tests.llm.support import documents, frame, in_order, odd_documents, prose
-from tillhouse.llm import queries, runtime, sql
+from tillhouse.llm import decontamination, queries, runtime, sql
 from tillhouse.llm.decontamination import Benchmark, contamination, drop_contaminated
 
 
@@ -23,6 +24,14 @@ def shingles(text):
     return {tuple(words[i : i + 5]) for i in range(len(words) - 4)}
 
 
+def brute_force(rows, items):
+    shares = {
+        doc_id: [(i, len(shingles(item) & own) / len(shingles(item))) for i, item in items]
+        for doc_id, own in ((doc_id, shingles(text)) for doc_id, text in rows)
+    }
+    return [(doc_id, [s for s in found if s[1] >= 0.8]) for doc_id, found in shares.items()]
+
+
 @pytest.mark.parametrize("broadcast_bytes", [runtime.BROADCAST_BYTES, -1])
 def test_partial_copies_of_all_sizes_equal_brute_force(
     spark, cluster_like, monkeypatch, broadcast_bytes
@@ -35,15 +44,28 @@ def test_partial_copies_of_all_sizes_equal_brute_force(
         words = chance.choice(items)[1].split()
         part = words[: round(len(words) * chance.uniform(0.7, 1))]
         rows.append((number, " ".join([prose(1000 + number, chance.choice([0, 3, 900])), *part])))
-    shares = {
-        doc_id: [(i, len(shingles(item) & own) / len(shingles(item))) for i, item in items]
-        for doc_id, own in ((doc_id, shingles(text)) for doc_id, text in rows)
-    }
-    expected = [(doc_id, [s for s in found if s[1] >= 0.8]) for doc_id, found in shares.items()]
+    expected = brute_force(rows, items)
     assert 0.8 in {share for _, found in expected for _, share in found}
     assert held(spark, rows, items, spare_hashes=1) == in_order(expected)
 
 
+def test_items_with_a_common_template_equal_brute_force(spark, cluster_like):
+    template = prose(0, 44)
+    items = [(i, f"{template} {prose(i, i)}") for i in range(1, 31)]
+    rows = [(0, template), (1, prose(0, 30)), (2, " ".join(text for _, text in items))]
+    rows += [(100 + i, " ".join(text.split()[i % 15 :])) for i, text in items]
+    expected = brute_force(rows, items)
+    assert [len(found) for _, found in expected[:3]] == [10, 0, 30]
+    assert held(spark, rows, items) == in_order(expected)
+
+
+def test_a_template_stays_out_of_the_sketches(spark):
+    items = [(i, f"{prose(0, 30)} item{i} {prose(i, 20)}") for i in range(1, 41)]
+    sketched = decontamination._sketched_items(benchmark(spark, items)).collect()
+    assert len(sketched) == len(items)
+    assert set(Counter(value for item in sketched for value in item.sketch).values()) == {1}
+
+
 def test_case_punctuation_and_line_breaks_hide_nothing(spark):
     item = prose(1, 20)
     disguised = f"({item.upper().replace(' ', ',\n')})"

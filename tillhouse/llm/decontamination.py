@@ -8,8 +8,10 @@ share of the item's word shingles that the document holds. No one sketch length
   certain to hold the rest of that item's sketch, and no match is lost.
 * A document's size decides which partitions can fit into it. Its own sketch is all its hashes up to
   the highest in those partitions' sketches, and so grows with the document.
+* Shingles that many items share, such as those of a question's template, enter a sketch only if it
+  can't do without them. Otherwise each document with that phrase would meet all of those items.
 
-Documents whose sketch holds enough of an item's are then verified on the shingles themselves.
+A document whose sketch holds enough of an item's is then verified on that item's very shingles.
 Everything is DataFrame code, and only the suspects' texts are ever shuffled while the benchmark and
 the suspects are small enough to broadcast.
 """
@@ -22,6 +24,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.expressions import let
 from tillhouse.llm.runtime import row_key, row_key_of, stored, stored_lookup, texts_of
+from tillhouse.operators.joins import skew_join
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
 
@@ -32,13 +35,17 @@ class Benchmark:
 
     Words are runs of letters and digits in lower case. An item shorter than a shingle has to occur
     as a whole phrase, and one without words, such as a null, matches nothing. Repeated items count
-    once. ``spare_hashes`` only trades the index's size against the number of false suspects.
+    once.
+
+    Two settings change only the work. ``spare_hashes`` trades the index's size against the number
+    of false suspects, and a shingle counts as a template's once ``template_items`` items share it.
     """
 
     items: DataFrame
     threshold: float = 0.8
     shingle_words: int = 5
     spare_hashes: int = 4
+    template_items: int = 8
     id_col: str = "item_id"
     text_col: str = "text"
 
@@ -83,13 +90,16 @@ def _held_items(texts: DataFrame, benchmark: Benchmark) -> DataFrame:
         return F.array_distinct(_shingles(words, F.lit(width), benchmark, _phrase))
 
     own = F.explode(_per_width(partitions, distinct_shingles, "string")).alias("shingle")
-    wanted = items.select("item", "size", "needed", F.explode("shingles").alias("shingle"))
+    shingle = F.explode("shingles").alias("shingle")
+    known = stored_lookup(items.select(shingle).distinct(), "item-shingles")
+    wanted = suspects.join(items, "item").select("row_key", "item", "size", "needed", shingle)
     found = F.struct(
         F.col("item.id").alias("item_id"), (F.col("count") / F.col("size")).alias("containment")
     )
     held = (
         suspected.select("row_key", own)
-        .join(stored_lookup(wanted, "item-shingles"), "shingle")
+        .join(known, "shingle", "left_semi")
+        .join(wanted, ["row_key", "shingle"])
         .groupBy("row_key", "item", "size", "needed")
         .count()
         .where(F.col("count") >= F.col("needed"))
@@ -108,30 +118,48 @@ def _sketched_items(benchmark: Benchmark) -> DataFrame:
 
     size_bound = F.pow(2, F.ceil(F.log2(size))).cast("long")
     sketch_length = size_bound - needed(size_bound) + max(benchmark.spare_hashes, 1)
-    hashes = F.sort_array(F.array_distinct(_shingles(words, width, benchmark, F.xxhash64)))
-    return (
+    items = (
         texts_of(benchmark.items, benchmark.id_col, benchmark.text_col)
         .distinct()
         .select(row_key().alias("item"), _words().alias("words"))
         .withColumn("width", F.least(F.size(words), F.lit(benchmark.shingle_words)))
         .where(width > 0)
+    )
+    length = F.greatest(F.least(sketch_length, "own_hashes"), size - needed(size) + 1)
+    return (
+        items.join(_ranked_hashes(items, benchmark), "item")
         .withColumn("shingles", F.array_distinct(_shingles(words, width, benchmark, _phrase)))
         .withColumn("size", F.size("shingles"))
         .withColumns(
             {
                 "needed": needed(size).cast("int"),
                 "size_bound": size_bound,
-                "sketch": F.slice(hashes, 1, sketch_length.cast("int")),
+                "sketch": F.slice("ranked.hash", 1, length.cast("int")),
             }
         )
-        .drop("words")
+        .drop("words", "ranked", "own_hashes")
+    )
+
+
+def _ranked_hashes(items: DataFrame, benchmark: Benchmark) -> DataFrame:
+    """Each item's hashes: its ``own_hashes`` from the least, then a template's from the rarest."""
+    hashes = F.array_distinct(_shingles(F.col("words"), F.col("width"), benchmark, F.xxhash64))
+    listed = items.select("item", F.explode(hashes).alias("hash"))
+    shared = listed.groupBy("hash").count().where(F.col("count") >= benchmark.template_items)
+    return (
+        skew_join(listed, shared, ["hash"], "left")
+        .groupBy("item")
+        .agg(
+            F.sort_array(F.collect_list(F.struct("count", "hash"))).alias("ranked"),
+            F.count_if(F.col("count").isNull()).alias("own_hashes"),
+        )
     )
 
 
 def _suspects(
     texts: DataFrame, items: DataFrame, partitions: list[Row], benchmark: Benchmark
 ) -> DataFrame:
-    """The texts that lack no more of some item's sketch than they may lack of the item."""
+    """Each text and ``item`` where it lacks no more of the sketch than it may of the item."""
 
     def sketch(words: Column, width: int) -> Column:
         size = F.size(words) - width + 1
@@ -153,8 +181,7 @@ def _suspects(
         .groupBy("row_key", "item", "least_hits")
         .count()
         .where(F.col("count") >= F.col("least_hits"))
-        .select("row_key")
-        .distinct()
+        .select("row_key", "item")
     )
 
 
