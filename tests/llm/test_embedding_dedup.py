@@ -74,6 +74,43 @@ def test_descent_finds_what_the_cells_miss_and_the_audit_measures_it(spark):
     assert recall(max_iterations=0, recall=0.85) >= 0.85
 
 
+def pairs_and_a_large_group():
+    """100 lone pairs just above the threshold, then 3,000 different near copies of one vector."""
+    chance = np.random.default_rng(2)
+    plain = unit(chance.standard_normal((101, 64)))
+    group = at_cosine(plain[[100] * 3000], 0.999, chance)
+    return np.concatenate([plain[:100], at_cosine(plain[:100], 0.905, chance), group])
+
+
+def test_a_large_group_does_not_cost_the_pairs_elsewhere(spark):
+    rows = found(spark, pairs_and_a_large_group(), Descent(cell_size=2))
+    assert sum(row.n_links for row in rows[:100]) >= 98
+    assert {row.n_links for row in rows[200:]} == {2999}
+
+
+def test_a_large_group_does_not_hide_missed_pairs_from_the_audit(spark):
+    with pytest.warns(UserWarning, match="audited recall"):
+        descent = Descent(tables=4, cell_size=32, max_iterations=0, max_attempts=1)
+        rows = found(spark, pairs_and_a_large_group(), descent)
+    assert rows[0].audited_recall == pytest.approx(np.mean([row.n_links for row in rows[:200]]))
+
+
+def test_a_large_group_does_not_hide_the_gain_elsewhere(spark):
+    nodes = spark.createDataFrame([(0, [1.0, 0.0]), (1, [1.0, 0.1])], ["node", "vector"])
+    groups = spark.createDataFrame([(0, 0, True), (0, 1, True)], ["group", "node", "new"])
+    full = [(a, b, 0.99, 32, True) for a in range(2, 35) for b in range(2, 35) if a != b]
+    lists = spark.createDataFrame(full, ["node", "other", "cosine", "capacity", "overflows"])
+    assert embedding_dedup._improved(lists, groups, nodes, Descent())[1] == 1
+
+
+@pytest.mark.parametrize("threshold", [0.8, 0.9, 1.0])
+def test_a_pair_at_the_threshold_shares_a_cell_at_every_size(threshold):
+    descent = Descent(threshold=threshold)
+    for bits in range(31):
+        apart = 1 - (1 - math.acos(threshold) / math.pi) ** bits
+        assert 1 - apart ** descent.first_tables(bits) >= descent.recall
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [(10 + i, vector) for i, vector in enumerate(unusable * 2)]

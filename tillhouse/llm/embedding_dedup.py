@@ -5,7 +5,8 @@ give the first lists. Then, over and over, the neighbours of each vector are int
 other. A list whose entries all pass the threshold is saturated, and is doubled. Vectors that
 saturate even the longest list are compared exactly, in tiles, with all others of their kind that
 they have met, so a list's length never limits the links. An audit against brute force decides
-whether to search on.
+whether to search on. Progress and recall are judged apart for the vectors that overflow and for the
+rest, so that one large group can't hide what is missing elsewhere.
 """
 
 import math
@@ -38,6 +39,7 @@ from tillhouse.operators.running import top_per_group
 _ENTRIES = "node long, other long, cosine double"
 _TILE_VECTORS = 1000
 _AUDIT_BYTES = 1 << 18
+_LEAST_TABLES = 8
 
 
 @dataclass(frozen=True)
@@ -47,13 +49,14 @@ class Descent:
     An attempt seeds them from ``tables`` random partitions into cells of about ``cell_size`` and
     runs until a step adds less than the share ``settled`` of the links. The next attempt, with
     twice the tables, follows if ``audit_vectors`` sampled vectors have less than ``recall`` of
-    their true links.
+    their true links. Both rules must hold for the vectors that overflow and for those that don't.
+    Unless ``tables`` is given, it follows from the threshold, the recall and the number of vectors.
     """
 
     threshold: float = 0.9
     neighbours: int = 8
     max_neighbours: int = 32
-    tables: int = 8
+    tables: int | None = None
     cell_size: int = 128
     settled: float = 0.002
     max_iterations: int = 12
@@ -66,6 +69,19 @@ class Descent:
         units = unit_rows(vectors)
         return lambda left, right: units[left] @ units[right].T >= self.threshold
 
+    def first_tables(self, bits: int) -> int:
+        """How many tables of ``bits`` planes give a pair at the threshold a cell to share.
+
+        They use up a quarter of the misses that ``recall`` allows, as crowded cells lose some more.
+        """
+        if self.tables is not None:
+            return self.tables
+        together = (1 - math.acos(min(max(self.threshold, 0), 1)) / math.pi) ** bits
+        if together == 1:
+            return _LEAST_TABLES
+        missed = max((1 - self.recall) / 4, 1e-9)
+        return max(math.ceil(math.log(missed) / math.log1p(-together)), _LEAST_TABLES)
+
 
 def embedding_components(
     vectors: DataFrame,
@@ -78,7 +94,8 @@ def embedding_components(
 
     Each input row gives one row: its id, ``n_links`` (other rows linked directly), ``component_id``
     (the smallest id that links reach, its own included), ``kept`` (whether that is its own) and the
-    run's ``audited_recall``. If the last attempt leaves that under the target, a warning says so.
+    run's ``audited_recall``, the lowest that any part of the audit measured. If the last attempt
+    leaves that under the target, a warning says so.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing,
     and neither do two of different length. Rows with a repeated id are separate vectors. A null id
@@ -133,7 +150,7 @@ def _search(nodes: DataFrame, descent: Descent) -> tuple[DataFrame, float]:
             if gain <= descent.settled:
                 break
         links = stored(_links(lists, reduce(DataFrame.union, cells), nodes, descent), "links")
-        recall = _audited_recall(nodes, links, descent)
+        recall = _audited_recall(nodes, lists, links, descent)
         if recall >= descent.recall:
             return links, recall
     warnings.warn(f"The audited recall is {recall:.3f}, not {descent.recall}", stacklevel=3)
@@ -142,14 +159,15 @@ def _search(nodes: DataFrame, descent: Descent) -> tuple[DataFrame, float]:
 
 def _cells(nodes: DataFrame, descent: Descent, bits: int, attempt: int) -> DataFrame:
     """For each table, the ``group`` of vectors of one length on the same sides of its planes."""
-    tables = descent.tables << attempt
+    tables = descent.first_tables(bits) << attempt
 
     def hash_into_cells(batch: pa.RecordBatch) -> Columns:
         units, lengths = unit_rows(batch["vector"]), arrays.list_lengths(batch["vector"])
         chance = np.random.default_rng([descent.seed, attempt])
         salts = chance.integers(1 << 63, size=tables, dtype=np.uint64)
-        sides = units @ chance.standard_normal((units.shape[1], tables * bits)) > 0
-        code = sides.reshape(len(units), tables, bits) @ (1 << np.arange(bits, dtype=np.uint64))
+        planes = np.hsplit(chance.standard_normal((units.shape[1], tables * bits)), tables)
+        values = 1 << np.arange(bits, dtype=np.uint64)
+        code = np.column_stack([(units @ table > 0) @ values for table in planes])
         cell = arrays.mixed(salts + lengths.astype(np.uint64)[:, None]) + code
         node = batch["node"].to_numpy()
         return {"group": cell.view(np.int64).ravel(), "node": node.repeat(tables)}
@@ -178,7 +196,10 @@ def _neighbourhoods(lists: DataFrame, descent: Descent) -> DataFrame:
 def _improved(
     lists: DataFrame | None, groups: DataFrame, nodes: DataFrame, descent: Descent
 ) -> tuple[DataFrame, float]:
-    """The lists after each group's members have met, and the share of their links that is new."""
+    """The lists after each group's members have met, and the share of their links that is new.
+
+    That is the share in the lists that overflow or in the others, whichever is larger.
+    """
     members = nodes.select("node", "vector")
     if lists is None:
         members = members.withColumns({"worst": F.lit(-2.0), "overflows": F.lit(False)})
@@ -196,9 +217,13 @@ def _improved(
         entries = entries.union(lists.select("node", "other", "cosine", F.lit(False)))
 
     link = F.col("cosine") >= descent.threshold
-    counts = {"links": F.count_if(link), "new": F.count_if(link & F.col("new"))}
-    lists, measured = stored_measured(_best(entries, descent), "lists", **counts)
-    return lists, (measured["new"] or 0) / (measured["links"] or 1)
+    kinds = {"dense": link & F.col("overflows"), "sparse": link & ~F.col("overflows")}
+    gains = {
+        name: F.try_divide(F.count_if(kind & F.col("new")), F.count_if(kind))
+        for name, kind in kinds.items()
+    }
+    lists, measured = stored_measured(_best(entries, descent), "lists", **gains)
+    return lists, max(measured[name] or 0 for name in kinds)
 
 
 def _worst_of_full_list() -> Column:
@@ -262,10 +287,22 @@ def _links(lists: DataFrame, cells: DataFrame, nodes: DataFrame, descent: Descen
     return listed.union(tiled)
 
 
-def _audited_recall(nodes: DataFrame, links: DataFrame, descent: Descent) -> float:
-    """Compare sampled vectors with all others: the mean share of their links that was found."""
+def _audited_recall(
+    nodes: DataFrame, lists: DataFrame, links: DataFrame, descent: Descent
+) -> float:
+    """The lower recall of two samples: of the vectors that overflow, and of the others."""
+    overflowing = lists.where("overflows").select("node").distinct()
+    kinds = (nodes.join(overflowing, "node", how) for how in ("left_semi", "left_anti"))
+    return min(_sample_recall(_sample(kind, descent), nodes, links, descent) for kind in kinds)
+
+
+def _sample(nodes: DataFrame, descent: Descent) -> pa.Table:
     drawn = bounded_sample(nodes, descent.audit_vectors, "content")
-    sample = drawn.select("node", "vector").toArrow()
+    return drawn.select("node", "vector").toArrow()
+
+
+def _sample_recall(sample: pa.Table, nodes: DataFrame, links: DataFrame, descent: Descent) -> float:
+    """Compare sampled vectors with all others: the mean share of their links that was found."""
     if not len(sample):
         return 1.0
     shared = nodes.sparkSession.sparkContext.broadcast(sample.combine_chunks().to_batches()[0])
