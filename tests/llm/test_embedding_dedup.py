@@ -111,6 +111,33 @@ def test_a_pair_at_the_threshold_shares_a_cell_at_every_size(threshold):
         assert 1 - apart ** descent.first_tables(bits) >= descent.recall
 
 
+def test_the_search_goes_on_when_links_are_too_rare_for_the_sample(spark):
+    chance = np.random.default_rng(3)
+    plain = unit(chance.standard_normal((4000, 64)))
+    vectors = np.concatenate([at_cosine(plain[:50], 0.91, chance), plain])
+    options = {"tables": 2, "cell_size": 16, "max_iterations": 0, "audit_vectors": 5}
+
+    rows = found(spark, vectors, Descent(**options))
+    assert sum(row.n_links for row in rows[:50]) >= 49
+    with pytest.warns(UserWarning, match="audited recall"):
+        rows = found(spark, vectors, Descent(**options, max_attempts=1))
+    assert 0.3 < rows[0].audited_recall < 0.6
+
+
+def test_no_recall_is_reported_where_there_is_no_link_to_find(spark):
+    result = embedding_components(embeddings(spark, enumerate(np.eye(5).tolist())))
+    assert {(row.n_links, row.audited_recall) for row in result.collect()} == {(0, None)}
+    assert dict(result.dtypes)["audited_recall"] == "double"
+
+
+def test_probes_lie_at_the_threshold_and_keep_their_lengths():
+    vectors = pa.array([[3.0, 4.0], [1e200, 0.0, -1e199], [-2.0]])
+    probes = embedding_dedup._at_threshold(vectors, Descent())
+    assert [len(probe) for probe in probes] == [2, 3, 1]
+    cosines = (embedding_dedup.unit_rows(vectors) * embedding_dedup.unit_rows(probes)).sum(axis=1)
+    assert cosines == pytest.approx([0.9, 0.9, 1])
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [(10 + i, vector) for i, vector in enumerate(unusable * 2)]

@@ -6,7 +6,8 @@ other. A list whose entries all pass the threshold is saturated, and is doubled.
 saturate even the longest list are compared exactly, in tiles, with all others of their kind that
 they have met, so a list's length never limits the links. An audit against brute force decides
 whether to search on. Progress and recall are judged apart for the vectors that overflow and for the
-rest, so that one large group can't hide what is missing elsewhere.
+rest, so that one large group can't hide what is missing elsewhere. Where links are too rare for a
+sample to judge, the audit adds probes: made-up partners at the threshold for the cells to find.
 """
 
 import math
@@ -40,6 +41,7 @@ _ENTRIES = "node long, other long, cosine double"
 _TILE_VECTORS = 1000
 _AUDIT_BYTES = 1 << 18
 _LEAST_TABLES = 8
+_PROBES = 1000
 
 
 @dataclass(frozen=True)
@@ -95,7 +97,8 @@ def embedding_components(
     Each input row gives one row: its id, ``n_links`` (other rows linked directly), ``component_id``
     (the smallest id that links reach, its own included), ``kept`` (whether that is its own) and the
     run's ``audited_recall``, the lowest that any part of the audit measured. If the last attempt
-    leaves that under the target, a warning says so.
+    leaves that under the target, a warning says so. It is null if there was nothing to measure: the
+    audit compared all distinct vectors, and no two are linked.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing,
     and neither do two of different length. Rows with a repeated id are separate vectors. A null id
@@ -125,7 +128,7 @@ def embedding_components(
                 F.coalesce("n_links", F.lit(0)).alias("n_links"),
                 component.alias("component_id"),
                 component.eqNullSafe(F.col("id")).alias("kept"),
-                F.lit(recall).alias("audited_recall"),
+                F.lit(recall).cast("double").alias("audited_recall"),
             )
         )
 
@@ -139,7 +142,7 @@ def unit_rows(vectors: pa.Array, width: int = 0) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _search(nodes: DataFrame, descent: Descent) -> tuple[DataFrame, float]:
+def _search(nodes: DataFrame, descent: Descent) -> tuple[DataFrame, float | None]:
     bits = math.ceil(math.log2(max(nodes.count() / descent.cell_size, 1)))
     lists, cells = None, []
     for attempt in range(descent.max_attempts):
@@ -150,8 +153,8 @@ def _search(nodes: DataFrame, descent: Descent) -> tuple[DataFrame, float]:
             if gain <= descent.settled:
                 break
         links = stored(_links(lists, reduce(DataFrame.union, cells), nodes, descent), "links")
-        recall = _audited_recall(nodes, lists, links, descent)
-        if recall >= descent.recall:
+        recall = _audited_recall(nodes, lists, links, cells, bits, descent)
+        if recall is None or recall >= descent.recall:
             return links, recall
     warnings.warn(f"The audited recall is {recall:.3f}, not {descent.recall}", stacklevel=3)
     return links, recall
@@ -177,13 +180,16 @@ def _cells(nodes: DataFrame, descent: Descent, bits: int, attempt: int) -> DataF
 
 def _cell_groups(cells: DataFrame, descent: Descent) -> DataFrame:
     """The cells, with each crowded one dealt at random into parts of bounded size."""
-    parts = F.ceil(F.count("*") / (2 * descent.cell_size)).alias("parts")
     part = F.pmod(F.xxhash64("group", "node"), F.col("parts"))
-    return skew_join(cells, cells.groupBy("group").agg(parts), ["group"]).select(
+    return skew_join(cells, _cell_parts(cells, descent), ["group"]).select(
         F.xxhash64("group", part).alias("group"), "node", F.lit(True).alias("new")
     )
 
 
+def _cell_parts(cells: DataFrame, descent: Descent) -> DataFrame:
+    return cells.groupBy("group").agg(F.ceil(F.count("*") / (2 * descent.cell_size)).alias("parts"))
+
+
 def _neighbourhoods(lists: DataFrame, descent: Descent) -> DataFrame:
     """For each vector a ``group``: itself, its neighbours and the nearest of those that list it."""
     nearest = [F.desc("cosine"), "node"]
@@ -288,12 +294,52 @@ def _links(lists: DataFrame, cells: DataFrame, nodes: DataFrame, descent: Descen
 
 
 def _audited_recall(
-    nodes: DataFrame, lists: DataFrame, links: DataFrame, descent: Descent
-) -> float:
-    """The lower recall of two samples: of the vectors that overflow, and of the others."""
+    nodes: DataFrame,
+    lists: DataFrame,
+    links: DataFrame,
+    cells: list[DataFrame],
+    bits: int,
+    descent: Descent,
+) -> float | None:
+    """The lowest recall of the vectors that overflow, of the others and, if needed, of probes."""
     overflowing = lists.where("overflows").select("node").distinct()
-    kinds = (nodes.join(overflowing, "node", how) for how in ("left_semi", "left_anti"))
-    return min(_sample_recall(_sample(kind, descent), nodes, links, descent) for kind in kinds)
+    dense, sparse = (nodes.join(overflowing, "node", how) for how in ("left_semi", "left_anti"))
+    dense_recall, _ = _sample_recall(_sample(dense, descent), nodes, links, descent)
+    sample = _sample(sparse, descent)
+    sparse_recall, linked = _sample_recall(sample, nodes, links, descent)
+    recalls = [dense_recall, sparse_recall]
+    # No miss among n vectors only shows, with 95 % confidence, that under 3 in n are missed.
+    if linked * (1 - descent.recall) < 3 and len(sample) < sparse.count():
+        recalls.append(_probe_recall(sparse, cells, bits, descent))
+    return min((recall for recall in recalls if recall is not None), default=None)
+
+
+def _probe_recall(nodes: DataFrame, cells: list[DataFrame], bits: int, descent: Descent) -> float:
+    """The share of sampled vectors that a partner at the threshold would have met in the cells.
+
+    This is the hardest link to find, and the descent gets no credit for it.
+    """
+    sample = bounded_sample(nodes, _PROBES, "content").select("node", "vector").toArrow()
+    partners = _at_threshold(sample["vector"].combine_chunks(), descent)
+    probes = nodes.sparkSession.createDataFrame(sample.set_column(1, "vector", partners))
+    probed = (_cells(probes, descent, bits, attempt) for attempt in range(len(cells)))
+    filled = reduce(DataFrame.union, cells)
+    shared = filled.join(F.broadcast(reduce(DataFrame.union, probed)), ["group", "node"])
+    same_part = F.pmod(F.xxhash64("group", "node", F.lit("probe")), F.col("parts")) == 0
+    met = _cell_parts(filled, descent).join(F.broadcast(shared), "group").where(same_part)
+    return met.select("node").distinct().count() / len(sample)
+
+
+def _at_threshold(vectors: pa.Array, descent: Descent) -> pa.Array:
+    """For each vector, one in a random direction whose cosine with it is the threshold."""
+    units, lengths = unit_rows(vectors), arrays.list_lengths(vectors)
+    used = np.arange(units.shape[1]) < lengths[:, None]
+    chance = np.random.default_rng([descent.seed, descent.max_attempts])  # No planes use this seed.
+    across = chance.standard_normal(units.shape) * used
+    across -= (across * units).sum(axis=1, keepdims=True) * units
+    across /= np.maximum(np.linalg.norm(across, axis=1, keepdims=True), np.finfo(float).tiny)
+    partners = descent.threshold * units + math.sqrt(max(1 - descent.threshold**2, 0)) * across
+    return arrays.list_array(partners[used], lengths)
 
 
 def _sample(nodes: DataFrame, descent: Descent) -> pa.Table:
@@ -301,10 +347,12 @@ def _sample(nodes: DataFrame, descent: Descent) -> pa.Table:
     return drawn.select("node", "vector").toArrow()
 
 
-def _sample_recall(sample: pa.Table, nodes: DataFrame, links: DataFrame, descent: Descent) -> float:
-    """Compare sampled vectors with all others: the mean share of their links that was found."""
+def _sample_recall(
+    sample: pa.Table, nodes: DataFrame, links: DataFrame, descent: Descent
+) -> tuple[float | None, int]:
+    """The mean share of the sampled vectors' true links that was found, and how many have any."""
     if not len(sample):
-        return 1.0
+        return None, 0
     shared = nodes.sparkSession.sparkContext.broadcast(sample.combine_chunks().to_batches()[0])
 
     def count_true_links(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -322,5 +370,4 @@ def _sample_recall(sample: pa.Table, nodes: DataFrame, links: DataFrame, descent
     true = map_partitions(everything, count_true_links, "node long, true_links long", _AUDIT_BYTES)
     counts = true.unionByName(links.select("node", "links"), allowMissingColumns=True).fillna(0)
     share = F.try_divide(F.sum("links"), F.sum("true_links")).alias("share")
-    (recall,) = counts.groupBy("node").agg(share).agg(F.avg("share")).first()
-    return 1.0 if recall is None else recall
+    return tuple(counts.groupBy("node").agg(share).agg(F.avg("share"), F.count("share")).first())
