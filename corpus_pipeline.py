@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.decontamination import Benchmark, drop_contaminated
 from tillhouse.llm.jaccard_join import drop_near_duplicates
 from tillhouse.llm.pii.detector import default_detector
-from tillhouse.llm.queries import TOXIC_FROM, packing_plan, read_table, toxicity_score
+from tillhouse.llm.queries import TOXIC_FROM, packed_pieces, read_table, toxicity_score
 from tillhouse.llm.runtime import working_space
 
 
@@ -37,8 +37,11 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every token of every document in a sequence of 2048; one row per piece."""
-    return packing_plan(docs)
+    """Place every token of every document in a sequence of 2048; one row per piece, with its ids.
+
+    ``packing.sequences`` needs nothing but these rows to give one row per sequence.
+    """
+    return packed_pieces(docs)
 
 
 STAGES = [

@@ -1,11 +1,18 @@
 """The insults and the address here are made up for the tests."""
 
+import zlib
+
+import numpy as np
 import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.llm.support import frame, in_order, odd_documents, prose
+from tillhouse.llm.packing import sequences
+from tillhouse.llm.queries import PACKING_VOCABULARY
 from tillhouse.llm.runtime import stored
+from tillhouse.llm.vocabularies import vocabulary_file
 
 TEXT, ID = pa.string(), pa.int64()
 
@@ -51,6 +58,23 @@ def test_each_stage_acts_on_its_own_cases_and_leaves_the_rest(spark, tmp_path):
     assert in_order(pieces.select("doc_id").collect()) == in_order(row[:1] for row in rows)
 
 
+def test_the_result_alone_gives_the_sequences_of_the_redacted_texts(spark, tmp_path):
+    texts = {1: prose(1, 3000), 2: prose(2, 40), 3: f"{prose(3, 50)} jo@example.org"}
+    write_tables(spark, tmp_path, texts.items(), [], [])
+    packed = corpus_pipeline.run(spark, str(tmp_path))
+    built = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in sequences(packed).collect()}
+
+    read = {doc_id: [] for doc_id in texts}
+    for piece in packed.orderBy("start").collect():
+        ids = built[piece.sequence_id][piece.offset : piece.offset + piece.length]
+        assert zlib.crc32(ids) == piece.ids_crc32
+        read[piece.doc_id] += ids.tolist()
+    texts[3] = f"{prose(3, 50)} [EMAIL]"
+    tokenizer = Tokenizer.from_file(vocabulary_file(PACKING_VOCABULARY))
+    for doc_id, text in texts.items():
+        assert read[doc_id] == [*tokenizer.encode(text, add_special_tokens=False).ids, 1]
+
+
 @pytest.mark.parametrize(("rows", "pieces"), [([], 0), ([(1, None), (2, "one"), (3, "One")], 2)])
 def test_the_whole_run_on_empty_and_tiny_tables(spark, tmp_path, rows, pieces):
     write_tables(spark, tmp_path, rows, [], [])

@@ -150,6 +150,15 @@ def packing_plan(docs: DataFrame) -> DataFrame:
     return packing.pack(described).drop("group")
 
 
+def packed_pieces(docs: DataFrame) -> DataFrame:
+    """The columns of ``packing_plan``, and the ``ids`` that ``packing.sequences`` joins up."""
+    packed = packing.pack(packing.token_pieces(docs, vocabulary_file(PACKING_VOCABULARY)))
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return packed.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids"
+    )
+
+
 def main_text_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each page, without what surrounds it."""
     pages = read_table(spark, data_dir, "pages")
