@@ -140,6 +140,19 @@ def test_unseen_takes_nulls_as_equal(spark):
     assert tuples(upsert.unseen(incoming, known, ["n", "t"])) == {(1, ""), (2, "b")}
 
 
+@pytest.mark.parametrize(("width", "broadcast"), [(10, True), (10_000, False)])
+def test_unseen_broadcasts_by_the_size_of_the_keys_not_of_their_files(
+    spark, settings, tmp_path, width, broadcast
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "1m"})
+    path = str(tmp_path / "keys")
+    spark.range(1000).selectExpr("id", f"lpad(id, {width}, '0') AS key").write.parquet(path)
+    incoming, known = spark.read.parquet(path), spark.read.parquet(path).where("id > 1")
+    fresh = upsert.unseen(incoming, known, ["key"]).select("id")
+    assert ("BroadcastExchange" in final_plan(fresh)) == broadcast
+    assert tuples(fresh) == {(0,), (1,)}
+
+
 def test_new_ids_are_unique_above_the_last_and_the_same_on_every_read(spark):
     uneven = spark.range(900, numPartitions=5).where("id < 200 OR id % 7 = 0")
     rows = upsert.with_new_ids(uneven, "new_id", after=2**40)

@@ -3,8 +3,9 @@
 from collections.abc import Sequence
 from enum import StrEnum
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from tillhouse.operators.running import numbered
 from tillhouse.sources.scratch import materialize, materialize_measured
@@ -12,6 +13,9 @@ from tillhouse.sources.scratch import materialize, materialize_measured
 # ``monotonically_increasing_id`` counts a task's rows in this many bits, below the task's number.
 _TURN_BITS = 33
 
+# A batch whose keys take no more bytes than this is small enough to be broadcast.
+SMALL_BATCH_BYTES = 8 * 2**20
+
 
 class OnConflict(StrEnum):
     """What happens to a stored row whose key comes in again."""
@@ -33,15 +37,31 @@ def apply_updates(
     return stored.join(packed, key, "left").withColumns(values).drop("_update")
 
 
-def unseen(incoming: DataFrame, known: DataFrame, key: Sequence[str]) -> DataFrame:
+def unseen(
+    incoming: DataFrame, known: DataFrame, key: Sequence[str], key_bytes: int | None = None
+) -> DataFrame:
     """The incoming rows whose key isn't known yet; nulls in a key equal each other.
 
     An anti join can only broadcast its right side, here the large one. Asking first which known
     keys came in lets Spark scan them past a small batch instead of shuffling them all.
+
+    The incoming ``key_bytes`` decide what is small; they are measured unless given. Spark's own
+    guess, a share of the compressed files, can be a hundred times too low, so it gets no say.
     """
+    if key_bytes is None:
+        spelled = F.concat_ws("|", *(F.col(name).cast("string") for name in key))
+        key_bytes = incoming.agg(F.sum(F.octet_length(spelled) + 1)).first()[0] or 0
     keys = known.select(*(F.col(name).alias(f"_known_{name}") for name in key))
-    same = [F.col(name).eqNullSafe(F.col(f"_known_{name}")) for name in key]
-    return incoming.join(keys.join(incoming, same, "left_semi"), same, "left_anti")
+    same = [_equals_known(incoming.schema[name]) for name in key]
+    if key_bytes <= SMALL_BATCH_BYTES:
+        keys = keys.join(F.broadcast(incoming.select(*key)), same, "left_semi")
+    return incoming.join(keys.hint("merge"), same, "left_anti")
+
+
+def _equals_known(field: StructField) -> Column:
+    """Plain equality, where it will do, spares rows grouped by their key a second shuffle."""
+    own, known = F.col(field.name), F.col(f"_known_{field.name}")
+    return own.eqNullSafe(known) if field.nullable else own == known
 
 
 def with_new_ids(rows: DataFrame, id_column: str, after: int) -> DataFrame:

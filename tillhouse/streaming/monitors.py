@@ -17,11 +17,12 @@ from tillhouse.quality.gate import WARNING_PERCENT, reject_rate
 from tillhouse.session import side_by_side
 from tillhouse.sources.arrivals import narrowed
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.store import TableStore, partitions_of
+from tillhouse.sources.store import TableStore
 from tillhouse.streaming.sink import Sink
 from tillhouse.streaming.totals import Totals
 from tillhouse.tables import DAY, FLAG, KEY_MONTH, LONG, RATE, REVENUES, TEXT, TOTAL, Table, schema
 from tillhouse.vocabulary import NO_CATEGORY, RETURN
+from tillhouse.warehouse.facts import BatchExtent
 from tillhouse.warehouse.views import unit_totals
 
 log = logging.getLogger(__name__)
@@ -147,8 +148,10 @@ def _count_lines_once(
 
     def apply(store: TableStore, batch: DataFrame) -> None:
         lines = fact_lines(valid(batch)).select("natural_key", *_SUMMARIZED)
-        known = store.read(counted, partitions_of(counted, lines))
-        fresh = materialize(unseen(one_per_key(lines), known, ["natural_key"]), "fresh")
+        extent = BatchExtent.of(lines)
+        known = store.read(counted, extent.months)
+        uncounted = unseen(one_per_key(lines), known, ["natural_key"], extent.key_bytes)
+        fresh = materialize(uncounted, "fresh")
         side_by_side(
             store.spark,
             lambda: store.append(counted, fresh),

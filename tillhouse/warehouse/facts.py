@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import time_literal
 from tillhouse.operators.rules import first_broken
-from tillhouse.operators.upsert import OnConflict, apply_updates, with_new_ids
+from tillhouse.operators.upsert import SMALL_BATCH_BYTES, OnConflict, apply_updates, with_new_ids
 from tillhouse.quality.constraints import enforce_row_constraints, row_constraints
 from tillhouse.sources.store import TableStore, partition_of
 from tillhouse.tables import CUSTOMERS, FACTS, PRODUCTS, REVENUES
@@ -26,9 +26,6 @@ log = logging.getLogger(__name__)
 # What a line may change in a stored fact. Everything else keeps its first value.
 CORRECTABLE = ("cantidad", "precio_unitario", *REVENUES, "tipo_linea")
 
-# A batch whose keys take no more bytes than this is small enough to be broadcast.
-SMALL_BATCH_BYTES = 8 * 2**20
-
 
 @dataclass(frozen=True)
 class BatchExtent:
