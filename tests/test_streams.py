@@ -9,8 +9,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward import DAILY_HEADER
-from tests.support import export_row, frame, write_csv, write_table
+from tests.support import export_row, final_plan, frame, write_csv, write_table
 from tillhouse.cleaning.rejects import QUARANTINED_LINES
+from tillhouse.operators import upsert
 from tillhouse.sources import drop, exports
 from tillhouse.sources.store import TableStore
 from tillhouse.streaming import ingest, monitors
@@ -160,6 +161,23 @@ def test_later_sales_lift_the_alerts_of_their_windows(deliver):
     assert alerted(sold) == ["2024-02-12"]
 
 
+def test_a_large_batch_of_returns_is_counted_once_without_a_broadcast(deliver, monkeypatch):
+    plans, materialize = [], monitors.materialize
+
+    def watched(rows, label):
+        plans.append(final_plan(rows))
+        return materialize(rows, label)
+
+    first, second = (export_row(invoice_no=each, quantity="-1") for each in "AB")
+    deliver(monitors.keep_return_windows, first)
+    monkeypatch.setattr(upsert, "SMALL_BATCH_BYTES", 0)
+    monkeypatch.setattr(monitors, "materialize", watched)
+    store = deliver(monitors.keep_return_windows, first, second, second)
+    assert [row.devoluciones for row in monitors.return_alerts(store).collect()] == [2] * 4
+    (plan,) = plans
+    assert "Broadcast" not in plan and plan.count("Exchange ") == 2
+
+
 @pytest.mark.parametrize("published", [False, True])
 def test_a_crash_around_publishing_counts_the_batch_once(deliver, monkeypatch, published):
     publish = TableStore.publish
