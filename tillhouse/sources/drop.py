@@ -32,6 +32,7 @@ REFUSED_RECORDS = Table(
 )
 
 _BINARY_FILES = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _HIDDEN_NAME = re.compile(r"(?s)(?!_(common_)?metadata)(\..*|_[^=]*|.*\._COPYING_)")
 
 
@@ -42,18 +43,43 @@ def read_drop(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def watch_drop(spark: SparkSession, folder: str, **options: str) -> DataFrame:
-    """The files that Spark's file source sees, as a stream; ``options`` go to that source."""
+    """The files that Spark's file source sees, as a stream; ``options`` go to that source.
+
+    Left alone, Spark starts a task to look up each file of a batch and another to read every few,
+    which costs far more than small files do. Both get as many tasks as a shuffle instead. For the
+    look-up that is a setting of the session, which is made here unless it has been chosen.
+    """
+    shuffle_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(shuffle_tasks, spark.sparkContext.defaultParallelism)
+    if spark.conf.get(_LISTING_TASKS, None) is None:
+        spark.conf.set(_LISTING_TASKS, tasks)
     files = spark.readStream.load(folder, "binaryFile", _BINARY_FILES, **options)
-    return files.select(*_name_and_content(), origin("path", F.lit(0)))
+    return files.select(*_name_and_content(), origin("path", F.lit(0))).coalesce(tasks)
 
 
 def _name_and_content() -> tuple[Column, Column]:
     return F.substring_index("path", "/", -1).alias("archivo"), F.col("content").alias("contenido")
 
 
-def overlooked_names(spark: SparkSession, folder: str) -> set[str]:
-    """The files that Spark's readers pass over: those of no bytes, and those with hidden names."""
-    sizes = Folder(spark, folder).sizes()
+def hidden_names(spark: SparkSession, folder: str) -> set[str]:
+    """The files that Spark's readers don't even list."""
+    return set(Folder(spark, folder).sizes(lambda names: filter(_HIDDEN_NAME.fullmatch, names)))
+
+
+def overlooked_names(spark: SparkSession, folder: str, taken: DataFrame | None = None) -> set[str]:
+    """The files that Spark's readers pass over: those of no bytes, and those with hidden names.
+
+    Files that ``taken`` names as an ``archivo`` are left out without being looked at.
+    """
+
+    def untaken(names: list[str]) -> list[str]:
+        if taken is None:
+            return names
+        listed = spark.createDataFrame(zip(names), schema(archivo=TEXT), verifySchema=False)
+        rest = listed.join(taken.select("archivo").hint("merge"), "archivo", "left_anti")
+        return [name for (name,) in rest.collect()]
+
+    sizes = Folder(spark, folder).sizes(untaken)
     return {name for name, size in sizes.items() if not size or _HIDDEN_NAME.fullmatch(name)}
 
 

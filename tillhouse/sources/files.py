@@ -1,6 +1,6 @@
 """Small file operations on any file system that Spark can read: local, HDFS or object store."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from typing import Any
 from uuid import uuid4
 
@@ -34,6 +34,7 @@ class Folder:
     """A folder, addressed through the Hadoop file system of its URI. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, location: str):
+        self._jvm = spark._jvm
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._new_path(location)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -54,10 +55,16 @@ class Folder:
         entries = self._matches(pattern)
         return entries[-1].getPath().getName() if entries else None
 
-    def sizes(self) -> dict[str, int]:
-        """The bytes in each file that lies directly in the folder, by its name."""
-        files = (entry for entry in self._files.listStatus(self._root) if entry.isFile())
-        return {entry.getPath().getName(): entry.getLen() for entry in files}
+    def sizes(self, choose: Callable[[list[str]], Iterable[str]] = list) -> dict[str, int]:
+        """The bytes in the files that lie directly in the folder, by name.
+
+        All names come from the JVM at once, but each size takes calls of its own. In a large
+        folder, ``choose`` the names whose sizes matter.
+        """
+        entries = self._files.listStatus(self._root)
+        places = {name: place for place, name in enumerate(self._names(entries))}
+        chosen = ((name, entries[places[name]]) for name in choose(list(places)))
+        return {name: entry.getLen() for name, entry in chosen if entry.isFile()}
 
     def read(self, name: str) -> bytes:
         stream = self._files.open(self._path(name))
@@ -77,6 +84,15 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(target.toString())
 
+    def _names(self, entries) -> list[str]:
+        """Cut from one text, ``{folder/a,folder/b}``, which is safe as no name holds a slash."""
+        if not entries:
+            return []
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        text = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        folder = paths[0].toString().rpartition("/")[0]
+        return f",{text[1:-1]}".split(f",{folder}/")[1:]
+
     def _matches(self, pattern: str):
         return self._files.globStatus(self._path(pattern)) or []
 

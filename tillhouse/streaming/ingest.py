@@ -33,6 +33,7 @@ _BY_INVOICE_RANGE = {"tramo": f"ifnull({_INVOICE_NUMBER} DIV {INVOICES_PER_FOLDE
 _LINE_KEY = schema(invoice_no=TEXT, stock_code=TEXT, quantity=INT, unit_price=PRICE)
 HISTORY_LINES = Table("lineas_historicas", _LINE_KEY, _BY_INVOICE_RANGE)
 NEW_LINES = Table("lineas_nuevas", extended(_LINE_KEY, tipo_linea=TEXT), _BY_INVOICE_RANGE)
+STREAMED_FILES = Table("archivos_leidos", schema(archivo=TEXT))
 OVERLOOKED_FILES = Table("archivos_aparte", schema(archivo=TEXT))
 
 
@@ -51,23 +52,26 @@ def stage_dropped_files(
 ) -> StreamingQuery:
     """Append the good rows of each arriving CSV file to staging and quarantine the rest.
 
-    The files that Spark's source overlooks are taken at the start and with each batch. ``options``
-    go to that source.
+    The files that Spark's source overlooks are taken with each batch. An empty file sets a batch
+    off but a hidden one doesn't, so those are taken at the start too. ``options`` go to the source.
     """
 
-    def take_overlooked(store: TableStore) -> bool:
-        taken = {name for (name,) in store.read(OVERLOOKED_FILES).collect()}
-        if names := sorted(drop.overlooked_names(spark, folder) - taken):
-            files = drop.read_overlooked(spark, folder, names)
-            drop.ingest_files(store, files)
-            store.append(OVERLOOKED_FILES, files)
-        return bool(names)
+    def fetch_overlooked(store: TableStore, names: set[str]) -> DataFrame:
+        files = drop.read_overlooked(spark, folder, sorted(names))
+        store.append(OVERLOOKED_FILES, files)
+        return files
 
     def apply(store: TableStore, files: DataFrame) -> None:
+        store.append(STREAMED_FILES, files)
+        taken = store.read(STREAMED_FILES).union(store.read(OVERLOOKED_FILES))
+        if names := drop.overlooked_names(spark, folder, taken):
+            files = files.unionByName(fetch_overlooked(store, names))
         drop.ingest_files(store, files)
-        take_overlooked(store)
 
-    if take_overlooked(store := TableStore(spark, sink.root)):
+    store = TableStore(spark, sink.root)
+    fetched = {name for (name,) in store.read(OVERLOOKED_FILES).collect()}
+    if hidden := drop.hidden_names(spark, folder) - fetched:
+        drop.ingest_files(store, fetch_overlooked(store, hidden))
         store.publish()
     return sink.start("csv_ingest", drop.watch_drop(spark, folder, **options), apply)
 
