@@ -120,6 +120,36 @@ def test_a_batch_too_large_to_broadcast_is_merged_alike(warehouse, cluster_like,
     assert sorted(fact.revenue_neto for fact in warehouse.read(FACTS).collect()) == [2.5, 5, 9]
 
 
+def test_a_large_batch_compares_only_the_lines_of_months_that_have_facts(
+    warehouse, cluster_like, monkeypatch
+):
+    compared, find_changes, may = [], facts.find_changes, datetime(2024, 5, 15)
+
+    def watched(lines, *rest):
+        compared.append(lines.count())
+        return find_changes(lines, *rest)
+
+    monkeypatch.setattr(facts, "SMALL_BATCH_BYTES", 0)
+    monkeypatch.setattr(facts, "find_changes", watched)
+    last_id = warehouse.last_id(FACTS)
+    new = [line(str(number), time=may) for number in range(30)]
+    new += [line("2", time=JANUARY), line(time=may) | {"natural_key": "spelled otherwise"}]
+    counts = merge(warehouse, *new, line(time=JANUARY), line(time=may, code="NONE"))
+    assert counts == MergeCounts(32, 1, 1) and compared == [2]
+
+    added = views.with_members(*views.star(warehouse)).where(F.col("transaccion_id") > last_id)
+    staged = frame(warehouse.spark, new, STAGED_LINES.schema)
+    assert_same_rows(added.select(*STAGED_LINES.columns), staged)
+    ids = {fact.transaccion_id for fact in added.collect()}
+    assert len(ids) == 32 and max(ids) == warehouse.last_id(FACTS)
+    assert warehouse.read(FACTS, ["2024-05"]).count() == 30
+
+
+def test_a_large_batch_without_members_is_counted_as_dropped(store, monkeypatch):
+    monkeypatch.setattr(facts, "SMALL_BATCH_BYTES", 0)
+    assert merge(store, line("1"), line("2")) == MergeCounts(0, 0, 2)
+
+
 def test_the_change_feed_alone_brings_a_copy_up_to_date(warehouse):
     merge(warehouse, line(time=JANUARY, source="transacciones_diarias"), line("5"))
     warehouse.publish()

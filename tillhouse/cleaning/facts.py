@@ -40,7 +40,7 @@ def one_per_key(lines: DataFrame) -> DataFrame:
     return chosen.select("natural_key", "line.*")
 
 
-def natural_key() -> Column:
+def natural_key(quantity: str = "quantity", price: str = "unit_price") -> Column:
     """``source|invoice|code|customer|time|quantity|price``, with missing pieces spelled out."""
     pieces = (
         F.col("fuente"),
@@ -48,7 +48,7 @@ def natural_key() -> Column:
         F.col("stock_code"),
         F.col("customer_id"),
         utc_text(F.col("fecha_utc")),
-        F.col("quantity").cast(TEXT),
-        F.col("unit_price").cast(TEXT),
+        F.col(quantity).cast(TEXT),
+        F.col(price).cast(TEXT),
     )
     return F.concat_ws("|", *(F.coalesce(piece, F.lit(MISSING_KEY_PIECE)) for piece in pieces))

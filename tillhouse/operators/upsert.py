@@ -70,11 +70,21 @@ def with_new_ids(rows: DataFrame, id_column: str, after: int) -> DataFrame:
     Task *k* of *n* counts k, k+n, k+2n..., so no task needs to know another's size; tasks of
     unequal size leave gaps. Storing the rows fixes their ids, whichever executor is lost later.
     """
-    task, turn = F.shiftright(id_column, _TURN_BITS), F.col(id_column) % 2**_TURN_BITS
+    task = F.shiftright(id_column, _TURN_BITS)
     placed = rows.withColumn(id_column, F.monotonically_increasing_id())
     stored, measured = materialize_measured(placed, "new", last_task=F.max(task))
-    tasks = (measured["last_task"] or 0) + 1
-    return stored.withColumn(id_column, turn * tasks + task + (after + 1))
+    return _counted_in_turn(stored, id_column, after, (measured["last_task"] or 0) + 1)
+
+
+def with_ids_on_write(rows: DataFrame, id_column: str, after: int, tasks: int) -> DataFrame:
+    """``with_new_ids`` without the copy, for rows that at most so many tasks will write once."""
+    placed = rows.coalesce(tasks).withColumn(id_column, F.monotonically_increasing_id())
+    return _counted_in_turn(placed, id_column, after, tasks)
+
+
+def _counted_in_turn(placed: DataFrame, id_column: str, after: int, tasks: int) -> DataFrame:
+    task, turn = F.shiftright(id_column, _TURN_BITS), F.col(id_column) % 2**_TURN_BITS
+    return placed.withColumn(id_column, turn * tasks + task + (after + 1))
 
 
 def assign_consecutive_ids(

@@ -139,6 +139,11 @@ class TableStore:
         folders = [folder for folder in self._folders(table) if wanted(_levels(folder))]
         return self._rows(table, folders, self._adopted(table))
 
+    def partitions(self, table: Table) -> set[str]:
+        """The top-level partitions that hold rows. Adopted data has to be scanned for them."""
+        filed, adopted = set(map(_top_level, self._folders(table))), self._adopted(table)
+        return filed if adopted is None else filed.union(partitions_of(table, adopted))
+
     def differing_partitions(self, table: Table, other: Self) -> set[str] | None:
         """The partitions whose folders another state doesn't share. None stands for all."""
         ours, theirs = self._contents(table), other._contents(table)
@@ -157,15 +162,20 @@ class TableStore:
             contents.last_id = highest or 0
         return contents.last_id
 
-    def append(self, table: Table, rows: DataFrame, tasks: int | None = None) -> int:
-        """Add rows to the table and return their number. For ``tasks`` see ``overwrite``."""
+    def append(
+        self, table: Table, rows: DataFrame, tasks: int | None = None, grouped: bool = False
+    ) -> int:
+        """Add rows to the table and return their number. For ``tasks`` see ``overwrite``.
+
+        Rows that the caller has ``grouped`` by partition are written by the tasks that hold them.
+        """
         self.create(table)
         measures = {"rows": F.count("*")}
         if table.id_column:
             measures["last_id"] = F.greatest(F.max(table.id_column), F.lit(self.last_id(table)))
         write = OwnFolder(self.spark, self._base(table), "write=")
         self._made[table.name].append(write)
-        rows = _laid_out(table, rows, tasks)
+        rows = _laid_out(table, rows, tasks, grouped)
         written = write_new(rows, write.location, table.partition_by, **measures)
         contents = self._tables[table.name]
         if written["rows"]:
@@ -332,7 +342,7 @@ def _conformed(table: Table, rows: DataFrame) -> DataFrame:
     return rows.to(table.schema.toNullable())
 
 
-def _laid_out(table: Table, rows: DataFrame, tasks: int | None) -> DataFrame:
+def _laid_out(table: Table, rows: DataFrame, tasks: int | None, grouped: bool) -> DataFrame:
     """Rows in the table's types, grouped so that each partition gets few, well-sized files.
 
     Either way of grouping spreads a partition with many rows over many tasks.
@@ -342,6 +352,8 @@ def _laid_out(table: Table, rows: DataFrame, tasks: int | None) -> DataFrame:
         return rows
     levels = {level: F.expr(value) for level, value in table.partition_by.items()}
     rows = rows.withColumns(levels)
+    if grouped:
+        return rows
     if tasks:
         return rows.repartitionByRange(tasks, *levels, F.xxhash64(*table.columns))
     return rows.hint("rebalance", *levels)

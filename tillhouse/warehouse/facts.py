@@ -2,19 +2,28 @@
 
 The cost of a merge follows the batch, not the table. It reads only the months that the batch
 names, appends new facts, and rewrites a month only if a stored value in it really changes.
+Lines of a month that has no facts yet are new for certain, and in bulk they skip the comparison.
 """
 
 import logging
-from dataclasses import dataclass, replace
+from collections.abc import Iterable
+from dataclasses import astuple, dataclass, replace
 from datetime import datetime
 from typing import Self
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import time_literal
+from tillhouse.cleaning.facts import natural_key
+from tillhouse.functions.dates import month_of, time_literal
 from tillhouse.operators.rules import first_broken
-from tillhouse.operators.upsert import SMALL_BATCH_BYTES, OnConflict, apply_updates, with_new_ids
+from tillhouse.operators.upsert import (
+    SMALL_BATCH_BYTES,
+    OnConflict,
+    apply_updates,
+    with_ids_on_write,
+    with_new_ids,
+)
 from tillhouse.quality.constraints import enforce_row_constraints, row_constraints
 from tillhouse.sources.store import TableStore, partition_of
 from tillhouse.tables import CUSTOMERS, FACTS, PRODUCTS, REVENUES
@@ -26,14 +35,30 @@ log = logging.getLogger(__name__)
 # What a line may change in a stored fact. Everything else keeps its first value.
 CORRECTABLE = ("cantidad", "precio_unitario", *REVENUES, "tipo_linea")
 
+# New months may be written by one more task for every so many lines.
+LINES_PER_TASK = 1_000_000
+
 
 @dataclass(frozen=True)
 class BatchExtent:
-    """What a merge has to know of its lines in advance."""
+    """What a merge has to know in advance: each month's lines, and the bytes of their keys."""
+
+    by_month: dict[str, tuple[int, int]]
+
+    @property
+    def months(self) -> list[str]:
+        return list(self.by_month)
+
+    @property
+    def lines(self) -> int:
+        return sum(lines for lines, _ in self.by_month.values())
 
-    lines: int
-    months: list[str]
-    key_bytes: int
+    @property
+    def key_bytes(self) -> int:
+        return sum(size for _, size in self.by_month.values())
+
+    def within(self, months: Iterable[str]) -> Self:
+        return type(self)({month: self.by_month[month] for month in months})
 
     @classmethod
     def of(cls, lines: DataFrame, checked: bool = False) -> Self:
@@ -45,7 +70,7 @@ class BatchExtent:
         months, rows, key_bytes, faults = list(zip(*by_month.collect())) or [()] * 4
         if any(faults):
             enforce_row_constraints(lines)
-        return cls(sum(rows), list(months), sum(key_bytes))
+        return cls(dict(zip(months, zip(rows, key_bytes))))
 
 
 @dataclass(frozen=True)
@@ -115,8 +140,7 @@ def find_changes(
     inserted, unresolved = measured["inserted"], measured["unresolved"]
     counts = MergeCounts(inserted, extent.lines - inserted - unresolved, unresolved)
     log.info("Facts: %d new, %d already stored (%s)", counts.inserted, counts.matched, on_conflict)
-    if counts.unresolved:
-        log.warning("%d lines dropped: their product or customer is unknown", counts.unresolved)
+    _warn_of_dropped(counts)
 
     new = changes.where("is_new").withColumn("fecha_carga", time_literal(now)).to(FACTS.schema)
     corrections = changes.where(~F.col("is_new")).select("natural_key", *CORRECTABLE)
@@ -132,6 +156,61 @@ def merge_facts(
 ) -> MergeCounts:
     """Merge staged lines, unique by ``natural_key``, whose members are in the dimensions."""
     extent = extent or BatchExtent.of(lines)
+    months = set(extent.months)
+    begun = months & warehouse.partitions(FACTS) if extent.key_bytes > SMALL_BATCH_BYTES else months
+    if begun == months:
+        return _merge_with_stored(warehouse, lines, extent, now, on_conflict)
+    if not begun:
+        return _append_new_months(warehouse, lines, extent, now)
+    near = partition_of(FACTS).isin(*begun)
+    parts = (
+        _merge_with_stored(warehouse, lines.where(near), extent.within(begun), now, on_conflict),
+        _append_new_months(warehouse, lines.where(~near), extent.within(months - begun), now),
+    )
+    return MergeCounts(*map(sum, zip(*map(astuple, parts))))
+
+
+def _append_new_months(
+    warehouse: TableStore, lines: DataFrame, extent: BatchExtent, now: datetime
+) -> MergeCounts:
+    """File lines that no fact can match, and number them in the same write.
+
+    A key that only spells out its line's other columns stays out of the shuffles and is spelled
+    again after them. Few months are cut into pieces, so that every core has some to write.
+    """
+    key, spelled = F.col("natural_key"), natural_key("cantidad", "precio_unitario")
+    pieces = 2 * warehouse.spark.sparkContext.defaultParallelism // len(extent.months) + 1
+    group = {"month": month_of("fecha_utc"), "piece": F.pmod(F.hash("invoice_no"), pieces)}
+    tasks, seen = len(extent.months) * pieces + extent.lines // LINES_PER_TASK, Observation()
+    new = (
+        lines.withColumn("natural_key", F.when(~key.eqNullSafe(spelled), F.struct(key)))
+        .transform(resolve_ids, warehouse.read(PRODUCTS), warehouse.read(CUSTOMERS))
+        .withColumns(group)
+        .hint("rebalance", *group)
+        .transform(with_ids_on_write, FACTS.id_column, warehouse.last_id(FACTS), tasks)
+        .observe(seen, F.count_if(~F.col("resuelta")).alias("unresolved"))
+        .where("resuelta")
+        .withColumn("natural_key", F.when(key.isNull(), spelled).otherwise(key["natural_key"]))
+        .withColumn("fecha_carga", time_literal(now))
+    )
+    counts = MergeCounts(warehouse.append(FACTS, new, grouped=True), 0, seen.get["unresolved"])
+    log.info("Facts: %d new in %d new months", counts.inserted, len(extent.months))
+    _warn_of_dropped(counts)
+    return counts
+
+
+def _warn_of_dropped(counts: MergeCounts) -> None:
+    if counts.unresolved:
+        log.warning("%d lines dropped: their product or customer is unknown", counts.unresolved)
+
+
+def _merge_with_stored(
+    warehouse: TableStore,
+    lines: DataFrame,
+    extent: BatchExtent,
+    now: datetime,
+    on_conflict: OnConflict,
+) -> MergeCounts:
     stored, last_id = _facts_near(warehouse, lines, extent), warehouse.last_id(FACTS)
     products, customers = warehouse.read(PRODUCTS), warehouse.read(CUSTOMERS)
     changes = find_changes(lines, extent, stored, products, customers, now, last_id, on_conflict)
@@ -148,9 +227,10 @@ def _facts_near(warehouse: TableStore, lines: DataFrame, extent: BatchExtent) ->
     """The facts of the batch's months or, if it is small, just those that have its keys.
 
     The comparison has to keep all lines, so Spark can't broadcast them there. Thinning the facts
-    out first spares a few late lines a shuffle of whole months.
+    out first spares a few late lines a shuffle of whole months. Whole months are never broadcast,
+    however small their files look.
     """
     facts = warehouse.read(FACTS, extent.months)
     if extent.lines and extent.key_bytes <= SMALL_BATCH_BYTES:
         return facts.join(F.broadcast(lines.select("natural_key")), "natural_key", "left_semi")
-    return facts
+    return facts.hint("merge")
