@@ -150,6 +150,23 @@ def test_a_large_batch_without_members_is_counted_as_dropped(store, monkeypatch)
     assert merge(store, line("1"), line("2")) == MergeCounts(0, 0, 2)
 
 
+def test_only_old_facts_of_offered_months_are_joined_to_tell_the_actions(warehouse, monkeypatch):
+    batch = line(time=JANUARY), line("2", time=JANUARY), line(time=datetime(2024, 5, 15))
+    last_id, offered = warehouse.last_id(FACTS), frame(warehouse.spark, batch, STAGED_LINES.schema)
+    merge(warehouse, *batch)
+    joined, join = [], type(offered).join
+
+    def watched(left, right, *terms):
+        joined.append((left.count(), right.count()))
+        return join(left, right, *terms)
+
+    monkeypatch.setattr(type(offered), "join", watched)
+    told = queries.with_actions(warehouse, FACTS, offered, "natural_key", last_id)
+    actions = [fact.accion for fact in told.orderBy("fecha_utc", "invoice_no").collect()]
+    assert actions == ["actualizada", "insertada", "intacta", "insertada"]
+    assert joined == [(1, 2)]
+
+
 def test_the_change_feed_alone_brings_a_copy_up_to_date(warehouse):
     merge(warehouse, line(time=JANUARY, source="transacciones_diarias"), line("5"))
     warehouse.publish()

@@ -14,7 +14,7 @@ from tillhouse.quality.constraints import split_batch
 from tillhouse.session import side_by_side
 from tillhouse.sources.folder import DataFolder
 from tillhouse.sources.scratch import materialize, materialize_measured
-from tillhouse.sources.store import TableStore, partitions_of
+from tillhouse.sources.store import TableStore, partition_of, partitions_of
 from tillhouse.tables import CUSTOMERS, FACTS, PRODUCTS, REJECT_LOG, STAGED_LINES, TOTAL, Table
 from tillhouse.warehouse import dimensions, rejects, upkeep, views
 from tillhouse.warehouse.changes import changed_facts
@@ -212,17 +212,26 @@ def with_actions(
 
     With ``offered_only``, untouched rows are left out and their partitions aren't read.
     """
+    is_new, offered = F.col(table.id_column) > last_id_before, F.lit(True).alias("offered")
     action = (
-        F.when(F.col("offered").isNull(), UNTOUCHED)
-        .when(F.col(table.id_column) > last_id_before, INSERTED)
+        F.when(is_new, INSERTED)
+        .when(F.col("offered").isNull(), UNTOUCHED)
         .otherwise(MATCHED[on_conflict])
     )
-    offered = incoming.select(key, F.lit(True).alias("offered"))
-    return (
-        warehouse.read(table, partitions_of(table, incoming) if offered_only else None)
-        .join(offered, key, "inner" if offered_only else "left")
-        .select(key, action.alias("accion"), *(c for c in table.columns if c != key))
-    )
+    named = partitions_of(table, incoming) if table.partition_by else None
+    rows = warehouse.read(table, named if offered_only else None)
+    if offered_only or not table.partition_by:
+        marked = rows.join(incoming.select(key, offered), key, "inner" if offered_only else "left")
+    else:
+        # New rows are known by their ids. Only old ones in the named partitions need the join.
+        old = warehouse.read(table, named).where(~is_new)
+        shared = partition_of(table).isin(partitions_of(table, old))
+        marked = (
+            rows.where(~is_new & shared)
+            .join(incoming.where(shared).select(key, offered).hint("merge"), key, "left")
+            .unionByName(rows.where(is_new | ~shared), allowMissingColumns=True)
+        )
+    return marked.select(key, action.alias("accion"), *(c for c in table.columns if c != key))
 
 
 def _products_after_exports(data: DataFolder, keep_categories: bool) -> DataFrame:
