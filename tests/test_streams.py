@@ -127,6 +127,19 @@ def test_the_warehouse_grows_by_batch_and_keeps_its_ids(deliver):
     assert audited == [(3, 2, 1, 0, 1), (2, 2, 1, 1, 0)]
 
 
+def test_repeats_are_folded_once_however_often_the_merge_reads_its_lines(deliver, monkeypatch):
+    plans, merge_facts = [], ingest.merge_facts
+
+    def watched(warehouse, lines, now):
+        plans.append(final_plan(lines))
+        return merge_facts(warehouse, lines, now)
+
+    monkeypatch.setattr(ingest, "merge_facts", watched)
+    store = deliver(ingest.keep_warehouse_current, export_row(), export_row())
+    (plan,) = plans
+    assert "Exchange" not in plan and store.read(FACTS).count() == 1
+
+
 def test_a_day_that_comes_in_two_batches_is_rated_as_a_whole(deliver, caplog):
     start = monitors.watch_file_quality
     deliver(start, export_row(unit_price="0"), export_row(stock_code=None, invoice_date="?"))

@@ -13,6 +13,7 @@ from tillhouse.operators.upsert import OnConflict, unseen
 from tillhouse.session import side_by_side
 from tillhouse.sources import drop, exports
 from tillhouse.sources.arrivals import narrowed, origin
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.store import TableStore, partitions_of
 from tillhouse.streaming.sink import Sink
 from tillhouse.tables import INT, PRICE, TEXT, Table, extended, schema
@@ -106,14 +107,16 @@ def keep_warehouse_current(deliveries: DataFrame, sink: Sink) -> StreamingQuery:
 def _load_batch(warehouse: TableStore, batch: DataFrame) -> None:
     """Known members are left alone: one batch is too small a sample to rename a product by."""
     now, lines = utc_now(), valid(batch)
-    accepted, refused, *_ = side_by_side(
+    facts, accepted, refused, *_ = side_by_side(
         warehouse.spark,
+        # The merge reads its lines several times, and folding their repeats needs no member.
+        lambda: materialize(one_per_key(fact_lines(lines)), "facts"),
         lines.count,
         lambda: warehouse.append(QUARANTINED_LINES, rejected(batch)),
         lambda: merge_products(warehouse, members.products(lines), now, OnConflict.IGNORE),
         lambda: merge_customers(warehouse, members.customers(lines), now, OnConflict.IGNORE),
     )
-    merged = merge_facts(warehouse, one_per_key(fact_lines(lines)), now)
+    merged = merge_facts(warehouse, facts, now)
     attempt = audit.Attempt(
         DAILY,
         CONTINUOUS_LOAD,
