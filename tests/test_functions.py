@@ -34,6 +34,13 @@ def test_trimming_and_matching_agree_on_what_white_space_is(apply):
     assert apply(lambda column: text.captured(column, "(7)"), padded) == padded
 
 
+def test_either_end_is_trimmed_whatever_the_other_holds(apply):
+    ends = [*text.WHITE_SPACE, "", "\x00", "\x1f", "!", "~", "\x7f", "à", "Å", "€"]
+    texts = {first + middle + last for first in ends for middle in ("", "a b") for last in ends}
+    wanted = {each: each.strip(text.WHITE_SPACE) for each in texts} | {None: None}
+    assert apply(text.trimmed, wanted) == wanted
+
+
 def test_product_codes(apply):
     wanted = {"\xa0p1\t": "P1", "ñ 5": "Ñ 5", " ": "", "\u200bx": "\u200bX", None: None}
     assert apply(text.product_code, wanted) == wanted

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, write_table
+from tests.support import final_plan, frame, write_table
 from tillhouse.session import side_by_side
 from tillhouse.sources import scratch
 from tillhouse.sources.store import PublishConflict, TableStore
@@ -43,6 +43,17 @@ def test_a_reader_keeps_its_state_through_an_overwrite(store, rows):
     assert (ids(reader, PLAIN), ids(store.reopen(), PLAIN)) == ([1], [2])
 
 
+def test_a_read_of_masked_data_works_out_each_partition_once(store, rows, tmp_path):
+    table = Table("cased", PLAIN.schema, {"level": "upper(part)"})
+    held = [(1, "a"), (2, "b"), (3, "c"), (4, "d")]
+    store.adopt(table, write_table(tmp_path / "held.parquet", held, table.schema))
+    store.overwrite(table, rows((5, "a")), ["A", "D"])
+    assert store.partitions(table) == {"A", "B", "C"}
+    assert (ids(store, table, ["A", "B"]), ids(store, table, ["D"])) == ([2, 5], [])
+    steps = final_plan(store.read(table, ["A", "B"])).splitlines()
+    assert [step.count("upper(") for step in steps if " Filter " in step] == [1]
+
+
 def test_the_second_of_two_writers_is_refused(store, rows):
     rival = store.reopen()
     rival.append(PLAIN, rows((1, "a")))

@@ -11,8 +11,14 @@ WHITE_SPACE = (
 
 
 def trimmed(text: Column | str) -> Column:
-    """Strip Unicode white space; Spark's own ``trim`` leaves tabs and no-break spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    """Strip Unicode white space; Spark's own ``trim`` leaves tabs and no-break spaces.
+
+    Trimming by a list is slow, so text with visible ASCII at both ends is spared it.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    last_byte = F.substring(text.cast("binary"), -1, 1)
+    bare = (text >= "!") & (text < "\x7f") & last_byte.between(b"!", b"~")
+    return F.when(bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def padded(pattern: str) -> str:
@@ -23,7 +29,7 @@ def padded(pattern: str) -> str:
 def captured(text: Column | str, pattern: str) -> Column:
     """The pattern's first group if the trimmed text matches as a whole; otherwise null.
 
-    One match checks and trims at once, at a fraction of the cost of ``trimmed``.
+    One match checks and trims at once.
     """
     return F.nullif(F.regexp_extract(text, padded(pattern), 1), F.lit(""))
 

@@ -229,10 +229,20 @@ def _row_count(rows: DataFrame) -> Column:
     return rows.agg(F.count("*")).scalar()
 
 
+def _fact_totals(warehouse: TableStore) -> Column:
+    """The facts' number and net revenue. Spark runs equal subqueries once, so it takes one scan."""
+    totals = F.struct(F.count("*").alias("rows"), total("revenue_neto").alias("net"))
+    return warehouse.read(FACTS).agg(totals).scalar()
+
+
 def _table_sizes(warehouse: TableStore) -> list[Column]:
-    tables = {"productos": PRODUCTS, "clientes": CUSTOMERS, "hechos": FACTS, "rechazos": REJECT_LOG}
-    return [_row_count(warehouse.read(table)).alias(name) for name, table in tables.items()]
+    return [
+        _row_count(warehouse.read(PRODUCTS)).alias("productos"),
+        _row_count(warehouse.read(CUSTOMERS)).alias("clientes"),
+        _fact_totals(warehouse)["rows"].alias("hechos"),
+        _row_count(warehouse.read(REJECT_LOG)).alias("rechazos"),
+    ]
 
 
 def _net_revenue(warehouse: TableStore) -> Column:
-    return warehouse.read(FACTS).agg(total("revenue_neto")).scalar().alias("revenue_neto")
+    return _fact_totals(warehouse)["net"].alias("revenue_neto")

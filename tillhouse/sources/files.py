@@ -8,7 +8,15 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tillhouse.functions.dates import utc_now
 
-_DENSE = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+_DENSE = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    # A dictionary that outgrows the processor's cache is slow to write and to read, and zstd finds
+    # the same repeats without it.
+    "parquet.dictionary.page.size": str(32 * 2**10),
+    # One task reads a whole row group, and one of the usual size would hold millions of dense rows.
+    "parquet.block.size": str(4 * 2**20),
+}
 
 
 def unique_name() -> str:

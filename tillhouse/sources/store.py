@@ -143,10 +143,7 @@ class TableStore:
 
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         """The table's rows, or those of some top-level partitions. A missing table is empty."""
-        adopted = self._adopted(table)
-        if adopted is not None and partitions is not None:
-            adopted = adopted.where(partition_of(table).isin(*partitions))
-        return self._rows(table, self._folders(table, partitions), adopted)
+        return self._rows(table, self._folders(table, partitions), self._adopted(table, partitions))
 
     def read_folders(self, table: Table, wanted: Callable[[dict[str, str]], bool]) -> DataFrame:
         """The rows in the folders whose value at each level is ``wanted``, and all adopted rows."""
@@ -155,8 +152,11 @@ class TableStore:
 
     def partitions(self, table: Table) -> set[str]:
         """The top-level partitions that hold rows. Adopted data has to be scanned for them."""
-        filed, adopted = set(map(_top_level, self._folders(table))), self._adopted(table)
-        return filed if adopted is None else filed.union(partitions_of(table, adopted))
+        filed, contents = set(map(_top_level, self._folders(table))), self._contents(table)
+        if not contents.adopted:
+            return filed
+        adopted = self.spark.read.schema(table.schema).parquet(contents.adopted)
+        return filed | set(partitions_of(table, adopted)).difference(contents.masked)
 
     def differing_partitions(self, table: Table, other: Self) -> set[str] | None:
         """The partitions whose folders another state doesn't share. None stands for all."""
@@ -327,11 +327,14 @@ class TableStore:
         pattern = "/".join([write, *(f"{level}=*" for level in table.partition_by)])
         return Folder(self.spark, self._base(table)).find(pattern)
 
-    def _adopted(self, table: Table) -> DataFrame | None:
+    def _adopted(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame | None:
+        """One condition selects and masks, so that each row's partition is worked out once."""
         contents = self._contents(table)
         if not contents.adopted:
             return None
         rows = self.spark.read.schema(table.schema).parquet(contents.adopted)
+        if partitions is not None:
+            return rows.where(partition_of(table).isin(*set(partitions) - set(contents.masked)))
         return rows.where(~partition_of(table).isin(contents.masked)) if contents.masked else rows
 
 
